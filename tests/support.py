@@ -1,6 +1,7 @@
 """Helpers for building small tables and comparing results."""
 
 import csv
+import io
 import math
 from collections.abc import Iterable, Sequence
 from pathlib import Path
@@ -24,6 +25,13 @@ def write_table(path: Path, name: str, rows: Iterable[dict]) -> None:
     pq.write_table(pa.Table.from_pylist(list(rows), schema), path)
 
 
+def csv_record(cells: Sequence[str]) -> str:
+    """One CSV record, without its line end."""
+    text = io.StringIO()
+    csv.writer(text).writerow(cells)
+    return text.getvalue().removesuffix("\r\n")
+
+
 def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection with a view for each table in a data folder."""
     connection = duckdb.connect()
