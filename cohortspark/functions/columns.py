@@ -33,3 +33,20 @@ def require_columns(frame: DataFrame, names: Iterable[str], what: str) -> None:
     absent = [name for name in names if name not in frame.columns]
     if absent:
         raise ValueError(f"{what} lacks the required columns: {', '.join(absent)}")
+
+
+def with_first(frame: DataFrame, names: Iterable[str]) -> DataFrame:
+    """Move the named columns to the front and keep all others."""
+    return frame.select(*map(named, dict.fromkeys([*names, *frame.columns])))
+
+
+def unique_names(names: Iterable[str]) -> list[str]:
+    """Number the repeats among column names, which Spark compares without regard to case."""
+    taken: dict[str, str] = {}
+    for original in names:
+        name, copy = original, 1
+        while name.lower() in taken:
+            copy += 1
+            name = f"{original}_{copy}"
+        taken[name.lower()] = name
+    return list(taken.values())

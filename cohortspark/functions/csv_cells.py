@@ -25,9 +25,12 @@ _CELL = rf',((?:"{_QUOTED_TEXT}"?)?+[^,]*+)'
 
 def _unquote(cell: Column) -> Column:
     """Drop the quotes around a cell and halve the doubled ones within it."""
-    after_opening = F.substr(cell, F.lit(2))
-    return F.when(cell.startswith('"'), F.regexp_replace(after_opening, '"("?)', "$1")).otherwise(
-        cell
+    enclosed = F.substr(cell, F.lit(2), F.length(cell) - 2)
+    return (
+        F.when(~cell.startswith('"'), cell)
+        .when(cell.endswith('"'), F.replace(enclosed, F.lit('""'), F.lit('"')))
+        # Sloppy writers leave text after the closing quote, or no closing quote at all.
+        .otherwise(F.regexp_replace(F.substr(cell, F.lit(2)), '"("?)', "$1"))
     )
 
 

@@ -18,12 +18,13 @@ def day_key_of(day: date) -> int:
 
 def day_key_to_date(day_key: Column | str) -> Column:
     """The date that a day key names; null unless it is eight digits and on the calendar."""
-    key = as_column(day_key)
-    zero = F.lit(0)
-    midnight = F.try_make_timestamp_ntz(
-        (key / 10_000).cast("int"), (key % 10_000 / 100).cast("int"), key % 100, zero, zero, zero
-    )
-    return F.when(key.between(10_000_101, 99_991_231), midnight.cast("date"))
+    key = as_column(day_key).try_cast("int")
+    year, month, day = (key / 10_000).cast("int"), (key % 10_000 / 100).cast("int"), key % 100
+    # Counting forward cannot fail. A day that its month lacks lands on another day of the month.
+    first = F.add_months(F.lit(date(1970, 1, 1)), (year - 1970) * 12 + month - 1)
+    reached = F.date_add(first, day - 1)
+    is_real = month.between(1, 12) & (F.dayofmonth(reached) == day)
+    return F.when(key.between(10_000_101, 99_991_231) & is_real, reached)
 
 
 def date_to_day_key(day: Column | str) -> Column:
@@ -32,11 +33,6 @@ def date_to_day_key(day: Column | str) -> Column:
     return F.year(day) * 10_000 + F.month(day) * 100 + F.dayofmonth(day)
 
 
-def add_days_to_key(day_key: Column | str, days: Column | int) -> Column:
-    """The key ``days`` calendar days later, across month and year ends; null for a bad key."""
-    return date_to_day_key(F.date_add(day_key_to_date(day_key), days))
-
-
 def month_text(day_key: Column | str) -> Column:
     """The first six digits of a day key as text, without a calendar check."""
     return F.substring(as_column(day_key).cast("string"), 1, 6)

@@ -14,32 +14,28 @@ from cohortspark.functions.columns import as_column
 
 MONEY = "decimal(22,2)"
 
-_INTEGER = r"\A *+[+-]?\d++ *+\z"
-_DECIMAL = r"\A *+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)? *+\z"
-_BOOLEAN = r"(?i)\A *+(?:true|false) *+\z"
-_ISO_DATE = r"\A(?!0000)\d{4}-\d\d-\d\d\z"
+_SPELLINGS = {
+    T.IntegralType: r"\A *+[+-]?\d++ *+\z",
+    T.FractionalType: r"\A *+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)? *+\z",
+    T.BooleanType: r"(?i)\A *+(?:true|false) *+\z",
+    T.DateType: r"\A(?!0000)\d{4}-\d\d-\d\d\z",
+}
 
 
 def finite(number: Column) -> Column:
     """The number itself, or null for NaN and the infinities."""
-    return F.when(F.abs(number) < float("inf"), number)
+    # Infinity times 0 is NaN. Without a branch, Spark evaluates ``number`` only once.
+    return F.nanvl(number + number * 0, F.lit(None))
 
 
 def parse_as(text: Column | str, data_type: T.DataType) -> Column:
     """Read text as a value of ``data_type``. Numbers may have a sign and spaces around them."""
     text = as_column(text)
+    for kind, spelling in _SPELLINGS.items():
+        if isinstance(data_type, kind):
+            text = F.when(text.rlike(spelling), text)
     value = text.try_cast(data_type)
-    if isinstance(data_type, T.IntegralType):
-        return F.when(text.rlike(_INTEGER), value)
-    if isinstance(data_type, T.DecimalType):
-        return F.when(text.rlike(_DECIMAL), value)
-    if isinstance(data_type, T.FractionalType):
-        return F.when(text.rlike(_DECIMAL), finite(value))
-    if isinstance(data_type, T.BooleanType):
-        return F.when(text.rlike(_BOOLEAN), value)
-    if isinstance(data_type, T.DateType):
-        return F.when(text.rlike(_ISO_DATE), value)
-    return value
+    return finite(value) if isinstance(data_type, T.DoubleType | T.FloatType) else value
 
 
 def decimal_literal(value: Decimal | float) -> Column:

@@ -2,10 +2,10 @@
 
 from itertools import count
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortspark.sources.workspace import fresh_folder
+from cohortspark.sources.workspace import fresh_folder, store
 
 
 def trace_links(events: DataFrame, ids: DataFrame) -> DataFrame:
@@ -23,12 +23,12 @@ def trace_links(events: DataFrame, ids: DataFrame) -> DataFrame:
         F.struct("user_id", "peer_id"),
         F.struct(F.col("peer_id").alias("user_id"), F.col("user_id").alias("peer_id")),
     )
-    links, _ = _store(
+    links, _ = store(
         events.where(F.col("user_id") != F.col("peer_id")).select(F.inline(both_ways)).distinct(),
         f"{folder}/links",
     )
 
-    level, size = _store(_seeds(events, ids), f"{folder}/levels/hops=0")
+    level, size = store(_seeds(events, ids), f"{folder}/levels/hops=0")
     recent = level
     for hops in count(1):
         if size == 0:
@@ -36,12 +36,15 @@ def trace_links(events: DataFrame, ids: DataFrame) -> DataFrame:
         # Links go both ways, so a neighbour that is already known lies in the last two levels.
         reached = (
             links.join(level, "user_id")
-            .groupBy(F.col("peer_id").alias("user_id"))
-            .agg(F.min("seed_id").alias("seed_id"))
-            .join(recent, "user_id", "left_anti")
+            .select(F.col("peer_id").alias("user_id"), "seed_id", F.lit(True).alias("is_new"))
+            .unionByName(recent.withColumn("is_new", F.lit(False)))
+            .groupBy("user_id")
+            .agg(F.min("seed_id").alias("seed_id"), F.bool_and("is_new").alias("is_new"))
+            .where("is_new")
+            .drop("is_new")
         )
         previous = level
-        level, size = _store(reached, f"{folder}/levels/hops={hops}")
+        level, size = store(reached, f"{folder}/levels/hops={hops}")
         recent = previous.unionByName(level)
 
     reader = events.sparkSession.read.schema("user_id bigint, seed_id bigint, hops int")
@@ -57,10 +60,3 @@ def _seeds(events: DataFrame, ids: DataFrame) -> DataFrame:
         .distinct()
         .withColumn("seed_id", F.col("user_id"))
     )
-
-
-def _store(rows: DataFrame, path: str) -> tuple[DataFrame, int]:
-    """Write rows and return them as a table, with their number."""
-    written = Observation()
-    rows.observe(written, F.count(F.lit(1)).alias("rows")).write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path), written.get["rows"]

@@ -17,12 +17,14 @@ from cohortspark.functions.numbers import parse_as
 ROW_MEMBERS = ("rows", "result", "results", "list")
 HEADER_MEMBERS = ("header", "columns", "headers")
 
+_END = "end of payload"
+
 
 def usable_responses(responses: DataFrame) -> DataFrame:
     """The successful JSON responses that have a result, as ``header`` names and ``rows``."""
-    # The parser stops after one value. Within a list it must also get past whatever follows.
-    values = _as_list(F.try_parse_json(F.concat(F.lit("["), "payload", F.lit(",0]"))))
-    document = F.when(F.size("values") == 2, F.get("values", 0))
+    # The parser ignores text after a value. In a list it has to reach the marker at the end.
+    values = _as_list(F.try_parse_json(F.concat(F.lit("["), "payload", F.lit(f',"{_END}"]'))))
+    document = F.when(_as_text(F.get("values", 1)) == _END, F.get("values", 0))
     body = F.coalesce(F.try_variant_get(document, "$.data", "variant"), document)
     result = F.struct(
         F.transform(_first_list("body", HEADER_MEMBERS), _as_text).alias("header"),

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 RECENT_DAYS = 7
 
 
-def recent_events(events: DataFrame, as_of: date | None = None, days: int = RECENT_DAYS) -> DataFrame:
+def recent_events(
+    events: DataFrame, as_of: date | None = None, days: int = RECENT_DAYS
+) -> DataFrame:
     """The events filed at most ``days`` before ``as_of``, by default today, or later.
 
     The filter is on ``part_date`` alone, so older partitions are never opened.

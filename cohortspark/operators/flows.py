@@ -1,7 +1,7 @@
 """How users move between classes from one month to the next.
 
-The inputs are daily rows with ``user_id`` and ``activity_date``. They are reduced to one row for
-each user and month before a window looks at a user's neighbouring months.
+Daily rows are reduced to one row for each user and month before a window looks at a user's
+neighbouring months, so the calendar bounds every window.
 """
 
 from collections.abc import Sequence
@@ -20,7 +20,7 @@ from cohortspark.functions.statuses import (
     status_name,
     status_rank,
 )
-from cohortspark.operators.users import active_months, with_adjacent_months
+from cohortspark.operators.users import with_adjacent_months
 from cohortspark.sources.workspace import materialize
 
 INACTIVE = "inactive"
@@ -73,7 +73,9 @@ def transitions(typed_days: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
     def move(month: Column, source: Column, target: Column) -> Column:
-        return F.struct(month.alias("month"), source.alias("from_status"), target.alias("to_status"))
+        return F.struct(
+            month.alias("month"), source.alias("from_status"), target.alias("to_status")
+        )
 
     status = status_name("status_rank")
     before = F.when(F.col("was_active"), status_name("previous_rank")).otherwise(INACTIVE)
@@ -93,13 +95,13 @@ def transitions(typed_days: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def decline_breakdown(
-    days: DataFrame, members: DataFrame, first_month: date, last_month: date
+    calendars: DataFrame, members: DataFrame, first_month: date, last_month: date
 ) -> DataFrame:
     """Split each country's change in active users into users lost, newly registered and others.
 
     ``members`` has one row for each registered user; everybody else has a null country.
     """
-    months = with_adjacent_months(active_months(days)).join(members, "user_id", "left")
+    months = with_adjacent_months(calendars).join(members, "user_id", "left")
     is_new = month_start("reg_date").eqNullSafe(F.col("month"))
     gained = ~F.col("was_active")
     counts = months.groupBy("country_name", "month").agg(

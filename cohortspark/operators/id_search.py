@@ -1,11 +1,11 @@
 """Find identifiers in the cells of CSV logs.
 
 A cell is one hit for each identifier that it contains as a literal, case-sensitive substring.
-Cells are never compared with a long list one entry at a time. The measured size of the list
-picks one of three methods with the same result:
+Raw records are screened first, and only those that may hold an identifier are split into cells.
+The measured size of the list picks one of three methods with the same result:
 
-* a few identifiers become literals in the plan, and most records are dropped unsplit;
-* a list that fits in a task's memory is matched in one pass by an Aho-Corasick automaton;
+* a few identifiers become literals in the plan;
+* a list that fits in a task's memory is screened in one pass by an Aho-Corasick automaton;
 * any longer list stays a table and is joined with the cells' substrings.
 """
 
@@ -13,22 +13,23 @@ from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from typing import Self
 
+import ahocorasick
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cohortspark.functions.csv_cells import column_name
 from cohortspark.operators.log_tables import cells_of, parsed_records
 from cohortspark.sources.logs import Logs
 from cohortspark.sources.workspace import small_table
 
-try:
-    import ahocorasick
-except ImportError:
-    ahocorasick = None
-
-MAX_LITERAL_IDS = 48
-# The total length of the identifiers for which each task builds an automaton (about 150 MB).
-MAX_AUTOMATON_BYTES = 4_000_000
+# Beyond this many identifiers the automaton is faster than one search for each.
+MAX_LITERAL_IDS = 24
+# The longest list that the log reader tests for itself, as one regular expression.
+MAX_READER_CHARACTERS = 20_000
+# The longest list for which each task builds an automaton, which then takes about 150 MB.
+MAX_LISTED_IDS = 400_000
+MAX_LISTED_CHARACTERS = 4_000_000
 
 
 @dataclass(frozen=True)
@@ -48,39 +49,57 @@ class Targets:
             ids = [ids]
         if isinstance(ids, DataFrame):
             entries = ids.select("target_id").where(F.col("target_id") != "")
-            size = entries.select(F.sum(F.octet_length("target_id"))).first()[0] or 0
-            if size > MAX_AUTOMATON_BYTES:
+            ids = [row.target_id for row in entries.take(MAX_LISTED_IDS + 1)]
+            if len(ids) > MAX_LISTED_IDS:
                 return cls(entries.distinct(), None)
-            ids = [row.target_id for row in entries.collect()]
         values = sorted({target for target in ids if target})
         table = small_table(spark, zip(values), "target_id string")
-        return cls(table, values if sum(map(len, values)) <= MAX_AUTOMATON_BYTES else None)
+        return cls(table, values if sum(map(len, values)) <= MAX_LISTED_CHARACTERS else None)
+
+    @property
+    def fingerprints(self) -> list[str] | None:
+        """Texts of which a matching raw record holds one, if few enough for a reader to test."""
+        if self.values is None or sum(map(len, self.values)) > MAX_READER_CHARACTERS:
+            return None
+        return sorted(set(map(_fingerprint, self.values)))
+
 
+def find_matches(logs: Logs, targets: Targets) -> DataFrame:
+    """One row for each parsed record and each ``target_id`` in it.
 
-def find_hits(logs: Logs, targets: Targets) -> DataFrame:
-    """One row for each cell and each ``target_id`` in it, with the columns of ``cells_of``."""
-    if targets.values is not None and len(targets.values) <= MAX_LITERAL_IDS:
-        return _match_literals(logs, targets.values)
-    if targets.values is not None and ahocorasick is not None:
-        return _match_automaton(logs, targets.values)
-    return _match_substrings(logs, targets.table)
+    ``hit_columns`` holds the positions of the cells that contain the identifier.
+    """
+    if targets.values is None:
+        return _join_substrings(logs, targets.table)
+    screen = _screen_literals if len(targets.values) <= MAX_LITERAL_IDS else _screen_automaton
+    suspects = parsed_records(Logs(logs.files, screen(logs.records, targets.values)))
+    positions = F.array_compact(
+        F.transform("cells", lambda cell, at: F.when(F.contains(cell, "target_id"), at))
+    )
+    # A filter would be pushed below the projections and split each record a second time.
+    if_any = F.filter(F.array(positions), lambda found: F.size(found) > 0)
+    return suspects.withColumn("hit_columns", F.explode(if_any))
 
 
-def count_hits(hits: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def count_hits(matches: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The number of ``hits`` for each identifier, event and column, within ``by``."""
-    locations = hits.groupBy(*by, "target_id", "event_name", "column_name")
-    return locations.agg(F.count("*").alias("hits"))
+    return (
+        matches.withColumn("column_no", F.explode("hit_columns"))
+        .withColumn("column_name", column_name("header", "column_no"))
+        .groupBy(*by, "target_id", "event_name", "column_name")
+        .agg(F.count("*").alias("hits"))
+    )
 
 
 def search(logs: Logs, targets: Targets) -> DataFrame:
     """Where each identifier occurs. One that occurs nowhere has one row, with 0 hits."""
-    counts = count_hits(find_hits(logs, targets))
+    counts = count_hits(find_matches(logs, targets))
     return targets.table.join(counts, "target_id", "left").fillna({"hits": 0})
 
 
 def search_by_file(logs: Logs, targets: Targets, file_paths: Sequence[str]) -> DataFrame:
     """Where each identifier occurs in each of the named files, or 0 hits if it does not."""
-    counts = count_hits(find_hits(logs, targets), by=["file_path"])
+    counts = count_hits(find_matches(logs, targets), by=["file_path"])
     paths = F.lit(sorted(set(file_paths))).cast("array<string>")
     asked = targets.table.select(F.explode(paths).alias("file_path"), "target_id")
     return asked.join(counts, ["file_path", "target_id"], "left").fillna({"hits": 0})
@@ -94,93 +113,74 @@ def rank_locations(counts: DataFrame) -> DataFrame:
 
 def matching_records(logs: Logs, targets: Targets) -> DataFrame:
     """The evidence behind the counts: each raw record, once for each identifier in it."""
-    return (
-        find_hits(logs, targets)
-        .groupBy("target_id", "record_id", "file_path", "record_text")
-        .agg(
-            F.count("*").cast("int").alias("matched_cells"),
-            F.min("column_no").alias("first_column_no"),
-        )
-        .select(
-            "target_id", "record_id", "file_path", "matched_cells", "first_column_no", "record_text"
-        )
+    return find_matches(logs, targets).select(
+        "target_id",
+        "record_id",
+        "file_path",
+        F.size("hit_columns").alias("matched_cells"),
+        F.array_min("hit_columns").alias("first_column_no"),
+        "record_text",
     )
 
 
 def hit_totals(logs: Logs, targets: Targets) -> DataFrame:
     """For each identifier: how many cells, records and files hold it, possibly none."""
     totals = (
-        find_hits(logs, targets)
-        .groupBy("target_id", "file_id")
-        .agg(F.count("*").alias("cells"), F.count_distinct("record_id").alias("records"))
+        find_matches(logs, targets)
         .groupBy("target_id")
         .agg(
-            F.sum("cells").alias("hits"),
-            F.sum("records").alias("record_count"),
-            F.count("*").alias("file_count"),
+            F.sum(F.size("hit_columns")).alias("hits"),
+            F.count("*").alias("record_count"),
+            F.count_distinct("file_id").alias("file_count"),
         )
     )
     return targets.table.join(totals, "target_id", "left").fillna(0)
 
 
-def _fingerprints(values: Sequence[str]) -> list[str]:
-    """For each identifier, text that a raw record must contain for one of its cells to hit.
+def _fingerprint(target: str) -> str:
+    """Text that a raw record must contain for one of its cells to contain ``target``.
 
     Quoting changes nothing but quotes, so the longest stretch without one will do.
     """
-    return sorted({max(value.split('"'), key=len) for value in values})
-
+    return max(target.split('"'), key=len) or '"'
 
-def _match_literals(logs: Logs, values: Sequence[str]) -> DataFrame:
-    may_hit = F.lit(False)
-    for fingerprint in _fingerprints(values):
-        may_hit |= F.col("record_text").contains(fingerprint)
-    cells = cells_of(parsed_records(Logs(logs.files, logs.records.where(may_hit))))
-    literals = F.lit(list(values)).cast("array<string>")
-    return cells.withColumn("target_id", F.explode(literals)).where(F.contains("cell", "target_id"))
 
+def _screen_literals(records: DataFrame, values: Sequence[str]) -> DataFrame:
+    def literals(texts: Iterable[str]) -> Column:
+        return F.lit(list(texts)).cast("array<string>")
 
-def _match_automaton(logs: Logs, values: Sequence[str]) -> DataFrame:
-    fingerprints = _fingerprints(values)
+    pairs = F.map_from_arrays(literals(values), literals(map(_fingerprint, values)))
+    return records.select("*", F.explode(pairs).alias("target_id", "fingerprint")).where(
+        F.contains("record_text", "fingerprint")
+    )
 
-    @F.arrow_udf("boolean")
-    def may_hit(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        # An identifier made of quotes alone has an empty fingerprint; a quote stands in for it.
-        automaton = _automaton(text or '"' for text in fingerprints)
-        for texts in batches:
-            yield pa.array([any(automaton.iter(text)) for text in texts.to_pylist()], pa.bool_())
 
+def _screen_automaton(records: DataFrame, values: Sequence[str]) -> DataFrame:
     @F.arrow_udf("array<string>")
-    def contained(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        automaton = _automaton(values)
+    def suspected(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        automaton = ahocorasick.Automaton()
+        for target in values:
+            word = _fingerprint(target)
+            automaton.add_word(word, [*automaton.get(word, []), target])
+        automaton.make_automaton()
         for texts in batches:
-            # Log cells repeat a lot, so each distinct one of a batch is searched once.
-            coded = texts.dictionary_encode()
             found = [
-                sorted({target for _, target in automaton.iter(text)})
-                for text in coded.dictionary.to_pylist()
+                sorted({target for _, sharing in automaton.iter(text) for target in sharing})
+                for text in texts.fill_null("").to_numpy(zero_copy_only=False)
             ]
-            yield pa.array(found, pa.list_(pa.string())).take(coded.indices)
+            yield pa.array(found, pa.list_(pa.string()))
 
-    cells = cells_of(parsed_records(Logs(logs.files, logs.records.where(may_hit("record_text")))))
-    return cells.withColumn("target_id", F.explode(contained("cell")))
+    return records.withColumn("target_id", F.explode(suspected("record_text")))
 
 
-def _automaton(words: Iterable[str]):
-    automaton = ahocorasick.Automaton()
-    for word in words:
-        automaton.add_word(word, word)
-    automaton.make_automaton()
-    return automaton
-
-
-def _match_substrings(logs: Logs, table: DataFrame) -> DataFrame:
+def _join_substrings(logs: Logs, table: DataFrame) -> DataFrame:
     """Join the identifiers with every substring of a cell that has the length of one of them."""
     lengths = table.select(F.collect_set(F.octet_length("target_id"))).scalar()
     # Bytes can be sliced without a scan, and in UTF-8 a match of bytes is one of characters.
     content = F.col("content")
     starts = F.sequence(F.lit(1), F.length(content) - F.col("length") + 1)
     pieces = F.transform(starts, lambda start: F.substring(content, start, F.col("length")))
+    of_record = ["file_id", "file_path", "header", "event_name", "record_text"]
     return (
         cells_of(parsed_records(logs))
         .withColumns({"content": F.col("cell").cast("binary"), "lengths": lengths})
@@ -188,4 +188,9 @@ def _match_substrings(logs: Logs, table: DataFrame) -> DataFrame:
         .where(F.col("length") <= F.length(content))
         .withColumn("target_id", F.explode(F.array_distinct(pieces.cast("array<string>"))))
         .join(table, "target_id", "left_semi")
+        .groupBy("record_id", "target_id")
+        .agg(
+            F.collect_list("column_no").alias("hit_columns"),
+            *(F.any_value(name).alias(name) for name in of_record),
+        )
     )

@@ -6,15 +6,18 @@ partial counts. The monthly reports take the month from the day key's digits, as
 own reports do, so an impossible day such as 31 April still counts for April.
 """
 
-from datetime import date, timedelta
+from collections.abc import Sequence
+from datetime import date, datetime, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortspark.functions.dates import month_number, month_text
+from cohortspark.functions.dates import month_number, month_start, month_text
+from cohortspark.functions.day_sets import day_set, has_day
 from cohortspark.functions.numbers import or_zero, ratio
 from cohortspark.functions.statuses import STATUS_RANKS, status_rank
-from cohortspark.operators.users import ORDINARY_ACCOUNT, active_days, with_date, within_days
+from cohortspark.operators.calendars import activity_calendars, expand, expand_with_gaps
+from cohortspark.operators.users import ORDINARY_ACCOUNT, with_date, within_days
 
 # The trailing windows of the rolling count, in days.
 ROLLING_WINDOWS = {"dau": 1, "users_7d": 7, "users_30d": 30}
@@ -90,6 +93,20 @@ def reconcile_reports(statuses: DataFrame, account_flag: str = ORDINARY_ACCOUNT)
     )
 
 
+def mau_as_loaded(statuses: DataFrame, run_times: Sequence[datetime]) -> DataFrame:
+    """MAU from the rows loaded by each of several times, whose index is ``run``, in one pass."""
+    cutoffs = F.lit([time.isoformat() for time in run_times]).cast("array<timestamp_ntz>")
+    return (
+        statuses.where(F.col("loaded_at") <= F.array_max(cutoffs))
+        .groupBy(month_text("day_key").alias("month"), "user_id")
+        .agg(F.min("loaded_at").alias("first_load"))
+        .select("*", F.posexplode(cutoffs).alias("run", "cutoff"))
+        .where(F.col("first_load") <= F.col("cutoff"))
+        .groupBy("run", "month")
+        .agg(F.count("user_id").alias("mau"))
+    )
+
+
 def restatements(snapshots: DataFrame) -> DataFrame:
     """Add to each ``run_date``'s MAU the users ``added`` to that month since the run before."""
     runs = Window.partitionBy("month").orderBy("run_date")
@@ -99,52 +116,51 @@ def restatements(snapshots: DataFrame) -> DataFrame:
 def rolling_users(activity: DataFrame, first: date, last: date) -> DataFrame:
     """Exact daily, 7-day and 30-day users for every date from ``first`` to ``last``.
 
-    On any date a user is represented by their latest active day alone. Each active day therefore
-    stands until the user's next one, and plain counts of days by how long they stand replace
-    distinct counts over thirty copies of the activity.
+    Within a window a user is represented by their earliest day in it: the one whose previous
+    active day lies outside. So plain counts of days by their gap replace distinct counts over
+    thirty copies of the activity.
     """
     longest = max(ROLLING_WINDOWS.values())
-    days = active_days(within_days(activity, first - timedelta(longest - 1), last))
-    following = F.lead("activity_date").over(Window.partitionBy("user_id").orderBy("activity_date"))
-    standing = (
-        days.withColumn("span", F.least(F.datediff(following, "activity_date"), F.lit(longest)))
-        .groupBy("activity_date", "span")
+    calendars = activity_calendars(within_days(activity, first - timedelta(longest - 1), last))
+    in_reach = (
+        expand_with_gaps(calendars)
+        .groupBy("activity_date", F.least("gap_days", F.lit(longest)).alias("gap"))
         .count()
-        .withColumn("age", F.explode(F.sequence(F.lit(0), F.col("span") - 1)))
-        .select(F.date_add("activity_date", "age").alias("activity_date"), "age", "count")
+        .withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(longest - 1))))
+        .withColumn("activity_date", F.date_add("activity_date", "age"))
+        .where(F.col("activity_date").between(first, last))
     )
-    calendar = activity.sparkSession.range(0, (last - first).days + 1, numPartitions=1).select(
+    every_date = activity.sparkSession.range(0, (last - first).days + 1, numPartitions=1).select(
         F.date_add(F.lit(first), F.col("id").cast("int")).alias("activity_date")
     )
-    counts = [
-        or_zero(F.sum(F.when(F.col("age") < width, F.col("count")))).alias(name)
-        for name, width in ROLLING_WINDOWS.items()
-    ]
+
+    def users_within(width: int) -> Column:
+        is_earliest = F.col("age").between(width - F.col("gap"), width - 1)
+        return or_zero(F.sum(F.when(is_earliest, F.col("count"))))
+
     return (
-        standing.where(F.col("activity_date").between(first, last))
-        .unionByName(calendar, allowMissingColumns=True)
+        in_reach.unionByName(every_date, allowMissingColumns=True)
         .groupBy("activity_date")
-        .agg(*counts)
+        .agg(*(users_within(width).alias(name) for name, width in ROLLING_WINDOWS.items()))
         .withColumn("stickiness", ratio("dau", "users_30d"))
     )
 
 
 def compare_sources(events: DataFrame, activity: DataFrame) -> DataFrame:
     """Count each day's users by whether the event store, the warehouse or both have them."""
-    from_events = events.where(F.col("user_id").isNotNull()).select(
-        "user_id", F.col("part_date").alias("activity_date"), F.lit(True).alias("is_event")
-    )
-    from_warehouse = with_date(activity).select(
-        "user_id", "activity_date", F.lit(False).alias("is_event")
-    )
-    in_events, in_warehouse = F.col("in_events"), F.col("in_warehouse")
+    from_events = events.where(F.col("user_id").isNotNull()).select("user_id", "part_date")
+    from_warehouse = with_date(activity).select("user_id", "activity_date")
+    in_events = has_day("month", "event_days", "activity_date")
+    in_warehouse = has_day("month", "warehouse_days", "activity_date")
     return (
-        from_events.unionByName(from_warehouse)
-        .groupBy("activity_date", "user_id")
+        from_events.unionByName(from_warehouse, allowMissingColumns=True)
+        .groupBy("user_id", month_start(F.coalesce("part_date", "activity_date")).alias("month"))
         .agg(
-            F.bool_or("is_event").alias("in_events"),
-            F.bool_or(~F.col("is_event")).alias("in_warehouse"),
+            day_set("part_date").alias("event_days"),
+            day_set("activity_date").alias("warehouse_days"),
         )
+        .withColumn("days", F.col("event_days").bitwiseOR(F.col("warehouse_days")))
+        .transform(expand)
         .groupBy("activity_date")
         .agg(
             F.count_if(in_events & in_warehouse).alias("in_both"),

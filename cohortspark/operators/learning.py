@@ -11,9 +11,11 @@ from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinear
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortspark.functions.dates import month_start, months_apart
+from cohortspark.functions.dates import months_apart
+from cohortspark.functions.day_sets import earliest_day, has_day, latest_day
 from cohortspark.functions.numbers import money_sum, or_zero
-from cohortspark.operators.users import active_days, daily_spend, with_adjacent_months
+from cohortspark.operators.calendars import activity_calendars
+from cohortspark.operators.users import daily_spend, with_adjacent_months
 from cohortspark.sources.workspace import materialize
 
 # A new user's value over TARGET_DAYS is predicted from their first OBSERVED_DAYS.
@@ -30,17 +32,15 @@ def user_month_features(activity: DataFrame, members: DataFrame) -> DataFrame:
     ``label`` is 1 if the user is active in the next month. ``members`` has one row for each
     registered user.
     """
-    days_left = F.datediff(F.last_day("activity_date"), "activity_date")
-    months = (
-        active_days(activity)
-        .repartition("user_id")
-        .groupBy("user_id", month_start("activity_date").alias("month"))
-        .agg(
-            F.count("*").cast("int").alias("active_days"),
-            F.count_if(days_left < 7).alias("last_week_days"),
-            F.min(days_left).alias("idle_days"),
-            (F.max(days_left) - F.min(days_left)).alias("span_days"),
-        )
+    month_end, last_seen = F.last_day("month"), latest_day("month", "days")
+    last_week = F.call_function("shiftright", F.col("days"), F.dayofmonth(month_end) - 7)
+    months = activity_calendars(activity).withColumns(
+        {
+            "active_days": F.bit_count("days"),
+            "last_week_days": F.bit_count(last_week),
+            "idle_days": F.datediff(month_end, last_seen),
+            "span_days": F.datediff(last_seen, earliest_day("month", "days")),
+        }
     )
     history = Window.partitionBy("user_id").orderBy("month")
     earlier = history.rowsBetween(Window.unboundedPreceding, -1)
@@ -85,23 +85,23 @@ def first_week_features(members: DataFrame, activity: DataFrame, events: DataFra
 
     ``label`` is the revenue of the rest of their first 90 days.
     """
-    num_day = F.datediff("activity_date", "reg_date") + 1
+    num_day = F.datediff("part_date", "reg_date") + 1
     early = num_day.between(1, OBSERVED_DAYS)
     later = num_day.between(OBSERVED_DAYS + 1, TARGET_DAYS)
-    visit = early & F.col("spend").isNull()
-    days = active_days(activity).unionByName(
-        daily_spend(events).withColumnRenamed("part_date", "activity_date"),
-        allowMissingColumns=True,
-    )
+    visits = [
+        F.when(F.bool_or(has_day("month", "days", F.date_add("reg_date", age))), age + 1)
+        for age in range(OBSERVED_DAYS)
+    ]
+    facts = activity_calendars(activity).unionByName(daily_spend(events), allowMissingColumns=True)
     users = (
-        members.join(days, "user_id", "left")
+        members.join(facts, "user_id", "left")
         .groupBy("user_id", "reg_date")
         .agg(
             money_sum(F.when(early, F.col("spend"))).alias("revenue_7d"),
             money_sum(F.when(later, F.col("spend"))).cast("double").alias("label"),
             F.count_if(early & F.col("paid")).alias("paying_days"),
-            F.count_if(visit).alias("active_days"),
-            or_zero(F.max(F.when(visit, num_day))).alias("last_day"),
+            sum(day.isNotNull().cast("int") for day in visits).alias("active_days"),
+            F.greatest(F.lit(0), *visits).alias("last_day"),
         )
     )
     # Spending goes on only while a user keeps playing, hence the products with their engagement.

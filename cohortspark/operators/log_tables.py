@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cohortspark.functions.columns import unique_names
 from cohortspark.functions.csv_cells import (
     column_name,
     event_name,
@@ -41,8 +42,9 @@ def parsed_records(logs: Logs) -> DataFrame:
 
 def cells_of(records: DataFrame) -> DataFrame:
     """One row for each non-empty ``cell`` of parsed records, with its column's number and name."""
+    # The plain generator would add a filter on ``cells``, which splits each record again.
     return (
-        records.select("*", F.posexplode("cells").alias("column_no", "cell"))
+        records.select("*", F.posexplode_outer("cells").alias("column_no", "cell"))
         .where(F.col("cell") != "")
         .withColumn("column_name", column_name("header", "column_no"))
     )
@@ -122,14 +124,22 @@ def infer_types(logs: Logs) -> DataFrame:
     )
 
 
+def infer_schema(log: Logs) -> T.StructType:
+    """The columns of a single log: its header's names, made unique, with the inferred types."""
+    columns = sorted(infer_types(log).select("column_no", "column_name", "inferred_type").collect())
+    names = unique_names(column.column_name for column in columns)
+    kinds = [INFERRED_TYPES.get(column.inferred_type, T.StringType()) for column in columns]
+    return T.StructType(list(map(T.StructField, names, kinds)))
+
+
 def typed_records(records: DataFrame, schema: T.StructType) -> DataFrame:
-    """Read the records' cells, by position, as the columns of ``schema``.
+    """Read the records' cells as the types of ``schema``, into ``cell_0``, ``cell_1`` and so on.
 
     A cell that is empty, absent or not of its column's type is null. The added ``is_too_long``
     marks the records with more cells than columns, whose cells cannot be trusted to line up.
     """
     columns = [
-        parse_as(F.nullif(F.get("cells", at), F.lit("")), field.dataType).alias(field.name)
+        parse_as(F.nullif(F.get("cells", at), F.lit("")), field.dataType).alias(f"cell_{at}")
         for at, field in enumerate(schema)
     ]
     # Passing the cells through a generator keeps later filters from splitting the record again.

@@ -191,7 +191,9 @@ def _fit(rows: DataFrame) -> DataFrame:
         rows.groupBy(SERIES_KEY, (F.col("num_day") - 1).alias("x"))
         .agg(F.count(rate).alias("count"), F.sum(rate).alias("y_sum"))
         .groupBy(SERIES_KEY)
-        .agg(F.sum("count").alias("fit_points"), F.sort_array(F.collect_list(point)).alias("points"))
+        .agg(
+            F.sum("count").alias("fit_points"), F.sort_array(F.collect_list(point)).alias("points")
+        )
         .withColumn("curve", fit_power_curve(F.when(enough, F.col("points")).otherwise(no_points)))
         .select(SERIES_KEY, "fit_points", status.alias("fit_status"), "curve")
     )

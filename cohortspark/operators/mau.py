@@ -14,7 +14,7 @@ from cohortspark.functions.columns import count_up, named, require_columns
 from cohortspark.functions.dates import months_apart, shift_month, step_months
 from cohortspark.functions.numbers import or_zero, ratio
 from cohortspark.operators.series import POSITION, SERIES_KEY, Series, key_columns, last_rows
-from cohortspark.operators.users import active_months, with_adjacent_months
+from cohortspark.operators.users import with_adjacent_months
 
 # The standard assumptions: the rows that form the baseline, the months forecast, and the number
 # of returning users as a share of the new ones.
@@ -149,7 +149,7 @@ def backtest(
 
 
 def markov_forecast(
-    days: DataFrame, keys: Sequence[str], last_month: date, months: int = FORECAST_MONTHS
+    calendars: DataFrame, keys: Sequence[str], last_month: date, months: int = FORECAST_MONTHS
 ) -> DataFrame:
     """Forecast from the observed moves between new, old, returning and dormant users.
 
@@ -159,7 +159,7 @@ def markov_forecast(
     with the dormant pool instead of being a fixed share.
     """
     age = months_apart("month", F.lit(last_month))
-    user_months = with_adjacent_months(active_months(days, keys), keys)
+    user_months = with_adjacent_months(calendars, keys)
     states = {
         "nuu": F.col("is_first"),
         "ouu": F.col("was_active"),

@@ -6,17 +6,18 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortspark.functions.columns import count_up, each
+from cohortspark.functions.columns import count_up
 from cohortspark.functions.dates import (
-    add_days_to_key,
-    day_key_of,
+    day_key_to_date,
     month_label,
     month_start,
     month_text,
     months_apart,
 )
+from cohortspark.functions.day_sets import has_day
 from cohortspark.functions.numbers import or_zero, percent, ratio
-from cohortspark.operators.users import active_days, active_months, daily_spend, with_date
+from cohortspark.operators.calendars import activity_calendars, expand
+from cohortspark.operators.users import daily_spend
 
 # The days on which retention and lifetime value are commonly compared.
 MILESTONE_DAYS = (1, 3, 7, 14, 30, 60, 90)
@@ -32,27 +33,34 @@ def exact_day_retention(
 
     A user counts once in every group they registered in, and is retained if any of their
     registrations there is followed by activity. The base ``nuu`` includes users too new to have
-    reached day n; ``mature_users`` are those who had by ``as_of``. The day looked for is part of
-    the join key, so a registration never meets the rest of its user's history.
+    reached day n; ``mature_users`` are those who had by ``as_of``. A registration meets only the
+    few calendars of its user that can hold one of the days.
     """
-    wanted = (
+    signups = (
         registrations.select("user_id", "day_key", "country_name")
         .distinct()
-        .withColumn("n", each(days))
-        .withColumn("reg_month", month_text("day_key"))
-        .withColumn("day_key", add_days_to_key("day_key", F.col("n")))
+        .withColumns({"reg_month": month_text("day_key"), "reg_date": day_key_to_date("day_key")})
     )
-    seen = activity.select("user_id", "day_key").distinct().withColumn("seen", F.lit(True))
-    group = ["reg_month", "country_name", "n"]
+    calendars = activity_calendars(activity).withColumnRenamed("user_id", "visitor_id")
     user = F.col("user_id")
+    in_reach = (user == F.col("visitor_id")) & F.col("month").between(
+        month_start(F.date_add("reg_date", min(days))), F.date_add("reg_date", max(days))
+    )
+    outcomes = [
+        F.struct(
+            F.lit(n).alias("n"),
+            F.bool_or(has_day("month", "days", F.date_add("reg_date", n))).alias("seen"),
+            (F.date_add(F.min("reg_date"), n) <= as_of).alias("mature"),
+        )
+        for n in dict.fromkeys(days)
+    ]
+    group = ["reg_month", "country_name"]
     return (
-        wanted.join(seen, ["user_id", "day_key"], "left")
+        signups.join(calendars, in_reach, "left")
         .groupBy(*group, user)
-        .agg(
-            F.bool_or("seen").alias("seen"),
-            F.bool_or(F.col("day_key") <= day_key_of(as_of)).alias("mature"),
-        )
-        .groupBy(*group)
+        .agg(F.array(*outcomes).alias("outcomes"))
+        .select(*group, user, F.inline("outcomes"))
+        .groupBy(*group, "n")
         .agg(
             F.count(user).alias("nuu"),
             F.count(F.when(F.col("mature"), user)).alias("mature_users"),
@@ -77,7 +85,7 @@ def cohort_triangle(members: DataFrame, activity: DataFrame, as_of: date) -> Dat
         .withColumn("months_since", F.explode(F.sequence(F.lit(0), last_age)))
     )
     active = (
-        active_months(with_date(activity))
+        activity_calendars(activity)
         .join(members, "user_id")
         .groupBy("cohort", months_apart("cohort", "month").alias("months_since"))
         .count()
@@ -113,15 +121,20 @@ def daily_curves(
         .withColumn("num_day", count_up(horizon))
         .select(*keys, "num_day", F.when(reached_by_then, F.col("count")).alias("reached"))
     )
-    spend = daily_spend(events).withColumnRenamed("part_date", "activity_date")
+    spend_by_day = (
+        daily_spend(events)
+        .groupBy("user_id", month_start("part_date").alias("month"))
+        .agg(F.map_from_entries(F.collect_list(F.struct("part_date", "spend"))).alias("spend"))
+    )
+    day = F.col("activity_date")
     active = (
-        active_days(activity)
-        .where(F.col("activity_date") <= as_of)
-        .join(spend, ["user_id", "activity_date"], "left")
+        activity_calendars(activity)
+        .join(spend_by_day, ["user_id", "month"], "left")
         .join(members, "user_id")
-        .withColumn("num_day", F.datediff("activity_date", "reg_date") + 1)
-        .where(F.col("num_day").between(1, horizon))
-        .select(*keys, "num_day", "user_id", "spend")
+        .transform(expand)
+        .withColumn("num_day", F.datediff(day, "reg_date") + 1)
+        .where(F.col("num_day").between(1, horizon) & (day <= as_of))
+        .select(*keys, "num_day", "user_id", F.try_element_at("spend", day).alias("spend"))
     )
     arpu = F.when(F.col("reached_users") > 0, or_zero(ratio("revenue", "active_users")))
     return (

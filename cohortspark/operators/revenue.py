@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortspark.functions.numbers import money_sum, ratio
+from cohortspark.operators.calendars import calendars_of, expand
 from cohortspark.operators.retention import MILESTONE_DAYS
 from cohortspark.operators.users import daily_spend
 
@@ -17,12 +18,11 @@ def daily_revenue(events: DataFrame, members: DataFrame) -> DataFrame:
     ``members`` has one row for each registered user. The events of other users, and those
     without a user, fall under a null country.
     """
+    visits = expand(calendars_of(events, "part_date").join(members, "user_id", "left"))
+    spending = daily_spend(events).join(members, "user_id", "left")
     return (
-        events.select("user_id", "part_date")
-        .distinct()
-        .withColumn("is_visit", F.lit(True))
-        .unionByName(daily_spend(events), allowMissingColumns=True)
-        .join(members, "user_id", "left")
+        visits.withColumns({"part_date": F.col("activity_date"), "is_visit": F.lit(True)})
+        .unionByName(spending, allowMissingColumns=True)
         .groupBy("part_date", "country_name")
         .agg(
             F.count(F.when(F.col("is_visit"), F.col("user_id"))).alias("active_users"),

@@ -83,7 +83,7 @@ class Series:
         ordering = [named(name) for name in order]
         if longest <= block_rows:
             number = F.row_number().over(Window.partitionBy(SERIES_KEY).orderBy(*ordering))
-            rows = rows.withColumn(POSITION, number.cast("long"))
+            rows = rows.repartition(SERIES_KEY).withColumn(POSITION, number.cast("long"))
         else:
             rows = _number_in_ranges(rows, ordering)
         return cls(rows, keys, longest, row_count, block_rows)
@@ -129,7 +129,8 @@ class Series:
         rows = materialize(self.rows.withColumn(_BLOCK, self._block_of(F.col(POSITION))))
         totals = rows.groupBy(*self._unit).agg(F.sum(value).alias("total"))
         carried = self._of_blocks(totals).with_sum_before(name, "total")
-        return self.with_rows(_join_carry(rows, carried, name).withColumn(name, named(name) + total))
+        rows = _join_carry(rows, carried, name)
+        return self.with_rows(rows.withColumn(name, named(name) + total))
 
     def with_state_before(self, name: str, scale: Column, shift: Column) -> Self:
         """Add the state that reaches each row, where a row turns x into ``scale * x + shift``.

@@ -10,19 +10,10 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortspark.functions.dates import (
-    date_to_day_key,
-    day_key_of,
-    day_key_to_date,
-    month_label,
-    month_start,
-)
-from cohortspark.functions.statuses import NEW, OLD, RETURNING
+from cohortspark.functions.dates import day_key_of, day_key_to_date, month_label
 
 # The value of ``is_water`` that marks an ordinary account; any other is flagged or unknown.
 ORDINARY_ACCOUNT = "不是水"
-# A user who was away for more than this many days counts as returning.
-RETURN_GAP_DAYS = 30
 
 
 def eligible_statuses(
@@ -59,16 +50,6 @@ def ordinary_statuses(statuses: DataFrame, account_flag: str = ORDINARY_ACCOUNT)
     )
 
 
-def active_days(activity: DataFrame) -> DataFrame:
-    """One row for each ``user_id`` and ``activity_date``."""
-    return with_date(activity).select("user_id", "activity_date").distinct()
-
-
-def active_months(dated: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """One row for each of ``keys``, ``user_id`` and ``month``, a month being its first day."""
-    return dated.select(*keys, "user_id", month_start("activity_date").alias("month")).distinct()
-
-
 def with_adjacent_months(user_months: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Flag each user's first month, and whether they are active in the months on either side."""
     history = Window.partitionBy(*keys, "user_id").orderBy("month")
@@ -120,21 +101,3 @@ def daily_spend(events: DataFrame) -> DataFrame:
         .groupBy("user_id", "part_date")
         .agg(F.sum("amount").alias("spend"), (F.max("amount") > 0).alias("paid"))
     )
-
-
-def classify_days(activity: DataFrame, gap_days: int = RETURN_GAP_DAYS) -> DataFrame:
-    """Label each active day of each user, for sources that come without user types.
-
-    The first day is new, a day more than ``gap_days`` after the one before is returning, and any
-    other is old.
-    """
-    previous = F.lag("activity_date").over(Window.partitionBy("user_id").orderBy("activity_date"))
-    gap = F.col("gap_days")
-    return (
-        active_days(activity)
-        .withColumn("day_key", date_to_day_key("activity_date"))
-        .withColumn("gap_days", F.datediff("activity_date", previous))
-        .withColumn(
-            "user_type", F.when(gap.isNull(), NEW).when(gap > gap_days, RETURNING).otherwise(OLD)
-        )
-    )

@@ -38,7 +38,7 @@ def type_ltv_sheets(sheets: DataFrame, keep_blanks: bool = False) -> DataFrame:
     if not keep_blanks:
         measures = {name: or_zero(value) for name, value in measures.items()}
     typed = sheets.withColumns({"num_day": _day(sheets), **measures})
-    return typed.where(F.col("num_day").isNotNull())
+    return typed.where(F.col("num_day") > 0)
 
 
 def type_mau_sheets(sheets: DataFrame) -> DataFrame:
@@ -71,7 +71,9 @@ def mau_series(sheets: DataFrame, keys: Sequence[str] = ()) -> Series:
 
 def ltv_sheet_quality(sheets: DataFrame, keys: Sequence[str]) -> DataFrame:
     """How many rows of each cohort sheet validation keeps, and how many cells it turns into 0."""
-    return _quality(sheets, keys, _day(sheets), LTV_MEASURES)
+    day = F.col("num_day")
+    dated = sheets.withColumn("num_day", _day(sheets))
+    return _quality(dated, keys, F.when(day > 0, day), LTV_MEASURES)
 
 
 def mau_sheet_quality(sheets: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -114,8 +116,7 @@ def _number(sheets: DataFrame, name: str) -> Column:
 
 
 def _day(sheets: DataFrame) -> Column:
-    day = _number(sheets, "num_day").try_cast("int")
-    return F.when(day > 0, day)
+    return _number(sheets, "num_day").try_cast("int")
 
 
 def _month(sheets: DataFrame) -> Column:

@@ -5,17 +5,18 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortspark.functions.dates import shift_month
-from cohortspark.operators import flows, kpis, sketches, users
+from cohortspark.operators import calendars, flows, kpis, sketches, users
 from cohortspark.plans.defaults import AS_OF, FIRST_ACTIVITY_DATE, PERIOD_END, PERIOD_START
 from cohortspark.sources.tables import read_table
 from cohortspark.sources.workspace import fresh_folder
 
 
 def classify_activity(
-    spark: SparkSession, data_dir: str, *, gap_days: int = users.RETURN_GAP_DAYS
+    spark: SparkSession, data_dir: str, *, gap_days: int = calendars.RETURN_GAP_DAYS
 ) -> DataFrame:
     """Label every active day of every user as new, returning after a gap, or old."""
-    days = users.classify_days(read_table(spark, data_dir, "user_active"), gap_days)
+    months = calendars.activity_calendars(read_table(spark, data_dir, "user_active"))
+    days = calendars.classify_days(months, gap_days)
     return days.select("user_id", "day_key", "gap_days", "user_type")
 
 
@@ -49,7 +50,7 @@ def country_decline_breakdown(
         shift_month(last, 1) - timedelta(1),
     )
     members = users.first_registrations(read_table(spark, data_dir, "user_reg"))
-    return flows.decline_breakdown(users.with_date(activity), members, first, last)
+    return flows.decline_breakdown(calendars.activity_calendars(activity), members, first, last)
 
 
 def approx_active_user_rollup(
@@ -82,8 +83,8 @@ def approx_rolling_active_users(
     """Estimate each country's trailing 30-day users for every day, to date a decline."""
     activity = read_table(spark, data_dir, "user_active")
     members = users.first_registrations(read_table(spark, data_dir, "user_reg"))
-    located = users.active_days(users.within_days(activity, first - timedelta(days), last)).join(
-        members, "user_id", "left"
-    )
+    in_reach = users.within_days(activity, first - timedelta(days), last)
+    months = calendars.activity_calendars(in_reach)
+    located = calendars.expand(months.join(members, "user_id", "left"))
     daily = sketches.daily_sketches(located, ["country_name"])
     return sketches.trailing_estimates(daily, ["country_name"], first, last, days)

@@ -1,11 +1,14 @@
 """The last step of a report job."""
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from cohortspark.sources.exports import export
-from cohortspark.sources.workspace import fresh_folder, materialize
+from cohortspark.sources.workspace import fresh_folder, materialize, store
+
+logger = logging.getLogger(__name__)
 
 
 def output_folder(spark: SparkSession, output_dir: str | None) -> str:
@@ -21,3 +24,11 @@ def deliver(
     ordered = result.orderBy(*order_by) if order_by else result
     export(ordered, output_folder(result.sparkSession, output_dir), prefix)
     return result
+
+
+def keep_table(rows: DataFrame, name: str, table_dir: str | None) -> DataFrame:
+    """Write rows as a new Parquet table, in ``table_dir`` or on shared storage, and return it."""
+    path = table_dir or fresh_folder(rows.sparkSession, name)
+    table, row_count = store(rows, path)
+    logger.info("Stored %d rows in %s", row_count, path)
+    return table

@@ -77,7 +77,8 @@ _USABLE_RESPONSES = f"""(
 
 RESULT_CELLS = f"""
 WITH final AS (
-    SELECT * FROM {_USABLE_RESPONSES} QUALIFY response_id = max(response_id) OVER (PARTITION BY fetch_id)
+    SELECT * FROM {_USABLE_RESPONSES}
+    QUALIFY response_id = max(response_id) OVER (PARTITION BY fetch_id)
 ),
 result_rows AS (
     SELECT fetch_id, response_id, header, unnest(elements) AS element,

@@ -14,6 +14,7 @@ from cohortspark.plans.delivery import deliver, output_folder
 from cohortspark.sources.exports import export, export_path, read_export
 from cohortspark.sources.files import Files
 from cohortspark.sources.tables import read_table
+from cohortspark.sources.workspace import materialize
 
 SCHEDULED_RUNS = (
     datetime(2025, 11, 1, 8),
@@ -108,43 +109,36 @@ def kpi_reconciliation(
     return kpis.reconcile_reports(statuses, account_flag)
 
 
-def scheduled_mau_run(
+def scheduled_mau_snapshots(
     spark: SparkSession,
     data_dir: str,
     *,
-    run_time: datetime,
-    output_dir: str,
+    run_times: Sequence[datetime] = SCHEDULED_RUNS,
     start_day: int = START_DAY,
     app_id: int = APP_ID,
     account_flag: str = ORDINARY_ACCOUNT,
+    output_dir: str | None = None,
 ) -> DataFrame:
-    """Export the MAU report from the rows loaded by ``run_time``; meant for a scheduler to call.
+    """Export the MAU report as of each run time, and show how late rows restate earlier months.
 
-    The export is named by ``run_time``. If it exists it is complete and stays as it is, so a run
-    can be repeated safely after a stop.
+    A run sees the rows loaded by its time, which also names its export. An export that exists is
+    complete and stays as it is. So a scheduler can pass the present run alone or all runs so far,
+    and can repeat a call that stopped.
     """
-    path = export_path(output_dir, "mau_report", run_time, "csv")
-    if not Files(spark).exists(path):
-        cutoff = F.lit(run_time.isoformat()).cast("timestamp_ntz")
+    folder, files = output_folder(spark, output_dir), Files(spark)
+    paths = {time: export_path(folder, "mau_report", time, "csv") for time in run_times}
+    if due := [time for time, path in paths.items() if not files.exists(path)]:
         statuses = _eligible(spark, data_dir, start_day, app_id, account_flag)
-        report = kpis.monthly_active_users(statuses.where(F.col("loaded_at") <= cutoff))
-        export(report, output_dir, "mau_report", stamp=run_time)
-    return read_export(spark, path, "month string, mau bigint").select(
-        F.lit(run_time.date()).alias("run_date"), "month", "mau"
-    )
-
-
-def scheduled_mau_snapshots(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    run_times: Sequence[datetime] = SCHEDULED_RUNS,
-    output_dir: str | None = None,
-) -> DataFrame:
-    """Catch up on scheduled MAU runs and show from their exports how late rows restate months."""
-    folder = output_folder(spark, output_dir)
-    runs = [scheduled_mau_run(spark, data_dir, run_time=at, output_dir=folder) for at in run_times]
-    return kpis.restatements(reduce(DataFrame.unionByName, runs))
+        reports = materialize(kpis.mau_as_loaded(statuses, due))
+        for run, time in enumerate(due):
+            export(reports.where(F.col("run") == run).drop("run"), folder, "mau_report", stamp=time)
+    snapshots = [
+        read_export(spark, path, "month string, mau bigint").select(
+            F.lit(time.date()).alias("run_date"), "month", "mau"
+        )
+        for time, path in paths.items()
+    ]
+    return kpis.restatements(reduce(lambda one, other: one.unionByName(other), snapshots))
 
 
 def _eligible(

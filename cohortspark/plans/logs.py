@@ -3,7 +3,7 @@
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -14,8 +14,8 @@ from cohortspark.plans.defaults import TICKET_LIST, WATCHLIST
 from cohortspark.plans.delivery import output_folder
 from cohortspark.sources.exports import EXPORTED, export, export_formats, read_export
 from cohortspark.sources.logs import Logs, newest_csv, read_archived_logs, read_logs
-from cohortspark.sources.tables import EVENT_STORE_NAMES, read_table
-from cohortspark.sources.workspace import materialize
+from cohortspark.sources.tables import EVENT_STORE_NAMES, listed_ids, read_table
+from cohortspark.sources.workspace import fresh_folder, small_table, store
 
 logger = logging.getLogger(__name__)
 
@@ -33,13 +33,10 @@ def search_newest_log(
     spark: SparkSession, folder: str, *, ids: Sequence[str] | DataFrame
 ) -> DataFrame:
     """Find the newest CSV log below a folder and rank where each identifier occurs in it."""
-    path = newest_csv(spark, folder)
-    logs = read_logs(spark, [path])
-    scanned = Observation()
-    records = logs.records.observe(scanned, F.count_if(F.col("record_text") != "").alias("records"))
-    counts = materialize(id_search.search(Logs(logs.files, records), Targets.of(spark, ids)))
-    logger.info("Searched %s: %d records", path, scanned.get.get("records", 0))
-    return id_search.rank_locations(counts)
+    path, targets = newest_csv(spark, folder), Targets.of(spark, ids)
+    logs = read_logs(spark, [path], containing=targets.fingerprints)
+    logger.info("Searching %s: %d records", path, logs.record_count)
+    return id_search.rank_locations(id_search.search(logs, targets))
 
 
 def search_log_files(
@@ -50,31 +47,36 @@ def search_log_files(
     folder: str | None = None,
 ) -> DataFrame:
     """Search named logs, each under its own header, and report per file where identifiers occur."""
-    logs = read_logs(spark, paths, folder)
-    return id_search.search_by_file(logs, Targets.of(spark, ids), paths)
+    targets = Targets.of(spark, ids)
+    logs = read_logs(spark, paths, folder, targets.fingerprints)
+    logger.info("Searching %d logs: %d records", len(paths), logs.record_count)
+    return id_search.search_by_file(logs, targets, paths)
 
 
 def transcode_downloads(
     spark: SparkSession,
     paths: Sequence[str],
     *,
-    header: str = ITEM_FLOW_HEADER,
-    schema: str = ITEM_FLOW_SCHEMA,
+    header: str | None = None,
+    schema: str | None = None,
     formats: Sequence[str] = ("json", "tsv"),
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Convert the CSV downloads that have a given header to other formats, with typed columns.
+    """Convert CSV downloads to other formats, with typed columns.
 
-    ``paths`` are files or folders, and stay in place. Records with too many cells are left out
-    and counted in the log. The result is read back from the first export.
+    ``paths`` are files or folders, and stay in place. ``header`` picks the files that start with
+    it; without it they must all have the same one. ``schema`` names and types the columns by
+    position; without it they keep their names and get the types that fit all their cells. Records
+    with too many cells are left out and counted in the log. The result is read back from the
+    first export.
     """
-    logs, columns = read_logs(spark, paths), T.StructType.fromDDL(schema)
-    wanted = logs.files.where(without_bom("header_line") == header)
-    records = logs.records.join(wanted, "file_id", "left_semi")
-    typed = materialize(log_tables.typed_records(records, columns))
+    logs = _with_header(read_logs(spark, paths), header)
+    columns = T.StructType.fromDDL(schema) if schema else log_tables.infer_schema(logs)
+    typed = log_tables.typed_records(logs.records, columns)
+    typed, _ = store(typed, fresh_folder(spark, "typed-download"))
     logger.info("Left out %d records with too many cells", typed.where("is_too_long").count())
 
-    rows = typed.where(~F.col("is_too_long")).drop("is_too_long")
+    rows = typed.where(~F.col("is_too_long")).drop("is_too_long").toDF(*columns.names)
     exports = export_formats(rows, output_folder(spark, output_dir), "download", formats)
     failures = [outcome for outcome in exports if outcome.status != EXPORTED]
     if failures or not exports:
@@ -96,7 +98,8 @@ def event_export_id_search(
         log.withColumnsRenamed(EVENT_STORE_NAMES), output_folder(spark, output_dir), "event_log"
     )
     targets = Targets.of(spark, listed_ids(spark, data_dir, list_name))
-    return id_search.search(read_logs(spark, [written.path]), targets)
+    logs = read_logs(spark, [written.path], containing=targets.fingerprints)
+    return id_search.search(logs, targets)
 
 
 def id_match_records(
@@ -107,7 +110,9 @@ def id_match_records(
     return id_search.matching_records(read_archived_logs(spark, data_dir), targets)
 
 
-def watchlist_search(spark: SparkSession, data_dir: str, *, list_name: str = WATCHLIST) -> DataFrame:
+def watchlist_search(
+    spark: SparkSession, data_dir: str, *, list_name: str = WATCHLIST
+) -> DataFrame:
     """Search all archived logs for a long list at once; identifiers found nowhere get zeros."""
     targets = Targets.of(spark, listed_ids(spark, data_dir, list_name))
     return id_search.hit_totals(read_archived_logs(spark, data_dir), targets)
@@ -142,6 +147,14 @@ def csv_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     return log_tables.infer_types(read_archived_logs(spark, data_dir))
 
 
-def listed_ids(spark: SparkSession, data_dir: str, list_name: str = TICKET_LIST) -> DataFrame:
-    """The entries of one list in the ``search_ids`` table."""
-    return read_table(spark, data_dir, "search_ids").where(F.col("list_name") == list_name)
+def _with_header(logs: Logs, header: str | None) -> Logs:
+    """The files that start with ``header``, by default the only one there is, as a single log."""
+    files = logs.files.withColumn("header_line", without_bom("header_line"))
+    if header is None:
+        headers = files.select("header_line").distinct().take(2)
+        if len(headers) != 1:
+            raise ValueError("The downloads have different headers; name the one to convert")
+        header = headers[0].header_line
+    records = logs.records.join(files.where(F.col("header_line") == header), "file_id", "left_semi")
+    as_one = small_table(files.sparkSession, [(0, "downloads", header)], files.schema)
+    return Logs(as_one, records.withColumn("file_id", F.lit(0)))

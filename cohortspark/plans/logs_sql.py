@@ -13,7 +13,8 @@ def _cells(record: str) -> str:
 def ids_of(list_name: str) -> str:
     """A subquery for the identifiers of a list."""
     return f"""(
-        SELECT DISTINCT target_id FROM search_ids WHERE list_name = '{list_name}' AND target_id <> ''
+        SELECT DISTINCT target_id FROM search_ids
+        WHERE list_name = '{list_name}' AND target_id <> ''
     )"""
 
 
@@ -31,10 +32,9 @@ HEADERS = f"""(
 
 RECORDS = f"""(
     SELECT *, {_cells("record_text")} AS cells,
-        coalesce(
-            list_filter(list_select(cells, event_places), lambda c: regexp_matches(c, {_NOT_BLANK}))[1],
-            'Unknown'
-        ) AS event_name
+        list_filter(list_select(cells, event_places), lambda c: regexp_matches(c, {_NOT_BLANK}))
+            AS event_cells,
+        coalesce(event_cells[1], 'Unknown') AS event_name
     FROM log_records JOIN {HEADERS} USING (file_id) WHERE record_text <> ''
 )"""
 

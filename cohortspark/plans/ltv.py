@@ -7,12 +7,13 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortspark.functions.columns import with_first
 from cohortspark.operators import ltv, retention, users, validation
 from cohortspark.operators.series import Series
 from cohortspark.plans.defaults import AS_OF, START_DATE
-from cohortspark.plans.delivery import deliver
+from cohortspark.plans.delivery import deliver, keep_table
 from cohortspark.sources.sheets import read_sheets
-from cohortspark.sources.tables import read_table
+from cohortspark.sources.tables import read_as_stored, read_table
 from cohortspark.sources.workspace import materialize
 
 COHORT = ("cohort_id",)
@@ -29,7 +30,7 @@ def ltv_report(
     keep_blanks: bool = False,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Validate CSV cohort sheets, project each cohort's LTV and export the report.
+    """Validate cohort sheets in CSV or Parquet, project each cohort's LTV and export the report.
 
     The sheets need ``num_day``, ``actual_rr`` and ``actual_arpu``. ``keys`` are the columns that
     tell cohorts apart: by default ``cohort_id``, and without that column all rows are one cohort.
@@ -41,10 +42,13 @@ def ltv_report(
     return deliver(projection.to_frame(), "ltv_report", output_dir)
 
 
-def clean_ltv_input(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored cohort sheets, validated and typed, with ``seq`` numbering each cohort's rows."""
+def clean_ltv_input(
+    spark: SparkSession, data_dir: str, *, table_dir: str | None = None
+) -> DataFrame:
+    """Validate and type the cohort sheets into a clean table; ``seq`` numbers each one's rows."""
     clean = _cohorts(spark, data_dir).to_frame(position="seq")
-    return clean.select("row_id", *COHORT, "seq", "num_day", *validation.LTV_MEASURES, "note")
+    columns = ["row_id", *COHORT, "seq", "num_day", *validation.LTV_MEASURES]
+    return keep_table(with_first(clean, columns), "clean-cohort-sheets", table_dir)
 
 
 def retention_fit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,14 +112,14 @@ def cohort_curves(
     start: date = START_DATE,
     as_of: date = AS_OF,
     horizon: int = HORIZON_DAYS,
-    output_dir: str | None = None,
+    table_dir: str | None = None,
 ) -> DataFrame:
     """Build daily retention and ARPU for every monthly country cohort from the raw tables.
 
-    The export is valid input for ``ltv_report``, with the keys ``reg_month`` and ``country_name``.
+    The stored table is input for ``ltv_report``, with the keys ``reg_month`` and ``country_name``.
     """
     curves = _curves(spark, data_dir, ["reg_month", "country_name"], start, as_of, horizon)
-    return deliver(curves, "cohort_curves", output_dir)
+    return keep_table(curves, "cohort-curves", table_dir)
 
 
 def ltv_from_activity(
@@ -141,11 +145,13 @@ def ltv_from_activity(
 
 
 def _cohorts(spark: SparkSession, data_dir: str, keep_blanks: bool = False) -> Series:
-    return validation.ltv_series(read_table(spark, data_dir, "ltv_input"), COHORT, keep_blanks)
+    sheets = read_as_stored(spark, data_dir, "ltv_input")
+    return validation.ltv_series(sheets, COHORT, keep_blanks)
 
 
 def _known_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    return validation.type_ltv_sheets(read_table(spark, data_dir, "ltv_input"), keep_blanks=True)
+    sheets = read_as_stored(spark, data_dir, "ltv_input")
+    return validation.type_ltv_sheets(sheets, keep_blanks=True)
 
 
 def _curves(

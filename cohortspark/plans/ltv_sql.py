@@ -28,17 +28,25 @@ points AS MATERIALIZED (
     WHERE num_day > 1 AND actual_rr IS NOT NULL
 ),
 grid AS (
-    SELECT cohort_id, b, sum(y * x ** b) ** 2 / sum(x ** (2 * b)) AS explained
-    FROM (SELECT *, unnest(range(-240, 241)) / 20 AS b FROM points)
+    SELECT cohort_id, b, sum(y * unit_x ** b) ** 2 / sum(unit_x ** (2 * b)) AS explained
+    FROM (
+        SELECT *, x / if(b > 0, last_x, first_x) AS unit_x
+        FROM (
+            SELECT *, min(x) OVER cohort AS first_x, max(x) OVER cohort AS last_x,
+                unnest([-20000, -4000, -800] || range(-240, 241) || [800, 4000, 20000]) / 20 AS b
+            FROM points WINDOW cohort AS (PARTITION BY cohort_id)
+        )
+    )
     GROUP BY cohort_id, b HAVING count(DISTINCT x) > 1
     QUALIFY row_number() OVER (PARTITION BY cohort_id ORDER BY explained DESC, abs(b) DESC) = 1
 ),
 search AS (
-    SELECT cohort_id, b, 0 AS halvings FROM grid
+    SELECT cohort_id, b, 0 AS halvings FROM grid WHERE abs(b) <= 12
     UNION ALL
     SELECT cohort_id,
         b + 0.025 / 2 ** halvings * sign(sum(y * x ** b) * (
-            sum(y * x ** b * ln(x)) * sum(x ** (2 * b)) - sum(y * x ** b) * sum(x ** (2 * b) * ln(x))
+            sum(y * x ** b * ln(x)) * sum(x ** (2 * b))
+                - sum(y * x ** b) * sum(x ** (2 * b) * ln(x))
         )),
         halvings + 1
     FROM search JOIN points USING (cohort_id) WHERE halvings < 48 GROUP BY cohort_id, b, halvings

@@ -8,15 +8,14 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortspark.functions.columns import each, named
-from cohortspark.operators import flows, mau, users, validation
-from cohortspark.operators.preview import Preview, preview
-from cohortspark.operators.series import SERIES_KEY, with_series_key
-from cohortspark.operators.validation import MAU_COUNTS, MAU_RATES, ROW_ID
+from cohortspark.functions.columns import each, named, with_first
+from cohortspark.operators import calendars, flows, mau, users, validation
+from cohortspark.operators.preview import Preview
+from cohortspark.operators.validation import MAU_COUNTS, ROW_ID
 from cohortspark.plans.defaults import AS_OF, PERIOD_END
-from cohortspark.plans.delivery import deliver
+from cohortspark.plans.delivery import deliver, keep_table
 from cohortspark.sources.sheets import read_sheets
-from cohortspark.sources.tables import read_table
+from cohortspark.sources.tables import read_as_stored, read_table
 
 logger = logging.getLogger(__name__)
 
@@ -34,7 +33,7 @@ def mau_forecast_report(
     growth: float = 1.0,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Validate monthly CSV sheets and export each segment's history with its forecast.
+    """Validate monthly sheets in CSV or Parquet and export each segment's history and forecast.
 
     The sheets need ``data_date``, ``nuu``, ``ouu``, ``ruu`` and ``ouu_retention_rate``. ``keys``
     are the columns that tell segments apart: by default ``segment_id``, and without that column
@@ -43,32 +42,34 @@ def mau_forecast_report(
     sheets = read_sheets(spark, input_path, typed="row_id bigint, segment_id bigint")
     keys = [key for key in SEGMENT if key in sheets.columns] if keys is None else keys
     forecast = mau.history_and_forecast(validation.mau_series(sheets, keys), months, growth)
-    columns = dict.fromkeys([*keys, "seq", *forecast.drop(ROW_ID).columns])
-    report = deliver(forecast.select(*map(named, columns)), "mau_forecast", output_dir)
+    report = deliver(with_first(forecast.drop(ROW_ID), [*keys, "seq"]), "mau_forecast", output_dir)
     logger.info("The first segment's forecast:\n%s", preview_segment(report, keys))
     return report
 
 
 def preview_segment(forecast: DataFrame, keys: Sequence[str]) -> Preview:
     """The last 15 rows of the first segment. Filter ``forecast`` to look at another."""
-    keyed = with_series_key(forecast, keys)
-    segment = keyed.where(F.col(SERIES_KEY) == keyed.select(F.min(SERIES_KEY)).scalar())
-    shown = segment.select(*map(named, keys), "seq", "data_date", *MAU_COUNTS, "mau", "is_predicted")
-    return preview(shown.orderBy(F.desc("seq")).limit(PREVIEW_MONTHS).orderBy("seq"), PREVIEW_MONTHS)
+    segment = [named(key) for key in keys]
+    shown = forecast.select(*segment, "seq", "data_date", *MAU_COUNTS, "mau", "is_predicted")
+    latest = shown.orderBy(*segment, F.desc("seq")).take(PREVIEW_MONTHS)
+    rows = [row for row in reversed(latest) if row[: len(keys)] == latest[0][: len(keys)]]
+    return Preview(shown.columns, rows, rows[-1].seq if rows else 0, len(forecast.columns))
 
 
-def clean_mau_input(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored monthly sheets, validated and typed, with ``seq`` numbering each one's rows."""
-    series = validation.mau_series(read_table(spark, data_dir, "mau_input"), SEGMENT)
-    return series.to_frame(position="seq").select(
-        ROW_ID, *SEGMENT, "seq", "data_date", *MAU_COUNTS, *MAU_RATES, "note"
-    )
+def clean_mau_input(
+    spark: SparkSession, data_dir: str, *, table_dir: str | None = None
+) -> DataFrame:
+    """Validate and type the monthly sheets into a clean table; ``seq`` numbers each one's rows."""
+    clean = validation.mau_series(_sheets(spark, data_dir), SEGMENT).to_frame(position="seq")
+    columns = [ROW_ID, *SEGMENT, "seq", "data_date", *MAU_COUNTS]
+    return keep_table(with_first(clean, columns), "clean-monthly-sheets", table_dir)
 
 
 def model_input_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every LTV and MAU sheet: how much validation drops or silently turns into zero."""
-    cohorts = validation.ltv_sheet_quality(read_table(spark, data_dir, "ltv_input"), ["cohort_id"])
-    segments = validation.mau_sheet_quality(read_table(spark, data_dir, "mau_input"), SEGMENT)
+    cohort_sheets = read_as_stored(spark, data_dir, "ltv_input")
+    cohorts = validation.ltv_sheet_quality(cohort_sheets, ["cohort_id"])
+    segments = validation.mau_sheet_quality(_sheets(spark, data_dir), SEGMENT)
 
     def labelled(quality: DataFrame, model: str, key: str) -> DataFrame:
         return quality.withColumnRenamed(key, "series_id").select(F.lit(model).alias("model"), "*")
@@ -78,7 +79,7 @@ def model_input_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mau_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """The assumptions behind each segment's forecast: recent means and the latest MAU."""
-    sheets = read_table(spark, data_dir, "mau_input")
+    sheets = _sheets(spark, data_dir)
     return mau.baseline(validation.type_mau_sheets(sheets), SEGMENT, validation.mau_order(sheets))
 
 
@@ -100,18 +101,18 @@ def mau_forecast_backtest(
     spark: SparkSession, data_dir: str, *, horizons: Sequence[int] = (1, 2, 3)
 ) -> DataFrame:
     """The model's error for each segment, from replaying it at every past point."""
-    series = validation.mau_series(read_table(spark, data_dir, "mau_input"), SEGMENT)
+    series = validation.mau_series(_sheets(spark, data_dir), SEGMENT)
     return mau.backtest(series, horizons)
 
 
 def monthly_user_flows(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, *, table_dir: str | None = None
 ) -> DataFrame:
     """Build each app's monthly class sizes and retention rates from the daily statuses.
 
-    The export is valid input for ``mau_forecast_report``, with the key ``app_id``.
+    The stored table is input for ``mau_forecast_report``, with the key ``app_id``.
     """
-    return deliver(_app_flows(spark, data_dir), "monthly_user_flows", output_dir)
+    return keep_table(_app_flows(spark, data_dir), "monthly-user-flows", table_dir)
 
 
 def mau_forecast_from_status(
@@ -144,8 +145,9 @@ def country_mau_forecast(
     """
     keys = ["country_name"]
     members = users.first_registrations(read_table(spark, data_dir, "user_reg"))
-    days = users.classify_days(read_table(spark, data_dir, "user_active"))
-    history = flows.monthly_flows(days.join(members, "user_id", "left"), keys)
+    user_months = calendars.activity_calendars(read_table(spark, data_dir, "user_active"))
+    days = calendars.classify_days(user_months.join(members, "user_id", "left"))
+    history = flows.monthly_flows(days, keys)
     forecast = mau.project(mau.calendar_baseline(history, keys, last_month), months, growth)
     return forecast.select(*keys, "data_date", *MAU_COUNTS, "mau")
 
@@ -159,7 +161,12 @@ def mau_markov_forecast(
 ) -> DataFrame:
     """Forecast each app's MAU from how its users move between being active and dormant."""
     statuses = users.ordinary_statuses(read_table(spark, data_dir, "daily_user_info"))
-    return mau.markov_forecast(statuses, APP, last_month, months)
+    user_months = calendars.calendars_of(statuses, "activity_date", APP)
+    return mau.markov_forecast(user_months, APP, last_month, months)
+
+
+def _sheets(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_as_stored(spark, data_dir, "mau_input")
 
 
 def _app_flows(spark: SparkSession, data_dir: str) -> DataFrame:

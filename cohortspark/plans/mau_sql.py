@@ -87,7 +87,8 @@ origins AS (
     FROM history WHERE seq >= 6
 ),
 errors AS (
-    SELECT o.segment_id, h.seq - o.seq AS horizon, actual, abs([m1, m2, m3][horizon] - actual) AS miss
+    SELECT o.segment_id, h.seq - o.seq AS horizon, actual,
+        abs([m1, m2, m3][horizon] - actual) AS miss
     FROM origins o JOIN history h ON h.segment_id = o.segment_id AND h.seq - o.seq BETWEEN 1 AND 3
 )
 SELECT segment_id, horizon, count(*) AS origins, avg(miss) AS mean_abs_error,
@@ -152,7 +153,8 @@ users AS (SELECT app_id, user_id, min(m) AS first_month, list(m) AS seen FROM mo
 states AS (
     SELECT app_id, user_id, n, (DATE '2025-07-01' + to_months(n::INT))::DATE AS m,
         CASE WHEN m = first_month THEN 'nuu' WHEN NOT list_contains(seen, m) THEN 'dormant'
-            WHEN list_contains(seen, (m - INTERVAL 1 MONTH)::DATE) THEN 'ouu' ELSE 'ruu' END AS state
+            WHEN list_contains(seen, (m - INTERVAL 1 MONTH)::DATE) THEN 'ouu'
+            ELSE 'ruu' END AS state
     FROM (SELECT *, unnest(range(7)) AS n FROM users) WHERE m >= first_month
 ),
 slots AS (

@@ -34,7 +34,8 @@ GROUP BY reg_month, country_name, n
 
 COHORT_TRIANGLE = f"""
 WITH ages AS (
-    SELECT *, unnest(range(date_diff('month', reg_date, DATE '2026-01-31') + 1))::INT AS months_since
+    SELECT *,
+        unnest(range(date_diff('month', reg_date, DATE '2026-01-31') + 1))::INT AS months_since
     FROM {MEMBERS} WHERE reg_month BETWEEN '202503' AND '202601'
 )
 SELECT reg_month, months_since, count(DISTINCT a.user_id) AS cohort_users,

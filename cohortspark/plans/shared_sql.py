@@ -64,3 +64,8 @@ def integer(cell: str) -> str:
 def percent(part: str, whole: str) -> str:
     """SQL for a percentage to two decimals, half up."""
     return f"((100000 * {part} // nullif({whole}, 0) + 5) // 10) / 100"
+
+
+def detail(member: str) -> str:
+    """SQL for a member of an event's ``props`` as text; null if the JSON is broken."""
+    return f"CASE WHEN json_valid(props) THEN json_extract_string(props, '$.{member}') END"

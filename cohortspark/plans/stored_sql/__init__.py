@@ -2,12 +2,10 @@
 
 from pathlib import Path
 
-_FOLDER = Path(__file__).resolve().parent
+# The scheme keeps these paths local where the cluster's default file system is another.
+_FOLDER = f"file:{Path(__file__).resolve().parent.as_posix()}"
 
-# The scheme keeps the folder local where the cluster's default file system is another.
-LIBRARY_FOLDER = f"file:{(_FOLDER / 'library').as_posix()}"
-
-
-def stored_sql(name: str) -> str:
-    """The text of the stored report ``<name>.sql``."""
-    return (_FOLDER / f"{name}.sql").read_text(encoding="utf-8")
+ITEM_USE_LOG = f"{_FOLDER}/item_use_log.sql"
+ACTIVE_DAY_DISTRIBUTION = f"{_FOLDER}/active_day_distribution.sql"
+MONTHLY_KPIS = f"{_FOLDER}/monthly_kpis.sql"
+LIBRARY_FOLDER = f"{_FOLDER}/library"

@@ -6,13 +6,18 @@ WITH seen AS (
     WHERE user_id IS NOT NULL
     GROUP BY user_id
 ),
+registrations AS (
+    SELECT user_id, country_name, TRY_TO_DATE(CAST(day_key AS STRING), 'yyyyMMdd') AS reg_date
+    FROM user_reg
+    WHERE day_key BETWEEN 10000101 AND 99991231 AND user_id IS NOT NULL
+),
 registered AS (
     SELECT
         user_id,
         MIN(reg_date) AS reg_date,
         MIN_BY(country_name, STRUCT(reg_date, country_name IS NULL, country_name)) AS country_name
-    FROM (SELECT *, TRY_TO_DATE(CAST(day_key AS STRING), 'yyyyMMdd') AS reg_date FROM user_reg)
-    WHERE user_id IS NOT NULL AND reg_date IS NOT NULL
+    FROM registrations
+    WHERE reg_date IS NOT NULL
     GROUP BY user_id
 )
 SELECT user_id, reg_date, country_name, first_seen, last_seen

@@ -2,7 +2,7 @@
 WITH members AS (
     SELECT user_id, MIN(TRY_TO_DATE(CAST(day_key AS STRING), 'yyyyMMdd')) AS reg_date
     FROM user_reg
-    WHERE user_id IS NOT NULL
+    WHERE day_key BETWEEN 10000101 AND 99991231 AND user_id IS NOT NULL
     GROUP BY user_id
 ),
 daily_spend AS (

@@ -5,7 +5,7 @@ DECLARE OR REPLACE VARIABLE main_app BIGINT DEFAULT 7101;
 
 WITH user_classes AS (
     SELECT
-        day_key DIV 100 AS month,
+        CAST(LEFT(CAST(day_key AS STRING), 6) AS INT) AS month,
         user_id,
         BOOL_OR(user_type <=> 'nuu') AS is_new,
         BOOL_OR(user_type <=> 'ruu') AS is_returning,
@@ -28,7 +28,7 @@ composition AS (
 visits AS (
     SELECT DISTINCT user_id, TRY_TO_DATE(CAST(day_key AS STRING), 'yyyyMMdd') AS day
     FROM user_active
-    WHERE day_key >= start_day AND user_id IS NOT NULL
+    WHERE day_key BETWEEN start_day AND 99991231 AND user_id IS NOT NULL
 ),
 engagement AS (
     SELECT
@@ -46,7 +46,7 @@ engagement AS (
 first_days AS (
     SELECT user_id, MIN(TRY_TO_DATE(CAST(day_key AS STRING), 'yyyyMMdd')) AS day
     FROM user_reg
-    WHERE user_id IS NOT NULL
+    WHERE day_key BETWEEN 10000101 AND 99991231 AND user_id IS NOT NULL
     GROUP BY user_id
 ),
 acquisition AS (

@@ -9,16 +9,18 @@ complete, and an existing export is never replaced.
 import logging
 import re
 from collections.abc import Iterable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
 from py4j.protocol import Py4JJavaError
+from pyspark import inheritable_thread_target
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cohortspark.functions.columns import named
+from cohortspark.functions.columns import named, unique_names
 from cohortspark.functions.csv_cells import BYTE_ORDER_MARK
 from cohortspark.sources.files import Files, literal_path
 
@@ -91,7 +93,9 @@ def export(
     path = export_path(output_dir, prefix, stamp, file_format)
 
     written = Observation()
-    counted = _with_unique_names(result).observe(written, F.count(F.lit(1)).alias("rows"))
+    # A join can repeat a column name, which Spark's writers reject.
+    result = result.toDF(*unique_names(result.columns))
+    counted = result.observe(written, F.count(F.lit(1)).alias("rows"))
     with files.draft(output_dir) as draft:
         if file_format == "json":
             counted.write.options(ignoreNullFields=False, **_TIME_OPTIONS).json(draft)
@@ -109,12 +113,13 @@ def export_formats(
 ) -> list[Export]:
     """Write ``result`` in several formats under one timestamp, and report each outcome.
 
-    An unknown or failing format does not stop the others. Each format evaluates ``result``
-    anew, which is cheapest for a plain scan; materialize anything costlier first.
+    The formats are written side by side, and an unknown or failing one does not stop the others.
+    Each evaluates ``result`` anew, which is cheapest for a plain scan; materialize anything
+    costlier first.
     """
-    formats = normalize_formats(formats)
+    spark, formats = result.sparkSession, normalize_formats(formats)
     supported = [name for name in formats if name in FORMATS]
-    stamp = _free_stamp(Files(result.sparkSession), output_dir, prefix, supported)
+    stamp = _free_stamp(Files(spark), output_dir, prefix, supported)
 
     def attempt(file_format: str) -> Export:
         if file_format not in FORMATS:
@@ -126,7 +131,9 @@ def export_formats(
             logger.error("Writing %s as %s failed: %s", prefix, file_format, error_summary(error))
             return Export(file_format, FAILED, error=error_summary(error))
 
-    return [attempt(file_format) for file_format in formats]
+    with ThreadPoolExecutor(len(FORMATS)) as pool:
+        writes = [pool.submit(inheritable_thread_target(spark)(attempt), name) for name in formats]
+        return [write.result() for write in writes]
 
 
 def read_export(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
@@ -148,18 +155,6 @@ def _free_stamp(files: Files, output_dir: str, prefix: str, formats: Sequence[st
     return stamp
 
 
-def _with_unique_names(result: DataFrame) -> DataFrame:
-    """Number repeated column names, as a join gives them; Spark's writers reject repeats."""
-    names: dict[str, str] = {}
-    for original in result.columns:
-        name, copy = original, 1
-        while name.lower() in names:
-            copy += 1
-            name = f"{original}_{copy}"
-        names[name.lower()] = name
-    return result.toDF(*names.values())
-
-
 def _write_delimited(result: DataFrame, folder: str, separator: str) -> None:
     cells = []
     for field in result.schema:

@@ -8,28 +8,21 @@ the data. The first finds out which splits begin inside a quoted cell; the secon
 into records (after Ge et al., "Speculative Distributed CSV Data Parsing", 2019).
 """
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
-from itertools import groupby, pairwise
+from functools import partial
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cohortspark.functions import csv_lines
 from cohortspark.functions.numbers import or_zero
 from cohortspark.sources.files import Files, literal_path
 from cohortspark.sources.tables import read_table
 from cohortspark.sources.workspace import materialize, small_table
 
-# Up to this many splits (128 TB at the default split size), their start states are broadcast.
-MAX_BROADCAST_SPLITS = 1_000_000
-
-# A line that, read from the start of a record, ends inside a quoted cell.
-_ENDS_QUOTED = r'^(?:(?:"(?:[^"]|"")*")?(?:[^",][^,]*)?,)*"(?:[^"]|"")*$'
-# A line that, read from inside a quoted cell, ends inside that cell or a later one.
-_STAYS_QUOTED = rf'^(?:[^"]|"")*(?:$|"(?:[^",][^,]*)?,{_ENDS_QUOTED[1:]})'
+# The table of splits is broadcast up to this size, which describes about 100 TB of logs.
+MAX_BROADCAST_BYTES = 256 * 2**20
 
 
 @dataclass(frozen=True)
@@ -38,10 +31,12 @@ class Logs:
 
     ``files`` has ``file_id``, ``file_path`` and ``header_line``. ``records`` has ``record_id``,
     ``file_id`` and ``record_text``, which is one whole CSV record or empty for a blank line.
+    ``record_count`` counts the records that are not blank, where reading has revealed it.
     """
 
     files: DataFrame
     records: DataFrame
+    record_count: int | None = None
 
 
 def read_archived_logs(spark: SparkSession, data_dir: str) -> Logs:
@@ -67,10 +62,16 @@ def newest_csv(spark: SparkSession, folder: str) -> str:
     return newest.log_path
 
 
-def read_logs(spark: SparkSession, paths: Sequence[str], folder: str | None = None) -> Logs:
+def read_logs(
+    spark: SparkSession,
+    paths: Sequence[str],
+    folder: str | None = None,
+    containing: Sequence[str] | None = None,
+) -> Logs:
     """Read the logs at ``paths``, which are relative to ``folder`` if one is given.
 
-    ``file_path`` is the path as it was given. The files must not change while they are read.
+    ``file_path`` is the path as it was given. With ``containing``, the reader may skip records
+    that hold none of these few texts. The files must not change while they are read.
     """
     files = Files(spark)
     locations = {path: f"{folder}/{path}" if folder else path for path in paths}
@@ -84,8 +85,19 @@ def read_logs(spark: SparkSession, paths: Sequence[str], folder: str | None = No
 
     lines = _read_lines(spark, locations.values())
     splits = materialize(_assign_to_logs(_describe_splits(lines), named_logs))
-    headers = splits.select("file_id", "file_path", "header_line").distinct()
-    return Logs(headers, _read_records(lines, splits))
+    row_bytes = F.octet_length(F.concat_ws("", *splits.columns))
+    size, record_count = splits.select(or_zero(F.sum(row_bytes)), or_zero(F.sum("records"))).first()
+    if size <= MAX_BROADCAST_BYTES:
+        splits = F.broadcast(splits)
+        lines = _with_starts(lines, splits)
+    else:
+        lines = (
+            _with_starts(lines.withColumn("line_no", F.monotonically_increasing_id()), splits)
+            .repartition("file", "offset")
+            .sortWithinPartitions("split_id", "line_no")
+        )
+    headers = splits.where("split_id = file_id").select("file_id", "file_path", "header_line")
+    return Logs(headers, _records(lines, splits, containing), record_count)
 
 
 def _plain_uri(uri: Column) -> Column:
@@ -103,46 +115,47 @@ def _read_lines(spark: SparkSession, locations: Iterable[str]) -> DataFrame:
         [literal_path(path) for path in locations], lineSep="\n", recursiveFileLookup=True
     )
     file, offset = F.col("_metadata.file_path"), F.col("_metadata.file_block_start")
-    return lines.select(file.alias("file"), offset.alias("offset"), F.col("value").alias("line"))
+    line = F.make_valid_utf8("value")
+    return lines.select(file.alias("file"), offset.alias("offset"), line.alias("line"))
 
 
 def _describe_splits(lines: DataFrame) -> DataFrame:
-    """One row for each split: its file's header and the unfinished record that it continues."""
-    edges = lines.mapInArrow(
-        _split_edges,
-        "file string, offset long, first_record string, "
-        "tail_if_fresh string, tail_if_quoted string, closes_if_quoted boolean",
-    )
+    """For each split: its file's header, its ``records`` and the beginning ``carried`` into it."""
     in_file = Window.partitionBy("file").orderBy("offset")
     before = in_file.rowsBetween(Window.unboundedPreceding, -1)
 
     # A split keeps the quoting state, flips it, or ends in one state however it began. So a
     # split starts in the state that the last fixing split left, flipped as often as since then.
-    opens, stays = F.col("tail_if_fresh").isNotNull(), F.col("tail_if_quoted").isNotNull()
-    edges = edges.withColumn("flips", F.count_if(opens & ~stays).over(before))
+    opens, stays = F.col("if_fresh.tail").isNotNull(), F.col("if_quoted.tail").isNotNull()
     fixed = F.last(F.when(opens == stays, opens.cast("int") - F.col("flips")), ignorenulls=True)
-    edges = edges.withColumn("quoted", (or_zero(fixed.over(before)) + F.col("flips")) % 2 == 1)
-
-    is_first = F.lag("offset").over(in_file).isNull()
-    is_last = F.lead("offset").over(in_file).isNull()
-    tail = F.when(F.col("quoted"), F.col("tail_if_quoted")).otherwise(F.col("tail_if_fresh"))
-    endless = F.when(is_first, F.col("first_record").isNull()).otherwise(
-        F.col("quoted") & ~F.col("closes_if_quoted")
+    starts_quoted = (or_zero(fixed.over(before)) + F.col("flips")) % 2 == 1
+    splits = (
+        lines.mapInArrow(csv_lines.read_both_ways, csv_lines.READINGS_SCHEMA)
+        .withColumn("flips", F.count_if(opens & ~stays).over(before))
+        .withColumn("actual", F.coalesce(F.when(starts_quoted, F.col("if_quoted")), "if_fresh"))
+        .select("file", "offset", "actual.*")
+        .withColumn("is_last", F.lead("offset").over(in_file).isNull())
     )
-    complaint = F.format_string(
+
+    is_last, header = F.col("is_last"), F.first(F.coalesce("first", "tail")).over(in_file)
+    endless = F.format_string(
         "A record in %s runs through the whole split at byte %d; is a quote never closed?",
         "file",
         "offset",
     )
-    header = F.first(F.coalesce("first_record", "tail_if_fresh")).over(in_file)
-    return edges.select(
+    return splits.select(
         "file",
-        F.when(endless & ~is_last, F.raise_error(complaint))
+        F.when(F.col("first").isNull() & ~is_last, F.raise_error(endless))
         .otherwise(F.col("offset"))
         .alias("offset"),
         _without_return(header).alias("header_line"),
-        F.lag(tail).over(in_file).alias("carried"),
-        is_last.alias("is_last"),
+        F.lag("tail").over(in_file).alias("carried"),
+        (
+            F.col("filled")
+            + (is_last & F.col("tail").isNotNull()).cast("int")
+            - ((F.col("offset") == 0) & (_without_return(header) != "")).cast("int")
+        ).alias("records"),
+        is_last,
     )
 
 
@@ -157,6 +170,8 @@ def _assign_to_logs(splits: DataFrame, named_logs: DataFrame) -> DataFrame:
         splits.withColumn("log_uri", F.explode(enclosing))
         .join(named_logs, "log_uri", "right")
         .fillna({"header_line": ""})
+        # Numbers given after the last shuffle stay unique when a task is retried.
+        .repartition("file_path", "header_line")
         .withColumn("split_id", F.monotonically_increasing_id())
         .withColumn(
             "file_id", F.min("split_id").over(Window.partitionBy("file_path", "header_line"))
@@ -164,23 +179,23 @@ def _assign_to_logs(splits: DataFrame, named_logs: DataFrame) -> DataFrame:
     )
 
 
-def _read_records(lines: DataFrame, splits: DataFrame) -> DataFrame:
+def _with_starts(lines: DataFrame, splits: DataFrame) -> DataFrame:
+    """Tell each line its ``split_id``, whether that split starts ``quoted`` and if it is last."""
     starts = splits.select(
         "file", "offset", "split_id", "is_last", F.col("carried").isNotNull().alias("quoted")
     )
-    if splits.count() <= MAX_BROADCAST_SPLITS:
-        lines = lines.join(F.broadcast(starts), ["file", "offset"])
-    else:
-        lines = (
-            lines.withColumn("line_no", F.monotonically_increasing_id())
-            .join(starts, ["file", "offset"])
-            .repartition("file", "offset")
-            .sortWithinPartitions("split_id", "line_no")
-        )
+    unknown = F.raise_error(F.format_string("The log %s changed while it was read", "file"))
+    return lines.join(starts, ["file", "offset"], "left").withColumn(
+        "split_id", F.coalesce("split_id", unknown)
+    )
+
+
+def _records(lines: DataFrame, splits: DataFrame, containing: Sequence[str] | None) -> DataFrame:
+    """Join lines into records, and put the carried beginning before a split's first one."""
     pieces = lines.select("split_id", "offset", "quoted", "is_last", "line").mapInArrow(
-        _split_records, "split_id long, continues boolean, text string"
+        partial(csv_lines.read_records, containing=containing), csv_lines.RECORDS_SCHEMA
     )
-    whole = F.concat_ws("\n", F.when(F.col("continues"), F.col("carried")), "text")
+    whole = F.coalesce(F.when(F.col("continues"), F.concat("carried", "text")), "text")
     return pieces.join(splits.select("split_id", "file_id", "carried"), "split_id").select(
         F.monotonically_increasing_id().alias("record_id"),
         "file_id",
@@ -190,81 +205,4 @@ def _read_records(lines: DataFrame, splits: DataFrame) -> DataFrame:
 
 def _without_return(record: Column) -> Column:
     """Drop what is left of a Windows line end."""
-    return F.rtrim(record, F.lit("\r"))
-
-
-def _join_lines(pending: str | None, lines: pa.Array) -> tuple[pa.Array, str | None]:
-    """The records that ``lines`` complete after an unfinished one, and the new unfinished one."""
-    opens = pc.match_substring_regex(lines, _ENDS_QUOTED).to_numpy(zero_copy_only=False)
-    if pending is None and not opens.any():
-        return lines, None
-    stays = pc.match_substring_regex(lines, _STAYS_QUOTED).to_numpy(zero_copy_only=False)
-    flipped = np.logical_xor.accumulate(opens & ~stays)
-    fixed_at = np.maximum.accumulate(np.where(opens == stays, np.arange(len(lines)), -1))
-    quoted = np.where(fixed_at < 0, pending is not None, (opens ^ flipped)[fixed_at]) ^ flipped
-
-    if pending is not None:
-        lines = pa.concat_arrays([pa.array([pending], lines.type), lines])
-        quoted = np.insert(quoted, 0, True)
-    bounds = np.concatenate([[0], np.flatnonzero(~quoted[:-1]) + 1, [len(lines)]])
-    grouped = pa.ListArray.from_arrays(bounds.astype(np.int32), lines)
-    records = pc.binary_join(grouped, pa.scalar("\n", lines.type))
-    return (records[:-1], records[-1].as_py()) if quoted[-1] else (records, None)
-
-
-def _by_split(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[dict, Iterator[pa.Array]]]:
-    """Regroup a task's lines by split. All columns but ``line`` describe the split."""
-
-    def runs() -> Iterator[tuple[dict, pa.Array]]:
-        for batch in filter(len, batches):
-            labels = batch.drop_columns("line")
-            changes = np.any([pc.not_equal(c[1:], c[:-1]) for c in labels.columns], axis=0)
-            for start, end in pairwise([0, *np.flatnonzero(changes) + 1, len(batch)]):
-                yield labels.slice(start, 1).to_pylist()[0], batch["line"][start:end]
-
-    for split, group in groupby(runs(), key=lambda run: run[0]):
-        yield split, (lines for _, lines in group)
-
-
-def _split_edges(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """First pass: how each split ends if it starts a record, and if it starts inside quotes."""
-    for split, chunks in _by_split(batches):
-        first, fresh_tail, quoted_tail, closes = None, None, "", False
-        for lines in chunks:
-            converged = closes and quoted_tail == fresh_tail
-            records, fresh_tail = _join_lines(fresh_tail, lines)
-            if first is None and len(records) and split["offset"] == 0:
-                first = records[0].as_py()
-            if converged:
-                quoted_tail = fresh_tail
-            else:
-                records, tail = _join_lines(quoted_tail, lines)
-                closes = closes or len(records) > 0
-                quoted_tail = tail if closes else ""
-        texts = {"first_record": first, "tail_if_fresh": fresh_tail, "tail_if_quoted": quoted_tail}
-        yield pa.record_batch(
-            {name: [value] for name, value in split.items()}
-            | {name: pa.array([text], pa.string()) for name, text in texts.items()}
-            | {"closes_if_quoted": [closes]}
-        )
-
-
-def _split_records(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Second pass: the records that end in each split, without the file's header."""
-
-    def completed(split: dict, chunks: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        pending = "" if split["quoted"] else None
-        for lines in chunks:
-            records, pending = _join_lines(pending, lines)
-            yield records
-        if pending is not None and split["is_last"]:
-            yield pa.array([pending])
-
-    for split, chunks in _by_split(batches):
-        for number, records in enumerate(filter(len, completed(split, chunks))):
-            if number == 0 and split["offset"] == 0:
-                records = records[1:]
-            continues = np.zeros(len(records), bool)
-            continues[:1] = number == 0 and split["quoted"]
-            ids = np.full(len(records), split["split_id"])
-            yield pa.record_batch({"split_id": ids, "continues": continues, "text": records})
+    return F.when(record.endswith("\r"), F.left(record, F.length(record) - 1)).otherwise(record)

@@ -1,4 +1,4 @@
-"""Read CSV files that have a header, such as analysts' sheets and downloaded results."""
+"""Read the models' input: analysts' CSV sheets, or the Parquet tables that other jobs build."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -7,18 +7,28 @@ from cohortspark.functions.columns import named
 from cohortspark.functions.csv_cells import BYTE_ORDER_MARK
 from cohortspark.sources.files import Files, literal_path
 
+_CSV_OPTIONS = {
+    "header": True,
+    "enforceSchema": False,
+    "multiLine": True,
+    "escape": '"',
+    # An empty cell stays null with this, but a quoted empty cell is read as empty text.
+    "nullValue": "\N{NULL}",
+}
+
 
 def read_sheets(spark: SparkSession, path: str, typed: str | None = None) -> DataFrame:
-    """Read a CSV file, or a folder of CSV files with the same header.
+    """Read a Parquet table, a CSV file, or a folder of CSV files with the same header.
 
-    Cells stay text, as they were typed, for the validation to judge. ``typed`` declares the
+    CSV cells stay text, as they were typed, for the validation to judge. ``typed`` declares the
     columns that must not, as in ``"row_id bigint"``; those that the header lacks are ignored.
     A file with another header fails the read instead of shifting cells between columns.
     """
-    Files(spark).require(path, "The sheet input")
-    sheets = spark.read.csv(
-        literal_path(path), header=True, multiLine=True, escape='"', enforceSchema=False
-    )
+    files = Files(spark)
+    files.require(path, "The sheet input")
+    if any(name.endswith(".parquet") for name in files.names(path)):
+        return spark.read.parquet(literal_path(path))
+    sheets = spark.read.options(**_CSV_OPTIONS).csv(literal_path(path))
     sheets = sheets.toDF(*(name.removeprefix(BYTE_ORDER_MARK) for name in sheets.columns))
     fields = T.StructType.fromDDL(typed) if typed else []
     return sheets.withColumns(

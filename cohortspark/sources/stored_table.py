@@ -94,24 +94,25 @@ class StoredTable:
         combine: Sequence[Column],
         keep: Column | None = None,
         batch_id: int | None = None,
-    ) -> None:
-        """Insert new keys and update stored ones.
+    ) -> list[str] | None:
+        """Insert new keys and update stored ones; return the partitions that were rewritten.
 
         ``combine`` aggregates a key's stored row and its updates into one, for example by
-        ``min`` or ``sum``. A combined row that fails ``keep`` is deleted.
+        ``min`` or ``sum``. A combined row that fails ``keep`` is deleted. A partitioned table
+        reads ``updates`` twice, so cache them if they are costly.
         """
-        updates = updates.select(*self.schema.names)
-        try:
-            partitions = self.partitions_of(updates.persist()) if self.partition_by else None
-            merged = self.read(partitions).unionByName(updates).groupBy(*keys).agg(*combine)
-            self.replace(merged if keep is None else merged.where(keep), partitions, batch_id)
-        finally:
-            updates.unpersist()
-
-    def add(self, changes: DataFrame, keys: Sequence[str], batch_id: int, **options) -> None:
+        partitions = self.partitions_of(updates) if self.partition_by else None
+        rows = self.read(partitions).unionByName(updates.select(*self.schema.names))
+        merged = rows.groupBy(*keys).agg(*combine)
+        self.replace(merged if keep is None else merged.where(keep), partitions, batch_id)
+        return partitions
+
+    def add(
+        self, changes: DataFrame, keys: Sequence[str], batch_id: int, keep: Column | None = None
+    ) -> None:
         """Add changes to the stored numbers: every column but the keys is summed."""
         totals = [F.sum(name).alias(name) for name in self.schema.names if name not in keys]
-        self.merge(changes, keys, totals, batch_id=batch_id, **options)
+        self.merge(changes, keys, totals, keep, batch_id)
 
     def unused_folders(self) -> list[str]:
         """The paths of superseded writes, which an operator may delete while no job runs."""
@@ -132,11 +133,7 @@ class StoredTable:
         name = f"write=w{uuid.uuid4().hex}"
         target = f"{self.path}/{name}"
         typed = rows.select(*(F.col(f.name).cast(f.dataType) for f in self.schema))
-        # Rebalancing splits a large partition over several tasks and merges small pieces.
+        typed.write.parquet(target, partitionBy=self.partition_by)
         if self.partition_by is None:
-            typed.hint("rebalance").write.parquet(target)
             return [name]
-        typed.hint("rebalance", self.partition_by).write.parquet(
-            target, partitionBy=self.partition_by
-        )
         return [f"{name}/{partition}" for partition in self._files.names(target)]

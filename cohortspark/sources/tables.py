@@ -61,6 +61,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(literal_path(table_path(data_dir, name)))
 
 
+def read_as_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read a table with whatever columns it has, for a job that checks them itself."""
+    return spark.read.parquet(literal_path(table_path(data_dir, name)))
+
+
 def read_tables(spark: SparkSession, data_dir: str, names: Iterable[str]) -> dict[str, DataFrame]:
     """Read several tables, by name."""
     return {name: read_table(spark, data_dir, name) for name in names}
+
+
+def listed_ids(spark: SparkSession, data_dir: str, list_name: str) -> DataFrame:
+    """The entries of one list in the ``search_ids`` table."""
+    entries = read_table(spark, data_dir, "search_ids")
+    return entries.where(entries["list_name"] == list_name)

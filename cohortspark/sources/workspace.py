@@ -3,13 +3,17 @@
 import re
 import tempfile
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from cohortspark.sources.files import literal_path
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -41,7 +45,26 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
+def store(rows: DataFrame, path: str) -> tuple[DataFrame, int]:
+    """Write rows as a new Parquet table; return the table, whose size Spark knows, and its rows."""
+    written = Observation()
+    rows.observe(written, F.count(F.lit(1)).alias("rows")).write.parquet(path)
+    table = rows.sparkSession.read.schema(rows.schema).parquet(literal_path(path))
+    return table, written.get["rows"]
+
+
+@contextmanager
+def cached(frame: DataFrame) -> Iterator[DataFrame]:
+    """Keep a result on the executors within a block. Lost parts are computed again."""
+    try:
+        yield frame.persist()
+    finally:
+        frame.unpersist()
+
+
+def small_table(
+    spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str
+) -> DataFrame:
     """A few rows as a DataFrame whose size Spark knows and which needs no Python worker."""
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [dict(zip(schema.names, row)) for row in rows]

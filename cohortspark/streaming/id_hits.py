@@ -4,9 +4,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from cohortspark.operators.id_search import Targets, count_hits, find_hits
+from cohortspark.operators.id_search import Targets, count_hits, find_matches
 from cohortspark.sources.logs import Logs
-from cohortspark.streaming.runner import StreamJob
+from cohortspark.streaming.runner import StreamJob, add_to
 
 
 def track_hits(
@@ -22,8 +22,8 @@ def track_hits(
         "id_hits", "target_id string, event_name string, column_name string, hits bigint"
     )
 
-    def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        table.add(count_hits(find_hits(Logs(read_files(), batch), targets)), location, batch_id)
+    def hits(batch: DataFrame) -> DataFrame:
+        return count_hits(find_matches(Logs(read_files(), batch), targets))
 
-    job.run(records, apply_batch)
+    job.run(records, add_to(table, location, hits))
     return table.read()

@@ -1,8 +1,10 @@
-"""The streaming jobs over the warehouse tables, called as ``job(spark, data_dir, ...)``.
+"""The jobs that keep stored tables current. Each returns its table as it then stands.
 
-Each reads its table's folder as a stream of files. Give the same ``job_dir`` to continue with the
-files that have arrived since; without one the job starts afresh in the shared checkpoint folder.
-With an ``interval`` it keeps running. The result is the stored table as it then stands.
+A ``stream_`` job reads its table's folder as a stream of files. Give the same ``job_dir`` to
+continue with the files that have arrived since; without one the job starts afresh in the shared
+checkpoint folder. With an ``interval`` it keeps running.
+
+A ``load_`` job applies one batch, a data folder with new rows only, and is safe to repeat.
 """
 
 from functools import partial
@@ -11,12 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortspark.operators import users
+from cohortspark.operators.calendars import RETURN_GAP_DAYS
 from cohortspark.operators.id_search import Targets
 from cohortspark.plans.defaults import APP_ID, START_DAY, TICKET_LIST
-from cohortspark.plans.logs import listed_ids
-from cohortspark.sources.tables import read_table
+from cohortspark.sources.tables import listed_ids, read_as_stored, read_table
 from cohortspark.sources.workspace import fresh_folder
 from cohortspark.streaming import id_hits, monthly_users, retention, revenue
+from cohortspark.streaming.loads import CohortActivityTable, EventTable, MonthlyStatusTable
 from cohortspark.streaming.runner import StreamJob, read_arrivals
 
 
@@ -85,7 +88,7 @@ def stream_returning_users(
     spark: SparkSession,
     data_dir: str,
     *,
-    gap_days: int = users.RETURN_GAP_DAYS,
+    gap_days: int = RETURN_GAP_DAYS,
     job_dir: str | None = None,
     interval: str | None = None,
 ) -> DataFrame:
@@ -119,5 +122,29 @@ def stream_id_search(
     )
 
 
+def load_events(spark: SparkSession, batch_dir: str, *, table_dir: str) -> DataFrame:
+    """Merge a batch's events into the date-partitioned event table and describe its partitions."""
+    table = EventTable(spark, table_dir)
+    table.load(read_as_stored(spark, batch_dir, "game_events"))
+    return table.summary()
+
+
+def load_monthly_statuses(spark: SparkSession, batch_dir: str, *, table_dir: str) -> DataFrame:
+    """Merge a batch's daily statuses into the table of each user's status in each month."""
+    table = MonthlyStatusTable(spark, table_dir)
+    table.load(read_table(spark, batch_dir, "daily_user_info"))
+    return table.read()
+
+
+def load_cohort_activity(
+    spark: SparkSession, batch_dir: str, *, table_dir: str, batch_id: int
+) -> DataFrame:
+    """Apply a numbered batch of registrations and activity to the stored daily cohort counts."""
+    table = CohortActivityTable(spark, table_dir)
+    registrations = read_table(spark, batch_dir, "user_reg")
+    table.load(registrations, read_table(spark, batch_dir, "user_active"), batch_id)
+    return table.read()
+
+
 def _job(spark: SparkSession, job_dir: str | None, interval: str | None) -> StreamJob:
     return StreamJob(spark, job_dir or fresh_folder(spark, "stream"), interval)

@@ -1,16 +1,18 @@
 """Tables that are kept current one load at a time, by a scheduler or from ``foreachBatch``."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cohortspark.functions.dates import month_label
+from cohortspark.functions.dates import month_label, month_start
+from cohortspark.functions.day_sets import day_set
 from cohortspark.functions.statuses import status_rank
-from cohortspark.operators.users import active_days, ordinary_statuses
+from cohortspark.operators.calendars import expand
+from cohortspark.operators.users import ordinary_statuses, with_date
 from cohortspark.sources.files import Files, literal_path
 from cohortspark.sources.stored_table import StoredTable
 from cohortspark.sources.tables import SCHEMAS
-from cohortspark.sources.workspace import materialize, small_table
+from cohortspark.sources.workspace import small_table
 
 
 class EventTable:
@@ -46,13 +48,7 @@ class EventTable:
         with self._files.draft(self.path) as draft:
             arranged = fresh.select(*self.schema.names).hint("rebalance", "part_date")
             arranged.write.parquet(draft, partitionBy="part_date")
-            stored = set(self._files.names(self.path))
-            for partition in self._files.names(draft):
-                entries = [partition]
-                if partition in stored:
-                    entries = [f"{partition}/{n}" for n in self._files.names(f"{draft}/{partition}")]
-                for entry in entries:
-                    self._files.move(f"{draft}/{entry}", f"{self.path}/{entry}")
+            self._publish(draft)
 
     def summary(self) -> DataFrame:
         """For each partition: its events, how many came late, its users and its last arrival."""
@@ -65,6 +61,17 @@ class EventTable:
             F.max("received_at").alias("last_received"),
         )
 
+    def _publish(self, draft: str) -> None:
+        # Appending in place could later commit the leftovers of a write that had stopped.
+        stored = set(self._files.names(self.path))
+        for partition in self._files.names(draft):
+            source, target = f"{draft}/{partition}", f"{self.path}/{partition}"
+            if partition not in stored:
+                self._files.move(source, target)
+                continue
+            for name in self._files.names(source):
+                self._files.move(f"{source}/{name}", f"{target}/{name}")
+
     def _check_schema(self, batch: DataFrame) -> None:
         expected = {field.simpleString() for field in self.schema}
         found = {field.simpleString() for field in batch.schema}
@@ -93,6 +100,7 @@ class MonthlyStatusTable:
         )
 
     def read(self) -> DataFrame:
+        """The present statuses."""
         return self.table.read()
 
     def load(self, statuses: DataFrame) -> None:
@@ -110,74 +118,65 @@ class MonthlyStatusTable:
                 "last_day": F.col("day_key"),
             }
         )
-        self.table.merge(days.groupBy(*self._KEYS).agg(*combine), self._KEYS, combine)
+        self.table.merge(days, self._KEYS, combine)
 
 
 class CohortActivityTable:
     """Active users for each ``reg_date`` and day of the cohort's life, up to ``horizon``.
 
-    The distinct registrations and active days are stored beside the counts. For a batch's users
-    alone, a load takes back what they contributed before and adds what they contribute now. That
-    covers late activity, activity ahead of its registration, and users whom an earlier
-    registration moves to another cohort.
+    What each batch says about each user is stored beside the counts. For a batch's users alone,
+    a load takes back what they contributed before and adds what they contribute now. That covers
+    late activity, activity ahead of its registration, and users whom an earlier registration
+    moves to another cohort.
     """
 
     def __init__(self, spark: SparkSession, path: str, horizon: int = 90) -> None:
         self.horizon = horizon
-        user_days = "user_id bigint, activity_date date, month string"
-        self._signups = StoredTable(spark, f"{path}/registrations", user_days, "month")
-        self._visits = StoredTable(spark, f"{path}/active_days", user_days, "month")
         self.counts = StoredTable(
             spark, f"{path}/counts", "reg_date date, num_day int, active_users bigint"
         )
+        self._history = StoredTable(
+            spark,
+            f"{path}/history",
+            "user_id bigint, reg_date date, month date, days int, batch_id bigint",
+            partition_by="batch_id",
+        )
 
     def read(self) -> DataFrame:
+        """The present counts."""
         return self.counts.read()
 
     def load(self, registrations: DataFrame, activity: DataFrame, batch_id: int) -> None:
         """Apply a batch. Number batches upwards, and after a stop repeat the unfinished one."""
-        signups, visits = (
-            materialize(active_days(rows).withColumn("month", month_label("activity_date")))
-            for rows in (registrations, activity)
+        facts = (
+            with_date(registrations, "reg_date")
+            .unionByName(with_date(activity), allowMissingColumns=True)
+            .groupBy("user_id", month_start("activity_date").alias("month"))
+            .agg(F.min("reg_date").alias("reg_date"), day_set("activity_date").alias("days"))
         )
-        # The counts go first, while the other two tables still show the state before the batch.
-        if not self.counts.holds_batch(batch_id):
-            self.counts.add(
-                self._changes(signups, visits),
-                ["reg_date", "num_day"],
-                batch_id,
-                keep=F.col("active_users") > 0,
+        self._history.append(facts.withColumn("batch_id", F.lit(batch_id)), batch_id)
+        has_users = F.col("active_users") > 0
+        self.counts.add(self._changes(batch_id), ["reg_date", "num_day"], batch_id, keep=has_users)
+
+    def _changes(self, batch_id: int) -> DataFrame:
+        """The days of a batch's users: -1 as they counted before it, and 1 as they count now."""
+
+        def as_of(last_batch: int, weight: int) -> Column:
+            is_known = F.col("batch_id") <= last_batch
+            registered = F.min(F.when(is_known, F.col("reg_date")))
+            return F.struct(
+                F.min(registered).over(Window.partitionBy("user_id")).alias("reg_date"),
+                F.bit_or(F.when(is_known, F.col("days"))).alias("days"),
+                F.lit(weight).alias("active_users"),
             )
-        self._signups.append(signups, batch_id)
-        self._visits.append(visits, batch_id)
-
-    def _changes(self, signups: DataFrame, visits: DataFrame) -> DataFrame:
-        users = signups.unionByName(visits).select("user_id")
-        stored, day = F.col("is_stored"), F.col("activity_date")
 
-        def with_history(batch: DataFrame, history: DataFrame) -> DataFrame:
-            known = history.join(users, "user_id", "left_semi").withColumn("is_stored", F.lit(True))
-            return known.unionByName(batch.withColumn("is_stored", F.lit(False)))
-
-        members = (
-            with_history(signups, self._signups.read())
-            .groupBy("user_id")
-            .agg(F.min(F.when(stored, day)).alias("former"), F.min(day).alias("present"))
-        )
-        days = (
-            with_history(visits, self._visits.read())
-            .groupBy("user_id", day)
-            .agg(F.bool_or(stored).alias("is_stored"))
-        )
-        contributions = F.array(
-            F.struct(F.when(stored, F.col("former")).alias("reg_date"), F.lit(-1).alias("weight")),
-            F.struct(F.col("present").alias("reg_date"), F.lit(1).alias("weight")),
-        )
         return (
-            days.join(members, "user_id")
-            .select(day, F.inline(contributions))
-            .withColumn("num_day", F.datediff(day, "reg_date") + 1)
+            self._history.read()
+            .join(self._history.read([str(batch_id)]), "user_id", "left_semi")
+            .groupBy("user_id", "month")
+            .agg(F.array(as_of(batch_id - 1, -1), as_of(batch_id, 1)).alias("versions"))
+            .select("month", F.inline("versions"))
+            .transform(expand)
+            .withColumn("num_day", F.datediff("activity_date", "reg_date") + 1)
             .where(F.col("num_day").between(1, self.horizon))
-            .groupBy("reg_date", "num_day")
-            .agg(F.sum("weight").alias("active_users"))
         )

@@ -9,7 +9,7 @@ from cohortspark.functions.statuses import STATUS_RANKS
 from cohortspark.sources.files import Files
 from cohortspark.sources.workspace import small_table
 from cohortspark.streaming.flags import first_sightings, flag_changes
-from cohortspark.streaming.runner import StreamJob
+from cohortspark.streaming.runner import StreamJob, add_to
 
 LATENESS_DAYS = 35
 
@@ -20,12 +20,11 @@ def track_mau(statuses: DataFrame, job: StreamJob) -> DataFrame:
     """Keep each month's exact number of users, however late a row comes."""
     table = job.table("mau", "month string, mau bigint")
 
-    def apply_batch(newcomers: DataFrame, batch_id: int) -> None:
-        added = newcomers.groupBy("month").agg(F.count("user_id").alias("mau"))
-        table.add(added, ["month"], batch_id)
+    def added(newcomers: DataFrame) -> DataFrame:
+        return newcomers.groupBy("month").agg(F.count("user_id").alias("mau"))
 
     user_months = statuses.withColumn("month", month_text("day_key"))
-    job.run(first_sightings(user_months, ["month", "user_id"]), apply_batch)
+    job.run(first_sightings(user_months, ["month", "user_id"]), add_to(table, ["month"], added))
     return table.read()
 
 
@@ -38,16 +37,15 @@ def track_composition(statuses: DataFrame, job: StreamJob) -> DataFrame:
     def change_in(is_member: Column) -> Column:
         return F.sum(F.when(is_member & F.col("user_id").isNotNull(), F.col("weight")).otherwise(0))
 
-    def apply_batch(changes: DataFrame, batch_id: int) -> None:
-        moved = changes.groupBy("month").agg(
+    def moved(changes: DataFrame) -> DataFrame:
+        return changes.groupBy("month").agg(
             *(change_in(user_class == name).alias(name) for name in STATUS_RANKS),
             change_in(F.col("seen")).alias("mau"),
         )
-        table.add(moved, ["month"], batch_id)
 
     user_months = statuses.withColumn("month", month_text("day_key"))
     changes = flag_changes(user_months, ["month", "user_id"], {**flags, "seen": F.lit(True)})
-    job.run(changes, apply_batch)
+    job.run(changes, add_to(table, ["month"], moved))
     return table.read()
 
 
@@ -80,11 +78,11 @@ def track_closing_mau(
     newcomers = first_sightings(users.unionByName(ticks, allowMissingColumns=True), users.columns)
     keys = ["app_id", "month", "closes"]
 
-    def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        counts.add(batch.groupBy(keys).agg(F.count("user_id").alias("mau")), keys, batch_id)
+    def added(batch: DataFrame) -> DataFrame:
+        return batch.groupBy(keys).agg(F.count("user_id").alias("mau"))
 
     job.run_writers(
-        users=newcomers.writeStream.outputMode("update").foreachBatch(apply_batch),
+        users=newcomers.writeStream.outputMode("update").foreachBatch(add_to(counts, keys, added)),
         late_rows=late.writeStream.format("parquet").option("path", late_path),
     )
 

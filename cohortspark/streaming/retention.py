@@ -3,9 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortspark.functions.dates import month_label
+from cohortspark.functions.dates import month_label, month_start
+from cohortspark.functions.day_sets import day_set, has_day
 from cohortspark.functions.numbers import percent
-from cohortspark.operators.users import RETURN_GAP_DAYS, with_date
+from cohortspark.operators.calendars import RETURN_GAP_DAYS
+from cohortspark.operators.users import with_date
+from cohortspark.sources.workspace import cached
 from cohortspark.streaming.runner import StreamJob
 
 
@@ -14,40 +17,40 @@ def track_next_day_retention(
 ) -> DataFrame:
     """Keep new users and those active the next day, for each ``reg_date`` and country.
 
-    Either row of a match may come first, by any length of time, so a stream-to-stream join could
-    never drop state. Instead both kinds of row are filed on storage under the registration day
-    they speak about, and each batch recounts just the days that it mentions.
+    Either row of a match may come first, by any length of time, so a stream-to-stream join would
+    hold every raw row for ever. Here the two streams meet in one small state for each user and
+    month. A batch updates its users' registrations in a table, and recounts the months it touched.
     """
-    filed = job.table(
-        "sightings",
-        "user_id bigint, reg_date date, is_registration boolean, country_name string, month string",
+    outcomes = job.table(
+        "registrations",
+        "user_id bigint, reg_date date, country_name string, came_back boolean, month string",
         partition_by="month",
     )
-    table = job.table(
+    report = job.table(
         "next_day_retention",
         "reg_date date, country_name string, nuu bigint, retained bigint, d1_rr double",
     )
-    signups = with_date(registrations, "reg_date").select(
-        "user_id", "reg_date", F.lit(True).alias("is_registration"), "country_name"
-    )
-    visits = with_date(activity).select(
-        "user_id",
-        F.date_sub("activity_date", 1).alias("reg_date"),
-        F.lit(False).alias("is_registration"),
-    )
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        filed.append(batch.distinct().withColumn("month", month_label("reg_date")), batch_id)
-        days = [day for (day,) in batch.select("reg_date").distinct().collect()]
-        is_mentioned = F.col("reg_date").isin(days)
-        sightings = filed.read({f"{day:%Y%m}" for day in days}).where(is_mentioned)
-        table.replace(table.read().where(~is_mentioned).unionByName(_count_retained(sightings)))
-
-    job.run(signups.unionByName(visits, allowMissingColumns=True), apply_batch)
-    return table.read()
-
-
-def track_returns(activity: DataFrame, job: StreamJob, gap_days: int = RETURN_GAP_DAYS) -> DataFrame:
+        keys = ["user_id", "reg_date", "country_name", "month"]
+        with cached(batch):
+            months = outcomes.merge(batch, keys, [F.bool_or("came_back").alias("came_back")])
+        recounted = (
+            outcomes.read(months)
+            .groupBy("reg_date", "country_name")
+            .agg(F.count("*").alias("nuu"), F.count_if("came_back").alias("retained"))
+            .withColumn("d1_rr", percent("retained", "nuu"))
+        )
+        unchanged = report.read().where(~month_label("reg_date").isin(months))
+        report.replace(unchanged.unionByName(recounted))
+
+    job.run(_match_next_day(registrations, activity), apply_batch)
+    return report.read()
+
+
+def track_returns(
+    activity: DataFrame, job: StreamJob, gap_days: int = RETURN_GAP_DAYS
+) -> DataFrame:
     """Keep the days on which users came back after more than ``gap_days``.
 
     The state is each user's set of active days, which the calendar bounds. A late day can add,
@@ -60,36 +63,42 @@ def track_returns(activity: DataFrame, job: StreamJob, gap_days: int = RETURN_GA
         partition_by="month",
     )
 
-    def apply_batch(calendars: DataFrame, batch_id: int) -> None:
-        calendars.persist()
-        try:
-            fresh = _returns_in(calendars, gap_days)
-            former = table.read().join(calendars, "user_id", "left_semi")
+    def apply_batch(histories: DataFrame, batch_id: int) -> None:
+        with cached(histories):
+            fresh = _returns_in(histories, gap_days)
+            former = table.read().join(histories, "user_id", "left_semi")
             differing = fresh.unionByName(former).groupBy(fresh.columns).count().where("count = 1")
             if months := table.partitions_of(differing):
-                others = table.read(months).join(calendars, "user_id", "left_anti")
+                others = table.read(months).join(histories, "user_id", "left_anti")
                 table.replace(others.unionByName(fresh.where(F.col("month").isin(months))), months)
-        finally:
-            calendars.unpersist()
 
     days = F.sort_array(F.collect_set("activity_date")).alias("days")
     job.run(with_date(activity).groupBy("user_id").agg(days), apply_batch)
     return table.read().drop("month")
 
 
-def _count_retained(sightings: DataFrame) -> DataFrame:
-    user_day = ["user_id", "reg_date"]
-    signups = sightings.where("is_registration").select(*user_day, "country_name").distinct()
-    visits = sightings.where("NOT is_registration").select(*user_day).distinct()
+def _match_next_day(registrations: DataFrame, activity: DataFrame) -> DataFrame:
+    """A stream of registrations with ``came_back``, sent again whenever that may have changed."""
+    signups = with_date(registrations, "reg_date").select(
+        "user_id", F.struct("reg_date", "country_name").alias("signup")
+    )
+    visits = with_date(activity).select("user_id", F.date_sub("activity_date", 1).alias("eve"))
     return (
-        signups.join(visits.withColumn("came_back", F.lit(True)), user_day, "left")
-        .groupBy("reg_date", "country_name")
-        .agg(F.count("*").alias("nuu"), F.count("came_back").alias("retained"))
-        .withColumn("d1_rr", percent("retained", "nuu"))
+        signups.unionByName(visits, allowMissingColumns=True)
+        .groupBy("user_id", month_start(F.coalesce("signup.reg_date", "eve")).alias("month"))
+        .agg(F.collect_set("signup").alias("signups"), day_set("eve").alias("eves"))
+        .select("*", F.inline("signups"))
+        .select(
+            "user_id",
+            "reg_date",
+            "country_name",
+            has_day("month", "eves", "reg_date").alias("came_back"),
+            month_label("month").alias("month"),
+        )
     )
 
 
-def _returns_in(calendars: DataFrame, gap_days: int) -> DataFrame:
+def _returns_in(histories: DataFrame, gap_days: int) -> DataFrame:
     visits = F.transform(
         "days",
         lambda day, at: F.struct(
@@ -97,7 +106,7 @@ def _returns_in(calendars: DataFrame, gap_days: int) -> DataFrame:
         ),
     )
     return (
-        calendars.select("user_id", F.inline(visits))
+        histories.select("user_id", F.inline(visits))
         .withColumn("gap_days", F.datediff("return_date", "previous_date"))
         .where(F.col("gap_days") > gap_days)
         .withColumn("month", month_label("return_date"))

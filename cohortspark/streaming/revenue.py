@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from cohortspark.functions.columns import each
 from cohortspark.functions.numbers import MONEY, money_sum
 from cohortspark.streaming.flags import first_sightings
-from cohortspark.streaming.runner import StreamJob
+from cohortspark.streaming.runner import StreamJob, add_to
 
 
 def track_revenue(events: DataFrame, job: StreamJob) -> DataFrame:
@@ -32,14 +32,13 @@ def track_revenue(events: DataFrame, job: StreamJob) -> DataFrame:
         )
     )
 
-    def apply_batch(new_facts: DataFrame, batch_id: int) -> None:
-        added = new_facts.groupBy("part_date").agg(
+    def added(new_facts: DataFrame) -> DataFrame:
+        return new_facts.groupBy("part_date").agg(
             F.count_if(amount > 0).alias("payments"),
             F.count_if(amount < 0).alias("refunds"),
             F.count("payer_id").alias("payers"),
             money_sum(amount).alias("revenue"),
         )
-        table.add(added, ["part_date"], batch_id)
 
-    job.run(first_sightings(facts, facts.columns), apply_batch)
+    job.run(first_sightings(facts, facts.columns), add_to(table, ["part_date"], added))
     return table.read()

@@ -1,7 +1,7 @@
 """Read arriving files and drive a stream into stored tables."""
 
 import posixpath
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +12,8 @@ from cohortspark.sources.files import Files, literal_path
 from cohortspark.sources.stored_table import StoredTable
 from cohortspark.sources.tables import SCHEMAS, table_path
 
+BatchHandler = Callable[[DataFrame, int], None]
+
 # A backlog is worked off in batches of at most this much input.
 MAX_BATCH_BYTES = 256 * 2**30
 
@@ -36,6 +38,21 @@ def read_arrivals(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reader.parquet(pattern)
 
 
+def add_to(
+    table: StoredTable, keys: Sequence[str], changes: Callable[[DataFrame], DataFrame]
+) -> BatchHandler:
+    """A handler that adds the ``changes`` of each batch to a table's totals, exactly once."""
+
+    def apply_batch(batch: DataFrame, batch_id: int) -> None:
+        if table.holds_batch(batch_id):
+            # A batch that is replayed after a stop still has to run for Spark to save its state.
+            batch.write.save(format="noop", mode="append")
+        else:
+            table.add(changes(batch), keys, batch_id)
+
+    return apply_batch
+
+
 @dataclass(frozen=True)
 class StreamJob:
     """Where a streaming job keeps its progress and tables, and how it runs.
@@ -52,7 +69,7 @@ class StreamJob:
         """One of the job's stored tables."""
         return StoredTable(self.spark, f"{self.folder}/{name}", schema, partition_by)
 
-    def run(self, stream: DataFrame, apply_batch: Callable[[DataFrame, int], None]) -> None:
+    def run(self, stream: DataFrame, apply_batch: BatchHandler) -> None:
         """Hand each batch of new or changed rows to ``apply_batch``, with the batch's number."""
         self.run_writers(main=stream.writeStream.outputMode("update").foreachBatch(apply_batch))
 

@@ -1,3 +1,4 @@
+import logging
 import os
 from collections.abc import Iterator
 from pathlib import Path
@@ -20,6 +21,7 @@ settings.register_profile(
     suppress_health_check=list(HealthCheck),
 )
 settings.load_profile("spark")
+logging.getLogger("cohortspark").setLevel(logging.INFO)
 
 
 @pytest.fixture(scope="session")

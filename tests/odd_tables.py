@@ -180,8 +180,8 @@ def _log_files(random: Random) -> Iterator[dict]:
         ("a/no records.csv", 2, "﻿x,y"),
     ]
     for file_id, (path, day, header) in enumerate(files):
-        modified = datetime(2026, 1, day)
-        yield {"file_id": file_id, "file_path": path, "modified_at": modified, "header_line": header}
+        moment = datetime(2026, 1, day)
+        yield {"file_id": file_id, "file_path": path, "modified_at": moment, "header_line": header}
 
 
 def _log_records(random: Random) -> Iterator[dict]:

@@ -3,28 +3,46 @@
 import csv
 import io
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import AbstractContextManager, contextmanager
+from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
+from cohortspark.sources.stored_table import StoredTable
 from cohortspark.sources.tables import SCHEMAS
 
 _SPARK_TYPES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
+_ARROW_TYPES = {
+    "bigint": pa.int64(),
+    "int": pa.int32(),
+    "string": pa.string(),
+    "boolean": pa.bool_(),
+    "date": pa.date32(),
+    "timestamp_ntz": pa.timestamp("us"),
+    "decimal(12,2)": pa.decimal128(12, 2),
+    "array<string>": pa.list_(pa.string()),
+}
 
 
 def write_table(path: Path, name: str, rows: Iterable[dict]) -> None:
     """Write rows of a warehouse table to a Parquet file; columns left out are null."""
     path.parent.mkdir(parents=True, exist_ok=True)
-    schema = to_arrow_schema(StructType.fromDDL(SCHEMAS[name]))
+    columns = map(str.split, SCHEMAS[name].split(", "))
+    schema = pa.schema({column: _ARROW_TYPES[kind] for column, kind in columns})
     pq.write_table(pa.Table.from_pylist(list(rows), schema), path)
 
 
+def table_rows(data_dir: str, name: str) -> list[dict]:
+    return pq.read_table(Path(data_dir, f"{name}.parquet")).to_pylist()
+
+
 def csv_record(cells: Sequence[str]) -> str:
     """One CSV record, without its line end."""
     text = io.StringIO()
@@ -48,6 +66,20 @@ def sql_rows(data_dir: str, sql: str) -> list[tuple]:
         return connection.execute(sql).fetchall()
 
 
+def sql_schema(data_dir: str, sql: str) -> str:
+    """The columns of a DuckDB query, as Spark would declare them."""
+    with duckdb_over(data_dir) as connection:
+        columns = [(c[0], str(c[1]).lower()) for c in connection.sql(sql).description]
+    return ", ".join(f"{name} {_SPARK_TYPES.get(kind, kind)}" for name, kind in columns)
+
+
+def table_as_csv(data_dir: str, name: str, folder: Path) -> str:
+    """Save a table as one CSV file, without Spark, and return its path."""
+    path = folder / f"{name}.csv"
+    sql_rows(data_dir, f"COPY {name} TO '{path}'")
+    return str(path)
+
+
 def assert_same_rows(actual: DataFrame | Iterable[Sequence], expected, tolerance=1e-9) -> None:
     """Compare two bags of rows in any order; floats may differ by ``tolerance``."""
 
@@ -65,11 +97,31 @@ def assert_same_rows(actual: DataFrame | Iterable[Sequence], expected, tolerance
 
 def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
     """Compare a result's column names, types and rows with those of a DuckDB query."""
-    with duckdb_over(data_dir) as connection:
-        rows = connection.execute(sql).fetchall()
-        columns = [(c[0], str(c[1]).lower()) for c in connection.description]
-    assert result.dtypes == [(name, _SPARK_TYPES.get(kind, kind)) for name, kind in columns]
-    assert_same_rows(result, rows, tolerance=1e-8)
+    assert ", ".join(map(" ".join, result.dtypes)) == sql_schema(data_dir, sql)
+    expected = sql_rows(data_dir, sql)
+    assert expected, "an empty result would prove nothing"
+    assert_same_rows(result, expected, tolerance=1e-8)
+
+
+@contextmanager
+def stop_after(owner: type, method: str, calls: int = 1) -> Iterator[None]:
+    """Expect the block to be interrupted right after a method has completed so many times."""
+    original, completed = getattr(owner, method), count(1)
+
+    def interrupted(*args, **kwargs):
+        result = original(*args, **kwargs)
+        if next(completed) == calls:
+            raise InterruptedError("stopped by the test")
+        return result
+
+    with patch.object(owner, method, interrupted):
+        with pytest.raises(Exception, match="stopped by the test"):
+            yield
+
+
+def stop_after_commit() -> AbstractContextManager[None]:
+    """Interrupt a job when it has updated one stored table but not yet noted its progress."""
+    return stop_after(StoredTable, "replace")
 
 
 def only_export(folder: Path, pattern: str = "*") -> Path:
