@@ -16,15 +16,20 @@ def day_key_of(day: date) -> int:
     return day.year * 10_000 + day.month * 100 + day.day
 
 
-def day_key_to_date(day_key: Column | str) -> Column:
-    """The date that a day key names; null unless it is eight digits and on the calendar."""
+def read_day_key(day_key: Column | str) -> tuple[Column, Column]:
+    """Whether a key has eight digits that name a day on the calendar and, if so, that date."""
     key = as_column(day_key).try_cast("int")
-    year, month, day = (key / 10_000).cast("int"), (key % 10_000 / 100).cast("int"), key % 100
-    # Counting forward cannot fail. A day that its month lacks lands on another day of the month.
+    year, month, day = (key / 10_000).cast("int"), (key / 100).cast("int") % 100, key % 100
     first = F.add_months(F.lit(date(1970, 1, 1)), (year - 1970) * 12 + month - 1)
     reached = F.date_add(first, day - 1)
-    is_real = month.between(1, 12) & (F.dayofmonth(reached) == day)
-    return F.when(key.between(10_000_101, 99_991_231) & is_real, reached)
+    # Counting cannot fail: a day that its month lacks lands on another day of the next month.
+    is_in_month = day.between(1, 28) | (F.dayofmonth(reached) == day)
+    return key.between(10_000_101, 99_991_231) & month.between(1, 12) & is_in_month, reached
+
+
+def day_key_to_date(day_key: Column | str) -> Column:
+    """The date that a day key names, or null if it names none."""
+    return F.when(*read_day_key(day_key))
 
 
 def date_to_day_key(day: Column | str) -> Column:

@@ -27,10 +27,11 @@ def power_curve(x: Column, a: Column, b: Column) -> Column:
 
 
 def fit_power_curve(points: Column) -> Column:
-    """Fit ``struct<a, b>`` to a non-empty array of ``struct<x, count, y_sum>``.
+    """Fit ``struct<a, b>`` to an array of structs with the fields ``x``, ``count`` and ``mean``.
 
-    Each point stands for ``count`` observations at one positive ``x``. Both fields are null
-    unless the squared error has a unique minimum with ``|b| < MAX_EXPONENT``.
+    Each point stands for ``count`` observations at its own positive ``x``. The result is null
+    unless there are two points and the squared error has a unique minimum with
+    ``|b| < MAX_EXPONENT``.
     """
     return F.arrow_udf(_fit_batch, "struct<a:double,b:double>")(points)
 
@@ -51,7 +52,7 @@ class _Curves:
         self.sizes = series.value_lengths().to_numpy()
         self.starts = np.cumsum(self.sizes) - self.sizes
         self.count = points.field("count").to_numpy().astype(float)
-        self.y_sum = points.field("y_sum").to_numpy()
+        self.y_sum = points.field("mean").to_numpy() * self.count
         self.log_x = np.log(points.field("x").to_numpy().astype(float))
         self.least_log_x = np.minimum.reduceat(self.log_x, self.starts)
         self.greatest_log_x = np.maximum.reduceat(self.log_x, self.starts)
@@ -89,7 +90,9 @@ def _local_optima(series: pa.ListArray, curves: _Curves) -> tuple[np.ndarray, np
     return owner, high, candidates.try_exponent(high)
 
 
-def _fit_batch(series: pa.Array) -> pa.Array:
+def _fit_batch(batch: pa.Array) -> pa.Array:
+    (rows,) = np.nonzero(batch.value_lengths().to_numpy() >= 2)
+    series = batch.take(rows)
     with np.errstate(over="ignore", invalid="ignore"):
         curves = _Curves(series)
         owner, exponent, optimum = _local_optima(series, curves)
@@ -99,7 +102,7 @@ def _fit_batch(series: pa.Array) -> pa.Array:
     alone = np.bincount(owner[wins], minlength=len(series))[owner] == 1
     chosen = wins & alone & (np.abs(exponent) < MAX_EXPONENT)
 
-    a, b = np.full((2, len(series)), np.nan)
-    a[owner[chosen]], b[owner[chosen]] = optimum.a[chosen], exponent[chosen]
-    fields = [pa.array(values, from_pandas=True) for values in (a, b)]
-    return pa.StructArray.from_arrays(fields, names=["a", "b"])
+    a, b = np.full((2, len(batch)), np.nan)
+    fitted = rows[owner[chosen]]
+    a[fitted], b[fitted] = optimum.a[chosen], exponent[chosen]
+    return pa.StructArray.from_arrays([a, b], names=["a", "b"], mask=pa.array(np.isnan(b)))

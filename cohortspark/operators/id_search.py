@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from cohortspark.functions.csv_cells import column_name
 from cohortspark.operators.log_tables import cells_of, parsed_records
 from cohortspark.sources.logs import Logs
-from cohortspark.sources.workspace import small_table
+from cohortspark.sources.workspace import materialize, small_table
 
 # Beyond this many identifiers the automaton is faster than one search for each.
 MAX_LITERAL_IDS = 24
@@ -51,7 +51,8 @@ class Targets:
             entries = ids.select("target_id").where(F.col("target_id") != "")
             ids = [row.target_id for row in entries.take(MAX_LISTED_IDS + 1)]
             if len(ids) > MAX_LISTED_IDS:
-                return cls(entries.distinct(), None)
+                # Only against a stored table can Spark split a hot key of the join.
+                return cls(materialize(entries.distinct()), None)
         values = sorted({target for target in ids if target})
         table = small_table(spark, zip(values), "target_id string")
         return cls(table, values if sum(map(len, values)) <= MAX_LISTED_CHARACTERS else None)

@@ -168,3 +168,18 @@ def compare_sources(events: DataFrame, activity: DataFrame) -> DataFrame:
             F.count_if(~in_events).alias("warehouse_only"),
         )
     )
+
+
+def arrival_delays(arrivals: DataFrame) -> DataFrame:
+    """Count each ``source``'s rows by the days between their ``day`` and the time they ``arrived``.
+
+    ``arrived_share`` is the part of the source's rows that is in after that many days.
+    """
+    delay = F.datediff(F.col("arrived").cast("date"), "day").alias("delay_days")
+    source, rows = Window.partitionBy("source"), F.sum("row_count")
+    so_far = rows.over(source.orderBy("delay_days"))
+    return (
+        arrivals.groupBy("source", delay)
+        .agg(F.count("*").alias("row_count"))
+        .withColumn("arrived_share", ratio(so_far, rows.over(source)))
+    )

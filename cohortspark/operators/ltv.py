@@ -12,10 +12,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortspark.functions.columns import each, named
-from cohortspark.functions.numbers import decimal_literal, or_zero
+from cohortspark.functions.numbers import decimal_literal, or_zero, ratio
 from cohortspark.functions.power_law import fit_power_curve, power_curve
 from cohortspark.operators.retention import MILESTONE_DAYS
-from cohortspark.operators.series import POSITION, SERIES_KEY, Series, key_columns, with_series_key
+from cohortspark.operators.series import (
+    LENGTH,
+    POSITION,
+    SERIES_KEY,
+    Series,
+    key_columns,
+    with_series_key,
+)
 
 # The standard assumptions: what one new user costs, and the share of revenue that is kept.
 DEFAULT_ECPNU = 50.0
@@ -33,30 +40,40 @@ def fit_retention(curves: DataFrame, keys: Sequence[str]) -> DataFrame:
     ``fit_status`` is 'too_few' with under two distinct days and 'no_minimum' if no single curve
     fits best, as when all rates are 0. ``a`` and ``b`` are null then.
     """
-    return _fit(with_series_key(curves, keys)).select(
-        *key_columns(keys), "fit_points", "fit_status", "curve.a", "curve.b"
+    status = (
+        F.when(F.size("points") < 2, TOO_FEW).when(F.isnull("curve"), NO_MINIMUM).otherwise(FITTED)
+    )
+    return (
+        _daily_points(with_series_key(curves, keys))
+        .withColumn("curve", fit_power_curve(F.col("points")))
+        .withColumns({"fit_points": _observations("points"), "fit_status": status})
+        .select(*key_columns(keys), "fit_points", "fit_status", "curve.a", "curve.b")
     )
 
 
 def backtest_retention(curves: DataFrame, keys: Sequence[str], cutoffs: Sequence[int]) -> DataFrame:
     """Fit each cohort on the days up to each cutoff and measure the error on its later days."""
-    points = with_series_key(
-        curves.where(_is_fit_point()).withColumn("cutoff_day", each(cutoffs)), [*keys, "cutoff_day"]
-    )
-    is_training = F.col("num_day") <= F.col("cutoff_day")
-    error = F.col("actual_rr") - _fitted_rate(F.col("curve"))
+
+    def add_errors(total: Column, point: Column) -> Column:
+        miss = point["mean"] - power_curve(point["x"], F.col("curve.a"), F.col("curve.b"))
+        return total + point["count"] * (miss * miss + point["variance"])
+
+    squared_errors = F.aggregate("test", F.lit(0.0), add_errors)
     return (
-        points.where(~is_training)
-        .select(SERIES_KEY, "num_day", "actual_rr")
-        .join(_fit(points.where(is_training)), SERIES_KEY)
-        .groupBy(SERIES_KEY)
-        .agg(
-            F.max("fit_points").alias("train_points"),
-            F.count("*").alias("test_points"),
-            F.sqrt(F.avg(error * error)).alias("rmse"),
+        _daily_points(with_series_key(curves, keys))
+        .withColumn("cutoff_day", each(cutoffs))
+        .withColumn("train", F.filter("points", lambda point: point["x"] < F.col("cutoff_day")))
+        .withColumn("test", F.filter("points", lambda point: point["x"] >= F.col("cutoff_day")))
+        .where(F.size("test") > 0)
+        # Unlike a filter on the result, a generator lets the fit run only once.
+        .withColumn("curve", F.explode(F.array_compact(F.array(fit_power_curve(F.col("train"))))))
+        .select(
+            *key_columns(keys),
+            "cutoff_day",
+            _observations("train").alias("train_points"),
+            _observations("test").alias("test_points"),
+            F.sqrt(squared_errors / _observations("test")).alias("rmse"),
         )
-        .where(F.col("rmse").isNotNull())
-        .select(f"{SERIES_KEY}.*", "train_points", "test_points", "rmse")
     )
 
 
@@ -102,20 +119,20 @@ def project_ltv(
     if net_rate == 0:
         raise ValueError("The net rate cannot be 0: no revenue would ever pay the cost back")
     sheet_columns = [name for name in series.rows.columns if name not in PROJECTED_COLUMNS]
-    curves = _fit(series.rows).select(SERIES_KEY, F.col("curve").alias("_curve"))
+    curves = _daily_points(series.rows).select(
+        SERIES_KEY, LENGTH, fit_power_curve(F.col("points")).alias("_curve")
+    )
     retention = (
-        F.when(F.col("_curve.b").isNull(), or_zero("actual_rr"))
+        F.when(F.isnull("_curve"), or_zero("actual_rr"))
         .when(F.col("num_day") == 1, 1.0)
-        .otherwise(_fitted_rate(F.col("_curve")))
-    )
-    series = project_arpu(series)
-    series = series.with_rows(
-        series.rows.join(curves, SERIES_KEY).withColumn("predicted_rr", retention)
+        .otherwise(power_curve(F.col("num_day") - 1, F.col("_curve.a"), F.col("_curve.b")))
     )
-
     earned, final = F.col("predicted_arpu") * F.col("predicted_rr"), F.col("_final_ltv")
     series = (
-        series.with_sum_before("_earned_so_far", earned)
+        project_arpu(series)
+        .with_summary(curves)
+        .with_columns({"predicted_rr": retention})
+        .with_sum_before("_earned_so_far", earned)
         .with_columns({"predicted_ltv": F.col("_earned_so_far") + earned})
         .with_last("_final_ltv", "predicted_ltv")
         .with_columns(
@@ -125,6 +142,35 @@ def project_ltv(
     return series.with_rows(series.rows.select(*map(named, sheet_columns), *PROJECTED_COLUMNS))
 
 
+def backtest_ltv(
+    curves: DataFrame, keys: Sequence[str], order: Sequence[str], cutoffs: Sequence[int]
+) -> DataFrame:
+    """Project each cohort from the days up to each cutoff, and compare on its ``last_day``.
+
+    Only rows with both measures take part; ``actual_ltv`` is the sum of their products.
+    """
+    rate, arpu = F.col("actual_rr"), F.col("actual_arpu")
+    is_seen = F.col("num_day") <= F.col("cutoff_day")
+    trials = (
+        curves.where(rate.isNotNull() & arpu.isNotNull())
+        .withColumns({"earned": rate * arpu, "cutoff_day": each(cutoffs)})
+        .withColumns({"actual_rr": F.when(is_seen, rate), "actual_arpu": F.when(is_seen, arpu)})
+    )
+    predicted, actual = F.col("predicted_ltv"), F.col("actual_ltv")
+    return (
+        project_ltv(Series.of(trials, [*keys, "cutoff_day"], order))
+        .rows.groupBy(SERIES_KEY)
+        .agg(
+            F.max("num_day").alias("last_day"),
+            F.max_by(predicted, POSITION).alias("predicted_ltv"),
+            F.sum("earned").alias("actual_ltv"),
+        )
+        .select(f"{SERIES_KEY}.*", "last_day", predicted, actual)
+        .where(F.col("last_day") > F.col("cutoff_day"))
+        .withColumn("relative_error", ratio(predicted - actual, F.abs(actual)))
+    )
+
+
 def milestones(projection: Series, days: Sequence[int] = MILESTONE_DAYS) -> DataFrame:
     """Each cohort's projected row nearest to each milestone day; the earlier row wins a tie."""
     nearest = [
@@ -163,37 +209,26 @@ def payback(
     )
 
 
-def _is_fit_point() -> Column:
-    return (F.col("num_day") > 1) & F.col("actual_rr").isNotNull()
-
-
-def _fitted_rate(curve: Column) -> Column:
-    return power_curve(F.col("num_day") - 1, curve["a"], curve["b"])
-
+def _daily_points(rows: DataFrame) -> DataFrame:
+    """One row for each series, with its ``LENGTH`` and its known rates after day 1 as ``points``.
 
-def _fit(rows: DataFrame) -> DataFrame:
-    """One row for each series, with ``fit_points``, ``fit_status`` and the fitted ``curve``.
-
-    Least squares needs only the count and the sum of each day's rates. So what is gathered for a
-    cohort is one point for each day of its age, however many rows repeat that day.
+    Squared errors need only the count, mean and variance of each day's rates. So what is gathered
+    for a cohort is one point for each day of its age, however many rows repeat that day.
     """
-    rate = F.when(_is_fit_point(), F.col("actual_rr"))
-    point = F.when(F.col("count") > 0, F.struct("x", "count", "y_sum"))
-    enough = F.size("points") >= 2
-    # A series that cannot be fitted is handed over as a single zero, which has no best curve.
-    no_points = F.array(
-        F.struct(F.lit(1).alias("x"), F.lit(1).alias("count"), F.lit(0.0).alias("y_sum"))
-    )
-    status = (
-        F.when(~enough, TOO_FEW).when(F.col("curve.b").isNull(), NO_MINIMUM).otherwise(FITTED)
-    )
+    rate = F.when(F.col("num_day") > 1, F.col("actual_rr"))
+    point = F.when(F.col("count") > 0, F.struct("x", "count", "mean", "variance"))
     return (
         rows.groupBy(SERIES_KEY, (F.col("num_day") - 1).alias("x"))
-        .agg(F.count(rate).alias("count"), F.sum(rate).alias("y_sum"))
-        .groupBy(SERIES_KEY)
         .agg(
-            F.sum("count").alias("fit_points"), F.sort_array(F.collect_list(point)).alias("points")
+            F.count("*").alias("rows"),
+            F.count(rate).alias("count"),
+            F.avg(rate).alias("mean"),
+            F.var_pop(rate).alias("variance"),
         )
-        .withColumn("curve", fit_power_curve(F.when(enough, F.col("points")).otherwise(no_points)))
-        .select(SERIES_KEY, "fit_points", status.alias("fit_status"), "curve")
+        .groupBy(SERIES_KEY)
+        .agg(F.sum("rows").alias(LENGTH), F.sort_array(F.collect_list(point)).alias("points"))
     )
+
+
+def _observations(points: str) -> Column:
+    return F.aggregate(points, F.lit(0).cast("long"), lambda total, point: total + point["count"])

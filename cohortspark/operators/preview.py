@@ -28,5 +28,6 @@ def preview(result: DataFrame, rows: int = PREVIEW_ROWS, columns: int = PREVIEW_
     """Fetch the first rows and columns of ``result`` and count the rest."""
     names = result.columns[:columns]
     numbered = result.toDF(*(f"c{at}" for at in range(len(result.columns))))
-    corner = numbered.select(numbered.columns[:columns]).toDF(*names)
-    return Preview(names, corner.take(rows), result.count(), len(result.columns))
+    corner = numbered.select(numbered.columns[:columns]).toDF(*names).take(rows)
+    row_count = len(corner) if len(corner) < rows else result.count()
+    return Preview(names, corner, row_count, len(result.columns))

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortspark.functions.columns import count_up
@@ -70,6 +70,29 @@ def exact_day_retention(
     )
 
 
+def monthly_changes(retention: DataFrame) -> DataFrame:
+    """Compare each country's retention with that of the calendar month before.
+
+    ``retention`` comes from ``exact_day_retention``. ``z_score`` is the change in standard errors
+    (a two-proportion test): beyond about 2 either way, chance is an unlikely explanation.
+    """
+    history = Window.partitionBy("country_name", "n").orderBy("month")
+    follows = F.lag("month").over(history) == F.add_months("month", -1)
+    before = F.when(follows, F.lag(F.struct("nuu", "retained")).over(history))
+    users, users_before = F.col("nuu"), F.col("before.nuu")
+    pooled = ratio(F.col("retained") + F.col("before.retained"), users + users_before)
+    error = F.sqrt(pooled * (1 - pooled) * (1 / users + 1 / users_before))
+    return (
+        retention.where(users > 0)
+        .withColumn("month", day_key_to_date(F.concat("reg_month", F.lit("01"))))
+        .withColumn("before", before)
+        .withColumn("rate", ratio("retained", users))
+        .withColumn("previous_rate", ratio(F.col("before.retained"), users_before))
+        .withColumn("z_score", ratio(F.col("rate") - F.col("previous_rate"), error))
+        .select("reg_month", "country_name", "n", "nuu", "rate", "previous_rate", "z_score")
+    )
+
+
 def cohort_triangle(members: DataFrame, activity: DataFrame, as_of: date) -> DataFrame:
     """How many of each month's new users are active in every month up to that of ``as_of``.
 

@@ -25,12 +25,15 @@ BLOCK_ROWS = 2048
 SERIES_KEY = "_series"
 # A row's place in its series, from 1.
 POSITION = "_position"
+# The number of rows of a series.
+LENGTH = "_length"
 _BLOCK = "_block"
 
 
 def with_series_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add the ``SERIES_KEY`` column. Without keys, all rows form one series."""
-    fields = [named(key) for key in keys] or [F.lit(0)]
+    # Spark would fold a literal key away, and with it the condition of every join on the key.
+    fields = [named(key) for key in keys] or [F.isnull(named(rows.columns[0])).cast("int") * 0]
     return rows.withColumn(SERIES_KEY, F.struct(*fields))
 
 
@@ -188,7 +191,21 @@ class Series:
         if not self._is_cut:
             return self.with_columns({name: last.over(Window.partitionBy(SERIES_KEY))})
         rows = materialize(self.rows)
-        return self.with_rows(rows.join(rows.groupBy(SERIES_KEY).agg(last.alias(name)), SERIES_KEY))
+        ends = rows.groupBy(SERIES_KEY).agg(last.alias(name), F.count("*").alias(LENGTH))
+        return self.with_rows(rows).with_summary(ends)
+
+    def with_summary(self, summaries: DataFrame) -> Self:
+        """Add the columns of a table that has one row for each series, with its ``LENGTH``."""
+        if not self._is_cut:
+            return self.with_rows(self.rows.join(summaries, SERIES_KEY).drop(LENGTH))
+
+        # A long series' summary is copied for each stretch of it, which salts the join.
+        def stretch_of(position: str) -> Column:
+            return self._block_of(self._block_of(F.col(position)))
+
+        copies = summaries.withColumn(_BLOCK, F.explode(F.sequence(F.lit(1), stretch_of(LENGTH))))
+        rows = self.rows.withColumn(_BLOCK, stretch_of(POSITION))
+        return self.with_rows(rows.join(copies, self._unit).drop(LENGTH))
 
     @property
     def _is_cut(self) -> bool:

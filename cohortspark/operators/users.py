@@ -10,7 +10,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortspark.functions.dates import day_key_of, day_key_to_date, month_label
+from cohortspark.functions.dates import day_key_of, read_day_key
 
 # The value of ``is_water`` that marks an ordinary account; any other is flagged or unknown.
 ORDINARY_ACCOUNT = "不是水"
@@ -38,9 +38,8 @@ def within_days(rows: DataFrame, first: date | None = None, last: date | None =
 
 def with_date(rows: DataFrame, name: str = "activity_date") -> DataFrame:
     """Add the date of ``day_key``, dropping the rows that have no real date or no user."""
-    return rows.withColumn(name, day_key_to_date("day_key")).where(
-        F.col("user_id").isNotNull() & F.col(name).isNotNull()
-    )
+    is_valid, day = read_day_key("day_key")
+    return rows.where(F.col("user_id").isNotNull() & is_valid).withColumn(name, day)
 
 
 def ordinary_statuses(statuses: DataFrame, account_flag: str = ORDINARY_ACCOUNT) -> DataFrame:
@@ -80,11 +79,6 @@ def first_registrations(registrations: DataFrame) -> DataFrame:
     )
 
 
-def with_reg_month(members: DataFrame) -> DataFrame:
-    """Add ``reg_month``, written yyyyMM."""
-    return members.withColumn("reg_month", month_label("reg_date"))
-
-
 def payments(events: DataFrame) -> DataFrame:
     """The events that move money, each once however often it was delivered."""
     return (

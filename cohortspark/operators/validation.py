@@ -49,6 +49,11 @@ def type_mau_sheets(sheets: DataFrame) -> DataFrame:
     return typed.where(F.col("data_date").isNotNull())
 
 
+def ltv_order(sheets: DataFrame) -> list[str]:
+    """The columns that order a cohort sheet."""
+    return ["num_day", *_tie_breakers(sheets, LTV_MEASURES)]
+
+
 def mau_order(sheets: DataFrame) -> list[str]:
     """The columns that order a monthly sheet."""
     return ["data_date", *_tie_breakers(sheets, _mau_measures(sheets))]
@@ -56,8 +61,7 @@ def mau_order(sheets: DataFrame) -> list[str]:
 
 def ltv_series(sheets: DataFrame, keys: Sequence[str] = (), keep_blanks: bool = False) -> Series:
     """Validate cohort sheets, order each by day and report how many rows were kept."""
-    order = ["num_day", *_tie_breakers(sheets, LTV_MEASURES)]
-    series = Series.of(type_ltv_sheets(sheets, keep_blanks), keys, order)
+    series = Series.of(type_ltv_sheets(sheets, keep_blanks), keys, ltv_order(sheets))
     logger.info("Validation kept %d rows for the LTV model", series.row_count)
     return series
 

@@ -3,10 +3,12 @@
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cohortspark.functions.dates import shift_month
 from cohortspark.operators import calendars, flows, kpis, sketches, users
 from cohortspark.plans.defaults import AS_OF, FIRST_ACTIVITY_DATE, PERIOD_END, PERIOD_START
+from cohortspark.plans.inputs import read_members
 from cohortspark.sources.tables import read_table
 from cohortspark.sources.workspace import fresh_folder
 
@@ -34,6 +36,21 @@ def activity_source_check(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def load_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late each table's rows arrive, to decide when a day or a month can be called final."""
+    arrivals = read_table(spark, data_dir, "game_events").select(
+        F.lit("game_events").alias("source"),
+        F.col("part_date").alias("day"),
+        F.col("received_at").alias("arrived"),
+    )
+    for name in ("daily_user_info", "user_active", "user_reg"):
+        rows = users.with_date(read_table(spark, data_dir, name), "day")
+        arrivals = arrivals.unionByName(
+            rows.select(F.lit(name).alias("source"), "day", F.col("loaded_at").alias("arrived"))
+        )
+    return kpis.arrival_delays(arrivals)
+
+
 def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each app's moves between the new, returning, old and inactive classes, by month."""
     statuses = users.ordinary_statuses(read_table(spark, data_dir, "daily_user_info"))
@@ -49,7 +66,7 @@ def country_decline_breakdown(
         shift_month(first, -1),
         shift_month(last, 1) - timedelta(1),
     )
-    members = users.first_registrations(read_table(spark, data_dir, "user_reg"))
+    members = read_members(spark, data_dir)
     return flows.decline_breakdown(calendars.activity_calendars(activity), members, first, last)
 
 
@@ -82,7 +99,7 @@ def approx_rolling_active_users(
 ) -> DataFrame:
     """Estimate each country's trailing 30-day users for every day, to date a decline."""
     activity = read_table(spark, data_dir, "user_active")
-    members = users.first_registrations(read_table(spark, data_dir, "user_reg"))
+    members = read_members(spark, data_dir)
     in_reach = users.within_days(activity, first - timedelta(days), last)
     months = calendars.activity_calendars(in_reach)
     located = calendars.expand(months.join(members, "user_id", "left"))

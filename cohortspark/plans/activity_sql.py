@@ -4,6 +4,7 @@ from cohortspark.plans.shared_sql import (
     ACTIVE_DAYS,
     APP_USER_MONTHS,
     CALENDAR,
+    DAY,
     MEMBERS,
     ORDINARY_STATUSES,
 )
@@ -35,6 +36,24 @@ FULL JOIN {ACTIVE_DAYS} w ON e.user_id = w.user_id AND e.d = w.d
 GROUP BY ALL
 """
 
+LOAD_DELAYS = f"""
+WITH loads AS (
+    SELECT 'daily_user_info' AS source, user_id, day_key, loaded_at FROM daily_user_info
+    UNION ALL SELECT 'user_active', user_id, day_key, loaded_at FROM user_active
+    UNION ALL SELECT 'user_reg', user_id, day_key, loaded_at FROM user_reg
+),
+delays AS (
+    SELECT source, loaded_at::DATE - ({DAY}) AS delay FROM loads WHERE user_id IS NOT NULL
+    UNION ALL SELECT 'game_events', received_at::DATE - part_date FROM game_events
+)
+SELECT source, delay::INT AS delay_days, count(*) AS row_count, arrived_share
+FROM (
+    SELECT *, cume_dist() OVER (PARTITION BY source ORDER BY delay) AS arrived_share
+    FROM delays WHERE delay IS NOT NULL
+)
+GROUP BY ALL
+"""
+
 STATUS_TRANSITIONS = f"""
 WITH states AS (
     SELECT app_id, user_id, m, ['nuu', 'ruu', 'ouu', 'other'][status_rank] AS status

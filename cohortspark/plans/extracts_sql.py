@@ -45,11 +45,15 @@ FULL JOIN engagement USING (month) FULL JOIN acquisition USING (month)
 """
 
 EXPORT_TOTALS = """
-SELECT format, 'exported' AS status, count(*) AS row_count,
-    count(*) FILTER (props IS NULL OR props = '' AND format <> 'json') AS null_props,
-    sum(length(concat(event_name, props)))::BIGINT AS text_chars,
-    coalesce(sum(amount), 0)::DECIMAL(22, 2) AS amount_total
-FROM (SELECT *, unnest(['csv', 'tsv', 'txt', 'json']) AS format FROM game_events) GROUP BY format
+WITH totals AS (
+    SELECT count(*) AS row_count, count(props) AS with_props, count(nullif(props, '')) AS with_text,
+        coalesce(sum(length(concat(event_name, props))), 0)::BIGINT AS text_chars,
+        coalesce(sum(amount), 0)::DECIMAL(22, 2) AS amount_total
+    FROM game_events
+)
+SELECT format, 'exported' AS status, row_count,
+    row_count - if(format = 'json', with_props, with_text) AS null_props, text_chars, amount_total
+FROM (SELECT *, unnest(['csv', 'tsv', 'txt', 'json']) AS format FROM totals)
 UNION ALL BY NAME
 SELECT 'pdf' AS format, 'unsupported' AS status
 """

@@ -14,7 +14,7 @@ from cohortspark.plans.defaults import TICKET_LIST, WATCHLIST
 from cohortspark.plans.delivery import output_folder
 from cohortspark.sources.exports import EXPORTED, export, export_formats, read_export
 from cohortspark.sources.logs import Logs, newest_csv, read_archived_logs, read_logs
-from cohortspark.sources.tables import EVENT_STORE_NAMES, listed_ids, read_table
+from cohortspark.sources.tables import EVENT_STORE_NAMES, listed_ids, read_table, table_path
 from cohortspark.sources.workspace import fresh_folder, small_table, store
 
 logger = logging.getLogger(__name__)
@@ -84,6 +84,14 @@ def transcode_downloads(
     return read_export(spark, exports[0].path, columns)
 
 
+def archive_logs(spark: SparkSession, paths: Sequence[str], *, data_dir: str) -> DataFrame:
+    """Store CSV logs as new ``log_files`` and ``log_records`` tables, and describe each log."""
+    logs = read_logs(spark, paths)
+    logs.records.write.parquet(table_path(data_dir, "log_records"))
+    logs.files.write.parquet(table_path(data_dir, "log_files"))
+    return log_scan_summary(spark, data_dir)
+
+
 def event_export_id_search(
     spark: SparkSession,
     data_dir: str,

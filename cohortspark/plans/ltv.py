@@ -8,16 +8,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortspark.functions.columns import with_first
-from cohortspark.operators import ltv, retention, users, validation
-from cohortspark.operators.series import Series
+from cohortspark.operators import ltv, retention, revenue, users, validation
+from cohortspark.operators.series import SERIES_KEY, Series, with_series_key
 from cohortspark.plans.defaults import AS_OF, START_DATE
 from cohortspark.plans.delivery import deliver, keep_table
+from cohortspark.plans.inputs import new_users_and_events
 from cohortspark.sources.sheets import read_sheets
 from cohortspark.sources.tables import read_as_stored, read_table
 from cohortspark.sources.workspace import materialize
 
 COHORT = ("cohort_id",)
+COUNTRY = ("country_name",)
 HORIZON_DAYS = 90
+BACKTEST_CUTOFFS = (7, 14, 30)
 
 
 def ltv_report(
@@ -53,14 +56,14 @@ def clean_ltv_input(
 
 def retention_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit a power-law retention curve to every cohort, and say which ones cannot be fitted."""
-    return ltv.fit_retention(_known_rates(spark, data_dir), COHORT)
+    return ltv.fit_retention(_sheets_with_blanks(spark, data_dir), COHORT)
 
 
 def retention_fit_backtest(
-    spark: SparkSession, data_dir: str, *, cutoffs: Sequence[int] = (7, 14, 30)
+    spark: SparkSession, data_dir: str, *, cutoffs: Sequence[int] = BACKTEST_CUTOFFS
 ) -> DataFrame:
     """How well a curve fitted on a cohort's first days predicts its later retention."""
-    return ltv.backtest_retention(_known_rates(spark, data_dir), COHORT, cutoffs)
+    return ltv.backtest_retention(_sheets_with_blanks(spark, data_dir), COHORT, cutoffs)
 
 
 def arpu_projection(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,6 +85,14 @@ def ltv_forecast_keep_blanks(
     return projection.to_frame().select("row_id", *COHORT, "num_day", *ltv.PROJECTED_COLUMNS)
 
 
+def ltv_forecast_backtest(
+    spark: SparkSession, data_dir: str, *, cutoffs: Sequence[int] = BACKTEST_CUTOFFS
+) -> DataFrame:
+    """How far the LTV projected from a cohort's first days is from what it went on to earn."""
+    sheets = _sheets_with_blanks(spark, data_dir)
+    return ltv.backtest_ltv(sheets, COHORT, validation.ltv_order(sheets), cutoffs)
+
+
 def ltv_milestones(
     spark: SparkSession,
     data_dir: str,
@@ -134,22 +145,49 @@ def ltv_from_activity(
     output_dir: str | None = None,
 ) -> DataFrame:
     """Export a projected LTV curve for every country, from registrations, activity and payments."""
-    keys = ["country_name"]
-    curves = _curves(spark, data_dir, keys, start, as_of, horizon)
-    observed = materialize(curves.where(F.col("reached_users") > 0))
-    series = Series.of(observed, keys, ["num_day"], longest=horizon)
-    report = ltv.project_ltv(series, ecpnu, net_rate).to_frame()
-    return deliver(
-        report.select(*keys, "num_day", *ltv.PROJECTED_COLUMNS), "country_ltv", output_dir
+    report = ltv.project_ltv(_countries(spark, data_dir, start, as_of, horizon), ecpnu, net_rate)
+    columns = [*COUNTRY, "num_day", *ltv.PROJECTED_COLUMNS]
+    return deliver(report.to_frame().select(columns), "country_ltv", output_dir)
+
+
+def ltv_projected_vs_realized(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    start: date = START_DATE,
+    as_of: date = AS_OF,
+    days: Sequence[int] = retention.MILESTONE_DAYS,
+) -> DataFrame:
+    """Set each country's projected LTV against the revenue its users really brought in."""
+    projection = ltv.project_ltv(_countries(spark, data_dir, start, as_of, max(days)))
+    projected = projection.rows.select(
+        SERIES_KEY, F.col("num_day").alias("milestone_day"), "predicted_ltv"
+    )
+    members, events = new_users_and_events(spark, data_dir, start, as_of)
+    realized = revenue.realized_value(members, events, COUNTRY, as_of, days)
+    return (
+        with_series_key(realized, COUNTRY)
+        .join(projected, [SERIES_KEY, "milestone_day"])
+        .withColumnRenamed("ltv", "realized_ltv")
+        .select(*COUNTRY, "milestone_day", "users", "realized_ltv", "predicted_ltv")
+        .withColumn("gap", F.col("predicted_ltv") - F.col("realized_ltv"))
     )
 
 
+def _countries(
+    spark: SparkSession, data_dir: str, start: date, as_of: date, horizon: int
+) -> Series:
+    curves = _curves(spark, data_dir, COUNTRY, start, as_of, horizon)
+    observed = materialize(curves.where(F.col("reached_users") > 0))
+    return Series.of(observed, COUNTRY, ["num_day"], longest=horizon)
+
+
 def _cohorts(spark: SparkSession, data_dir: str, keep_blanks: bool = False) -> Series:
     sheets = read_as_stored(spark, data_dir, "ltv_input")
     return validation.ltv_series(sheets, COHORT, keep_blanks)
 
 
-def _known_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+def _sheets_with_blanks(spark: SparkSession, data_dir: str) -> DataFrame:
     sheets = read_as_stored(spark, data_dir, "ltv_input")
     return validation.type_ltv_sheets(sheets, keep_blanks=True)
 
@@ -157,13 +195,6 @@ def _known_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 def _curves(
     spark: SparkSession, data_dir: str, keys: Sequence[str], start: date, as_of: date, horizon: int
 ) -> DataFrame:
-    members = (
-        users.first_registrations(read_table(spark, data_dir, "user_reg"))
-        .where(F.col("reg_date").between(start, as_of))
-        .transform(users.with_reg_month)
-    )
+    members, events = new_users_and_events(spark, data_dir, start, as_of)
     activity = users.within_days(read_table(spark, data_dir, "user_active"), start, as_of)
-    events = read_table(spark, data_dir, "game_events").where(
-        F.col("part_date").between(start, as_of)
-    )
     return retention.daily_curves(members, activity, events, keys, horizon, as_of)

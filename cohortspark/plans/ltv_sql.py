@@ -3,6 +3,7 @@
 The curve is found on a fine grid and refined by bisection; ARPU is computed row by row.
 """
 
+from cohortspark.plans.revenue_sql import REALIZED_LTV
 from cohortspark.plans.shared_sql import ACTIVE_DAYS, DISTINCT_EVENTS, MEMBERS, number
 
 SHEET_DAY = f"""
@@ -168,6 +169,29 @@ LTV_FORECAST_WITH_BLANKS = f"""{_projection(_WITH_BLANKS)}
 SELECT row_id, cohort_id, num_day, {_PROJECTED} FROM projection
 """
 
+_CUT_SHEETS = f"""(
+    SELECT row_id, [cohort_id, cutoff] AS cohort_id, num_day, rr * arpu AS earned,
+        if(num_day <= cutoff, rr, NULL) AS actual_rr,
+        if(num_day <= cutoff, arpu, NULL) AS actual_arpu
+    FROM (
+        SELECT row_id, cohort_id, num_day, actual_rr AS rr, actual_arpu AS arpu,
+            unnest([7, 14, 30]) AS cutoff
+        FROM {_WITH_BLANKS}
+    )
+    WHERE earned IS NOT NULL
+)"""
+
+LTV_BACKTEST = f"""{_projection(_CUT_SHEETS)}
+SELECT trial[1] AS cohort_id, trial[2]::INT AS cutoff_day, last_day, predicted_ltv, actual_ltv,
+    (predicted_ltv - actual_ltv) / nullif(abs(actual_ltv), 0) AS relative_error
+FROM (
+    SELECT cohort_id AS trial, max(num_day) AS last_day, any_value(final_ltv) AS predicted_ltv,
+        sum(earned) AS actual_ltv
+    FROM projection GROUP BY ALL
+)
+WHERE last_day > trial[2]
+"""
+
 LTV_MILESTONES = f"""{_projection(_WITH_ZEROS)}
 SELECT cohort_id, milestone_day, num_day, {_PROJECTED}
 FROM (SELECT *, unnest([1, 3, 7, 14, 30, 60, 90]) AS milestone_day FROM projection)
@@ -197,3 +221,12 @@ _COUNTRY_SHEETS = f"""(
 COUNTRY_LTV = f"""{_projection(_COUNTRY_SHEETS)}
 SELECT country_name, num_day, {_PROJECTED} FROM projection
 """
+
+PROJECTED_AND_REALIZED = f"""
+SELECT r.country_name, milestone_day, sum(users)::BIGINT AS users,
+    sum(revenue)::DOUBLE / sum(users) AS realized_ltv, predicted_ltv,
+    predicted_ltv - realized_ltv AS gap
+FROM ({REALIZED_LTV}) r JOIN ({COUNTRY_LTV}) p
+    ON p.country_name IS NOT DISTINCT FROM r.country_name AND num_day = milestone_day
+GROUP BY r.country_name, milestone_day, predicted_ltv
+"""

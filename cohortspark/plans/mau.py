@@ -14,6 +14,7 @@ from cohortspark.operators.preview import Preview
 from cohortspark.operators.validation import MAU_COUNTS, ROW_ID
 from cohortspark.plans.defaults import AS_OF, PERIOD_END
 from cohortspark.plans.delivery import deliver, keep_table
+from cohortspark.plans.inputs import read_members
 from cohortspark.sources.sheets import read_sheets
 from cohortspark.sources.tables import read_as_stored, read_table
 
@@ -144,7 +145,7 @@ def country_mau_forecast(
     The baseline ends with ``last_month``; the month after it supplies its retention rate.
     """
     keys = ["country_name"]
-    members = users.first_registrations(read_table(spark, data_dir, "user_reg"))
+    members = read_members(spark, data_dir)
     user_months = calendars.activity_calendars(read_table(spark, data_dir, "user_active"))
     days = calendars.classify_days(user_months.join(members, "user_id", "left"))
     history = flows.monthly_flows(days, keys)

@@ -10,6 +10,7 @@ from cohortspark.functions.dates import shift_month
 from cohortspark.operators import learning, retention, users
 from cohortspark.plans.defaults import AS_OF, KEY_MARKETS, PERIOD_END, START_DATE, START_DAY
 from cohortspark.plans.delivery import deliver
+from cohortspark.plans.inputs import read_members
 from cohortspark.sources.tables import read_table
 from cohortspark.sources.workspace import fresh_folder, materialize
 
@@ -49,11 +50,24 @@ def day_n_retention(
     return retention.exact_day_retention(registrations, activity, days, as_of)
 
 
+def retention_change_check(
+    spark: SparkSession, data_dir: str, *, n: int = 1, start: date = START_DATE, as_of: date = AS_OF
+) -> DataFrame:
+    """Tell real monthly changes in each country's day-n retention from the noise of small groups.
+
+    Only users who had reached day n by ``as_of`` count, so the latest month shows no false drop.
+    """
+    registrations = read_table(spark, data_dir, "user_reg")
+    mature = users.with_date(users.within_days(registrations, start, as_of - timedelta(n)))
+    activity = users.within_days(read_table(spark, data_dir, "user_active"), start, as_of)
+    return retention.monthly_changes(retention.exact_day_retention(mature, activity, [n]))
+
+
 def monthly_cohort_retention(
     spark: SparkSession, data_dir: str, *, start: date = START_DATE, as_of: date = AS_OF
 ) -> DataFrame:
     """The cohort triangle: how many of each month's new users are active in every later month."""
-    members = users.first_registrations(read_table(spark, data_dir, "user_reg"))
+    members = read_members(spark, data_dir)
     activity = users.within_days(read_table(spark, data_dir, "user_active"), start)
     return retention.cohort_triangle(members.where(F.col("reg_date") >= start), activity, as_of)
 

@@ -32,6 +32,24 @@ FROM signups s LEFT JOIN {ACTIVE_DAYS} v ON v.user_id = s.user_id AND d = reg_da
 GROUP BY reg_month, country_name, n
 """
 
+RETENTION_CHANGES = f"""
+WITH groups AS (
+    SELECT date_trunc('month', reg_date) AS m, country_name, count(DISTINCT r.user_id) AS users,
+        count(DISTINCT v.user_id) AS stayed, users - stayed AS gone, stayed / users AS rate
+    FROM {DATED_REGISTRATIONS} r
+    LEFT JOIN {ACTIVE_DAYS} v ON v.user_id = r.user_id AND d = reg_date + 1
+    WHERE reg_date BETWEEN DATE '2025-03-01' AND DATE '2026-01-30' GROUP BY m, country_name
+)
+SELECT strftime(g.m, '%Y%m') AS reg_month, g.country_name, 1 AS n, g.users AS nuu, g.rate,
+    p.rate AS previous_rate,
+    (g.rate - p.rate) * sqrt(
+        g.users * p.users * (g.users + p.users)
+            / nullif((g.stayed + p.stayed) * (g.gone + p.gone), 0)
+    ) AS z_score
+FROM groups g LEFT JOIN groups p
+    ON p.country_name IS NOT DISTINCT FROM g.country_name AND p.m = g.m - INTERVAL 1 MONTH
+"""
+
 COHORT_TRIANGLE = f"""
 WITH ages AS (
     SELECT *,

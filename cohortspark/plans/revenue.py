@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cohortspark.operators import learning, revenue, sketches, users
 from cohortspark.plans.defaults import AS_OF, START_DATE
 from cohortspark.plans.delivery import deliver
+from cohortspark.plans.inputs import new_users_and_events, read_members
 from cohortspark.sources.tables import read_table
 from cohortspark.sources.workspace import fresh_folder, materialize
 
@@ -16,7 +17,7 @@ def daily_revenue_report(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
     """Export daily active users, payers, revenue and revenue per active user, by country."""
-    members = users.first_registrations(read_table(spark, data_dir, "user_reg"))
+    members = read_members(spark, data_dir)
     report = revenue.daily_revenue(read_table(spark, data_dir, "game_events"), members)
     return deliver(report, "daily_revenue", output_dir)
 
@@ -25,14 +26,7 @@ def realized_ltv(
     spark: SparkSession, data_dir: str, *, start: date = START_DATE, as_of: date = AS_OF
 ) -> DataFrame:
     """Revenue actually earned per new user by each milestone day, to set against projections."""
-    members = (
-        users.first_registrations(read_table(spark, data_dir, "user_reg"))
-        .where(F.col("reg_date") >= start)
-        .transform(users.with_reg_month)
-    )
-    events = read_table(spark, data_dir, "game_events").where(
-        F.col("part_date").between(start, as_of)
-    )
+    members, events = new_users_and_events(spark, data_dir, start, as_of)
     return revenue.realized_value(members, events, ["reg_month", "country_name"], as_of)
 
 
@@ -63,11 +57,8 @@ def early_ltv_model(
     last_observed = max(train_last, score_last) + timedelta(learning.OBSERVED_DAYS)
     last_needed = max(last_observed, train_last + timedelta(learning.TARGET_DAYS))
 
-    members = users.first_registrations(read_table(spark, data_dir, "user_reg"))
+    members, events = new_users_and_events(spark, data_dir, first, last_needed)
     activity = users.within_days(read_table(spark, data_dir, "user_active"), first, last_observed)
-    events = read_table(spark, data_dir, "game_events").where(
-        F.col("part_date").between(first, last_needed)
-    )
     new_users = materialize(
         learning.first_week_features(members.where(is_training | is_scored), activity, events)
     )

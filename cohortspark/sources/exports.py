@@ -37,6 +37,7 @@ JOB_ERRORS = (PySparkException, Py4JJavaError, OSError, ValueError)
 
 # With its header, a part file of this many rows fills a spreadsheet.
 _ROWS_PER_FILE = 1_048_575
+# Spark's default formats would cut times off at milliseconds.
 _TIME_OPTIONS = {
     "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX",
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
@@ -47,7 +48,6 @@ _DELIMITED_OPTIONS = {
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
-    **_TIME_OPTIONS,
 }
 
 
@@ -95,7 +95,7 @@ def export(
     written = Observation()
     # A join can repeat a column name, which Spark's writers reject.
     result = result.toDF(*unique_names(result.columns))
-    counted = result.observe(written, F.count(F.lit(1)).alias("rows"))
+    counted = _with_plain_times(result).observe(written, F.count(F.lit(1)).alias("rows"))
     with files.draft(output_dir) as draft:
         if file_format == "json":
             counted.write.options(ignoreNullFields=False, **_TIME_OPTIONS).json(draft)
@@ -141,7 +141,7 @@ def read_export(spark: SparkSession, path: str, schema: T.StructType | str) -> D
     file_format = path.rsplit(".", 1)[-1]
     reader = spark.read.schema(schema).option("mode", "FAILFAST")
     if file_format == "json":
-        return reader.options(**_TIME_OPTIONS).json(literal_path(path))
+        return reader.json(literal_path(path))
     return reader.options(**_DELIMITED_OPTIONS).csv(
         literal_path(path), sep=SEPARATORS[file_format], multiLine=True
     )
@@ -155,6 +155,12 @@ def _free_stamp(files: Files, output_dir: str, prefix: str, formats: Sequence[st
     return stamp
 
 
+def _with_plain_times(result: DataFrame) -> DataFrame:
+    """Write times with only the digits they need, which is also faster than a fixed format."""
+    times = [name for name, kind in result.dtypes if kind == "timestamp_ntz"]
+    return result.withColumns({name: named(name).cast("string") for name in times})
+
+
 def _write_delimited(result: DataFrame, folder: str, separator: str) -> None:
     cells = []
     for field in result.schema:
@@ -172,6 +178,6 @@ def _write_delimited(result: DataFrame, folder: str, separator: str) -> None:
     # A record of one empty cell would be a blank line, which is lost unless it is quoted.
     empty = "" if others else '""'
     writer = result.select(*cells).toDF(*header).write
-    writer.options(maxRecordsPerFile=_ROWS_PER_FILE, **_DELIMITED_OPTIONS).csv(
+    writer.options(maxRecordsPerFile=_ROWS_PER_FILE, **_DELIMITED_OPTIONS, **_TIME_OPTIONS).csv(
         folder, sep=separator, nullValue=empty, emptyValue=empty
     )

@@ -52,6 +52,11 @@ class Files:
         names = (entry.getPath().getName() for entry in system.listStatus(location))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def sizes(self, path: str) -> dict[str, int]:
+        """The bytes of a file, or of each entry of a folder, by name."""
+        system, location = self.resolve(path)
+        return {entry.getPath().getName(): entry.getLen() for entry in system.listStatus(location)}
+
     def walk(self, folder: str) -> list[str]:
         """The paths of the visible files in a small folder tree, such as one of SQL files."""
         paths = []

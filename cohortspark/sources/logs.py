@@ -8,6 +8,7 @@ the data. The first finds out which splits begin inside a quoted cell; the secon
 into records (after Ge et al., "Speculative Distributed CSV Data Parsing", 2019).
 """
 
+import posixpath
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -77,6 +78,8 @@ def read_logs(
     locations = {path: f"{folder}/{path}" if folder else path for path in paths}
     for location in locations.values():
         files.require(location, "The log")
+        if posixpath.basename(location).startswith(("_", ".")) and files.is_file(location):
+            raise ValueError(f"Spark skips files whose names start with _ or a dot: {location}")
     named_logs = small_table(
         spark,
         [(path, files.uri(location)) for path, location in locations.items()],

@@ -1,20 +1,20 @@
 """Read the models' input: analysts' CSV sheets, or the Parquet tables that other jobs build."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cohortspark.functions.columns import named
-from cohortspark.functions.csv_cells import BYTE_ORDER_MARK
+from cohortspark.functions.csv_cells import BYTE_ORDER_MARK, split_record, without_bom
 from cohortspark.sources.files import Files, literal_path
+from cohortspark.sources.logs import read_logs
+from cohortspark.sources.workspace import materialize
 
-_CSV_OPTIONS = {
-    "header": True,
-    "enforceSchema": False,
-    "multiLine": True,
-    "escape": '"',
-    # An empty cell stays null with this, but a quoted empty cell is read as empty text.
-    "nullValue": "\N{NULL}",
-}
+# Spark's CSV reader gives each file to one task. Larger files are read in splits, as logs are.
+MAX_WHOLE_FILE_BYTES = 256 * 2**20
+
+# With this null value an empty cell stays null, but a quoted empty cell is read as empty text.
+_CELL_OPTIONS = {"escape": '"', "nullValue": "\N{NULL}"}
 
 
 def read_sheets(spark: SparkSession, path: str, typed: str | None = None) -> DataFrame:
@@ -26,11 +26,25 @@ def read_sheets(spark: SparkSession, path: str, typed: str | None = None) -> Dat
     """
     files = Files(spark)
     files.require(path, "The sheet input")
-    if any(name.endswith(".parquet") for name in files.names(path)):
+    sizes = files.sizes(path)
+    if any(name.endswith(".parquet") for name in sizes):
         return spark.read.parquet(literal_path(path))
-    sheets = spark.read.options(**_CSV_OPTIONS).csv(literal_path(path))
-    sheets = sheets.toDF(*(name.removeprefix(BYTE_ORDER_MARK) for name in sheets.columns))
+
+    reader = spark.read.options(header=True, enforceSchema=False, multiLine=True, **_CELL_OPTIONS)
+    sheets = reader.csv(literal_path(path))
+    names = [name.removeprefix(BYTE_ORDER_MARK) for name in sheets.columns]
+    if max(sizes.values()) > MAX_WHOLE_FILE_BYTES:
+        sheets = _read_in_splits(spark, path, len(names))
     fields = T.StructType.fromDDL(typed) if typed else []
-    return sheets.withColumns(
-        {f.name: named(f.name).cast(f.dataType) for f in fields if f.name in sheets.columns}
+    return sheets.toDF(*names).withColumns(
+        {f.name: named(f.name).cast(f.dataType) for f in fields if f.name in names}
     )
+
+
+def _read_in_splits(spark: SparkSession, path: str, width: int) -> DataFrame:
+    logs = read_logs(spark, [path])
+    if logs.files.select(split_record(without_bom("header_line"))).distinct().count() > 1:
+        raise ValueError(f"The sheets in {path} do not all have the same header")
+    schema = ", ".join(f"cell_{at} string" for at in range(width))
+    cells = F.from_csv("record_text", schema, _CELL_OPTIONS)
+    return materialize(logs.records.where("record_text <> ''").select(F.inline(F.array(cells))))

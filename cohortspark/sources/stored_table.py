@@ -41,6 +41,8 @@ class StoredTable:
         self.schema = T.StructType.fromDDL(schema)
         self.partition_by = partition_by
         self._files = Files(spark)
+        versions = (int(name.split(".")[0]) for name in self._files.names(f"{path}/_commits"))
+        self._seen_version = max(versions, default=0)
 
     def folders(self, partitions: Collection[str] | None = None) -> list[str]:
         """The folders, relative to the table, that hold it or some of its partitions now."""
@@ -83,9 +85,7 @@ class StoredTable:
             last_batch_id=last.last_batch_id if batch_id is None else batch_id,
             folders=kept + self._write(rows),
         )
-        self._files.create_text(
-            f"{self.path}/_commits/{commit.version:012d}.json", json.dumps(asdict(commit))
-        )
+        self._files.create_text(self._commit_path(commit.version), json.dumps(asdict(commit)))
 
     def merge(
         self,
@@ -115,25 +115,31 @@ class StoredTable:
         self.merge(changes, keys, totals, keep, batch_id)
 
     def unused_folders(self) -> list[str]:
-        """The paths of superseded writes, which an operator may delete while no job runs."""
-        in_use = {name.split("/")[0] for name in self.folders()}
-        return [f"{self.path}/{n}" for n in self._files.names(self.path) if n not in in_use]
+        """The paths of superseded data, which an operator may delete while no job runs."""
+        written = (name for write in self._files.names(self.path) for name in self._parts_of(write))
+        return [f"{self.path}/{name}" for name in sorted(set(written) - set(self.folders()))]
 
     def _within(self, folder: str, partitions: Collection[str] | None) -> bool:
         return partitions is None or folder.rsplit("=", 1)[-1] in partitions
 
+    def _commit_path(self, version: int) -> str:
+        return f"{self.path}/_commits/{version:012d}.json"
+
     def _last_commit(self) -> _Commit:
-        names = self._files.names(f"{self.path}/_commits")
-        if not names:
+        while self._files.exists(self._commit_path(self._seen_version + 1)):
+            self._seen_version += 1
+        if self._seen_version == 0:
             return _Commit()
-        return _Commit(**json.loads(self._files.read_text(f"{self.path}/_commits/{names[-1]}")))
+        return _Commit(**json.loads(self._files.read_text(self._commit_path(self._seen_version))))
 
     def _write(self, rows: DataFrame) -> list[str]:
         """Write rows to a new place in the table and return the folders that hold them."""
-        name = f"write=w{uuid.uuid4().hex}"
-        target = f"{self.path}/{name}"
+        write = f"write=w{uuid.uuid4().hex}"
         typed = rows.select(*(F.col(f.name).cast(f.dataType) for f in self.schema))
-        typed.write.parquet(target, partitionBy=self.partition_by)
+        typed.write.parquet(f"{self.path}/{write}", partitionBy=self.partition_by)
+        return self._parts_of(write)
+
+    def _parts_of(self, write: str) -> list[str]:
         if self.partition_by is None:
-            return [name]
-        return [f"{name}/{partition}" for partition in self._files.names(target)]
+            return [write]
+        return [f"{write}/{partition}" for partition in self._files.names(f"{self.path}/{write}")]

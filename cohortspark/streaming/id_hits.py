@@ -1,29 +1,44 @@
-"""Keep identifier hit counts current from a stream of log records."""
+"""Keep the hits for each identifier, event and column current, over all logs."""
 
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
 from cohortspark.operators.id_search import Targets, count_hits, find_matches
-from cohortspark.sources.logs import Logs
+from cohortspark.sources.logs import Logs, read_logs
 from cohortspark.streaming.runner import StreamJob, add_to
 
 
-def track_hits(
+def track_record_hits(
     records: DataFrame, read_files: Callable[[], DataFrame], targets: Targets, job: StreamJob
 ) -> DataFrame:
-    """Keep the hits for each identifier, event and column, over all logs.
+    """Search a stream of archived log records.
 
     ``read_files`` returns the table of headers. It is called for each batch, so that logs which
     appear while the job runs are searched under their own header.
     """
-    location = ["target_id", "event_name", "column_name"]
+    return _track_hits(records, lambda batch: Logs(read_files(), batch), targets, job)
+
+
+def track_file_hits(paths: DataFrame, targets: Targets, job: StreamJob) -> DataFrame:
+    """Search the CSV logs that a stream from ``read_new_paths`` names."""
+
+    def read_batch(batch: DataFrame) -> Logs:
+        new_paths = [row.path for row in batch.collect()]
+        return read_logs(job.spark, new_paths, containing=targets.fingerprints)
+
+    return _track_hits(paths, read_batch, targets, job)
+
+
+def _track_hits(
+    stream: DataFrame, read_batch: Callable[[DataFrame], Logs], targets: Targets, job: StreamJob
+) -> DataFrame:
     table = job.table(
         "id_hits", "target_id string, event_name string, column_name string, hits bigint"
     )
 
     def hits(batch: DataFrame) -> DataFrame:
-        return count_hits(find_matches(Logs(read_files(), batch), targets))
+        return count_hits(find_matches(read_batch(batch), targets))
 
-    job.run(records, add_to(table, location, hits))
+    job.run(stream, add_to(table, ["target_id", "event_name", "column_name"], hits))
     return table.read()

@@ -1,12 +1,13 @@
 """The jobs that keep stored tables current. Each returns its table as it then stands.
 
-A ``stream_`` job reads its table's folder as a stream of files. Give the same ``job_dir`` to
+A ``stream_`` job reads its input folder as a stream of files. Give the same ``job_dir`` to
 continue with the files that have arrived since; without one the job starts afresh in the shared
 checkpoint folder. With an ``interval`` it keeps running.
 
 A ``load_`` job applies one batch, a data folder with new rows only, and is safe to repeat.
 """
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +21,7 @@ from cohortspark.sources.tables import listed_ids, read_as_stored, read_table
 from cohortspark.sources.workspace import fresh_folder
 from cohortspark.streaming import id_hits, monthly_users, retention, revenue
 from cohortspark.streaming.loads import CohortActivityTable, EventTable, MonthlyStatusTable
-from cohortspark.streaming.runner import StreamJob, read_arrivals
+from cohortspark.streaming.runner import StreamJob, read_arrivals, read_new_paths
 
 
 def stream_mau(
@@ -114,7 +115,7 @@ def stream_id_search(
     interval: str | None = None,
 ) -> DataFrame:
     """Keep the hit counts of a list's identifiers current as log records arrive."""
-    return id_hits.track_hits(
+    return id_hits.track_record_hits(
         read_arrivals(spark, data_dir, "log_records"),
         partial(read_table, spark, data_dir, "log_files"),
         Targets.of(spark, listed_ids(spark, data_dir, list_name)),
@@ -122,6 +123,20 @@ def stream_id_search(
     )
 
 
+def stream_log_search(
+    spark: SparkSession,
+    folder: str,
+    *,
+    ids: Sequence[str] | DataFrame,
+    pattern: str = "*.[cC][sS][vV]",
+    job_dir: str | None = None,
+    interval: str | None = None,
+) -> DataFrame:
+    """Keep identifier hit counts current as finished CSV logs arrive in a folder tree."""
+    paths = read_new_paths(spark, folder, pattern)
+    return id_hits.track_file_hits(paths, Targets.of(spark, ids), _job(spark, job_dir, interval))
+
+
 def load_events(spark: SparkSession, batch_dir: str, *, table_dir: str) -> DataFrame:
     """Merge a batch's events into the date-partitioned event table and describe its partitions."""
     table = EventTable(spark, table_dir)

@@ -16,6 +16,10 @@ BatchHandler = Callable[[DataFrame, int], None]
 
 # A backlog is worked off in batches of at most this much input.
 MAX_BATCH_BYTES = 256 * 2**30
+MAX_BATCH_PATHS = 5000
+
+# By default Spark silently skips a file that was modified a week before the newest one.
+_ANY_AGE = "36500d"
 
 # State has a row for each user and period, so it belongs on disk rather than on the heap. These
 # settings apply unless the session has chosen a state store of its own.
@@ -34,8 +38,21 @@ def read_arrivals(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     if Files(spark).is_file(path):
         # A file stream takes a folder or a pattern, but not the name of a file.
         pattern = f"{posixpath.dirname(pattern)}/{{{posixpath.basename(pattern)}}}"
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", MAX_BATCH_BYTES)
-    return reader.parquet(pattern)
+    reader = spark.readStream.options(maxBytesPerTrigger=MAX_BATCH_BYTES, maxFileAge=_ANY_AGE)
+    return reader.schema(SCHEMAS[name]).parquet(pattern)
+
+
+def read_new_paths(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
+    """A stream with the ``path`` of each file below ``folder`` whose name fits a glob pattern."""
+    Files(spark).require(folder, "The folder")
+    return (
+        spark.readStream.format("binaryFile")
+        .schema("path string, modificationTime timestamp, length long, content binary")
+        .options(recursiveFileLookup=True, pathGlobFilter=pattern)
+        .options(maxFilesPerTrigger=MAX_BATCH_PATHS, maxFileAge=_ANY_AGE)
+        .load(literal_path(folder))
+        .select("path")
+    )
 
 
 def add_to(

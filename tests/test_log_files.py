@@ -10,9 +10,16 @@ import pytest
 from cohortspark.functions.csv_cells import split_record
 from cohortspark.plans import logs as jobs
 from cohortspark.session import temporary_settings
-from cohortspark.sources import logs
+from cohortspark.sources import logs, sheets
 from tests.odd_tables import AWKWARD_TEXT
-from tests.support import assert_same_rows, csv_record, only_export, read_delimited
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    csv_record,
+    only_export,
+    read_delimited,
+    table_as_csv,
+)
 
 RAGGED_LOG = (
     "﻿#user_id,$part_event,#event_name,props\n"
@@ -130,6 +137,8 @@ def test_missing_logs_fail_clearly(spark, tmp_path):
         jobs.search_newest_log(spark, str(tmp_path), ids=["1"])
     with pytest.raises(FileNotFoundError, match="gone.csv"):
         jobs.search_log_files(spark, [str(tmp_path / "gone.csv")], ids=["1"])
+    with pytest.raises(ValueError, match="_hidden.csv"):
+        jobs.search_log_files(spark, [write(tmp_path / "_hidden.csv", "a\n1\n")], ids=["1"])
 
 
 def test_transcoding_types_the_chosen_files_and_leaves_them_in_place(spark, tmp_path, caplog):
@@ -170,3 +179,24 @@ def test_transcoding_infers_types_from_all_files(spark, tmp_path):
 
     with pytest.raises(ValueError, match="different headers"):
         jobs.transcode_downloads(spark, [*paths, write(tmp_path / "c.csv", "other\n1\n")])
+
+
+def test_archived_logs_can_be_described(spark, tmp_path):
+    path = write(tmp_path / "log.csv", RAGGED_LOG)
+    summary = jobs.archive_logs(spark, [path], data_dir=str(tmp_path / "archive"))
+    assert_same_rows(summary, [(path, 4, "$part_event|#event_name", 5, 1, 1, 1)])
+
+
+@pytest.mark.parametrize("whole_file_bytes", [sheets.MAX_WHOLE_FILE_BYTES, 0])
+def test_sheets_read_the_same_whole_and_in_splits(
+    spark, odd_dir, tmp_path, monkeypatch, whole_file_bytes
+):
+    monkeypatch.setattr(sheets, "MAX_WHOLE_FILE_BYTES", whole_file_bytes)
+    table_as_csv(odd_dir, "ltv_input", tmp_path)
+    with tiny_splits(spark, 500):
+        rows = sheets.read_sheets(spark, str(tmp_path), "row_id bigint, cohort_id bigint")
+        assert_matches_sql(rows, odd_dir, "FROM ltv_input")
+
+    write(tmp_path / "other.csv", "cohort_id,row_id,num_day,actual_rr,actual_arpu,note\n1,2\n")
+    with pytest.raises(Exception, match="header|FAILED_READ_FILE"):
+        sheets.read_sheets(spark, str(tmp_path)).collect()

@@ -120,6 +120,7 @@ def test_connection_settings_are_not_printed():
 def test_a_spec_file_runs_every_report_it_can(spark, odd_dir, database, accounts, tmp_path):
     (tmp_path / "weekly").mkdir()
     (tmp_path / "weekly" / "two.sql").write_text("SELECT * FROM range(2);")
+    (tmp_path / "utf16.sql").write_text("SELECT 1", encoding="utf-16")
     specs = [
         {"name": "same", "sql": "SELECT 1", "file": "two.sql"},
         {"name": "same", "file": "two.sql", "formats": [" CSV", "csv", "json", "xlsx", None]},
@@ -130,6 +131,7 @@ def test_a_spec_file_runs_every_report_it_can(spark, odd_dir, database, accounts
         {"name": "formless", "sql": "SELECT 1", "formats": []},
         {"name": "remote", "sql": "SELECT * FROM accounts", "database": "main", "split_by": "ID"},
         {"name": "stray", "sql": "SELECT 1", "database": "other"},
+        {"name": "unreadable", "file": "utf16.sql"},
     ]
     (tmp_path / "specs.json").write_text(json.dumps(specs))
 
@@ -154,6 +156,7 @@ def test_a_spec_file_runs_every_report_it_can(spark, odd_dir, database, accounts
         (7, None, "formless", "unsupported", None),
         (8, "csv", "remote", "exported", len(accounts)),
         (9, "csv", "stray", "failed", None),
+        (10, "csv", "unreadable", "failed", None),
     ]
     assert all(bool(row.error) == (row.status == "failed") for row in outcomes)
     assert [len(read_delimited(row.path)[1]) for row in outcomes[:2]] == [1, 2]

@@ -1,5 +1,6 @@
 """Streams end at their batch result, whatever the batches and wherever they are interrupted."""
 
+import os
 import shutil
 from datetime import datetime
 from pathlib import Path
@@ -86,3 +87,20 @@ def test_late_days_change_and_withdraw_returns(spark, tmp_path):
     assert run(20250101, 20250220) == [50]
     assert run(20250111) == [40]
     assert run(20250201) == []
+
+
+def test_each_arriving_log_is_searched_once_however_old_it_is(spark, tmp_path):
+    def run_with(name: str, text: str, age_days: int):
+        path = tmp_path / "logs [1]" / name
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_text(text)
+        modified = path.stat().st_mtime - age_days * 86_400
+        os.utime(path, (modified, modified))
+        return jobs.stream_log_search(
+            spark, str(tmp_path / "logs [1]"), ids=["77"], job_dir=str(tmp_path / "job")
+        )
+
+    run_with("a.csv", "id,event_name\n77,login\n", age_days=0)
+    run_with("a.csv.tmp", "id,event_name\n77,login\n", age_days=0)
+    hits = run_with("old runs/b 100%.CSV", 'a_typ,id\nlogin,"1\n77",77\n', age_days=400)
+    assert_same_rows(hits, [("77", "login", "id", 2), ("77", "login", "Column_2", 1)])
