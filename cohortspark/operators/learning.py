@@ -134,13 +134,19 @@ def _train(rows: DataFrame, family: str, model_path: str, prior_labels: list[flo
         F.array_repeat(F.lit(0.0), width).alias("features"),
         F.explode(F.lit(prior_labels)).alias("label"),
     )
-    # Features take few distinct values, so equal rows are counted once and given a weight.
-    examples = rows.unionByName(prior).groupBy("features", "label").count()
-    estimator = GeneralizedLinearRegression(
-        family=family, weightCol="count", regParam=1e-3, tol=1e-8
+    # Features take few distinct values, so users with the same ones form one weighted example.
+    groups = materialize(
+        rows.unionByName(prior)
+        .groupBy("features")
+        .agg(F.avg("label").alias("label"), F.count("*").alias("users"))
     )
-    examples = materialize(examples.withColumn("features", array_to_vector("features")))
-    estimator.fit(examples).save(model_path)
+    # Weights are shares. From large counts the solver would start too far out and diverge.
+    total = groups.select(F.sum("users")).first()[0]
+    examples = groups.withColumns(
+        {"features": array_to_vector("features"), "share": F.col("users") / total}
+    )
+    model = GeneralizedLinearRegression(family=family, weightCol="share", regParam=1e-3, tol=1e-8)
+    model.fit(examples).save(model_path)
 
 
 def _score(rows: DataFrame, model_path: str, outputs: Mapping[str, Column]) -> DataFrame:

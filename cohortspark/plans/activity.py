@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortspark.functions.dates import shift_month
-from cohortspark.operators import calendars, flows, kpis, sketches, users
+from cohortspark.operators import calendars, data_checks, flows, kpis, sketches, users
 from cohortspark.plans.defaults import AS_OF, FIRST_ACTIVITY_DATE, PERIOD_END, PERIOD_START
 from cohortspark.plans.inputs import read_members
 from cohortspark.sources.tables import read_table
@@ -31,7 +31,7 @@ def rolling_active_users(
 
 def activity_source_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each day's users in the event store and the warehouse, to find gaps in either."""
-    return kpis.compare_sources(
+    return data_checks.compare_sources(
         read_table(spark, data_dir, "game_events"), read_table(spark, data_dir, "user_active")
     )
 
@@ -48,7 +48,7 @@ def load_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         arrivals = arrivals.unionByName(
             rows.select(F.lit(name).alias("source"), "day", F.col("loaded_at").alias("arrived"))
         )
-    return kpis.arrival_delays(arrivals)
+    return data_checks.arrival_delays(arrivals)
 
 
 def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:

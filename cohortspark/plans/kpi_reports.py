@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortspark.operators import kpis
+from cohortspark.operators import data_checks, kpis
 from cohortspark.operators.users import ORDINARY_ACCOUNT, eligible_statuses, within_days
 from cohortspark.plans.defaults import APP_ID, PERIOD_END, PERIOD_START, START_DAY
 from cohortspark.plans.delivery import deliver, output_folder
@@ -106,7 +106,7 @@ def kpi_reconciliation(
     statuses = read_table(spark, data_dir, "daily_user_info").where(
         (F.col("day_key") >= start_day) & (F.col("app_id") == app_id)
     )
-    return kpis.reconcile_reports(statuses, account_flag)
+    return data_checks.reconcile_reports(statuses, account_flag)
 
 
 def scheduled_mau_snapshots(

@@ -140,24 +140,19 @@ def _describe_splits(lines: DataFrame) -> DataFrame:
         .withColumn("is_last", F.lead("offset").over(in_file).isNull())
     )
 
-    is_last, header = F.col("is_last"), F.first(F.coalesce("first", "tail")).over(in_file)
-    endless = F.format_string(
-        "A record in %s runs through the whole split at byte %d; is a quote never closed?",
-        "file",
-        "offset",
-    )
+    is_last, offset = F.col("is_last"), F.col("offset")
+    header = _without_return(F.first(F.coalesce("first", "tail")).over(in_file))
+    has_header = (offset == 0) & (header != "")
+    is_cut_off = is_last & F.col("tail").isNotNull()
+    complaint = "A record in %s runs through the whole split at byte %d; is a quote never closed?"
+    is_endless = F.col("first").isNull() & ~is_last
+    fail_if_endless = F.when(is_endless, F.raise_error(F.format_string(complaint, "file", offset)))
     return splits.select(
         "file",
-        F.when(F.col("first").isNull() & ~is_last, F.raise_error(endless))
-        .otherwise(F.col("offset"))
-        .alias("offset"),
-        _without_return(header).alias("header_line"),
+        fail_if_endless.otherwise(offset).alias("offset"),
+        header.alias("header_line"),
         F.lag("tail").over(in_file).alias("carried"),
-        (
-            F.col("filled")
-            + (is_last & F.col("tail").isNotNull()).cast("int")
-            - ((F.col("offset") == 0) & (_without_return(header) != "")).cast("int")
-        ).alias("records"),
+        (F.col("filled") + is_cut_off.cast("int") - has_header.cast("int")).alias("records"),
         is_last,
     )
 

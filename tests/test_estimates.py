@@ -6,8 +6,12 @@ from statistics import fmean
 
 import pytest
 
+from cohortspark.functions.columns import count_up
+from cohortspark.operators import learning
 from cohortspark.plans import activity, activity_sql, retention, retention_sql, revenue, revenue_sql
+from cohortspark.plans.inputs import read_members
 from cohortspark.sources.tables import read_table, table_path
+from cohortspark.sources.workspace import materialize
 from tests.support import assert_same_rows, sql_rows
 
 
@@ -71,6 +75,19 @@ def test_the_stay_model_beats_one_rate_for_all(spark, large_sample_dir):
     assert error <= 0.75 * rate * (1 - rate)
 
 
+def test_the_stay_model_is_the_same_with_many_times_the_users(spark, large_sample_dir, tmp_path):
+    activity_rows = read_table(spark, large_sample_dir, "user_active")
+    months = learning.user_month_features(activity_rows, read_members(spark, large_sample_dir))
+    months = materialize(months.where("month < '2026-01-01'"))
+
+    def chances(copies: int):
+        path = str(tmp_path / str(copies))
+        learning.train_stay_model(months.withColumn("copy", count_up(copies)), path)
+        return learning.score_stay(months, path).select("user_id", "month", "p_active")
+
+    assert_same_rows(chances(50), chances(1), tolerance=0.02)
+
+
 def test_the_stay_model_sees_nothing_after_its_month(spark, odd_dir, tmp_path):
     until = "day_key <= 20251231"
     cut_off = rewritten(spark, odd_dir, tmp_path, {"user_active": until, "user_reg": until})
