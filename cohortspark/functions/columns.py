@@ -1,6 +1,7 @@
-"""Helpers for naming, checking and generating columns."""
+"""Helpers for naming, checking, generating and lining up columns."""
 
 from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -50,3 +51,8 @@ def unique_names(names: Iterable[str]) -> list[str]:
             name = f"{original}_{copy}"
         taken[name.lower()] = name
     return list(taken.values())
+
+
+def union_all(frames: Iterable[DataFrame]) -> DataFrame:
+    """The rows of one or more frames, by column name; null where a frame lacks a column."""
+    return reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), frames)

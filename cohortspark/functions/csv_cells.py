@@ -18,9 +18,9 @@ DEFAULT_EVENT_POSITION = 1
 UNKNOWN_EVENT = "Unknown"
 EXTRA_COLUMN_PREFIX = "Column_"
 
-# The quantifiers are possessive, so matching takes linear time and no stack on very long cells.
-_QUOTED_TEXT = r'[^"]*+(?:""[^"]*+)*+'
-_CELL = rf',((?:"{_QUOTED_TEXT}"?)?+[^,]*+)'
+# A doubled quote is one quoted stretch right after another. Their repeat is possessive, so
+# matching takes linear time and no stack on very long cells.
+_CELL = r',((?:"[^"]*"?)*+[^,]*)'
 
 
 def _unquote(cell: Column) -> Column:
@@ -34,13 +34,21 @@ def _unquote(cell: Column) -> Column:
     )
 
 
+def _raw_cells(record: Column) -> Column:
+    return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_CELL), 1)
+
+
 def split_record(record: Column | str) -> Column:
     """The cells of one CSV record, unquoted and untrimmed. A backslash is an ordinary character."""
     record = as_column(record)
-    raw_cells = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_CELL), 1)
-    return F.when(record.contains('"'), F.transform(raw_cells, _unquote)).otherwise(
-        F.split(record, ",")
-    )
+    with_quotes = F.transform(_raw_cells(record), _unquote)
+    return F.when(record.contains('"'), with_quotes).otherwise(F.split(record, ","))
+
+
+def count_cells(record: Column | str) -> Column:
+    """The number of cells in one CSV record; a blank line has none."""
+    record = as_column(record)
+    return F.when(record == "", 0).otherwise(F.size(_raw_cells(record)))
 
 
 def without_bom(line: Column | str) -> Column:
@@ -60,9 +68,15 @@ def event_positions(header: Column | str) -> Column:
 
 def event_name(cells: Column | str, positions: Column | str) -> Column:
     """The first of a record's event cells that holds more than white space, untrimmed."""
-    candidates = F.transform(as_column(positions), lambda at: F.get(as_column(cells), at))
-    filled = F.filter(candidates, lambda cell: cell.rlike(r"(?U)\S"))
-    return F.coalesce(F.get(filled, 0), F.lit(UNKNOWN_EVENT))
+
+    def if_filled(position: Column) -> Column:
+        cell = F.get(as_column(cells), position)
+        return F.when(cell.rlike(r"(?U)\S"), cell)
+
+    # The first event cell nearly always decides, and trying it alone is much cheaper.
+    filled = F.array_compact(F.transform(as_column(positions), if_filled))
+    first = if_filled(F.get(as_column(positions), 0))
+    return F.coalesce(first, F.get(filled, 0), F.lit(UNKNOWN_EVENT))
 
 
 def column_name(header: Column | str, position: Column | str) -> Column:

@@ -11,6 +11,7 @@ from pyspark.sql import types as T
 from cohortspark.functions.columns import unique_names
 from cohortspark.functions.csv_cells import (
     column_name,
+    count_cells,
     event_name,
     event_positions,
     split_record,
@@ -19,8 +20,8 @@ from cohortspark.functions.csv_cells import (
 from cohortspark.functions.numbers import or_zero, parse_as
 from cohortspark.sources.logs import Logs
 
-# The types that inference tries, narrowest first.
-INFERRED_TYPES = {"boolean": T.BooleanType(), "integer": T.LongType(), "float": T.DoubleType()}
+# The types that inference tries on a cell, in this order.
+INFERRED_TYPES = {"integer": T.LongType(), "float": T.DoubleType(), "boolean": T.BooleanType()}
 
 
 def parsed_headers(files: DataFrame) -> DataFrame:
@@ -58,10 +59,7 @@ def event_counts(logs: Logs) -> DataFrame:
 
 def scan_summary(logs: Logs) -> DataFrame:
     """One row for each file: its width, its event columns and its blank and ragged records."""
-    is_blank = F.col("record_text") == ""
-    widths = logs.records.groupBy(
-        "file_id", F.when(is_blank, 0).otherwise(F.size(split_record("record_text"))).alias("width")
-    ).count()
+    widths = logs.records.groupBy("file_id", count_cells("record_text").alias("width")).count()
     names = F.array_compact(F.transform("event_positions", lambda at: F.get("header", at)))
     files = parsed_headers(logs.files).withColumns(
         {
@@ -93,33 +91,38 @@ def infer_types(logs: Logs) -> DataFrame:
     cell is 'empty', and one that fits no type is 'text'.
     """
     records = logs.records.where(F.col("record_text") != "")
-    filled = F.when(F.trim("cell") != "", F.col("cell"))
+    fits = [F.when(F.isnotnull(parse_as("cell", t)), name) for name, t in INFERRED_TYPES.items()]
+    cell_type = F.when(F.trim("cell") != "", F.coalesce(*fits, F.lit("text")))
+    kind = F.col("kind")
+    column_type = (
+        F.when(F.count(kind) <= 1, F.max(kind))
+        .when(F.bool_and(kind.isin("integer", "float")), "float")
+        .otherwise("text")
+    )
+    cells = F.posexplode(split_record("record_text")).alias("column_no", "cell")
     columns = (
-        records.select(
-            "file_id", F.posexplode(split_record("record_text")).alias("column_no", "cell")
-        )
-        .withColumn("cell", filled)
+        records.select("file_id", cells)
+        .groupBy("file_id", "column_no", cell_type.alias("kind"))
+        .count()
         .groupBy("file_id", "column_no")
         .agg(
-            F.count("cell").alias("filled"),
-            *(F.count(parse_as("cell", kind)).alias(name) for name, kind in INFERRED_TYPES.items()),
+            column_type.alias("inferred_type"),
+            F.sum(F.when(kind.isNotNull(), F.col("count"))).alias("filled_cells"),
         )
     )
-    fitting = [F.when(F.col(name) == F.col("filled"), name) for name in INFERRED_TYPES]
     return (
         parsed_headers(logs.files)
         .select("file_id", "file_path", F.posexplode("header").alias("column_no", "column_name"))
         .join(columns, ["file_id", "column_no"], "left")
         .join(records.groupBy("file_id").count(), "file_id", "left")
+        .fillna({"inferred_type": "empty", "filled_cells": 0, "count": 0})
         .select(
             "file_path",
             "column_no",
             "column_name",
-            F.coalesce(F.when(or_zero("filled") == 0, "empty"), *fitting, F.lit("text")).alias(
-                "inferred_type"
-            ),
-            or_zero("filled").alias("filled_cells"),
-            (or_zero("count") - or_zero("filled")).alias("missing_cells"),
+            "inferred_type",
+            "filled_cells",
+            (F.col("count") - F.col("filled_cells")).alias("missing_cells"),
         )
     )
 

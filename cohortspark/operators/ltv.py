@@ -11,18 +11,12 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortspark.functions.columns import each, named
+from cohortspark.functions.columns import each
 from cohortspark.functions.numbers import decimal_literal, or_zero, ratio
 from cohortspark.functions.power_law import fit_power_curve, power_curve
 from cohortspark.operators.retention import MILESTONE_DAYS
-from cohortspark.operators.series import (
-    LENGTH,
-    POSITION,
-    SERIES_KEY,
-    Series,
-    key_columns,
-    with_series_key,
-)
+from cohortspark.operators.series import Series, key_columns, with_series_key
+from cohortspark.operators.series_parts import LENGTH, POSITION, SERIES_KEY
 
 # The standard assumptions: what one new user costs, and the share of revenue that is kept.
 DEFAULT_ECPNU = 50.0
@@ -101,10 +95,9 @@ def project_arpu(series: Series) -> Series:
         shift=F.when(corrects, 2 * base).otherwise(base),
     )
     correction = F.when(corrects, 2 - F.col("_predicted_so_far") / actual_so_far).otherwise(1.0)
-    projected = series.rows.withColumns(
+    return series.with_columns(
         {"running_arpu": actual_so_far + or_zero(actual), "predicted_arpu": base * correction}
-    )
-    return series.with_rows(projected.drop("_actual_so_far", "_predicted_so_far"))
+    ).drop("_actual_so_far", "_predicted_so_far")
 
 
 def project_ltv(
@@ -118,19 +111,21 @@ def project_ltv(
     """
     if net_rate == 0:
         raise ValueError("The net rate cannot be 0: no revenue would ever pay the cost back")
-    sheet_columns = [name for name in series.rows.columns if name not in PROJECTED_COLUMNS]
-    curves = _daily_points(series.rows).select(
-        SERIES_KEY, LENGTH, fit_power_curve(F.col("points")).alias("_curve")
-    )
+
+    def curves(rows: DataFrame) -> DataFrame:
+        curve = fit_power_curve(F.col("points"))
+        return _daily_points(rows).select(SERIES_KEY, LENGTH, curve.alias("_curve"))
+
+    sheet_columns = series.rows.drop(*PROJECTED_COLUMNS).columns
     retention = (
         F.when(F.isnull("_curve"), or_zero("actual_rr"))
         .when(F.col("num_day") == 1, 1.0)
         .otherwise(power_curve(F.col("num_day") - 1, F.col("_curve.a"), F.col("_curve.b")))
     )
     earned, final = F.col("predicted_arpu") * F.col("predicted_rr"), F.col("_final_ltv")
-    series = (
+    return (
         project_arpu(series)
-        .with_summary(curves)
+        .with_summary(curves, of=series)
         .with_columns({"predicted_rr": retention})
         .with_sum_before("_earned_so_far", earned)
         .with_columns({"predicted_ltv": F.col("_earned_so_far") + earned})
@@ -138,8 +133,8 @@ def project_ltv(
         .with_columns(
             {"required_ltv": F.when(final > 0, ecpnu / net_rate * F.col("predicted_ltv") / final)}
         )
+        .select(*sheet_columns, *PROJECTED_COLUMNS)
     )
-    return series.with_rows(series.rows.select(*map(named, sheet_columns), *PROJECTED_COLUMNS))
 
 
 def backtest_ltv(

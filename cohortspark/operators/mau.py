@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from cohortspark.functions.columns import count_up, named, require_columns
 from cohortspark.functions.dates import months_apart, shift_month, step_months
 from cohortspark.functions.numbers import or_zero, ratio
-from cohortspark.operators.series import POSITION, SERIES_KEY, Series, key_columns, last_rows
+from cohortspark.operators.series import Series, key_columns, last_rows
+from cohortspark.operators.series_parts import POSITION, SERIES_KEY
 from cohortspark.operators.users import with_adjacent_months
 
 # The standard assumptions: the rows that form the baseline, the months forecast, and the number

@@ -1,33 +1,26 @@
 """Order-dependent calculations over many series, none of which has to fit in one task.
 
 The models number rows, look back a few rows, keep running sums and feed each result into the
-next row. A window over the series key would do, but would send a very long series to a single
-task. So a series is cut into blocks of consecutive rows: each block is worked on alone and told
-what the blocks before it amount to. Where every series fits in one block, which is the usual
-case, nothing is carried and all steps share one shuffle.
+next row. A window over the series key does that, but would send a very long series to a single
+task. So the series are measured first, and the long ones, if any, are worked on in blocks.
 """
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
-from math import ceil
 from typing import Self
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortspark.functions.columns import as_column, named
+from cohortspark.functions.columns import as_column, named, union_all
 from cohortspark.functions.numbers import or_zero
+from cohortspark.operators.series_parts import POSITION, SERIES_KEY, Blocked, Whole, WindowColumns
 from cohortspark.sources.workspace import materialize
 
+# The most rows of one series that a task works on together.
 BLOCK_ROWS = 2048
-
-# The keys in one struct, so that joins treat a null key as a value like any other.
-SERIES_KEY = "_series"
-# A row's place in its series, from 1.
-POSITION = "_position"
-# The number of rows of a series.
-LENGTH = "_length"
-_BLOCK = "_block"
+# The keys of the long series are broadcast up to this number. With more, all series go in blocks.
+MAX_BROADCAST_KEYS = 100_000
 
 
 def with_series_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -57,11 +50,9 @@ def last_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], count:
 class Series:
     """Rows that know their ``SERIES_KEY`` and ``POSITION``. Each method adds columns."""
 
-    rows: DataFrame
+    parts: Sequence[Whole | Blocked]
     keys: Sequence[str]
-    longest: int
     row_count: int | None = None
-    block_rows: int = BLOCK_ROWS
 
     @classmethod
     def of(
@@ -75,21 +66,33 @@ class Series:
     ) -> Self:
         """Arrange rows as one series for each value of ``keys``, sorted by ``order``.
 
-        Unless the caller knows a bound for the ``longest`` series, a job counts the rows first.
+        Unless the caller knows that the ``longest`` series is short, a job counts the rows first.
         """
-        rows, row_count = with_series_key(rows, keys), None
-        if longest is None:
-            sizes = rows.groupBy(SERIES_KEY).count()
-            longest, row_count = sizes.select(
-                or_zero(F.max("count")), or_zero(F.sum("count"))
-            ).first()
-        ordering = [named(name) for name in order]
-        if longest <= block_rows:
-            number = F.row_number().over(Window.partitionBy(SERIES_KEY).orderBy(*ordering))
-            rows = rows.repartition(SERIES_KEY).withColumn(POSITION, number.cast("long"))
+        rows, ordering = with_series_key(rows, keys), [named(name) for name in order]
+        if longest is not None and longest <= block_rows:
+            return cls([Whole.numbered(rows, ordering)], keys)
+
+        sizes, is_long = rows.groupBy(SERIES_KEY).count(), F.col("count") > block_rows
+        longest, long_count, row_count = sizes.select(
+            F.max("count"), F.count_if(is_long), or_zero(F.sum("count"))
+        ).first()
+        if long_count == 0:
+            parts = [Whole.numbered(rows, ordering)]
+        elif long_count > MAX_BROADCAST_KEYS:
+            parts = [Blocked.numbered(rows, ordering, longest, block_rows)]
         else:
-            rows = _number_in_ranges(rows, ordering)
-        return cls(rows, keys, longest, row_count, block_rows)
+            long_keys = F.broadcast(materialize(sizes.where(is_long)))
+            short, long = (rows.join(long_keys, SERIES_KEY, how) for how in ("anti", "semi"))
+            parts = [
+                Whole.numbered(short, ordering),
+                Blocked.numbered(long, ordering, longest, block_rows),
+            ]
+        return cls(parts, keys, row_count)
+
+    @property
+    def rows(self) -> DataFrame:
+        """All rows, with ``SERIES_KEY`` and ``POSITION``."""
+        return union_all(part.rows for part in self.parts)
 
     def to_frame(self, position: str | None = None) -> DataFrame:
         """The plain rows, with their place in the series as the column ``position`` if named."""
@@ -100,160 +103,43 @@ class Series:
 
     def with_columns(self, columns: Mapping[str, Column]) -> Self:
         """Add columns that depend on their own row only."""
-        return self.with_rows(self.rows.withColumns(dict(columns)))
+        return self._apply(lambda part: part.rows.withColumns(dict(columns)))
 
-    def with_rows(self, rows: DataFrame) -> Self:
-        """The same series after a step that changed the columns but kept every row."""
-        return replace(self, rows=rows.drop(_BLOCK))
+    def select(self, *names: str) -> Self:
+        """Keep the named columns, which must include ``SERIES_KEY`` and ``POSITION``."""
+        return self._apply(lambda part: part.rows.select(*map(named, names)))
 
-    def with_sliding(
-        self, columns: Callable[[WindowSpec], Mapping[str, Column]], reach: int
-    ) -> Self:
+    def drop(self, *names: str) -> Self:
+        """Remove columns."""
+        return self._apply(lambda part: part.rows.drop(*names))
+
+    def with_sliding(self, columns: WindowColumns, reach: int) -> Self:
         """Add window expressions that look at most ``reach`` rows back or ahead."""
-        if not self._is_cut:
-            return self.with_columns(columns(self._window))
-        # Rows near the edge of a block also visit the neighbouring block, for the window's sake.
-        position = F.col(POSITION)
-        visited = F.sequence(
-            self._block_of(F.greatest(position - reach, F.lit(1))), self._block_of(position + reach)
-        )
-        return self.with_rows(
-            self.rows.withColumn(_BLOCK, F.explode(visited))
-            .withColumns(dict(columns(self._window)))
-            .where(F.col(_BLOCK) == self._block_of(position))
-        )
+        return self._apply(lambda part: part.sliding(columns, reach))
 
     def with_sum_before(self, name: str, value: Column | str) -> Self:
         """Add the sum of ``value`` over all earlier rows; nulls add nothing."""
-        value = as_column(value)
-        total = or_zero(F.sum(value).over(self._window.rowsBetween(Window.unboundedPreceding, -1)))
-        if not self._is_cut:
-            return self.with_columns({name: total})
-        rows = materialize(self.rows.withColumn(_BLOCK, self._block_of(F.col(POSITION))))
-        totals = rows.groupBy(*self._unit).agg(F.sum(value).alias("total"))
-        carried = self._of_blocks(totals).with_sum_before(name, "total")
-        rows = _join_carry(rows, carried, name)
-        return self.with_rows(rows.withColumn(name, named(name) + total))
+        return self._apply(lambda part: part.sum_before(name, as_column(value)))
 
     def with_state_before(self, name: str, scale: Column, shift: Column) -> Self:
         """Add the state that reaches each row, where a row turns x into ``scale * x + shift``.
 
-        The state starts at 0. Steps of this form compose into one of the same form, so each
-        block can be summarised without knowing the state that reaches it.
+        The state starts at 0.
         """
-        step = F.struct(
-            POSITION,
-            scale.alias("scale"),
-            shift.alias("shift"),
-            F.struct(*map(named, self.rows.columns)).alias("row"),
-        )
-        in_order = F.array_sort(
-            F.collect_list(step), lambda one, other: (one[POSITION] - other[POSITION]).cast("int")
-        )
-        blocks = (
-            self.rows.withColumn(_BLOCK, self._block_of(F.col(POSITION)))
-            .groupBy(*self._unit)
-            .agg(in_order.alias("steps"))
-        )
-        if self._is_cut:
-            blocks = materialize(blocks)
-            composed = blocks.select(
-                *self._unit,
-                F.aggregate("steps", F.lit(1.0), lambda x, s: s.scale * x).alias("scale"),
-                F.aggregate("steps", F.lit(0.0), lambda x, s: s.scale * x + s.shift).alias("shift"),
-            )
-            carried = self._of_blocks(composed).with_state_before(
-                "start", F.col("scale"), F.col("shift")
-            )
-            blocks = _join_carry(blocks, carried, "start")
-        else:
-            blocks = blocks.withColumn("start", F.lit(0.0))
-
-        states = F.aggregate(
-            "steps",
-            F.array("start"),
-            lambda seen, s: F.concat(seen, F.array(s.scale * F.element_at(seen, -1) + s.shift)),
-        )
-        reaching = F.slice(states, 1, F.size("steps")).alias("state")
-        unpacked = blocks.select(SERIES_KEY, F.inline(F.arrays_zip("steps", reaching)))
-        others = [c for c in self.rows.columns if c != SERIES_KEY]
-        return self.with_rows(
-            unpacked.select(
-                SERIES_KEY,
-                *(F.col("steps.row")[column].alias(column) for column in others),
-                F.col("state").alias(name),
-            )
-        )
+        return self._apply(lambda part: part.state_before(name, scale, shift))
 
     def with_last(self, name: str, value: Column | str) -> Self:
         """Add the ``value`` of the series' last row to each of its rows."""
-        last = F.max_by(as_column(value), POSITION)
-        if not self._is_cut:
-            return self.with_columns({name: last.over(Window.partitionBy(SERIES_KEY))})
-        rows = materialize(self.rows)
-        ends = rows.groupBy(SERIES_KEY).agg(last.alias(name), F.count("*").alias(LENGTH))
-        return self.with_rows(rows).with_summary(ends)
-
-    def with_summary(self, summaries: DataFrame) -> Self:
-        """Add the columns of a table that has one row for each series, with its ``LENGTH``."""
-        if not self._is_cut:
-            return self.with_rows(self.rows.join(summaries, SERIES_KEY).drop(LENGTH))
-
-        # A long series' summary is copied for each stretch of it, which salts the join.
-        def stretch_of(position: str) -> Column:
-            return self._block_of(self._block_of(F.col(position)))
+        return self._apply(lambda part: part.last(name, as_column(value)))
 
-        copies = summaries.withColumn(_BLOCK, F.explode(F.sequence(F.lit(1), stretch_of(LENGTH))))
-        rows = self.rows.withColumn(_BLOCK, stretch_of(POSITION))
-        return self.with_rows(rows.join(copies, self._unit).drop(LENGTH))
-
-    @property
-    def _is_cut(self) -> bool:
-        return self.longest > self.block_rows
-
-    @property
-    def _unit(self) -> list[str]:
-        """The columns that identify the rows which one task works on together."""
-        return [SERIES_KEY, _BLOCK] if self._is_cut else [SERIES_KEY]
-
-    @property
-    def _window(self) -> WindowSpec:
-        return Window.partitionBy(*self._unit).orderBy(POSITION)
-
-    def _block_of(self, position: Column) -> Column:
-        return F.call_function("div", position - 1, F.lit(self.block_rows)) + 1
-
-    def _of_blocks(self, summaries: DataFrame) -> Self:
-        """One row for each block as a much shorter series, which is cut again if need be."""
-        return replace(
-            self,
-            rows=summaries.withColumnRenamed(_BLOCK, POSITION),
-            longest=ceil(self.longest / self.block_rows),
-        )
-
-
-def _join_carry(rows: DataFrame, blocks: Series, name: str) -> DataFrame:
-    carry = blocks.rows.select(SERIES_KEY, F.col(POSITION).alias(_BLOCK), named(name))
-    return rows.join(carry, [SERIES_KEY, _BLOCK])
+    def with_summary(self, summarize: Callable[[DataFrame], DataFrame], of: Self) -> Self:
+        """Add the columns of a summary that has one row for each series, with its ``LENGTH``.
 
+        It is taken ``of`` the same series at an earlier step, so later steps do not run twice.
+        """
+        summaries = (summarize(part.rows) for part in of.parts)
+        parts = [replace(p, rows=p.summary(s)) for p, s in zip(self.parts, summaries, strict=True)]
+        return replace(self, parts=parts)
 
-def _number_in_ranges(rows: DataFrame, ordering: Sequence[Column]) -> DataFrame:
-    """Number rows within evenly filled sort ranges, then add the sizes of the earlier ranges."""
-    # Range bounds come from a sample, so they are fixed by a checkpoint before being used twice.
-    ranged = materialize(
-        rows.repartitionByRange(SERIES_KEY, *ordering).withColumn("_range", F.spark_partition_id())
-    )
-    earlier = Window.partitionBy(SERIES_KEY).orderBy("_range")
-    offsets = (
-        ranged.groupBy(SERIES_KEY, "_range")
-        .count()
-        .select(
-            SERIES_KEY, "_range", (F.sum("count").over(earlier) - F.col("count")).alias(POSITION)
-        )
-    )
-    number = F.row_number().over(Window.partitionBy(SERIES_KEY, "_range").orderBy(*ordering))
-    return (
-        ranged.join(offsets, [SERIES_KEY, "_range"])
-        .withColumn(POSITION, F.col(POSITION) + number)
-        .drop("_range")
-    )
+    def _apply(self, step: Callable[[Whole | Blocked], DataFrame]) -> Self:
+        return replace(self, parts=[replace(part, rows=step(part)) for part in self.parts])

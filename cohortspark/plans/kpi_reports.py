@@ -2,11 +2,11 @@
 
 from collections.abc import Sequence
 from datetime import date, datetime
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortspark.functions.columns import union_all
 from cohortspark.operators import data_checks, kpis
 from cohortspark.operators.users import ORDINARY_ACCOUNT, eligible_statuses, within_days
 from cohortspark.plans.defaults import APP_ID, PERIOD_END, PERIOD_START, START_DAY
@@ -138,7 +138,7 @@ def scheduled_mau_snapshots(
         )
         for time, path in paths.items()
     ]
-    return kpis.restatements(reduce(lambda one, other: one.unionByName(other), snapshots))
+    return kpis.restatements(union_all(snapshots))
 
 
 def _eligible(

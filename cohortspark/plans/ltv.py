@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from cohortspark.functions.columns import with_first
 from cohortspark.operators import ltv, retention, revenue, users, validation
-from cohortspark.operators.series import SERIES_KEY, Series, with_series_key
+from cohortspark.operators.series import Series, with_series_key
+from cohortspark.operators.series_parts import SERIES_KEY
 from cohortspark.plans.defaults import AS_OF, START_DATE
 from cohortspark.plans.delivery import deliver, keep_table
 from cohortspark.plans.inputs import new_users_and_events

@@ -14,8 +14,13 @@ from cohortspark.sources.workspace import small_table
 from tests.support import assert_matches_sql, assert_same_rows
 
 
-@pytest.mark.parametrize("block_rows", [4, 1000])
-def test_steps_equal_a_plain_loop(spark, block_rows):
+@pytest.mark.parametrize(
+    ("block_rows", "broadcast_keys"),
+    [(1000, 9), (4, 9), (4, 1)],
+    ids=["all whole", "long ones in blocks", "all in blocks"],
+)
+def test_steps_equal_a_plain_loop(spark, monkeypatch, block_rows, broadcast_keys):
+    monkeypatch.setattr("cohortspark.operators.series.MAX_BROADCAST_KEYS", broadcast_keys)
     random, rows, expected = Random(1), [], []
     for key, length in {"long": 70, "full block": 4, None: 9, "single": 1}.items():
         values = [random.uniform(-1, 1) for _ in range(length)]
