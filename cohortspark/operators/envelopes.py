@@ -50,8 +50,9 @@ def final_responses(usable: DataFrame) -> DataFrame:
 def result_cells(usable: DataFrame) -> DataFrame:
     """One row for each row and header column of each response, both numbered from 1.
 
-    ``cell`` is a string's text or any other value's JSON, with numbers in their shortest form.
-    It is null where the row is too short or no list. Values beyond the header are dropped.
+    ``cell`` is a string's text or any other value's JSON, with numbers in their shortest form and
+    members sorted. It is null where the row is too short or no list. Values beyond the header are
+    dropped.
     """
     return (
         _result_rows(usable)

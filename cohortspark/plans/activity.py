@@ -9,6 +9,7 @@ from cohortspark.functions.dates import shift_month
 from cohortspark.operators import calendars, data_checks, flows, kpis, sketches, users
 from cohortspark.plans.defaults import AS_OF, FIRST_ACTIVITY_DATE, PERIOD_END, PERIOD_START
 from cohortspark.plans.inputs import read_members
+from cohortspark.sources.files import literal_path
 from cohortspark.sources.tables import read_table
 from cohortspark.sources.workspace import fresh_folder
 
@@ -86,7 +87,7 @@ def approx_active_user_rollup(
 
 def stored_user_rollup(spark: SparkSession, summary_dir: str) -> DataFrame:
     """Estimate weekly, monthly and quarterly users from stored daily sketches alone."""
-    return sketches.roll_up(spark.read.parquet(summary_dir), "app_id")
+    return sketches.roll_up(spark.read.parquet(literal_path(summary_dir)), "app_id")
 
 
 def approx_rolling_active_users(

@@ -18,7 +18,8 @@ class Files:
     """Names, listings and short texts. Data itself always goes through Spark's own readers."""
 
     def __init__(self, spark: SparkSession) -> None:
-        self._path_class = spark._jvm.org.apache.hadoop.fs.Path
+        self._jvm = spark._jvm
+        self._path_class = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._configuration = spark._jsc.hadoopConfiguration()
 
     def resolve(self, path: str):
@@ -49,8 +50,12 @@ class Files:
         system, location = self.resolve(folder)
         if not system.exists(location):
             return []
-        names = (entry.getPath().getName() for entry in system.listStatus(location))
-        return sorted(name for name in names if not name.startswith(("_", ".")))
+        # Joined in the JVM, a listing takes one call instead of several for each entry.
+        entries = system.listStatus(location)
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        listing = getattr(self._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
+        names = map(posixpath.basename, listing.split("\0"))
+        return sorted(name for name in names if name and not name.startswith(("_", ".")))
 
     def sizes(self, path: str) -> dict[str, int]:
         """The bytes of a file, or of each entry of a folder, by name."""

@@ -6,6 +6,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cohortspark.functions.columns import unique_names
 from cohortspark.sources.files import Files
 
 # Analysts write "#user_id" for a column, as standard SQL has it. By default Spark would
@@ -57,7 +58,8 @@ def run_sql(
 
     ``tables`` are offered as views and ``parameters`` fill ``:name`` markers. The script gets a
     session of its own, so the views, variables and settings that it defines reach its later
-    statements and nothing else. The first failing statement raises.
+    statements and nothing else. The first failing statement raises. Repeated column names are
+    numbered.
 
     Statements go to Spark one by one, because its ``BEGIN ... END`` blocks gather every result
     in the memory of one process.
@@ -67,16 +69,15 @@ def run_sql(
         raise ValueError("No SQL found: the text holds no statement")
 
     session = spark.newSession()
-    inherited = session.conf.getAll
     for name, value in {**spark.conf.getAll, **_STANDARD_QUOTING}.items():
-        if inherited.get(name) != value and session.conf.isModifiable(name):
+        if session.conf.isModifiable(name):
             session.conf.set(name, value)
     for name, table in tables.items():
         _hand_over(table, session).createTempView(name)
 
     for statement in statements:
         result = session.sql(statement, args=dict(parameters or {}))
-    return _hand_over(result, spark)
+    return _hand_over(result.toDF(*unique_names(result.columns)), spark)
 
 
 def _comment_end(script: str, start: int) -> int:
@@ -93,8 +94,8 @@ def _hand_over(frame: DataFrame, session: SparkSession) -> DataFrame:
     """The same lazy plan as a DataFrame of another session of this application."""
     view = f"handover_{uuid.uuid4().hex}"
     database = session.conf.get("spark.sql.globalTempDatabase")
-    frame.toDF(*(f"c{at}" for at in range(len(frame.columns)))).createGlobalTempView(view)
+    frame.createGlobalTempView(view)
     try:
-        return session.table(f"{database}.{view}").toDF(*frame.columns)
+        return session.table(f"{database}.{view}")
     finally:
         session.catalog.dropGlobalTempView(view)

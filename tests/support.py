@@ -107,16 +107,18 @@ def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
 def stop_after(owner: type, method: str, calls: int = 1) -> Iterator[None]:
     """Expect the block to be interrupted right after a method has completed so many times."""
     original, completed = getattr(owner, method), count(1)
+    stop = InterruptedError("stopped by the test")
 
     def interrupted(*args, **kwargs):
         result = original(*args, **kwargs)
         if next(completed) == calls:
-            raise InterruptedError("stopped by the test")
+            raise stop
         return result
 
-    with patch.object(owner, method, interrupted):
-        with pytest.raises(Exception, match="stopped by the test"):
-            yield
+    with patch.object(owner, method, interrupted), pytest.raises(Exception, match=str(stop)):
+        yield
+    # Spark keeps a stream's error, which would keep this module alive until the process ends.
+    stop.__traceback__ = None
 
 
 def stop_after_commit() -> AbstractContextManager[None]:

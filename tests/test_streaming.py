@@ -2,6 +2,8 @@
 
 import os
 import shutil
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 from pathlib import Path
 
@@ -104,3 +106,24 @@ def test_each_arriving_log_is_searched_once_however_old_it_is(spark, tmp_path):
     run_with("a.csv.tmp", "id,event_name\n77,login\n", age_days=0)
     hits = run_with("old runs/b 100%.CSV", 'a_typ,id\nlogin,"1\n77",77\n', age_days=400)
     assert_same_rows(hits, [("77", "login", "id", 2), ("77", "login", "Column_2", 1)])
+
+
+def test_with_an_interval_a_stream_runs_until_it_is_stopped(spark, tmp_path):
+    row = {"day_key": 20250301, "app_id": 7101, "is_water": "不是水"}
+    deliver(tmp_path, "daily_user_info", [row | {"user_id": 1}])
+    write_table(tmp_path / "next.parquet", "daily_user_info", [row | {"user_id": 2}])
+
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(jobs.stream_mau, spark, str(tmp_path), interval="1 second")
+        while not spark.streams.active and not running.done():
+            time.sleep(0.2)
+        (query,) = spark.streams.active
+        try:
+            query.processAllAvailable()
+            (tmp_path / "next.parquet").rename(tmp_path / "daily_user_info.parquet/next.parquet")
+            # The first call can return on a look for files that began before this one arrived.
+            query.processAllAvailable()
+            query.processAllAvailable()
+        finally:
+            query.stop()
+        assert_same_rows(running.result(), [("202503", 2)])
