@@ -11,6 +11,7 @@ from cohortspark.session import temporary_settings
 from cohortspark.sources.files import Files, literal_path
 from cohortspark.sources.stored_table import StoredTable
 from cohortspark.sources.tables import SCHEMAS, table_path
+from cohortspark.sources.workspace import is_one_machine
 
 BatchHandler = Callable[[DataFrame, int], None]
 
@@ -21,14 +22,15 @@ MAX_BATCH_PATHS = 5000
 # By default Spark silently skips a file that was modified a week before the newest one.
 _ANY_AGE = "36500d"
 
-# State has a row for each user and period, so it belongs on disk rather than on the heap. These
-# settings apply unless the session has chosen a state store of its own.
+# State has a row for each user and period, so it belongs on disk rather than on the heap.
 _STATE_STORE = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# State keeps its partitions for ever, and a cluster may start with only a few of its cores.
+_MIN_CLUSTER_PARTITIONS = 200
 
 
 def read_arrivals(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -93,10 +95,9 @@ class StreamJob:
     def run_writers(self, **writers: DataStreamWriter) -> None:
         """Run several named streams side by side until all are done or one fails."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        unset = {k: v for k, v in _STATE_STORE.items() if self.spark.conf.get(k, None) is None}
         running: list[StreamingQuery] = []
         try:
-            with temporary_settings(self.spark, unset):
+            with temporary_settings(self.spark, self._state_settings()):
                 for name, writer in writers.items():
                     checkpoint = f"{self.folder}/checkpoints/{name}"
                     running.append(writer.trigger(**trigger).start(checkpointLocation=checkpoint))
@@ -105,3 +106,11 @@ class StreamJob:
         finally:
             for query in running:
                 query.stop()
+
+    def _state_settings(self) -> dict[str, str]:
+        """The state store and one partition for each core, unless the session has chosen."""
+        partitions = self.spark.sparkContext.defaultParallelism
+        if not is_one_machine(self.spark):
+            partitions = max(partitions, _MIN_CLUSTER_PARTITIONS)
+        wanted = {**_STATE_STORE, "spark.sql.shuffle.partitions": str(partitions)}
+        return {k: v for k, v in wanted.items() if self.spark.conf.get(k, None) is None}
