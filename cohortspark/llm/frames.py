@@ -26,7 +26,9 @@ def row_key(*content: str) -> Column:
     """
     doc_id = F.col("doc_id").cast("long")
     number = F.coalesce(doc_id, F.lit(_LAST_ID))
-    return F.struct(number.alias("id"), F.xxhash64(doc_id, "text", *content).alias("tag"))
+    # The hash skips nulls, so which values are null is hashed as well.
+    values = [doc_id, *map(named, ["text", *content])]
+    return F.struct(number.alias("id"), F.xxhash64(*values, *map(F.isnull, values)).alias("tag"))
 
 
 def keyed_texts(docs: DataFrame) -> DataFrame:

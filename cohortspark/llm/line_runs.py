@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from cohortspark.llm.batches import chunks, offsets_of, opens_group, spread
 from cohortspark.llm.frames import ROW_KEY, Lookup, keyed_texts, rest_and, store, unpack_rest
-from cohortspark.llm.words import Texts
+from cohortspark.llm.words import Texts, Units
 
 # ``context`` holds the line hashes of all windows that selected the fingerprint, from ``place`` on.
 _POSITIONS = f"key {ROW_KEY}, fingerprint long, place int, context array<long>"
@@ -110,7 +110,7 @@ def _delete(min_lines: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Re
         windows = lines.listed(chunk["places"])
         runs = lines.merge(windows, windows + min_lines)
         firsts = lines.places(runs.starts)
-        ranges = _whole_lines(texts, lines.owners[runs.starts], *runs.byte_ranges())
+        ranges = _with_one_break(Units(texts, *runs.byte_ranges()).whole_lines())
         yield pa.record_batch(
             {
                 "rest": chunk["rest"],
@@ -122,12 +122,9 @@ def _delete(min_lines: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Re
         )
 
 
-def _whole_lines(
-    texts: Texts, owners: np.ndarray, starts: np.ndarray, ends: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """Widen byte ranges to whole lines and one line break: the next, or else the one before."""
-    breaks = np.concatenate([[-1], np.flatnonzero(texts.is_among(b"\n")), [len(texts.data)]])
-    before, after = breaks[np.searchsorted(breaks, starts) - 1], breaks[np.searchsorted(breaks, ends)]
-    text_starts, text_ends = texts.offsets[owners], texts.offsets[owners + 1]
-    starts = np.where(after < text_ends, before + 1, before)
-    return np.maximum(starts, text_starts), np.minimum(after + 1, text_ends)
+def _with_one_break(lines: Units) -> tuple[np.ndarray, np.ndarray]:
+    """Byte ranges of whole lines with one line break: the next, or else the one before."""
+    offsets = lines.texts.offsets
+    has_next = lines.ends < offsets[lines.owners + 1]
+    takes_previous = ~has_next & (lines.starts > offsets[lines.owners])
+    return lines.starts - takes_previous, lines.ends + has_next

@@ -1,18 +1,65 @@
 """The operators applied to the tables of a data folder, with the settings used in production."""
 
-from pyspark.sql import DataFrame, SparkSession
+import json
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortspark.llm import (
+    credentials,
     decontamination,
+    defaults,
+    fertility,
     line_runs,
+    main_text,
+    mixing,
     simhash,
     substrings,
     token_counts,
+    warc,
 )
 from cohortspark.llm.vocabularies import vocabulary_path
 from cohortspark.llm.words import GAP_PATTERN
+from cohortspark.sources.files import Files
 from cohortspark.sources.tables import read_as_stored
+from cohortspark.sources.workspace import fresh_folder
+
+
+def quality_rules(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Each document's word counts and tokeniser fertility, and whether it is fit to keep."""
+    docs = read_as_stored(spark, data_dir, "documents")
+    judged = fertility.judge_quality(docs, defaults.fertility_vocabularies(tokenizer_dir))
+    return judged.withColumn("reasons", F.array_join("reasons", ","))
+
+
+def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of each page, without menus, adverts, comments and other furniture."""
+    pages = read_as_stored(spark, data_dir, "pages")
+    articles = main_text.extract_main_text(pages, main_text.train_on_layouts(pages))
+    n_chars = F.length("text").cast("long").alias("n_chars")
+    return articles.select("page_id", "url", "text", n_chars, "n_blocks", "n_kept")
+
+
+def secret_scan(spark: SparkSession, data_dir: str, reach: int = 300) -> DataFrame:
+    """Where each document holds secrets or parts of credentials, as kind:start:end."""
+    found = credentials.find_credentials(_texts(spark, data_dir), reach)
+    base_kinds = [rule.kind for rule in credentials.RULES if not rule.is_weak]
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("findings", lambda finding: finding["kind"].isin(*kinds))
+
+    def as_text(findings: Column) -> Column:
+        spans = F.transform(findings, lambda f: F.concat_ws(":", f["kind"], f["start"], f["end"]))
+        return F.array_join(spans, ",")
+
+    return found.select(
+        "doc_id",
+        *[F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in base_kinds],
+        F.sha2(as_text(of_kinds(*base_kinds)), 256).alias("base_sha256"),
+        as_text(F.col("findings")).alias("spans"),
+    )
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str, window: int = 10) -> DataFrame:
@@ -46,7 +93,7 @@ def substring_dedup(spark: SparkSession, data_dir: str, window: int = 35) -> Dat
 def document_token_counts(
     spark: SparkSession,
     data_dir: str,
-    tokenizer: str = "word_bpe_49k.json",
+    tokenizer: str = defaults.TOKENIZER,
     tokenizer_dir: str | None = None,
     context_length: int = 2048,
 ) -> DataFrame:
@@ -64,5 +111,26 @@ def simhash_groups(
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def warc_round_trip(
+    spark: SparkSession, data_dir: str, archive_dir: str | None = None, min_revisit_bytes: int = 0
+) -> DataFrame:
+    """Archive the pages in a new folder, and list the records that are read back from it."""
+    archive_dir = archive_dir or fresh_folder(spark, "archives")
+    warc.write_archives(read_as_stored(spark, data_dir, "pages"), archive_dir, min_revisit_bytes)
+    records = warc.read_archives(spark, archive_dir)
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def source_mixture(spark: SparkSession, data_dir: str, recipe_file: str | None = None) -> DataFrame:
+    """Which documents a training mixture uses, in which epochs and where in their sources' streams.
+
+    ``recipe_file`` is a JSON object with the fields of ``mixing.Recipe``.
+    """
+    recipe = defaults.MIXTURE
+    if recipe_file:
+        recipe = mixing.Recipe(**json.loads(Files(spark).read_text(recipe_file)))
+    return mixing.select_mixture(read_as_stored(spark, data_dir, "documents"), recipe)
+
+
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_as_stored(spark, data_dir, "documents").select("doc_id", "text")

@@ -123,6 +123,15 @@ class Units:
         sizes = places.value_lengths().fill_null(0).to_numpy()
         return np.repeat(self.first[:-1], sizes) + places.flatten().to_numpy()
 
+    def whole_lines(self) -> "Units":
+        """The units widened to the line breaks, or the ends of their texts, on both sides."""
+        texts = self.texts
+        breaks = np.concatenate([[-1], np.flatnonzero(texts.is_among(b"\n")), [len(texts.data)]])
+        starts = breaks[np.searchsorted(breaks, self.starts) - 1] + 1
+        ends = breaks[np.searchsorted(breaks, self.ends)]
+        bounds = texts.offsets[self.owners], texts.offsets[self.owners + 1]
+        return Units(texts, np.clip(starts, *bounds), np.clip(ends, *bounds))
+
     def merge(self, starts: np.ndarray, ends: np.ndarray) -> "Runs":
         """Merge ranges of units that overlap or touch within a text."""
         order = np.argsort(starts)
