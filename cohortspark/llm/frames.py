@@ -28,7 +28,8 @@ def row_key(*content: str) -> Column:
     number = F.coalesce(doc_id, F.lit(_LAST_ID))
     # The hash skips nulls, so which values are null is hashed as well.
     values = [doc_id, *map(named, ["text", *content])]
-    return F.struct(number.alias("id"), F.xxhash64(*values, *map(F.isnull, values)).alias("tag"))
+    # With the type that a stored key has, a join needs no cast and so no second shuffle.
+    return F.struct(number, F.xxhash64(*values, *map(F.isnull, values))).cast(ROW_KEY)
 
 
 def keyed_texts(docs: DataFrame) -> DataFrame:

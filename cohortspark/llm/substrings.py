@@ -24,10 +24,10 @@ from cohortspark.llm.batches import chunks, opens_group, spread, structs
 from cohortspark.llm.frames import ROW_KEY, keyed_texts, rest_and, store, unpack_rest
 from cohortspark.llm.words import SPANS, Texts, Units, window_hashes
 
-# A place in a document; ``settled`` if its own chunk has shown that it repeats.
-_PLACE = [("id", "i8"), ("tag", "i8"), ("settled", "?"), ("place", "i4")]
-_BLOCK = np.dtype([("hash", "u4"), *_PLACE])
-_EXTENSION = np.dtype([("hash", "u4"), ("check", "u8"), *_PLACE])
+_PLACE = np.dtype([("id", "i8"), ("tag", "i8"), ("place", "i4")])
+# An entry is ``settled`` if its own chunk has shown that it repeats.
+_BLOCK = np.dtype([("hash", "u4"), ("settled", "?"), *_PLACE.descr])
+_EXTENSION = np.dtype([("check", "u8"), *_BLOCK.descr])
 _PACKS = "bucket long, is_probe boolean, pack binary"
 
 
@@ -53,28 +53,46 @@ def remove_repeats(docs: DataFrame, window: int = 35, bucket_bytes: int = 32 <<
     buckets = max(size // bucket_bytes + 1, partitions)
 
     index = keyed.drop("rest").mapInArrow(partial(_blocks_and_probes, block, buckets), _PACKS)
-    anchors = store(_places_by_document(index, _hit_blocks), "anchors").frame
+    anchors = store(_chosen_runs(index, _hit_blocks, buckets), "anchors").frame
     # Both joins read this one shuffle of the texts.
     texts = keyed.repartition("key")
     extend = partial(_extensions, block, window, buckets)
-    repeats = _places_by_document(texts.join(anchors, "key").mapInArrow(extend, _PACKS), _repeated)
+    extensions = texts.join(anchors, "key").mapInArrow(extend, _PACKS)
+    repeats = _chosen_runs(extensions, _repeated, buckets)
     schema = rest_and(keyed, f"text string, n_words long, n_removed long, spans {SPANS}")
     return unpack_rest(texts.join(repeats, "key", "left").mapInArrow(partial(_cut, window), schema))
 
 
-def _places_by_document(packs: DataFrame, choose: Callable[[pa.Table], np.ndarray]) -> DataFrame:
-    """Let ``choose`` pick entries from each bucket, and gather their places for each document."""
+def _chosen_runs(
+    packs: DataFrame, choose: Callable[[pa.Table], np.ndarray], buckets: int
+) -> DataFrame:
+    """Let ``choose`` pick entries from each hash bucket, and send their places to the documents.
+
+    A document gets them as runs of consecutive places, from ``firsts`` up to ``ends``.
+    """
 
     def chosen_places(bucket: pa.Table) -> pa.Table:
-        entries = choose(bucket)
-        opens = np.flatnonzero(opens_group(entries["id"], entries["tag"]))
-        places = pa.ListArray.from_arrays(np.append(opens, len(entries)), entries["place"].copy())
-        keys = structs(id=entries["id"][opens], tag=entries["tag"][opens])
-        return pa.table({"key": keys, "places": places})
+        places = choose(bucket)[list(_PLACE.names)].astype(_PLACE)
+        return pa.Table.from_batches([_pack(places, places["tag"].view("u8"), buckets)])
+
+    by_document = packs.groupBy("bucket").applyInArrow(chosen_places, _PACKS).groupBy("bucket")
+    return by_document.applyInArrow(_runs, f"key {ROW_KEY}, firsts array<int>, ends array<int>")
+
 
-    places = packs.groupBy("bucket").applyInArrow(chosen_places, f"key {ROW_KEY}, places array<int>")
-    by_document = places.repartition("key").groupBy("key")
-    return by_document.agg(F.flatten(F.collect_list("places")).alias("places"))
+def _runs(bucket: pa.Table) -> pa.Table:
+    entries = _unpack(bucket, _PLACE)
+    order = np.lexsort([entries["place"], entries["tag"], entries["id"]])
+    ids, tags, places = (entries[field][order] for field in _PLACE.names)
+    opens_document = opens_group(ids, tags)
+    opens_run = opens_document | (np.diff(places, prepend=0) > 1)
+    offsets = np.append(np.flatnonzero(opens_document[opens_run]), opens_run.sum())
+    return pa.table(
+        {
+            "key": structs(id=ids[opens_document], tag=tags[opens_document]),
+            "firsts": pa.ListArray.from_arrays(offsets, places[opens_run]),
+            "ends": pa.ListArray.from_arrays(offsets, places[np.roll(opens_run, -1)] + 1),
+        }
+    )
 
 
 def _blocks_and_probes(
@@ -105,10 +123,8 @@ def _extensions(
 ) -> Iterator[pa.RecordBatch]:
     for chunk in chunks(batches):
         words = Texts.of(chunk["text"]).words()
-        anchors = words.listed(chunk["places"])
-        around = words.merge(
-            anchors - np.minimum(words.places(anchors), window - block), anchors + 1
-        )
+        firsts, ends = words.listed(chunk["firsts"]), words.listed(chunk["ends"])
+        around = words.merge(firsts - np.minimum(words.places(firsts), window - block), ends)
         starts = spread(around.starts, around.ends - around.starts)
         starts = starts[starts + window <= words.first[words.owners[starts] + 1]]
         hashes, checks = (window_hashes(half, window)[starts] for half in words.hashes())
@@ -129,8 +145,8 @@ def _repeated(bucket: pa.Table) -> np.ndarray:
 def _cut(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for chunk in chunks(batches):
         words = Texts.of(chunk["text"]).words()
-        starts = words.listed(chunk["places"])
-        repeats = words.merge(starts, starts + window)
+        firsts, ends = words.listed(chunk["firsts"]), words.listed(chunk["ends"])
+        repeats = words.merge(firsts, ends - 1 + window)
         yield pa.record_batch(
             {
                 "rest": chunk["rest"],
