@@ -74,6 +74,7 @@ class _Layout:
         self._named = chance.choice([0, 0, 0.6, 1, 1])
         self._paragraph_tag = chance.choice(["p"] * 6 + ["div"])
         self._sentence_ends = chance.choice([0.3, 0.95, 1])
+        self._insides: dict[str, str] = {}
         self.article_blocks: list[str] = []
 
     def page(self) -> str:
@@ -84,17 +85,25 @@ class _Layout:
         columns = [self._part("main", column) if self._maybe(0.5) else column]
         for _ in range(self._chance.choice([0, 0, 1, 1, 2])):
             columns.insert(self._chance.choice([0, len(columns)]), self._sidebar())
-        middle = "".join(columns)
-        if self._maybe(0.1):
-            middle = f"<table><tr>{''.join(f'<td>{cell}</td>' for cell in columns)}</tr></table>"
-        elif self._maybe(0.5):
-            middle = self._part("frame", middle)
+        middle = self._part("frame", "".join(columns)) if self._maybe(0.5) else "".join(columns)
         bottom = self._some({self._footer: 0.9, self._form: 0.1, self._notice: 0.2})
         body = column if self._maybe(0.04) else top + middle + bottom
+        if self._maybe(0.15):
+            body = self._as_table([[top], columns, [bottom]])
+        if self._maybe(0.03):
+            body = f"<form>{body}</form>"
         while self._maybe(0.3):
             body = self._part("frame", body)
         return f"<html><body>{body}</body></html>"
 
+    def _as_table(self, rows: Sequence[Sequence[str]]) -> str:
+        """An old-fashioned layout, in which a cell may take the place of a part's own element."""
+
+        def cell(part: str) -> str:
+            return f"<td>{self._insides.get(part, part) if self._maybe(0.7) else part}</td>"
+
+        return f"<table>{''.join('<tr>' + ''.join(map(cell, row)) for row in rows)}</table>"
+
     def _article(self) -> str:
         title = ""
         if self._maybe(0.9):
@@ -215,7 +224,9 @@ class _Layout:
         labels = [_nonsense(self._chance)] if self._maybe(0.3) else []
         if self._maybe(named or self._named):
             labels.append(self._chance.choice(names.split()))
-        return f'<{tag} class="{" ".join(labels)}">{inner}</{tag}>'
+        markup = f'<{tag} class="{" ".join(labels)}">{inner}</{tag}>'
+        self._insides[markup] = inner
+        return markup
 
     def _links(self, part: str, longest: int) -> str:
         links = [self._link(self._stock(part, 1, longest)) for _ in range(self._chance.randint(2, 7))]

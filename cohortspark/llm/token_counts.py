@@ -131,8 +131,9 @@ class _PreTokenizer:
         text = f"It's 12,5  Größen\n\nof\tthe 世界 .  in a{specials} end \n"
         codes, words = _spaced_words(Texts.of(pa.array([text]))).encode()
         words = [word.decode() for word in words.take(codes).to_pylist()]
-        total = sum(self.pieces(part) for word in words for part in self.pre_tokens(word))
-        if total != len(self._tokenizer.encode(text, add_special_tokens=False)):
+        parts = [part for word in words for part in self.pre_tokens(word)]
+        expected = len(self._tokenizer.encode(text, add_special_tokens=False))
+        if parts != self.pre_tokens(text) or sum(map(self.pieces, parts)) != expected:
             raise ValueError("The tokenizer's pre-tokens depend on text beyond white space")
 
 
