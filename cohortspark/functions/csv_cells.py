@@ -45,6 +45,11 @@ def split_record(record: Column | str) -> Column:
     return F.when(record.contains('"'), with_quotes).otherwise(F.split(record, ","))
 
 
+def split_with_nulls(record: Column | str) -> Column:
+    """Like ``split_record``, but an empty cell is null unless it is quoted."""
+    return F.transform(_raw_cells(as_column(record)), lambda cell: F.when(cell != "", _unquote(cell)))
+
+
 def count_cells(record: Column | str) -> Column:
     """The number of cells in one CSV record; a blank line has none."""
     record = as_column(record)

@@ -5,7 +5,7 @@ functions see one task's lines in file order; ``sources.logs`` ties the splits t
 """
 
 import re
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Collection, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import groupby, pairwise
 
@@ -14,8 +14,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 _READING = "struct<first: string, filled: long, tail: string>"
-READINGS_SCHEMA = f"file string, offset long, if_fresh {_READING}, if_quoted {_READING}"
-RECORDS_SCHEMA = "split_id long, continues boolean, text string"
+READINGS_SCHEMA = f"file string, offset long, bytes long, if_fresh {_READING}, if_quoted {_READING}"
+RECORDS_SCHEMA = "split_id long, number long, continues boolean, text string"
 
 # A line that, read from the start of a record, ends inside a quoted cell.
 _ENDS_QUOTED = r'^(?:(?:"(?:[^"]|"")*")?(?:[^",][^,]*)?,)*"(?:[^"]|"")*$'
@@ -42,22 +42,29 @@ class _Reading:
         return pa.array([vars(self)], pa.struct(fields))
 
 
-def read_both_ways(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """What each split holds if it starts with a new record, and if it starts inside quotes."""
+def read_both_ways(
+    batches: Iterable[pa.RecordBatch], spanned: Collection[tuple[str, int]] = ()
+) -> Iterator[pa.RecordBatch]:
+    """What each split holds if it starts with a new record, and if it starts inside quotes.
+
+    The splits in ``spanned`` are known to start inside quotes, and give that record's text in full.
+    """
     for split, chunks in _by_split(batches):
-        fresh, quoted = _Reading(), _Reading(tail="")
+        fresh, quoted, size = _Reading(), _Reading(tail=""), 0
+        is_guess = (split["file"], split["offset"]) not in spanned
         for lines in chunks:
+            size += lines.nbytes
             fresh.read(lines)
             quoted.read(lines)
-            if quoted.first is None:
+            if is_guess and quoted.first is None:
                 # In a split without quotes this guess would otherwise gather all of its text.
                 quoted.tail = ""
         # Only a file's header is needed in full; elsewhere it matters that a record ended.
-        quoted.first = quoted.first and ""
+        quoted.first = quoted.first and ("" if is_guess else quoted.first)
         fresh.first = fresh.first and (fresh.first if split["offset"] == 0 else "")
         yield pa.record_batch(
             {name: [value] for name, value in split.items()}
-            | {"if_fresh": fresh.to_arrow(), "if_quoted": quoted.to_arrow()}
+            | {"bytes": [size], "if_fresh": fresh.to_arrow(), "if_quoted": quoted.to_arrow()}
         )
 
 
@@ -79,16 +86,23 @@ def read_records(
             yield pa.array([pending])
 
     for split, chunks in _by_split(batches):
-        for number, records in enumerate(filter(len, completed(split, chunks))):
-            if number == 0 and split["offset"] == 0:
-                records = records[1:]
-            continues = np.zeros(len(records), bool)
-            continues[:1] = number == 0 and split["quoted"]
-            ids = np.full(len(records), split["split_id"])
-            batch = pa.record_batch({"split_id": ids, "continues": continues, "text": records})
+        count = 0
+        for records in filter(len, completed(split, chunks)):
+            numbers = np.arange(count, count := count + len(records))
+            batch = pa.record_batch(
+                {
+                    "split_id": np.full(len(records), split["split_id"]),
+                    "number": numbers,
+                    "continues": (numbers == 0) & split["quoted"],
+                    "text": records,
+                }
+            )
+            if numbers[0] == 0 and split["has_header"]:
+                batch = batch[1:]
             if containing is not None:
-                wanted = pc.match_substring_regex(records, "|".join(map(re.escape, containing)))
-                batch = batch.filter(pc.or_(wanted, continues))
+                pattern = "|".join(map(re.escape, containing))
+                wanted = pc.match_substring_regex(batch["text"], pattern)
+                batch = batch.filter(pc.or_(wanted, batch["continues"]))
             yield batch
 
 

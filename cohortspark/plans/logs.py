@@ -87,7 +87,7 @@ def transcode_downloads(
 def archive_logs(spark: SparkSession, paths: Sequence[str], *, data_dir: str) -> DataFrame:
     """Store CSV logs as new ``log_files`` and ``log_records`` tables, and describe each log."""
     logs = read_logs(spark, paths)
-    logs.records.write.parquet(table_path(data_dir, "log_records"))
+    logs.records.drop("position").write.parquet(table_path(data_dir, "log_records"))
     logs.files.write.parquet(table_path(data_dir, "log_files"))
     return log_scan_summary(spark, data_dir)
 

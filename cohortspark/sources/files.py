@@ -3,11 +3,14 @@
 import posixpath
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# Where this library and Spark keep output until it is complete.
+_UNFINISHED = re.compile(r"/(_draft-[0-9a-f]+|_temporary)(/|\Z)")
+
 
 def literal_path(path: str) -> str:
     """Escape glob characters, which Spark's readers would otherwise expand."""
@@ -50,12 +53,38 @@ class Files:
         system, location = self.resolve(folder)
         if not system.exists(location):
             return []
-        # Joined in the JVM, a listing takes one call instead of several for each entry.
-        entries = system.listStatus(location)
-        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
-        listing = getattr(self._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
-        names = map(posixpath.basename, listing.split("\0"))
-        return sorted(name for name in names if name and not name.startswith(("_", ".")))
+        names = map(posixpath.basename, self._paths_of(system.listStatus(location)))
+        return sorted(name for name in names if not name.startswith(("_", ".")))
+
+    def hidden_files(self, folder: str, wanted: Callable[[str], bool]) -> list[tuple[str, int]]:
+        """The ``wanted`` files that Spark's listing skips, with their times in milliseconds.
+
+        These have a name, or lie in a subfolder, that starts with ``_`` or a dot. Unfinished output
+        is left out.
+        """
+        system, location = self.resolve(folder)
+        root, found = system.makeQualified(location).toString().rstrip("/"), []
+        pattern = f"{literal_path(root)}/*"
+        while paths := self._paths_of(entries := system.globStatus(self._path_class(pattern))):
+            for place, path in enumerate(paths):
+                below = path.removeprefix(root)
+                if re.search("/[_.]", below) and not _UNFINISHED.search(below) and wanted(path):
+                    if entries[place].isFile():
+                        found.append((path, entries[place].getModificationTime()))
+            pattern += "/*"
+        return found
+
+    def readable(self, path: str) -> str:
+        """A path by which Spark reads ``path``, even if that is a file with a hidden name.
+
+        Such a file is mounted under another name in one of Hadoop's view file systems.
+        """
+        name = posixpath.basename(path)
+        if not name.startswith(("_", ".")) or not self.is_file(path):
+            return path
+        view, alias = f"view{uuid.uuid4().hex}", "/file" + re.sub(r"[^\w.]", "-", name, flags=re.A)
+        self._configuration.set(f"fs.viewfs.mounttable.{view}.link.{alias}", self.uri(path))
+        return f"viewfs://{view}{alias}"
 
     def sizes(self, path: str) -> dict[str, int]:
         """The bytes of a file, or of each entry of a folder, by name."""
@@ -102,13 +131,25 @@ class Files:
         finally:
             stream.close()
 
+    def write_text(self, path: str, text: str) -> None:
+        """Fill a file within a draft with UTF-8 text."""
+        system, location = self.resolve(path)
+        stream = system.create(location)
+        try:
+            stream.write(text.encode("utf-8"))
+        finally:
+            stream.close()
+
     def create_text(self, path: str, text: str) -> None:
         """Write a new UTF-8 file that appears complete or not at all."""
         with self.draft(posixpath.dirname(path)) as draft:
-            system, location = self.resolve(draft)
-            stream = system.create(location, False)
-            try:
-                stream.write(text.encode("utf-8"))
-            finally:
-                stream.close()
+            self.write_text(draft, text)
             self.move(draft, path)
+
+    def _paths_of(self, entries) -> list[str]:
+        """Joined in the JVM, a listing takes one call instead of several for each entry."""
+        if entries is None:
+            return []
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        listing = getattr(self._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
+        return listing.split("\0") if listing else []

@@ -5,25 +5,31 @@ A log is a CSV file, or an export folder whose part files each start with a head
 Spark's CSV reader cannot split a file whose cells may hold newlines, so one huge log would be
 one task. Here files are read as lines, which split anywhere, in two passes without a shuffle of
 the data. The first finds out which splits begin inside a quoted cell; the second joins lines
-into records (after Ge et al., "Speculative Distributed CSV Data Parsing", 2019).
+into records (after Ge et al., "Speculative Distributed CSV Data Parsing", 2019). Where a record
+runs through whole splits, the first pass is repeated to fetch their text.
 """
 
-import posixpath
-from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from collections.abc import Collection, Iterable, Sequence
+from dataclasses import dataclass, replace
 from functools import partial
+from typing import Self
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortspark.functions import csv_lines
 from cohortspark.functions.numbers import or_zero
+from cohortspark.sources.exports import FORMATS
 from cohortspark.sources.files import Files, literal_path
 from cohortspark.sources.tables import read_table
 from cohortspark.sources.workspace import materialize, small_table
 
-# The table of splits is broadcast up to this size, which describes about 100 TB of logs.
+# Headers and splits are broadcast up to this size, which describes about 100 TB of logs.
 MAX_BROADCAST_BYTES = 256 * 2**20
+# No longer record fits in one of Spark's rows together with its cells.
+MAX_RECORD_BYTES = 2**30
+# A download may be cut off inside a cell. If more lines follow, the quote is a stray one.
+MAX_CUT_OFF_LINES = 50
 
 
 @dataclass(frozen=True)
@@ -32,12 +38,26 @@ class Logs:
 
     ``files`` has ``file_id``, ``file_path`` and ``header_line``. ``records`` has ``record_id``,
     ``file_id`` and ``record_text``, which is one whole CSV record or empty for a blank line.
-    ``record_count`` counts the records that are not blank, where reading has revealed it.
+    Records read from files also have a ``position``, which sorts them as their log has them.
+    Where known, ``record_count`` counts the records that are not blank and ``file_bytes`` bounds
+    the size of ``files``.
     """
 
     files: DataFrame
     records: DataFrame
     record_count: int | None = None
+    file_bytes: int | None = None
+
+    def measured(self) -> Self:
+        """The same logs with ``file_bytes`` known."""
+        if self.file_bytes is not None:
+            return self
+        return replace(self, file_bytes=self.files.select(_total_bytes(self.files)).first()[0])
+
+    def join_files(self, by_file: DataFrame, how: str = "inner") -> DataFrame:
+        """Join the records to a table made from ``files``, without shuffling them if it is small."""
+        is_small = self.measured().file_bytes <= MAX_BROADCAST_BYTES
+        return self.records.join(F.broadcast(by_file) if is_small else by_file, "file_id", how)
 
 
 def read_archived_logs(spark: SparkSession, data_dir: str) -> Logs:
@@ -48,14 +68,21 @@ def read_archived_logs(spark: SparkSession, data_dir: str) -> Logs:
 
 
 def newest_csv(spark: SparkSession, folder: str) -> str:
-    """The most recently modified CSV log anywhere below ``folder``; the least path wins a tie."""
-    Files(spark).require(folder, "The log folder")
+    """The most recently modified CSV log anywhere below ``folder``; the least path wins a tie.
+
+    The parts in a folder that is named like an export count as one log, under the folder's name.
+    """
+    files = Files(spark)
+    files.require(folder, "The log folder")
     listing = spark.read.load(literal_path(folder), "binaryFile", recursiveFileLookup=True)
-    log_path = F.regexp_replace("path", r"(\.[^/.]+)/part-\d[^/]*\z", "$1")
+    listing = listing.select("path", F.unix_millis("modificationTime").alias("modified"))
+    if hidden := files.hidden_files(folder, lambda path: ".csv" in path.lower()):
+        listing = listing.union(small_table(spark, hidden, listing.schema))
+    log_path = F.regexp_replace("path", rf"(?i)(\.(?:{'|'.join(FORMATS)}))/part-\d[^/]*\z", "$1")
     newest = (
-        listing.select(log_path.alias("log_path"), "modificationTime")
+        listing.select(log_path.alias("log_path"), "modified")
         .where(F.lower("log_path").endswith(".csv"))
-        .orderBy(F.desc("modificationTime"), "log_path")
+        .orderBy(F.desc("modified"), "log_path")
         .first()
     )
     if newest is None:
@@ -78,8 +105,7 @@ def read_logs(
     locations = {path: f"{folder}/{path}" if folder else path for path in paths}
     for location in locations.values():
         files.require(location, "The log")
-        if posixpath.basename(location).startswith(("_", ".")) and files.is_file(location):
-            raise ValueError(f"Spark skips files whose names start with _ or a dot: {location}")
+    locations = {path: files.readable(location) for path, location in locations.items()}
     named_logs = small_table(
         spark,
         [(path, files.uri(location)) for path, location in locations.items()],
@@ -87,10 +113,11 @@ def read_logs(
     ).withColumn("log_uri", _plain_uri(F.col("log_uri")))
 
     lines = _read_lines(spark, locations.values())
-    splits = materialize(_assign_to_logs(_describe_splits(lines), named_logs))
-    row_bytes = F.octet_length(F.concat_ws("", *splits.columns))
-    size, record_count = splits.select(or_zero(F.sum(row_bytes)), or_zero(F.sum("records"))).first()
-    if size <= MAX_BROADCAST_BYTES:
+    splits, figures = _first_pass(lines, named_logs)
+    if figures["spanned"]:
+        spanned = set(map(tuple, splits.where("is_spanned").select("file", "offset").collect()))
+        splits, figures = _first_pass(lines, named_logs, spanned)
+    if figures["bytes"] <= MAX_BROADCAST_BYTES:
         splits = F.broadcast(splits)
         lines = _with_starts(lines, splits)
     else:
@@ -100,7 +127,25 @@ def read_logs(
             .sortWithinPartitions("split_id", "line_no")
         )
     headers = splits.where("split_id = file_id").select("file_id", "file_path", "header_line")
-    return Logs(headers, _records(lines, splits, containing), record_count)
+    return Logs(headers, _records(lines, splits, containing), figures["records"], figures["bytes"])
+
+
+def _first_pass(
+    lines: DataFrame, named_logs: DataFrame, spanned: Collection[tuple[str, int]] = ()
+) -> tuple[DataFrame, dict[str, int]]:
+    """The table of splits, with its ``bytes``, its ``records`` and how many are ``spanned``."""
+    splits, figures = _assign_to_logs(_describe_splits(lines, spanned), named_logs), Observation()
+    watched = splits.observe(
+        figures,
+        _total_bytes(splits).alias("bytes"),
+        or_zero(F.sum("records")).alias("records"),
+        F.count_if("is_spanned").alias("spanned"),
+    )
+    return materialize(watched), figures.get
+
+
+def _total_bytes(table: DataFrame) -> Column:
+    return or_zero(F.sum(F.octet_length(F.concat_ws("", *table.columns))))
 
 
 def _plain_uri(uri: Column) -> Column:
@@ -122,8 +167,12 @@ def _read_lines(spark: SparkSession, locations: Iterable[str]) -> DataFrame:
     return lines.select(file.alias("file"), offset.alias("offset"), line.alias("line"))
 
 
-def _describe_splits(lines: DataFrame) -> DataFrame:
-    """For each split: its file's header, its ``records`` and the beginning ``carried`` into it."""
+def _describe_splits(lines: DataFrame, spanned: Collection[tuple[str, int]]) -> DataFrame:
+    """For each split: its file's header, its ``records`` and the beginning ``carried`` into it.
+
+    A split ``is_spanned`` if a record runs through it, or the header into it. What is carried, and
+    the header, are complete only if ``spanned`` names all such splits by file and offset.
+    """
     in_file = Window.partitionBy("file").orderBy("offset")
     before = in_file.rowsBetween(Window.unboundedPreceding, -1)
 
@@ -133,27 +182,49 @@ def _describe_splits(lines: DataFrame) -> DataFrame:
     fixed = F.last(F.when(opens == stays, opens.cast("int") - F.col("flips")), ignorenulls=True)
     starts_quoted = (or_zero(fixed.over(before)) + F.col("flips")) % 2 == 1
     splits = (
-        lines.mapInArrow(csv_lines.read_both_ways, csv_lines.READINGS_SCHEMA)
+        lines.mapInArrow(partial(csv_lines.read_both_ways, spanned=spanned), csv_lines.READINGS_SCHEMA)
         .withColumn("flips", F.count_if(opens & ~stays).over(before))
-        .withColumn("actual", F.coalesce(F.when(starts_quoted, F.col("if_quoted")), "if_fresh"))
-        .select("file", "offset", "actual.*")
-        .withColumn("is_last", F.lead("offset").over(in_file).isNull())
+        .withColumn("quoted", starts_quoted)
+        .withColumn("actual", F.coalesce(F.when(F.col("quoted"), F.col("if_quoted")), "if_fresh"))
+        .select("file", "offset", "bytes", "quoted", "actual.*")
+        .withColumns(
+            {
+                "is_last": F.lead("offset").over(in_file).isNull(),
+                "tail_before": F.lag("tail").over(in_file),
+                "ended_before": F.count("first").over(before),
+            }
+        )
     )
 
-    is_last, offset = F.col("is_last"), F.col("offset")
-    header = _without_return(F.first(F.coalesce("first", "tail")).over(in_file))
-    has_header = (offset == 0) & (header != "")
+    # The splits that a record runs through, and the one in which it ends.
+    stretch = Window.partitionBy("file", "ended_before").orderBy("offset")
+    stretch = stretch.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    is_last, ends_none = F.col("is_last"), F.col("first").isNull()
+    ends_record = ~ends_none | is_last
+    tails = F.concat_ws("", F.collect_list("tail_before").over(stretch))
+    splits = splits.withColumns(
+        {
+            "carried": F.when(F.col("quoted") & ends_record, tails),
+            "spanned_bytes": F.sum(F.when(ends_none, F.col("bytes"))).over(stretch),
+            "has_header": ends_record & (F.col("ended_before") == 0),
+        }
+    )
+
+    first_record = _without_return(F.concat_ws("", "carried", F.coalesce("first", "tail")))
+    header = F.max(F.when(F.col("has_header"), first_record)).over(Window.partitionBy("file"))
     is_cut_off = is_last & F.col("tail").isNotNull()
-    complaint = "A record in %s runs through the whole split at byte %d; is a quote never closed?"
-    is_endless = F.col("first").isNull() & ~is_last
-    fail_if_endless = F.when(is_endless, F.raise_error(F.format_string(complaint, "file", offset)))
+    unfinished = F.concat_ws("", F.when(ends_none, F.col("carried")), "tail")
+    is_stray = is_cut_off & (F.regexp_count(unfinished, F.lit("\n")) > MAX_CUT_OFF_LINES)
+    complaint = F.format_string("A record in %s does not end; is a quote never closed?", "file")
+    fail = F.when(is_stray | (F.col("spanned_bytes") > MAX_RECORD_BYTES), F.raise_error(complaint))
+    header_lines = (F.col("has_header") & (first_record != "")).cast("int")
     return splits.select(
         "file",
-        fail_if_endless.otherwise(offset).alias("offset"),
+        fail.otherwise(F.col("offset")).alias("offset"),
         header.alias("header_line"),
-        F.lag("tail").over(in_file).alias("carried"),
-        (F.col("filled") + is_cut_off.cast("int") - has_header.cast("int")).alias("records"),
-        is_last,
+        *("quoted", "carried", "has_header", "is_last"),
+        (F.col("filled") + is_cut_off.cast("int") - header_lines).alias("records"),
+        (F.col("quoted") & (ends_none | F.col("has_header"))).alias("is_spanned"),
     )
 
 
@@ -170,6 +241,7 @@ def _assign_to_logs(splits: DataFrame, named_logs: DataFrame) -> DataFrame:
         .fillna({"header_line": ""})
         # Numbers given after the last shuffle stay unique when a task is retried.
         .repartition("file_path", "header_line")
+        .sortWithinPartitions("file_path", "header_line", "file", "offset")
         .withColumn("split_id", F.monotonically_increasing_id())
         .withColumn(
             "file_id", F.min("split_id").over(Window.partitionBy("file_path", "header_line"))
@@ -178,10 +250,8 @@ def _assign_to_logs(splits: DataFrame, named_logs: DataFrame) -> DataFrame:
 
 
 def _with_starts(lines: DataFrame, splits: DataFrame) -> DataFrame:
-    """Tell each line its ``split_id``, whether that split starts ``quoted`` and if it is last."""
-    starts = splits.select(
-        "file", "offset", "split_id", "is_last", F.col("carried").isNotNull().alias("quoted")
-    )
+    """Tell each line its ``split_id``, and how that split starts and ends."""
+    starts = splits.select("file", "offset", "split_id", "quoted", "has_header", "is_last")
     unknown = F.raise_error(F.format_string("The log %s changed while it was read", "file"))
     return lines.join(starts, ["file", "offset"], "left").withColumn(
         "split_id", F.coalesce("split_id", unknown)
@@ -190,7 +260,7 @@ def _with_starts(lines: DataFrame, splits: DataFrame) -> DataFrame:
 
 def _records(lines: DataFrame, splits: DataFrame, containing: Sequence[str] | None) -> DataFrame:
     """Join lines into records, and put the carried beginning before a split's first one."""
-    pieces = lines.select("split_id", "offset", "quoted", "is_last", "line").mapInArrow(
+    pieces = lines.select("split_id", "quoted", "has_header", "is_last", "line").mapInArrow(
         partial(csv_lines.read_records, containing=containing), csv_lines.RECORDS_SCHEMA
     )
     whole = F.coalesce(F.when(F.col("continues"), F.concat("carried", "text")), "text")
@@ -198,6 +268,7 @@ def _records(lines: DataFrame, splits: DataFrame, containing: Sequence[str] | No
         F.monotonically_increasing_id().alias("record_id"),
         "file_id",
         _without_return(whole).alias("record_text"),
+        F.struct("split_id", "number").alias("position"),
     )
 
 

@@ -4,47 +4,36 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cohortspark.functions.columns import named
-from cohortspark.functions.csv_cells import BYTE_ORDER_MARK, split_record, without_bom
+from cohortspark.functions.columns import named, unique_names
+from cohortspark.functions.csv_cells import split_record, split_with_nulls, without_bom
 from cohortspark.sources.files import Files, literal_path
 from cohortspark.sources.logs import read_logs
 from cohortspark.sources.workspace import materialize
 
-# Spark's CSV reader gives each file to one task. Larger files are read in splits, as logs are.
-MAX_WHOLE_FILE_BYTES = 256 * 2**20
-
-# With this null value an empty cell stays null, but a quoted empty cell is read as empty text.
-_CELL_OPTIONS = {"escape": '"', "nullValue": "\N{NULL}"}
-
 
 def read_sheets(spark: SparkSession, path: str, typed: str | None = None) -> DataFrame:
-    """Read a Parquet table, a CSV file, or a folder of CSV files with the same header.
+    """Read a Parquet table, a CSV file, or a folder tree of CSV files with the same header.
 
     CSV cells stay text, as they were typed, for the validation to judge. ``typed`` declares the
     columns that must not, as in ``"row_id bigint"``; those that the header lacks are ignored.
-    A file with another header fails the read instead of shifting cells between columns.
+    A file with another header fails the read instead of shifting cells between columns. An
+    empty or absent cell is null, but a quoted empty one is empty text. Files of any size are read
+    in parallel splits, and parsed once however often the result is used.
     """
     files = Files(spark)
     files.require(path, "The sheet input")
-    sizes = files.sizes(path)
-    if any(name.endswith(".parquet") for name in sizes):
+    if any(name.endswith(".parquet") for name in files.names(path)):
         return spark.read.parquet(literal_path(path))
 
-    reader = spark.read.options(header=True, enforceSchema=False, multiLine=True, **_CELL_OPTIONS)
-    sheets = reader.csv(literal_path(path))
-    names = [name.removeprefix(BYTE_ORDER_MARK) for name in sheets.columns]
-    if max(sizes.values()) > MAX_WHOLE_FILE_BYTES:
-        sheets = _read_in_splits(spark, path, len(names))
-    fields = T.StructType.fromDDL(typed) if typed else []
-    return sheets.toDF(*names).withColumns(
-        {f.name: named(f.name).cast(f.dataType) for f in fields if f.name in names}
-    )
-
-
-def _read_in_splits(spark: SparkSession, path: str, width: int) -> DataFrame:
     logs = read_logs(spark, [path])
-    if logs.files.select(split_record(without_bom("header_line"))).distinct().count() > 1:
-        raise ValueError(f"The sheets in {path} do not all have the same header")
-    schema = ", ".join(f"cell_{at} string" for at in range(width))
-    cells = F.from_csv("record_text", schema, _CELL_OPTIONS)
-    return materialize(logs.records.where("record_text <> ''").select(F.inline(F.array(cells))))
+    header = split_record(without_bom("header_line"))
+    filled = logs.files.where("header_line <> ''").coalesce(1)
+    least, greatest = filled.select(F.min(header), F.max(header)).first()
+    if least is None or least != greatest:
+        raise ValueError(f"The sheets in {path} must all have the same header")
+    names = unique_names(name or f"_c{at}" for at, name in enumerate(least))
+    cells = logs.records.where("record_text <> ''").select(split_with_nulls("record_text").alias("cells"))
+    sheets = cells.select(*[F.get("cells", at).alias(name) for at, name in enumerate(names)])
+    fields = T.StructType.fromDDL(typed) if typed else []
+    casts = {f.name: named(f.name).cast(f.dataType) for f in fields if f.name in names}
+    return materialize(sheets.withColumns(casts))
