@@ -6,6 +6,8 @@ header, so that spreadsheets open them correctly. A folder gets its name only on
 complete, and an existing export is never replaced.
 """
 
+import csv
+import io
 import logging
 import re
 from collections.abc import Iterable, Sequence
@@ -16,7 +18,7 @@ from datetime import datetime, timedelta
 from py4j.protocol import Py4JJavaError
 from pyspark import inheritable_thread_target
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -93,14 +95,16 @@ def export(
     path = export_path(output_dir, prefix, stamp, file_format)
 
     written = Observation()
-    # A join can repeat a column name, which Spark's writers reject.
-    result = result.toDF(*unique_names(result.columns))
-    counted = _with_plain_times(result).observe(written, F.count(F.lit(1)).alias("rows"))
+    # A join can repeat a column name, which a reader could not tell apart.
+    names = result.columns
+    names = names if len(set(names)) == len(names) else unique_names(names)
+    cells = _with_plain_times(result.toDF(*[f"cell_{at}" for at in range(len(names))]))
+    counted = cells.observe(written, F.count(F.lit(1)).alias("rows"))
     with files.draft(output_dir) as draft:
         if file_format == "json":
-            counted.write.options(ignoreNullFields=False, **_TIME_OPTIONS).json(draft)
+            _write_json(counted, names, draft)
         else:
-            _write_delimited(counted, draft, SEPARATORS[file_format])
+            _write_delimited(counted, names, draft, SEPARATORS[file_format])
         files.move(draft, path)
 
     row_count = written.get["rows"]
@@ -161,7 +165,16 @@ def _with_plain_times(result: DataFrame) -> DataFrame:
     return result.withColumns({name: named(name).cast("string") for name in times})
 
 
-def _write_delimited(result: DataFrame, folder: str, separator: str) -> None:
+def _write_json(result: DataFrame, names: list[str], folder: str) -> None:
+    options = {"ignoreNullFields": False, **_TIME_OPTIONS}
+    if unique_names(names) == names:
+        result.toDF(*names).write.options(**options).json(folder)
+    else:
+        record = F.struct(*[F.col(cell).alias(name) for cell, name in zip(result.columns, names)])
+        _write_lines(result, F.to_json(record, options), "", folder, "json")
+
+
+def _write_delimited(result: DataFrame, names: list[str], folder: str, separator: str) -> None:
     cells = []
     for field in result.schema:
         cell = named(field.name)
@@ -171,13 +184,32 @@ def _write_delimited(result: DataFrame, folder: str, separator: str) -> None:
             cell = cell.cast("string")
         cells.append(cell)
 
+    # A record of one empty cell would be a blank line, which is lost unless it is quoted.
+    empty = "" if len(names) > 1 else '""'
+    options = {"sep": separator, "nullValue": empty, "emptyValue": empty}
+    options |= _DELIMITED_OPTIONS | _TIME_OPTIONS
     # Spark has no option for a byte order mark, so the first column name carries it. That name
     # must need no quoting, or the mark would land inside the quotes.
-    first, *others = result.columns
-    header = [BYTE_ORDER_MARK + re.sub(f'["\r\n{separator}]', "_", first), *others]
-    # A record of one empty cell would be a blank line, which is lost unless it is quoted.
-    empty = "" if others else '""'
-    writer = result.select(*cells).toDF(*header).write
-    writer.options(maxRecordsPerFile=_ROWS_PER_FILE, **_DELIMITED_OPTIONS, **_TIME_OPTIONS).csv(
-        folder, sep=separator, nullValue=empty, emptyValue=empty
-    )
+    if unique_names(names) == names and not re.search(f'["\r\n{separator}]', names[0]):
+        writer = result.select(*cells).toDF(BYTE_ORDER_MARK + names[0], *names[1:]).write
+        writer.options(maxRecordsPerFile=_ROWS_PER_FILE, **options).csv(folder)
+    else:
+        header = io.StringIO()
+        csv.writer(header, delimiter=separator, lineterminator="\n").writerow(names)
+        line = F.to_csv(F.struct(*cells), options)
+        _write_lines(result, line, BYTE_ORDER_MARK + header.getvalue(), folder, "csv")
+
+
+def _write_lines(result: DataFrame, line: Column, opening: str, folder: str, suffix: str) -> None:
+    """Write parts that each start with ``opening``, for names that Spark's writers would not keep."""
+    # The lower 33 bits of this id count a task's rows.
+    opens_part = F.monotonically_increasing_id() % 2**33 % _ROWS_PER_FILE == 0
+    lines = result.select(F.concat(F.when(opens_part, opening).otherwise(""), line))
+    lines.write.option("maxRecordsPerFile", _ROWS_PER_FILE).text(folder)
+    files = Files(result.sparkSession)
+    sizes = files.sizes(folder)
+    for name in files.names(folder):
+        part = f"{folder}/{name.removesuffix('txt')}{suffix}"
+        files.move(f"{folder}/{name}", part)
+        if not sizes[name]:
+            files.write_text(part, opening)

@@ -22,10 +22,24 @@ _PIECE = re.compile(
     re.VERBOSE | re.DOTALL,
 )
 _COMMENT_BRACKET = re.compile(r"/\*|\*/")
+_BLOCK_START = re.compile(r"(?:\w+\s*:\s*)?BEGIN\b(?:\s+NOT\s+ATOMIC\b)?", re.IGNORECASE)
+_BLOCK_END = re.compile(r"END(?:\s+\w+)?", re.IGNORECASE)
+_CONTROL_FLOW = re.compile(
+    r"(?:\w+\s*:\s*)?(?:BEGIN|IF|CASE|WHILE|REPEAT|LOOP|FOR|LEAVE|END"
+    r"|DECLARE\s+\w+\s+(?:HANDLER|CONDITION))\b",
+    re.IGNORECASE,
+)
+
 
+def resolve_sql(
+    spark: SparkSession, text: str | None, file: str | None, default_file: str | None = None
+) -> str:
+    """The SQL to run: ``text`` if there is any, else the content of the UTF-8 ``file``.
 
-def resolve_sql(spark: SparkSession, text: str | None, file: str | None) -> str:
-    """The SQL to run: ``text`` if there is any, else the content of the UTF-8 ``file``."""
+    ``default_file`` applies only if neither was given, not if they are empty.
+    """
+    if text is None and file is None:
+        file = default_file
     sql = text or (Files(spark).read_text(file) if file else None)
     if not sql:
         raise ValueError("No SQL found: give a query as text or name a file that holds one")
@@ -62,9 +76,10 @@ def run_sql(
     numbered.
 
     Statements go to Spark one by one, because its ``BEGIN ... END`` blocks gather every result
-    in the memory of one process.
+    in the memory of one process. A plain block is therefore unwrapped, and only one with control
+    flow goes to Spark whole.
     """
-    statements = split_statements(script)
+    statements = _with_blocks(split_statements(script))
     if not statements:
         raise ValueError("No SQL found: the text holds no statement")
 
@@ -72,14 +87,31 @@ def run_sql(
     for name, value in {**spark.conf.getAll, **_STANDARD_QUOTING}.items():
         if session.conf.isModifiable(name):
             session.conf.set(name, value)
+    words = {word.lower() for word in re.findall(r"\w+", script)}
+    # These keywords reach tables whose names the script does not spell out.
+    reaches_all = not words.isdisjoint({"identifier", "execute", "show"})
     for name, table in tables.items():
-        _hand_over(table, session).createTempView(name)
+        if reaches_all or name.lower() in script.lower():
+            _hand_over(table, session).createTempView(name)
 
     for statement in statements:
         result = session.sql(statement, args=dict(parameters or {}))
     return _hand_over(result.toDF(*unique_names(result.columns)), spark)
 
 
+def _with_blocks(pieces: list[str]) -> list[str]:
+    """Turn the pieces of a script's ``BEGIN ... END`` blocks into statements that Spark can run."""
+    starts = [at for at, piece in enumerate(pieces) if _BLOCK_START.match(piece)]
+    ends = [at for at, piece in enumerate(pieces) if _BLOCK_END.fullmatch(piece)]
+    if not starts or not ends or ends[-1] < starts[0]:
+        return pieces
+    block = pieces[starts[0] : ends[-1] + 1]
+    body = split_statements(_BLOCK_START.sub("", block[0], count=1)) + block[1:-1]
+    if any(map(_CONTROL_FLOW.match, body)):
+        body = ["BEGIN " + ";\n".join([*block, "END"])]
+    return [*pieces[: starts[0]], *body, *pieces[ends[-1] + 1 :]]
+
+
 def _comment_end(script: str, start: int) -> int:
     """The position after the bracketed comment that opens at ``start``. Such comments nest."""
     depth = 0

@@ -60,7 +60,16 @@ def test_results_of_unusual_shapes_are_exported(spark, tmp_path):
     assert exported("SELECT 1 AS a WHERE false") == (["a"], [])
     assert exported("SELECT NULL AS a") == (["a"], [[""]])
     assert exported("SELECT 1 AS a, array(2) AS a") == (["a", "a_2"], [["1", "[2]"]])
-    assert exported("SELECT 1 AS `x,y`, 2 AS `y,z`") == (["x_y", "y,z"], [["1", "2"]])
+    assert exported("SELECT 1 AS `x,y`, 2 AS `y,z`") == (["x,y", "y,z"], [["1", "2"]])
+    assert exported("SELECT 1 AS `x,y` WHERE false") == (["x,y"], [])
+    assert exported("SELECT NULL AS `x,y`") == (["x,y"], [[""]])
+
+
+def test_any_names_are_kept_and_their_rows_are_written_alike(result, tmp_path, monkeypatch):
+    monkeypatch.setattr(exports, "_ROWS_PER_FILE", 2)
+    names = ['say "a,b"', "id", "ID", "day", "moment"]
+    plain, awkward = (export(rows, str(tmp_path), "x") for rows in (result, result.toDF(*names)))
+    assert read_delimited(awkward.path) == (names, read_delimited(plain.path)[1])
 
 
 def test_one_bad_format_does_not_stop_the_others(result, tmp_path, monkeypatch):

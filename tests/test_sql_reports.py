@@ -2,11 +2,14 @@
 
 import json
 import uuid
+from dataclasses import replace
 from datetime import date, timedelta
+from itertools import pairwise
 from pathlib import Path
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from cohortspark.plans import extracts, report_batch, report_batch_sql
 from cohortspark.sources.database import Database, read_query
@@ -77,12 +80,31 @@ def test_text_wins_over_a_file_and_one_of_them_is_needed(spark, odd_dir, tmp_pat
 
     assert run(file=str(file)) == "文件"
     assert run(sql="SELECT 'text' AS source", file=str(file)) == "text"
-    with pytest.raises(ValueError, match="No SQL found"):
-        run(sql="", file=None)
+    for job in (extracts.adhoc_sql_export, extracts.sql_script_report):
+        with pytest.raises(ValueError, match="No SQL found"):
+            job(spark, odd_dir, sql="")
     with pytest.raises(FileNotFoundError, match="gone.sql"):
         run(file=str(tmp_path / "gone.sql"))
 
 
+@pytest.mark.parametrize(
+    "script",
+    [
+        "BEGIN DECLARE x INT DEFAULT 3; SELECT x; END",
+        "main: begin -- c\n SELECT 1; SELECT CASE WHEN true THEN 3 END AS x; end main;",
+        "DECLARE x = 0; BEGIN WHILE x < 3 DO SET x = x + 1; END WHILE; SELECT x; END",
+        "BEGIN BEGIN SELECT 1; END; SELECT 3 AS x FROM user_reg LIMIT 1; END",
+    ],
+)
+def test_a_compound_script_exports_its_last_result(spark, odd_dir, tmp_path, script):
+    extracts.sql_script_report(spark, odd_dir, sql=script, output_dir=str(tmp_path))
+    assert read_delimited(only_export(tmp_path)) == (["x"], [["3"]])
+
+
+def test_the_result_of_a_plain_block_stays_lazy(spark):
+    assert run_sql(spark, "BEGIN SELECT raise_error('ran') AS x; END", {}).columns == ["x"]
+
+
 def test_a_failing_statement_exports_nothing(spark, odd_dir, tmp_path):
     with pytest.raises(AnalysisException):
         extracts.sql_script_report(
@@ -103,9 +125,22 @@ def test_a_database_result_is_read_whole(spark, database, accounts, split_by, tm
 
 def test_database_slices_are_balanced_although_the_keys_cluster(spark, database, accounts):
     rows = read_query(spark, database, "SELECT * FROM accounts", "ID")
-    sizes = rows.selectExpr("spark_partition_id() AS slice").groupBy("slice").count().collect()
-    assert len(sizes) == 4
-    assert max(row["count"] for row in sizes) < len(accounts) / 3
+    by_slice = rows.groupBy(F.spark_partition_id()).agg(F.count("*"), F.min("ID"), F.max("ID"))
+    *ranges, nulls = [row[1:] for row in sorted(by_slice.collect())]
+    assert len(ranges) == 4 and nulls == (2, None, None)
+    assert max(size for size, _, _ in ranges) < len(accounts) / 3
+    assert all(lower[2] < upper[1] for lower, upper in pairwise(ranges))
+
+
+def test_one_task_reads_only_a_limited_query_or_on_request(spark, database):
+    def slices(database: Database, query: str) -> int:
+        return read_query(spark, database, query).select(F.spark_partition_id()).distinct().count()
+
+    assert slices(database, "SELECT COUNTRY, ID FROM accounts") == 5
+    assert slices(database, "SELECT * FROM accounts FETCH FIRST 200 ROWS ONLY") == 1
+    assert slices(replace(database, max_connections=1), "SELECT COUNTRY FROM accounts") == 1
+    with pytest.raises(ValueError, match="no integer column"):
+        slices(database, "SELECT COUNTRY FROM accounts")
 
 
 def test_an_empty_database_result_is_read(spark, database):
