@@ -11,29 +11,25 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cohortspark.functions.json_values import with_json_value
 from cohortspark.functions.numbers import parse_as
 
 # The members that may hold the rows and the header, in order of preference.
 ROW_MEMBERS = ("rows", "result", "results", "list")
 HEADER_MEMBERS = ("header", "columns", "headers")
 
-_END = "end of payload"
-
 
 def usable_responses(responses: DataFrame) -> DataFrame:
     """The successful JSON responses that have a result, as ``header`` names and ``rows``."""
-    # The parser ignores text after a value. In a list it has to reach the marker at the end.
-    values = _as_list(F.try_parse_json(F.concat(F.lit("["), "payload", F.lit(f',"{_END}"]'))))
-    document = F.when(_as_text(F.get("values", 1)) == _END, F.get("values", 0))
-    body = F.coalesce(F.try_variant_get(document, "$.data", "variant"), document)
+    is_json = (F.col("http_status") == 200) & F.lower("content_type").contains("json")
+    body = F.coalesce(F.try_variant_get("document", "$.data", "variant"), "document")
     result = F.struct(
         F.transform(_first_list("body", HEADER_MEMBERS), _as_text).alias("header"),
         _first_list("body", ROW_MEMBERS).alias("rows"),
     )
-    # Generators keep Spark from copying the parsing into the later steps and the filter.
+    # A generator keeps Spark from copying the search for lists into the filter.
     return (
-        responses.where((F.col("http_status") == 200) & F.lower("content_type").contains("json"))
-        .withColumn("values", F.explode(F.array(values)))
+        with_json_value(responses.where(is_json), "payload", "document")
         .withColumn("body", body)
         .select("fetch_id", "response_id", F.inline(F.array(result)))
         .where(F.col("header").isNotNull() & F.col("rows").isNotNull())

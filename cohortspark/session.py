@@ -10,7 +10,7 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a hot join partition even where that costs one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # A JSON response that repeats a member is still usable; the last one counts.
+    # JSON that repeats a member is then parsed at the first try.
     "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",

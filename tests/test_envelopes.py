@@ -4,6 +4,7 @@ import pytest
 
 from cohortspark.operators import envelopes
 from cohortspark.plans import extracts
+from cohortspark.session import temporary_settings
 from cohortspark.sources.tables import SCHEMAS
 from cohortspark.sources.workspace import small_table
 from tests.support import assert_same_rows, write_table
@@ -51,8 +52,12 @@ def test_numbers_and_objects_keep_their_exact_value_in_a_normal_form(spark):
     assert_same_rows(cells.select("row_no", "cell"), list(enumerate(forms.values(), 1)))
 
 
-def test_the_recommended_settings_accept_a_repeated_member(spark):
-    assert usable(spark, ['{"code": 0, "code": 1, ' + RESULT[1:]]).count() == 1
+@pytest.mark.parametrize("allowed", ["true", "false"])
+def test_the_last_of_repeated_members_counts_in_any_session(spark, allowed):
+    payload = '{"header": ["a"], "rows": [[0]], "rows": [[12345678901234567890.5], ["泰"]]}'
+    with temporary_settings(spark, {"spark.sql.variant.allowDuplicateKeys": allowed}):
+        cells = envelopes.result_cells(usable(spark, [payload, f"{payload} x"]))
+        assert_same_rows(cells.select("cell"), [("12345678901234567890.5",), ("泰",)])
 
 
 def test_the_caller_chooses_the_typed_columns(spark):
