@@ -6,20 +6,22 @@ The measured size of the list picks one of three methods with the same result:
 
 * a few identifiers become literals in the plan;
 * a list that fits in a task's memory is screened in one pass by an Aho-Corasick automaton;
-* any longer list stays a table and is joined with the cells' substrings.
+* any longer list stays a table and is joined with the records' substrings that pass a bitmap.
 """
 
 from collections.abc import Iterable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Self
 
 import ahocorasick
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortspark.functions.csv_cells import column_name
-from cohortspark.operators.log_tables import cells_of, parsed_records
+from cohortspark.operators.log_tables import parsed_records
 from cohortspark.sources.logs import Logs
 from cohortspark.sources.workspace import materialize, small_table
 
@@ -30,6 +32,8 @@ MAX_READER_CHARACTERS = 20_000
 # The longest list for which each task builds an automaton, which then takes about 150 MB.
 MAX_LISTED_IDS = 400_000
 MAX_LISTED_CHARACTERS = 4_000_000
+# The bitmap that screens substrings has a 64-bit word for each identifier, up to 8 MB.
+MAX_BITMAP_WORDS = 2**20
 
 
 @dataclass(frozen=True)
@@ -49,10 +53,12 @@ class Targets:
             ids = [ids]
         if isinstance(ids, DataFrame):
             entries = ids.select("target_id").where(F.col("target_id") != "")
-            ids = [row.target_id for row in entries.take(MAX_LISTED_IDS + 1)]
-            if len(ids) > MAX_LISTED_IDS:
+            if not _fits_in_memory(entries):
                 # Only against a stored table can Spark split a hot key of the join.
-                return cls(materialize(entries.distinct()), None)
+                entries = materialize(entries.distinct())
+                if not _fits_in_memory(entries):
+                    return cls(entries, None)
+            ids = [row.target_id for row in entries.collect()]
         values = sorted({target for target in ids if target})
         table = small_table(spark, zip(values), "target_id string")
         return cls(table, values if sum(map(len, values)) <= MAX_LISTED_CHARACTERS else None)
@@ -71,9 +77,12 @@ def find_matches(logs: Logs, targets: Targets) -> DataFrame:
     ``hit_columns`` holds the positions of the cells that contain the identifier.
     """
     if targets.values is None:
-        return _join_substrings(logs, targets.table)
-    screen = _screen_literals if len(targets.values) <= MAX_LITERAL_IDS else _screen_automaton
-    suspects = parsed_records(Logs(logs.files, screen(logs.records, targets.values)))
+        screened = _screen_substrings(logs.records, targets.table)
+    elif len(targets.values) > MAX_LITERAL_IDS:
+        screened = _screen_automaton(logs.records, targets.values)
+    else:
+        screened = _screen_literals(logs.records, targets.values)
+    suspects = parsed_records(replace(logs, records=screened))
     positions = F.array_compact(
         F.transform("cells", lambda cell, at: F.when(F.contains(cell, "target_id"), at))
     )
@@ -138,6 +147,11 @@ def hit_totals(logs: Logs, targets: Targets) -> DataFrame:
     return targets.table.join(totals, "target_id", "left").fillna(0)
 
 
+def _fits_in_memory(entries: DataFrame) -> bool:
+    count, characters = entries.select(F.count("*"), F.sum(F.length("target_id"))).first()
+    return count <= MAX_LISTED_IDS and (characters or 0) <= MAX_LISTED_CHARACTERS
+
+
 def _fingerprint(target: str) -> str:
     """Text that a raw record must contain for one of its cells to contain ``target``.
 
@@ -157,41 +171,59 @@ def _screen_literals(records: DataFrame, values: Sequence[str]) -> DataFrame:
 
 
 def _screen_automaton(records: DataFrame, values: Sequence[str]) -> DataFrame:
+    """The automaton reads a whole batch's bytes in one call, and Python sees only its matches."""
+
     @F.arrow_udf("array<string>")
     def suspected(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         automaton = ahocorasick.Automaton()
         for target in values:
-            word = _fingerprint(target)
+            word = _fingerprint(target).encode().decode("latin-1")
             automaton.add_word(word, [*automaton.get(word, []), target])
         automaton.make_automaton()
         for texts in batches:
-            found = [
-                sorted({target for _, sharing in automaton.iter(text) for target in sharing})
-                for text in texts.fill_null("").to_numpy(zero_copy_only=False)
-            ]
-            yield pa.array(found, pa.list_(pa.string()))
+            texts = texts.fill_null("").cast(pa.binary())
+            joined = pc.binary_join(pa.ListArray.from_arrays([0, len(texts)], texts), b"")[0]
+            matches = automaton.iter(joined.as_py().decode("latin-1"))
+            found = [(end, target) for end, sharing in matches for target in sharing]
+            bounds = np.append(0, np.cumsum(pc.binary_length(texts)))
+            offsets = np.searchsorted([end for end, _ in found], bounds)
+            yield pa.ListArray.from_arrays(offsets, pa.array([t for _, t in found], pa.string()))
+
+    return records.withColumn("target_id", F.explode(F.array_distinct(suspected("record_text"))))
 
-    return records.withColumn("target_id", F.explode(suspected("record_text")))
 
+def _screen_substrings(records: DataFrame, table: DataFrame) -> DataFrame:
+    """Join the identifiers' fingerprints with the records' substrings of the same lengths.
 
-def _join_substrings(logs: Logs, table: DataFrame) -> DataFrame:
-    """Join the identifiers with every substring of a cell that has the length of one of them."""
-    lengths = table.select(F.collect_set(F.octet_length("target_id"))).scalar()
+    A bitmap of the fingerprints' hashes drops nearly all substrings where they are made. The rest
+    are shuffled with just a hash of their record, by which the suspects find their records again.
+    """
     # Bytes can be sliced without a scan, and in UTF-8 a match of bytes is one of characters.
-    content = F.col("content")
-    starts = F.sequence(F.lit(1), F.length(content) - F.col("length") + 1)
-    pieces = F.transform(starts, lambda start: F.substring(content, start, F.col("length")))
-    of_record = ["file_id", "file_path", "header", "event_name", "record_text"]
-    return (
-        cells_of(parsed_records(logs))
-        .withColumns({"content": F.col("cell").cast("binary"), "lengths": lengths})
-        .withColumn("length", F.explode("lengths"))
+    stretches = F.transform(F.split("target_id", '"'), lambda s: F.struct(F.length(s), s.alias("s")))
+    longest = F.nullif(F.array_max(stretches)["s"], F.lit(""))
+    wanted = table.withColumn("piece", F.coalesce(longest, F.lit('"')).cast("binary"))
+    count, lengths = wanted.select(F.count("*"), F.collect_set(F.length("piece"))).first()
+
+    content, text_hash = F.col("content"), F.xxhash64("record_text")
+    as_bytes = F.col("record_text").cast("binary")
+    pieces = (
+        records.select(text_hash.alias("text_hash"), as_bytes.alias("content"))
+        .withColumn("length", F.explode(F.lit(lengths).cast("array<int>")))
         .where(F.col("length") <= F.length(content))
-        .withColumn("target_id", F.explode(F.array_distinct(pieces.cast("array<string>"))))
-        .join(table, "target_id", "left_semi")
-        .groupBy("record_id", "target_id")
-        .agg(
-            F.collect_list("column_no").alias("hit_columns"),
-            *(F.any_value(name).alias(name) for name in of_record),
-        )
+        .withColumn("start", F.explode(F.sequence(F.lit(1), F.length(content) - F.col("length") + 1)))
+        .select("text_hash", F.substring(content, F.col("start"), F.col("length")).alias("piece"))
+        .where(_passes_bitmap(wanted, min(max(count, 1), MAX_BITMAP_WORDS)))
     )
+    suspects = pieces.distinct().join(wanted, "piece").select("text_hash", "target_id")
+    return records.withColumn("text_hash", text_hash).join(suspects, "text_hash").drop("text_hash")
+
+
+def _passes_bitmap(wanted: DataFrame, size: int) -> Column:
+    """True for each ``piece`` that ``wanted`` has, and for few others."""
+    hashed = F.xxhash64("piece")
+    word, bit = F.pmod(F.shiftright(hashed, 6), F.lit(size)), F.pmod(hashed, F.lit(64)).cast("int")
+    mask = F.call_function("shiftleft", F.lit(1).cast("long"), bit)
+    cleared = wanted.sparkSession.range(size).toDF("word").withColumn("bits", F.lit(0))
+    words = cleared.union(wanted.select(word, mask)).groupBy("word").agg(F.bit_or("bits").alias("bits"))
+    bitmap = words.select(F.sort_array(F.collect_list(F.struct("word", "bits")))["bits"]).scalar()
+    return F.getbit(F.get(bitmap, word.cast("int")), bit) == 1

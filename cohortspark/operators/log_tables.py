@@ -4,7 +4,10 @@ Records are split where they are read, and only per-file counts are shuffled, so
 matter how large the largest file is.
 """
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+from itertools import count
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -34,8 +37,8 @@ def parsed_headers(files: DataFrame) -> DataFrame:
 def parsed_records(logs: Logs) -> DataFrame:
     """The records that are not blank, with their ``cells``, ``event_name`` and file's header."""
     return (
-        logs.records.where(F.col("record_text") != "")
-        .join(parsed_headers(logs.files), "file_id")
+        logs.join_files(parsed_headers(logs.files))
+        .where(F.col("record_text") != "")
         .withColumn("cells", split_record("record_text"))
         .withColumn("event_name", event_name("cells", "event_positions"))
     )
@@ -152,3 +155,48 @@ def typed_records(records: DataFrame, schema: T.StructType) -> DataFrame:
         .select(cells)
         .select(*columns, (F.size("cells") > len(schema)).alias("is_too_long"))
     )
+
+
+def numbered_repeats(header: Sequence[str]) -> list[str]:
+    """Append .1, .2 and so on to a name's later repeats, skipping names that the header has."""
+    names = []
+    for name in header:
+        options = (f"{name}.{copy}" for copy in count(1))
+        free = (option for option in options if option not in header and option not in names)
+        names.append(next(free) if name in names else name)
+    return names
+
+
+def numbered_rows(records: DataFrame) -> DataFrame:
+    """Add ``row_no``, which numbers each file's records from 1 by their ``position``.
+
+    Rows are counted within each split and then over the splits, so no file is sorted in one task.
+    """
+    records = records.withColumn("split_id", F.col("position.split_id"))
+    running = F.sum("count").over(Window.partitionBy("file_id").orderBy("split_id"))
+    splits = records.groupBy("file_id", "split_id").count()
+    starts = splits.select("split_id", (running - F.col("count")).alias("row_no"))
+    in_split = F.row_number().over(Window.partitionBy("split_id").orderBy("position"))
+    numbered = records.join(starts, "split_id").withColumn("row_no", F.col("row_no") + in_split)
+    return numbered.drop("split_id")
+
+
+def typed_cell(cell: Column, inferred_type: str) -> Column:
+    """A cell as a value of an inferred type; null if it is missing. Text stays untrimmed."""
+    filled = F.when(F.trim(cell) != "", cell)
+    return parse_as(filled, INFERRED_TYPES.get(inferred_type, T.StringType()))
+
+
+def typed_values(rows: DataFrame) -> DataFrame:
+    """One row for each numbered row and header column, with the value in its type's column.
+
+    ``rows`` have their ``cells``, and their file's ``column_names`` and ``inferred_types``.
+    """
+    cell, kind = F.get("cells", "column_no"), F.get("inferred_types", "column_no")
+    values = [
+        F.when(kind == name, typed_cell(cell, name)).alias(f"{name}_value")
+        for name in ("boolean", "integer", "float", "text")
+    ]
+    return rows.select("*", F.posexplode("column_names").alias("column_no", "column_name")).select(
+        "file_path", "row_no", "column_no", "column_name", kind.alias("inferred_type"), *values
+    )

@@ -27,7 +27,6 @@ SHUFFLES = {
     ltv.ltv_milestones: 3,
     mau.mau_growth_scenarios: 1,
     mau.country_mau_forecast: 5,
-    logs.watchlist_search: 5,
     extracts.envelope_typed_rows: 0,
 }
 
@@ -40,6 +39,13 @@ def test_plans_stay_distributed_and_shuffle_little(spark, odd_dir, job):
     assert plan.count("Exchange ") <= SHUFFLES[job]
 
 
+def test_only_the_measured_headers_are_broadcast_and_no_file_is_gathered(spark, odd_dir):
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = physical_plan(logs.watchlist_search(spark, odd_dir))
+    assert not re.findall(r"Cartesian|SinglePartition|BatchEvalPython|partitioning\(file_id", plan)
+    assert plan.count("BroadcastExchange ") == 1 and plan.count("Exchange ") <= 4
+
+
 def test_filters_and_column_choices_reach_the_scan(spark, odd_dir):
     with temporary_settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
         statuses = physical_plan(kpi_reports.user_month_status(spark, odd_dir))

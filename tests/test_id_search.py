@@ -1,5 +1,6 @@
 """Every search method, compared with trying each identifier on each cell."""
 
+import re
 from collections import Counter, deque
 from random import Random
 
@@ -7,6 +8,7 @@ import pytest
 
 from cohortspark.operators import accounts, id_search
 from cohortspark.operators.id_search import Targets
+from cohortspark.session import temporary_settings
 from cohortspark.sources.logs import Logs
 from cohortspark.sources.workspace import small_table
 from tests.odd_tables import AWKWARD_TEXT, TICKET
@@ -59,6 +61,16 @@ def test_each_method_finds_the_same_hits(spark, monkeypatch, logs, records, meth
     )
 
 
+def test_the_substring_join_shuffles_no_record_with_its_substrings(spark, monkeypatch, logs):
+    monkeypatch.setattr(id_search, "MAX_LISTED_IDS", 3)
+    targets = Targets.of(spark, small_table(spark, zip(IDS), "target_id string"))
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        execution = id_search.matching_records(logs, targets)._jdf.queryExecution()
+        plan = spark._jvm.PythonSQLUtils.explainString(execution, "formatted")
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*piece.*)", plan)
+    assert shuffled and not re.search("record_text|content", "".join(shuffled))
+
+
 def test_an_empty_list_finds_nothing(spark, logs):
     assert id_search.search(logs, Targets.of(spark, ["", None])).collect() == []
 
