@@ -3,42 +3,49 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cohortspark.operators.id_search import Targets, count_hits, find_matches
 from cohortspark.sources.logs import Logs, read_logs
+from cohortspark.sources.tables import SCHEMAS
 from cohortspark.streaming.runner import StreamJob, add_to
 
+_KEYS = ["target_id", "event_name", "column_name"]
+_HITS = "target_id string, event_name string, column_name string, hits bigint"
+
 
 def track_record_hits(
     records: DataFrame, read_files: Callable[[], DataFrame], targets: Targets, job: StreamJob
 ) -> DataFrame:
     """Search a stream of archived log records.
 
-    ``read_files`` returns the table of headers. It is called for each batch, so that logs which
-    appear while the job runs are searched under their own header.
+    ``read_files`` returns the table of headers, and is called for each batch. A record that comes
+    before its header waits in the table ``pending`` and is searched once the header is there.
     """
-    return _track_hits(records, lambda batch: Logs(read_files(), batch), targets, job)
-
-
-def track_file_hits(paths: DataFrame, targets: Targets, job: StreamJob) -> DataFrame:
-    """Search the CSV logs that a stream from ``read_new_paths`` names."""
+    totals, pending = job.table("id_hits", _HITS), job.table("pending", SCHEMAS["log_records"])
+    headers = job.table("headers", "file_id bigint, file_path string, header_line string")
 
-    def read_batch(batch: DataFrame) -> Logs:
-        new_paths = [row.path for row in batch.collect()]
-        return read_logs(job.spark, new_paths, containing=targets.fingerprints)
+    def apply_batch(batch: DataFrame, batch_id: int) -> None:
+        # The headers are fixed first, so that a replay divides the records as the first try did.
+        headers.replace(read_files(), batch_id=batch_id)
+        logs = Logs(headers.read(), batch.unionByName(pending.read())).measured()
+        totals.add(count_hits(find_matches(logs, targets)), _KEYS, batch_id)
+        pending.replace(logs.join_files(logs.files, "left_anti"), batch_id=batch_id)
 
-    return _track_hits(paths, read_batch, targets, job)
+    job.run(records, apply_batch)
+    # A header may have come since the last batch. The next batch stores these hits for good.
+    released = count_hits(find_matches(Logs(read_files(), pending.read()), targets))
+    return totals.read().unionByName(released).groupBy(_KEYS).agg(F.sum("hits").alias("hits"))
 
 
-def _track_hits(
-    stream: DataFrame, read_batch: Callable[[DataFrame], Logs], targets: Targets, job: StreamJob
-) -> DataFrame:
-    table = job.table(
-        "id_hits", "target_id string, event_name string, column_name string, hits bigint"
-    )
+def track_file_hits(paths: DataFrame, targets: Targets, job: StreamJob) -> DataFrame:
+    """Search the CSV logs that a stream from ``read_new_paths`` names."""
+    totals = job.table("id_hits", _HITS)
 
     def hits(batch: DataFrame) -> DataFrame:
-        return count_hits(find_matches(read_batch(batch), targets))
+        new_paths = [row.path for row in batch.collect()]
+        logs = read_logs(job.spark, new_paths, containing=targets.fingerprints)
+        return count_hits(find_matches(logs, targets))
 
-    job.run(stream, add_to(table, ["target_id", "event_name", "column_name"], hits))
-    return table.read()
+    job.run(paths, add_to(totals, _KEYS, hits))
+    return totals.read()

@@ -64,7 +64,8 @@ def stream_mau_closing(
 ) -> DataFrame:
     """Keep every app's MAU with months that close, setting later rows aside.
 
-    The table's files must arrive in ``loaded_at`` order, as nightly loads do.
+    The table's files must arrive in ``loaded_at`` order, as nightly loads do. Rows of a file that
+    arrives after their month has closed are set aside as well, with a warning.
     """
     statuses = users.ordinary_statuses(read_arrivals(spark, data_dir, "daily_user_info"))
     return monthly_users.track_closing_mau(statuses, _job(spark, job_dir, interval), lateness_days)

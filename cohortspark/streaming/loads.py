@@ -1,18 +1,19 @@
 """Tables that are kept current one load at a time, by a scheduler or from ``foreachBatch``."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cohortspark.functions.dates import month_label, month_start
-from cohortspark.functions.day_sets import day_set
 from cohortspark.functions.statuses import status_rank
-from cohortspark.operators.calendars import expand
+from cohortspark.operators.calendars import activity_calendars, expand
 from cohortspark.operators.users import ordinary_statuses, with_date
 from cohortspark.sources.files import Files, literal_path
 from cohortspark.sources.stored_table import StoredTable
 from cohortspark.sources.tables import SCHEMAS
-from cohortspark.sources.workspace import small_table
+from cohortspark.sources.workspace import cached, materialize, small_table
 
 
 class EventTable:
@@ -127,7 +128,8 @@ class CohortActivityTable:
     What each batch says about each user is stored beside the counts. For a batch's users alone,
     a load takes back what they contributed before and adds what they contribute now. That covers
     late activity, activity ahead of its registration, and users whom an earlier registration
-    moves to another cohort.
+    moves to another cohort. Activity is stored by month, and a load reads only the months that
+    its own activity or a changed registration touches.
     """
 
     def __init__(self, spark: SparkSession, path: str, horizon: int = 90) -> None:
@@ -135,11 +137,14 @@ class CohortActivityTable:
         self.counts = StoredTable(
             spark, f"{path}/counts", "reg_date date, num_day int, active_users bigint"
         )
-        self._history = StoredTable(
+        self._signups = StoredTable(
+            spark, f"{path}/registrations", "user_id bigint, reg_date date, batch_id bigint"
+        )
+        self._calendars = StoredTable(
             spark,
-            f"{path}/history",
-            "user_id bigint, reg_date date, month date, days int, batch_id bigint",
-            partition_by="batch_id",
+            f"{path}/calendars",
+            "user_id bigint, days int, batch_id bigint, month date",
+            partition_by="month",
         )
 
     def read(self) -> DataFrame:
@@ -148,35 +153,44 @@ class CohortActivityTable:
 
     def load(self, registrations: DataFrame, activity: DataFrame, batch_id: int) -> None:
         """Apply a batch. Number batches upwards, and after a stop repeat the unfinished one."""
-        facts = (
-            with_date(registrations, "reg_date")
-            .unionByName(with_date(activity), allowMissingColumns=True)
-            .groupBy("user_id", month_start("activity_date").alias("month"))
-            .agg(F.min("reg_date").alias("reg_date"), day_set("activity_date").alias("days"))
-        )
-        self._history.append(facts.withColumn("batch_id", F.lit(batch_id)), batch_id)
-        has_users = F.col("active_users") > 0
-        self.counts.add(self._changes(batch_id), ["reg_date", "num_day"], batch_id, keep=has_users)
-
-    def _changes(self, batch_id: int) -> DataFrame:
+        if self.counts.holds_batch(batch_id):
+            return
+        by_user = with_date(registrations, "reg_date").groupBy("user_id")
+        signups = by_user.agg(F.min("reg_date").alias("reg_date"))
+        self._signups.append(signups.withColumn("batch_id", F.lit(batch_id)), batch_id)
+        with cached(activity_calendars(activity)) as calendars:
+            self._calendars.append(calendars.withColumn("batch_id", F.lit(batch_id)), batch_id)
+            users = signups.select("user_id").union(calendars.select("user_id"))
+            known = self._signups.read().join(users, "user_id", "left_semi").groupBy("user_id")
+            members = materialize(known.agg(_before_and_after(F.min, "reg_date", batch_id)))
+            months = calendars.select("month").union(self._months_moved(members))
+            touched = self._calendars.read(self._calendars.partitions_of(months))
+        changes, has_users = self._changes(touched, members, batch_id), F.col("active_users") > 0
+        self.counts.add(changes, ["reg_date", "num_day"], batch_id, keep=has_users)
+
+    def _months_moved(self, members: DataFrame) -> DataFrame:
+        """The months within the horizon of a registration that was added or replaced."""
+        moved = members.where("NOT reg_date[0] <=> reg_date[1]")
+        last_day = F.date_add("day", self.horizon - 1)
+        months = F.sequence(month_start("day"), last_day, F.expr("INTERVAL 1 MONTH"))
+        days = moved.select(F.explode("reg_date").alias("day")).dropna()
+        return days.select(F.explode(months).alias("month"))
+
+    def _changes(self, calendars: DataFrame, members: DataFrame, batch_id: int) -> DataFrame:
         """The days of a batch's users: -1 as they counted before it, and 1 as they count now."""
-
-        def as_of(last_batch: int, weight: int) -> Column:
-            is_known = F.col("batch_id") <= last_batch
-            registered = F.min(F.when(is_known, F.col("reg_date")))
-            return F.struct(
-                F.min(registered).over(Window.partitionBy("user_id")).alias("reg_date"),
-                F.bit_or(F.when(is_known, F.col("days"))).alias("days"),
-                F.lit(weight).alias("active_users"),
-            )
-
+        versions = F.arrays_zip("reg_date", "days", F.lit([-1, 1]).alias("active_users"))
         return (
-            self._history.read()
-            .join(self._history.read([str(batch_id)]), "user_id", "left_semi")
-            .groupBy("user_id", "month")
-            .agg(F.array(as_of(batch_id - 1, -1), as_of(batch_id, 1)).alias("versions"))
-            .select("month", F.inline("versions"))
+            calendars.join(members, "user_id")
+            .groupBy("user_id", "reg_date", "month")
+            .agg(_before_and_after(F.bit_or, "days", batch_id))
+            .select("month", F.inline(versions))
             .transform(expand)
             .withColumn("num_day", F.datediff("activity_date", "reg_date") + 1)
             .where(F.col("num_day").between(1, self.horizon))
         )
+
+
+def _before_and_after(aggregate: Callable[[Column], Column], name: str, batch_id: int) -> Column:
+    """Aggregate: a column's value without a batch and with it, as a list of two."""
+    known = [F.when(F.col("batch_id") <= last, F.col(name)) for last in (batch_id - 1, batch_id)]
+    return F.array(*map(aggregate, known)).alias(name)

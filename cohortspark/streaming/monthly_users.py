@@ -1,16 +1,19 @@
 """Keep monthly user counts current from a stream of daily statuses."""
 
+import logging
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortspark.functions.dates import month_label, month_start, month_text
 from cohortspark.functions.numbers import or_zero
 from cohortspark.functions.statuses import STATUS_RANKS
-from cohortspark.sources.files import Files
-from cohortspark.sources.workspace import small_table
+from cohortspark.sources.workspace import cached
 from cohortspark.streaming.flags import first_sightings, flag_changes
 from cohortspark.streaming.runner import StreamJob, add_to
 
+logger = logging.getLogger(__name__)
+
 LATENESS_DAYS = 35
 
 _SECONDS_PER_DAY = 86_400
@@ -57,9 +60,11 @@ def track_closing_mau(
     ``statuses`` are dated rows that arrive in ``loaded_at`` order. Rows loaded after their
     month's closing go to the side table ``late_rows`` and leave its MAU as it is. Spark's
     watermark drops the users of a closed month from the state, which therefore stays bounded.
+
+    A row that was loaded in time but arrives after a later load has closed its month can no longer
+    be counted. It is set aside too, marked ``out_of_order``, and a warning is logged.
     """
     counts = job.table("mau", "app_id bigint, month string, closes date, mau bigint")
-    late_path = f"{job.folder}/late_rows"
     rows = statuses.withColumns(
         {
             "month": month_label("activity_date"),
@@ -68,7 +73,8 @@ def track_closing_mau(
         }
     )
     is_late = F.col("loaded") >= F.col("closes")
-    late = rows.where(is_late)
+    arrivals = rows.withColumn("out_of_order", ~is_late)
+    set_aside = job.table("late_rows", arrivals.schema.toNullable().toDDL())
 
     # A user's state must expire at the month's closing, but by the clock of the loads: a row
     # dated in the future must not close anything. So each load also sends a tick, a row without
@@ -76,24 +82,29 @@ def track_closing_mau(
     users = _expiring(rows.where(~is_late).select("app_id", "month", "closes", "user_id"))
     ticks = _expiring(rows.select(F.col("loaded").alias("closes")))
     newcomers = first_sightings(users.unionByName(ticks, allowMissingColumns=True), users.columns)
-    keys = ["app_id", "month", "closes"]
+    keys, is_tick = ["app_id", "month", "closes"], F.col("app_id").isNull()
 
     def added(batch: DataFrame) -> DataFrame:
         return batch.groupBy(keys).agg(F.count("user_id").alias("mau"))
 
-    job.run_writers(
-        users=newcomers.writeStream.outputMode("update").foreachBatch(add_to(counts, keys, added)),
-        late_rows=late.writeStream.format("parquet").option("path", late_path),
-    )
+    def apply_batch(batch: DataFrame, batch_id: int) -> None:
+        (latest,) = counts.read().where(is_tick).select(F.max("closes")).first()
+        was_closed = F.col("closes") <= latest if latest else F.lit(False)
+        is_aside = F.col("out_of_order").isNotNull() & (is_late | was_closed)
+        is_counted = F.col("out_of_order").isNull() & ~was_closed
+        with cached(batch.where(is_aside | is_counted)) as relevant:
+            set_aside.append(relevant.where(is_aside), batch_id)
+            add_to(counts, keys, added)(relevant.where(is_counted), batch_id)
+            if latest and (missed := relevant.where("out_of_order").count()):
+                logger.warning("%d rows came out of order after their month had closed", missed)
+
+    job.run(newcomers.unionByName(arrivals, allowMissingColumns=True), apply_batch)
 
-    set_aside = small_table(job.spark, [], late.schema)
-    if Files(job.spark).names(late_path):
-        set_aside = job.spark.read.schema(late.schema).parquet(late_path)
-    stored, is_tick = counts.read(), F.col("app_id").isNull()
+    stored = counts.read()
     latest_load = stored.where(is_tick).select(F.max("closes")).scalar()
     return (
         stored.where(~is_tick)
-        .unionByName(set_aside.groupBy(keys).count(), allowMissingColumns=True)
+        .unionByName(set_aside.read().groupBy(keys).count(), allowMissingColumns=True)
         .groupBy(keys)
         .agg(or_zero(F.sum("mau")).alias("mau"), or_zero(F.sum("count")).alias("late_rows"))
         .withColumn("is_closed", F.col("closes") <= latest_load)

@@ -54,8 +54,9 @@ def track_returns(
     """Keep the days on which users came back after more than ``gap_days``.
 
     The state is each user's set of active days, which the calendar bounds. A late day can add,
-    change or withdraw a return, so the returns of a batch's users are worked out afresh, and the
-    months in which they differ from the stored ones are rewritten.
+    change or withdraw a return, but none before itself. So the returns of a batch's users are
+    worked out afresh for the months from their new days on. Only these months are read, and only
+    those in which a return differs are rewritten.
     """
     table = job.table(
         "returns",
@@ -65,18 +66,37 @@ def track_returns(
 
     def apply_batch(histories: DataFrame, batch_id: int) -> None:
         with cached(histories):
-            fresh = _returns_in(histories, gap_days)
-            former = table.read().join(histories, "user_id", "left_semi")
+            affected = F.explode(F.filter("days", lambda day: day >= F.col("changed_from")))
+            days = histories.select(affected.alias("day"))
+            touched = table.partitions_of(days.withColumn("month", month_label("day")))
+            fresh = _returns_in(histories, gap_days).where(F.col("month").isin(touched))
+            former = table.read(touched).join(histories, "user_id", "left_semi")
             differing = fresh.unionByName(former).groupBy(fresh.columns).count().where("count = 1")
             if months := table.partitions_of(differing):
                 others = table.read(months).join(histories, "user_id", "left_anti")
                 table.replace(others.unionByName(fresh.where(F.col("month").isin(months))), months)
 
-    days = F.sort_array(F.collect_set("activity_date")).alias("days")
-    job.run(with_date(activity).groupBy("user_id").agg(days), apply_batch)
+    job.run(_histories(activity), apply_batch)
     return table.read().drop("month")
 
 
+def _histories(activity: DataFrame) -> DataFrame:
+    """A stream of each user's ``days``, with the first of those in the batch as ``changed_from``."""
+    # In a stream this is the batch's time. Should the clock be set back, all days count as changed.
+    this_batch = -F.unix_micros(F.current_timestamp())
+    changed_from = F.when(F.col("newest.batch") == this_batch, F.col("newest.activity_date"))
+    return (
+        with_date(activity)
+        .withColumn("batch", this_batch)
+        .groupBy("user_id")
+        .agg(
+            F.sort_array(F.collect_set("activity_date")).alias("days"),
+            F.min(F.struct("batch", "activity_date")).alias("newest"),
+        )
+        .select("user_id", "days", F.coalesce(changed_from, F.get("days", 0)).alias("changed_from"))
+    )
+
+
 def _match_next_day(registrations: DataFrame, activity: DataFrame) -> DataFrame:
     """A stream of registrations with ``came_back``, sent again whenever that may have changed."""
     signups = with_date(registrations, "reg_date").select(

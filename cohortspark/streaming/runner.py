@@ -5,7 +5,6 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from cohortspark.session import temporary_settings
 from cohortspark.sources.files import Files, literal_path
@@ -90,22 +89,14 @@ class StreamJob:
 
     def run(self, stream: DataFrame, apply_batch: BatchHandler) -> None:
         """Hand each batch of new or changed rows to ``apply_batch``, with the batch's number."""
-        self.run_writers(main=stream.writeStream.outputMode("update").foreachBatch(apply_batch))
-
-    def run_writers(self, **writers: DataStreamWriter) -> None:
-        """Run several named streams side by side until all are done or one fails."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        running: list[StreamingQuery] = []
+        writer = stream.writeStream.outputMode("update").foreachBatch(apply_batch).trigger(**trigger)
+        with temporary_settings(self.spark, self._state_settings()):
+            query = writer.start(checkpointLocation=f"{self.folder}/checkpoints/main")
         try:
-            with temporary_settings(self.spark, self._state_settings()):
-                for name, writer in writers.items():
-                    checkpoint = f"{self.folder}/checkpoints/{name}"
-                    running.append(writer.trigger(**trigger).start(checkpointLocation=checkpoint))
-            while running:
-                running = [query for query in running if not query.awaitTermination(5)]
+            query.awaitTermination()
         finally:
-            for query in running:
-                query.stop()
+            query.stop()
 
     def _state_settings(self) -> dict[str, str]:
         """The state store and one partition for each core, unless the session has chosen."""

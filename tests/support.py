@@ -126,6 +126,20 @@ def stop_after_commit() -> AbstractContextManager[None]:
     return stop_after(StoredTable, "replace")
 
 
+@contextmanager
+def partitions_read(table_name: str) -> Iterator[list[set[str]]]:
+    """Record which partitions each read of a stored table opens within the block."""
+    original, reads = StoredTable.read, []
+
+    def read(table: StoredTable, partitions=None) -> DataFrame:
+        if Path(table.path).name == table_name:
+            reads.append({Path(folder).name for folder in table.folders(partitions)})
+        return original(table, partitions)
+
+    with patch.object(StoredTable, "read", read):
+        yield reads
+
+
 def only_export(folder: Path, pattern: str = "*") -> Path:
     (path,) = [path for path in folder.glob(pattern) if not path.name.startswith(".")]
     return path

@@ -16,6 +16,7 @@ from cohortspark.streaming.loads import CohortActivityTable, EventTable
 from tests.support import (
     assert_matches_sql,
     assert_same_rows,
+    partitions_read,
     sql_rows,
     stop_after,
     stop_after_commit,
@@ -122,3 +123,18 @@ def test_an_earlier_registration_moves_a_user_to_another_cohort(spark, tmp_path)
     assert_same_rows(table.read(), [(date(2025, 3, 5), 1, 1)])
     table.load(days(20250227), days(20250305), batch_id=2)
     assert_same_rows(table.read(), [(date(2025, 2, 27), 7, 1)])
+
+
+def test_a_small_batch_leaves_unrelated_months_unread(spark, tmp_path):
+    table = CohortActivityTable(spark, str(tmp_path))
+
+    def days(*user_days: tuple[int, int]):
+        return small_table(spark, user_days, "user_id bigint, day_key int")
+
+    activity = [(1, 20250110), (1, 20250301), (2, 20250701), (2, 20251201)]
+    table.load(days((1, 20250110), (2, 20250701)), days(*activity), batch_id=0)
+    with partitions_read("calendars") as reads:
+        table.load(days((2, 20250630)), days((1, 20250302)), batch_id=1)
+    assert reads == [{"month=2025-03-01", "month=2025-07-01"}]
+    first, moved = date(2025, 1, 10), date(2025, 6, 30)
+    assert_same_rows(table.read(), [(first, 1, 1), (first, 51, 1), (first, 52, 1), (moved, 2, 1)])

@@ -14,6 +14,7 @@ from cohortspark.streaming import jobs, jobs_sql
 from tests.support import (
     assert_matches_sql,
     assert_same_rows,
+    partitions_read,
     stop_after_commit,
     table_rows,
     write_table,
@@ -75,11 +76,55 @@ def test_a_closed_month_keeps_its_count_and_gives_up_its_users(spark, tmp_path):
     )
     late = spark.read.parquet(str(tmp_path / "job" / "late_rows"))
     assert_same_rows(late.select("user_id", "day_key"), [(3, 20250109)] * 2)
-    state = spark.read.load(str(tmp_path / "job" / "checkpoints" / "users"), "statestore")
+    state = spark.read.load(str(tmp_path / "job" / "checkpoints" / "main"), "statestore")
     users = state.select("key.month", "key.user_id").dropna()
     assert_same_rows(users, [("202502", 3), ("203001", 9)])
 
 
+def test_a_row_that_comes_out_of_order_is_counted_or_set_aside(spark, tmp_path, caplog):
+    def run(user_id: int, day: datetime):
+        row = {"user_id": user_id, "day_key": int(f"{day:%Y%m%d}"), "loaded_at": day}
+        deliver(tmp_path, "daily_user_info", [row | {"app_id": 1, "is_water": "不是水"}])
+        return jobs.stream_mau_closing(spark, str(tmp_path), job_dir=str(tmp_path / "job"))
+
+    for user_id, month in enumerate([6, 1, 5, 1]):
+        result = run(user_id, datetime(2025, month, 10))
+    assert_same_rows(
+        result, [(1, "202501", 0, 2, True), (1, "202505", 1, 0, False), (1, "202506", 1, 0, False)]
+    )
+    late = spark.read.parquet(str(tmp_path / "job" / "late_rows"))
+    assert_same_rows(late.select("user_id", "out_of_order"), [(1, True), (3, True)])
+    assert "1 rows came out of order" in caplog.text
+
+
+def test_a_new_day_leaves_the_returns_of_earlier_months_unread(spark, tmp_path):
+    def run(*days: int):
+        deliver(tmp_path, "user_active", [{"user_id": 1, "day_key": day} for day in days])
+        return jobs.stream_returning_users(spark, str(tmp_path), job_dir=str(tmp_path / "job"))
+
+    run(20250101, 20250301, 20250601, 20251001)
+    with partitions_read("returns") as reads:
+        returns = run(20250801)
+    assert set().union(*reads[:-1]) == {"month=202510"}
+    assert sorted(row.gap_days for row in returns.collect()) == [59, 61, 61, 92]
+
+
+def test_a_record_that_comes_before_its_header_is_counted_once(spark, tmp_path):
+    deliver(tmp_path, "search_ids", [{"list_name": "ticket", "target_id": "77"}])
+
+    def run(headers: list[int], records: list[int]) -> list[int]:
+        if headers:
+            deliver(tmp_path, "log_files", [{"file_id": n, "header_line": "id"} for n in headers])
+        if records:
+            deliver(tmp_path, "log_records", [{"file_id": n, "record_text": "77"} for n in records])
+        hits = jobs.stream_id_search(spark, str(tmp_path), job_dir=str(tmp_path / "job"))
+        return [row.hits for row in hits.collect()]
+
+    assert run(headers=[1], records=[1, 2]) == [1]
+    assert run(headers=[2], records=[]) == [2]
+    assert run(headers=[], records=[2]) == [3]
+
+
 def test_late_days_change_and_withdraw_returns(spark, tmp_path):
     def run(*days: int) -> list[int]:
         deliver(tmp_path, "user_active", [{"user_id": 1, "day_key": day} for day in days])
