@@ -11,7 +11,7 @@ import logging
 from collections.abc import Callable, Mapping, Sequence
 from datetime import date, datetime
 from pathlib import Path
-from types import UnionType
+from types import ModuleType, UnionType
 from typing import get_args, get_origin
 
 from pyspark.sql import DataFrame
@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from cohortspark.operators.preview import preview
 from cohortspark.plans import (
     activity,
+    downloads,
     extracts,
     kpi_reports,
     logs,
@@ -34,27 +35,36 @@ from cohortspark.sources.exports import EXPORTED, FAILED, FORMATS, export_format
 from cohortspark.sources.workspace import materialize
 from cohortspark.streaming import jobs
 
-_MODULES = (kpi_reports, activity, retention, revenue, ltv, mau, logs, extracts, report_batch, jobs)
+Jobs = Mapping[str, Callable[..., DataFrame]]
 
-JOBS: dict[str, Callable[..., DataFrame]] = {
-    name: function
-    for module in _MODULES
-    for name, function in vars(module).items()
-    if inspect.isfunction(function)
-    and function.__module__ == module.__name__
-    and not name.startswith("_")
-    and "spark" in inspect.signature(function).parameters
+
+def jobs_in(*modules: ModuleType) -> Jobs:
+    """The public functions of some modules that take a Spark session, by name."""
+    return {
+        name: function
+        for module in modules
+        for name, function in vars(module).items()
+        if inspect.isfunction(function)
+        and function.__module__ == module.__name__
+        and not name.startswith("_")
+        and "spark" in inspect.signature(function).parameters
+    }
+
+
+JOBS = {
+    **jobs_in(kpi_reports, activity, retention, revenue, ltv, mau),
+    **jobs_in(logs, downloads, extracts, report_batch, jobs),
 }
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
+def main(arguments: Sequence[str] | None = None, offered: Jobs = JOBS) -> int:
     """Run one job and print a preview of its result. Return 1 if a report or an export failed."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(offered).parse_args(arguments))
     name, folder, formats = (options.pop(key) for key in ("job", "save_to", "save_as"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("cohortspark").setLevel(logging.INFO)
 
-    result = JOBS[name](get_session(name), **options)
+    result = offered[name](get_session(name), **options)
     failed = False
     if folder:
         result = materialize(result)
@@ -66,11 +76,11 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return int(failed)
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(offered: Jobs = JOBS) -> argparse.ArgumentParser:
     """One subcommand for each job, described by its docstring."""
     parser = argparse.ArgumentParser(prog="cohortspark", description="Run an analytics job.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in offered.items():
         description = inspect.getdoc(job)
         command = commands.add_parser(
             name,

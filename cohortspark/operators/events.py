@@ -1,11 +1,16 @@
-"""Selections from the event table."""
+"""Selections from the event table, and what its JSON details say about items."""
 
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortspark.functions.dates import month_label
+from cohortspark.functions.json_values import with_json_value
+
 RECENT_DAYS = 7
+# The events whose details name an item.
+ITEM_EVENTS = ("gacha", "item_use", "gift")
 
 
 def recent_events(
@@ -16,3 +21,30 @@ def recent_events(
     The filter is on ``part_date`` alone, so older partitions are never opened.
     """
     return events.where(F.col("part_date") >= (as_of or date.today()) - timedelta(days))
+
+
+def item_usage(events: DataFrame) -> DataFrame:
+    """Events, users and quantity for each month, item event and ``item_id``, each event once.
+
+    The details must be a JSON object with a non-empty string ``item_id``, and a ``qty`` that is a
+    plain 32-bit integer or else absent, which means 1. Other events go under a null ``item_id``.
+    """
+    item, qty = (F.try_variant_get("details", path, "variant") for path in ("$.item_id", "$.qty"))
+    item_id = F.when(F.schema_of_variant(item) == "STRING", item.try_cast("string"))
+    quantity = F.when(qty.isNull(), 1).when(F.schema_of_variant(qty) == "BIGINT", qty.try_cast("int"))
+    is_readable = (F.col("item_id") != "") & F.col("quantity").isNotNull()
+    keys = ["month", "event_name", "item_id"]
+    return (
+        with_json_value(events.where(F.col("event_name").isin(*ITEM_EVENTS)), "props", "details")
+        .withColumns({"month": month_label("part_date"), "item_id": item_id, "quantity": quantity})
+        .withColumns({name: F.when(is_readable, F.col(name)) for name in ("item_id", "quantity")})
+        # Redeliveries are dropped after parsing, so that the details are never shuffled.
+        .select(*keys, "event_id", "user_id", "quantity")
+        .distinct()
+        .groupBy(keys)
+        .agg(
+            F.count("*").alias("event_count"),
+            F.count_distinct("user_id").alias("users"),
+            F.sum("quantity").alias("quantity"),
+        )
+    )

@@ -11,7 +11,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortspark.functions.columns import each
+from cohortspark.functions.columns import each, named
 from cohortspark.functions.numbers import decimal_literal, or_zero, ratio
 from cohortspark.functions.power_law import fit_power_curve, power_curve
 from cohortspark.operators.retention import MILESTONE_DAYS
@@ -166,11 +166,15 @@ def backtest_ltv(
     )
 
 
-def milestones(projection: Series, days: Sequence[int] = MILESTONE_DAYS) -> DataFrame:
-    """Each cohort's projected row nearest to each milestone day; the earlier row wins a tie."""
+def milestones(
+    projection: Series,
+    days: Sequence[int] = MILESTONE_DAYS,
+    columns: Sequence[str] = ("num_day", *PROJECTED_COLUMNS),
+) -> DataFrame:
+    """The ``columns`` of each cohort's row nearest each milestone day; the earlier wins a tie."""
     nearest = [
         F.min_by(
-            F.struct(F.lit(day).alias("milestone_day"), "num_day", *PROJECTED_COLUMNS),
+            F.struct(F.lit(day).alias("milestone_day"), *map(named, columns)),
             F.struct(F.abs(F.col("num_day") - day), POSITION),
         )
         for day in dict.fromkeys(days)

@@ -101,6 +101,10 @@ class Series:
             rows = rows.withColumn(position, F.col(POSITION).cast("int"))
         return rows.drop(SERIES_KEY, POSITION)
 
+    def materialized(self) -> Self:
+        """The same series, computed once for several later uses."""
+        return self._apply(lambda part: materialize(part.rows))
+
     def with_columns(self, columns: Mapping[str, Column]) -> Self:
         """Add columns that depend on their own row only."""
         return self._apply(lambda part: part.rows.withColumns(dict(columns)))

@@ -120,3 +120,29 @@ reached (user_id, hops, seed_id) USING KEY (user_id) AS (
 )
 SELECT * FROM reached
 """
+
+TYPED_VALUES = f"""
+WITH typed AS (
+    SELECT *, row_number() OVER (PARTITION BY file_path, column_name ORDER BY column_no) AS copy_no
+    FROM ({COLUMN_TYPES})
+),
+converted AS (
+    SELECT *, row_number() OVER (PARTITION BY file_id ORDER BY record_id) AS row_no
+    FROM {RECORDS} WHERE len(cells) <= len(header)
+),
+slots AS (
+    SELECT *, if(trim(cells[column_no + 1], ' ') <> '', cells[column_no + 1], NULL) AS cell,
+        list_filter(
+            list_transform(range(1, len(header) + 1), lambda n: column_name || '.' || n),
+            lambda option: NOT list_contains(header, option)
+        ) AS free_names
+    FROM converted JOIN typed USING (file_path)
+)
+SELECT file_path, row_no, column_no,
+    if(copy_no = 1, column_name, free_names[copy_no - 1]) AS column_name, inferred_type,
+    if(inferred_type = 'boolean', lower(trim(cell, ' ')) = 'true', NULL) AS boolean_value,
+    if(inferred_type = 'integer', {integer("cell")}, NULL) AS integer_value,
+    if(inferred_type = 'float', {number("cell")}, NULL) AS float_value,
+    if(inferred_type = 'text', cell, NULL) AS text_value
+FROM slots
+"""

@@ -1,5 +1,6 @@
 """Lifetime-value (LTV) jobs, from analysts' cohort sheets or from raw activity."""
 
+import logging
 from collections.abc import Sequence
 from datetime import date
 from decimal import Decimal
@@ -9,15 +10,19 @@ from pyspark.sql import functions as F
 
 from cohortspark.functions.columns import with_first
 from cohortspark.operators import ltv, retention, revenue, users, validation
+from cohortspark.operators.preview import preview
 from cohortspark.operators.series import Series, with_series_key
 from cohortspark.operators.series_parts import SERIES_KEY
 from cohortspark.plans.defaults import AS_OF, START_DATE
-from cohortspark.plans.delivery import deliver, keep_table
+from cohortspark.plans.delivery import deliver, keep_table, output_folder
 from cohortspark.plans.inputs import new_users_and_events
+from cohortspark.sources.exports import export
 from cohortspark.sources.sheets import read_sheets
 from cohortspark.sources.tables import read_as_stored, read_table
 from cohortspark.sources.workspace import materialize
 
+logger = logging.getLogger(__name__)
+
 COHORT = ("cohort_id",)
 COUNTRY = ("country_name",)
 HORIZON_DAYS = 90
@@ -39,11 +44,51 @@ def ltv_report(
     The sheets need ``num_day``, ``actual_rr`` and ``actual_arpu``. ``keys`` are the columns that
     tell cohorts apart: by default ``cohort_id``, and without that column all rows are one cohort.
     ``ecpnu`` is the cost of a new user and ``net_rate`` the share of revenue that is kept.
+    The milestone summary is logged; ``ltv_summary`` returns it instead.
     """
+    report, summary = _report_on_sheets(
+        spark, input_path, keys, ecpnu, net_rate, keep_blanks, output_dir
+    )
+    if logger.isEnabledFor(logging.INFO):
+        logger.info("LTV at the milestone days:\n%s", preview(summary))
+    return report
+
+
+def ltv_summary(
+    spark: SparkSession,
+    input_path: str,
+    *,
+    keys: Sequence[str] | None = None,
+    ecpnu: float = ltv.DEFAULT_ECPNU,
+    net_rate: float = ltv.DEFAULT_NET_RATE,
+    keep_blanks: bool = False,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Export the report of ``ltv_report``, and return its whole rows nearest the milestone days."""
+    _, summary = _report_on_sheets(spark, input_path, keys, ecpnu, net_rate, keep_blanks, output_dir)
+    summary = materialize(summary)
+    logger.info("LTV at the milestone days:\n%s", preview(summary))
+    return summary
+
+
+def _report_on_sheets(
+    spark: SparkSession,
+    input_path: str,
+    keys: Sequence[str] | None,
+    ecpnu: float,
+    net_rate: float,
+    keep_blanks: bool,
+    output_dir: str | None,
+) -> tuple[DataFrame, DataFrame]:
+    """Project the sheets once and export the report; return it and its milestone summary."""
     sheets = read_sheets(spark, input_path, typed="row_id bigint, cohort_id bigint")
     keys = [key for key in COHORT if key in sheets.columns] if keys is None else keys
-    projection = ltv.project_ltv(validation.ltv_series(sheets, keys, keep_blanks), ecpnu, net_rate)
-    return deliver(projection.to_frame(), "ltv_report", output_dir)
+    cohorts = validation.ltv_series(sheets, keys, keep_blanks)
+    projection = ltv.project_ltv(cohorts, ecpnu, net_rate).materialized()
+    report = projection.to_frame()
+    export(report, output_folder(spark, output_dir), "ltv_report")
+    columns = [name for name in report.columns if name not in (*keys, "milestone_day")]
+    return report, ltv.milestones(projection, columns=columns)
 
 
 def clean_ltv_input(

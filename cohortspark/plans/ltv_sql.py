@@ -230,3 +230,11 @@ FROM ({REALIZED_LTV}) r JOIN ({COUNTRY_LTV}) p
     ON p.country_name IS NOT DISTINCT FROM r.country_name AND num_day = milestone_day
 GROUP BY r.country_name, milestone_day, predicted_ltv
 """
+
+LTV_SUMMARY = f"""{_projection(_WITH_ZEROS)}
+SELECT cohort_id, milestone_day, row_id, num_day, actual_rr, actual_arpu, note, {_PROJECTED}
+FROM (SELECT *, unnest([1, 3, 7, 14, 30, 60, 90]) AS milestone_day FROM projection)
+QUALIFY row_number() OVER (
+    PARTITION BY cohort_id, milestone_day ORDER BY abs(num_day - milestone_day), seq
+) = 1
+"""

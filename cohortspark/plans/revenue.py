@@ -1,11 +1,15 @@
-"""Revenue reports, and the learned value of new users."""
+"""Revenue and item reports, the revenue forecast, and the learned value of new users."""
 
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortspark.functions.dates import shift_month
 from cohortspark.operators import learning, revenue, sketches, users
+from cohortspark.operators.cohort_forecast import forecast_by_age
+from cohortspark.operators.events import item_usage
+from cohortspark.operators.mau import FORECAST_MONTHS
 from cohortspark.plans.defaults import AS_OF, START_DATE
 from cohortspark.plans.delivery import deliver
 from cohortspark.plans.inputs import new_users_and_events, read_members
@@ -22,6 +26,44 @@ def daily_revenue_report(
     return deliver(report, "daily_revenue", output_dir)
 
 
+def item_usage_report(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
+    """Export the monthly gacha draws, uses and gifts of every item, from the events' details."""
+    return deliver(item_usage(read_table(spark, data_dir, "game_events")), "item_usage", output_dir)
+
+
+def revenue_forecast(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    last_month: date = AS_OF,
+    observed_months: int = 13,
+    months: int = FORECAST_MONTHS,
+    growth: float = 1.0,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Export each country's expected revenue and active users, as its cohorts grow older.
+
+    Cohorts are taken to age as they did in the ``observed_months`` that end with ``last_month``.
+    ``growth`` scales the new users of each month to come.
+    """
+    if observed_months < 1:
+        raise ValueError(f"At least one month must be observed, got {observed_months}")
+    first = shift_month(last_month, 1 - observed_months)
+    last = shift_month(last_month, 1) - timedelta(1)
+    forecast = forecast_by_age(
+        materialize(read_members(spark, data_dir).where(F.col("reg_date") <= last)),
+        users.within_days(read_table(spark, data_dir, "user_active"), first, last),
+        read_table(spark, data_dir, "game_events").where(F.col("part_date").between(first, last)),
+        last_month,
+        observed_months,
+        months,
+        growth,
+    )
+    return deliver(forecast, "revenue_forecast", output_dir, ["country_name", "data_date"])
+
+
 def realized_ltv(
     spark: SparkSession, data_dir: str, *, start: date = START_DATE, as_of: date = AS_OF
 ) -> DataFrame:

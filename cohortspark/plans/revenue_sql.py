@@ -1,6 +1,6 @@
 """The revenue reports in DuckDB SQL, with their default parameters."""
 
-from cohortspark.plans.shared_sql import DISTINCT_EVENTS, MEMBERS, MILESTONES
+from cohortspark.plans.shared_sql import ACTIVE_DAYS, DISTINCT_EVENTS, MEMBERS, MILESTONES
 
 DAILY_REVENUE = f"""
 SELECT part_date, country_name, count(DISTINCT user_id) AS active_users,
@@ -41,3 +41,55 @@ FROM {MEMBERS} LEFT JOIN {DISTINCT_EVENTS} USING (user_id)
 WHERE reg_month BETWEEN '202501' AND '202505' OR reg_month IN ('202509', '202510')
 GROUP BY ALL
 """
+
+ITEM_USAGE = f"""
+WITH kept AS (
+    SELECT *, if(json_valid(props), props, NULL) AS details
+    FROM {DISTINCT_EVENTS} WHERE event_name IN ('gacha', 'item_use', 'gift')
+),
+members AS (
+    SELECT event_id, j.key, j.type, j.value FROM kept, json_each(details) j
+    QUALIFY row_number() OVER (PARTITION BY event_id, j.key ORDER BY j.id DESC) = 1
+),
+readable AS (
+    SELECT i.event_id, i.value ->> '$' AS item_id,
+        CASE WHEN q.type IS NULL THEN 1
+            WHEN q.type LIKE '%BIGINT' THEN TRY_CAST(q.value::VARCHAR AS INT) END AS qty
+    FROM members i LEFT JOIN members q ON q.event_id = i.event_id AND q.key = 'qty'
+    WHERE i.key = 'item_id' AND i.type = 'VARCHAR' AND item_id <> '' AND qty IS NOT NULL
+)
+SELECT strftime(part_date, '%Y%m') AS month, event_name, item_id, count(*) AS event_count,
+    count(DISTINCT user_id) AS users, sum(qty)::BIGINT AS quantity
+FROM kept LEFT JOIN readable USING (event_id) GROUP BY ALL
+"""
+
+REVENUE_FORECAST = f"""
+WITH users AS (
+    SELECT *, datediff('month', DATE '2026-01-01', reg_date) AS born FROM {MEMBERS} WHERE born <= 0
+),
+visits AS (
+    SELECT DISTINCT user_id, datediff('month', DATE '2026-01-01', d) AS m, 1 AS seen
+    FROM {ACTIVE_DAYS}
+),
+spending AS (
+    SELECT user_id, datediff('month', DATE '2026-01-01', part_date) AS m, sum(amount) AS spend
+    FROM {DISTINCT_EVENTS} GROUP BY ALL
+),
+ages AS (
+    SELECT country_name, m - born AS age, avg(coalesce(seen, 0)) AS r, avg(coalesce(spend, 0)) AS v
+    FROM (SELECT *, unnest(range(greatest(born, -12), 1)) AS m FROM users)
+    LEFT JOIN visits USING (user_id, m) LEFT JOIN spending USING (user_id, m) GROUP BY ALL
+),
+cohorts AS (
+    SELECT country_name, born, 1::DOUBLE AS size FROM users
+    UNION ALL
+    SELECT country_name, unnest(range(1, 13)), size
+    FROM (SELECT country_name, count(*) FILTER (born >= -5) / 6 AS size FROM users GROUP BY ALL)
+)
+SELECT c.country_name, (DATE '2026-01-01' + to_months(m::INT))::DATE AS data_date,
+    sum(size) FILTER (born = m) AS nuu, coalesce(sum(size * r), 0) AS mau,
+    coalesce(sum(size * v), 0) AS revenue
+FROM (SELECT *, unnest(range(greatest(born, 1), 13)) AS m FROM cohorts) c
+ASOF LEFT JOIN ages a ON a.country_name IS NOT DISTINCT FROM c.country_name AND m - born >= age
+GROUP BY ALL
+"""

@@ -2,12 +2,14 @@
 
 import csv
 import io
+import json
 import os
 from random import Random
 
 import pytest
 
 from cohortspark.functions.csv_cells import split_record
+from cohortspark.plans import downloads
 from cohortspark.plans import logs as jobs
 from cohortspark.session import temporary_settings
 from cohortspark.sources import logs, sheets
@@ -84,12 +86,36 @@ def test_screening_in_the_reader_keeps_matches_that_cross_a_split(spark, tmp_pat
         assert_same_rows(found, [(path, "needle", "x", "a", 40)])
 
 
-def test_a_quote_that_never_closes_fails_instead_of_swallowing_the_log(spark, tmp_path):
+@pytest.mark.parametrize("split_bytes", [64, 2**20])
+def test_a_quote_that_never_closes_fails_instead_of_swallowing_the_log(spark, tmp_path, split_bytes):
     path = write(tmp_path / "log.csv", 'a,b\n1,"open\n' + "2,x\n" * 100)
-    with tiny_splits(spark, 64), pytest.raises(Exception, match="is a quote never closed"):
+    with tiny_splits(spark, split_bytes), pytest.raises(Exception, match="is a quote never closed"):
         logs.read_logs(spark, [path])
 
 
+@pytest.mark.parametrize("split_bytes", [41, 2**20])
+def test_records_and_headers_may_run_through_many_splits(spark, tmp_path, split_bytes):
+    cell = "".join(f'line {n}\n\n"quoted"\r\n' for n in range(20)) + "plain\n" * 60
+    header = csv_record(["id", cell])
+    records = [csv_record(cells) for cells in (["1", cell], [cell, cell], ["3"], ["4", cell])]
+    path = write(tmp_path / "log.csv", "\n".join([header, *records]))
+    with tiny_splits(spark, split_bytes):
+        log = logs.read_logs(spark, [path])
+        assert [row.record_text for row in log.records.orderBy("position").collect()] == records
+    assert (log.files.first().header_line, log.record_count) == (header, 4)
+
+
+def test_any_csv_can_be_the_newest_but_an_unfinished_one(spark, tmp_path):
+    for draft in ("_draft-0a1b/part-0.csv", "out/_temporary/0/part-0.csv"):
+        write(tmp_path / draft, "a\n", modified=9000)
+    names = ["old.csv", "2026.01/part-1.csv", "_inbox/new.csv", ".a/b/c.csv", "_new [1].csv"]
+    for age, name in enumerate(names):
+        write(tmp_path / name, f"id,event_name\n77,{age}\n", modified=1000 + age)
+        assert logs.newest_csv(spark, str(tmp_path)).endswith(f"{tmp_path}/{name}")
+    found = jobs.search_newest_log(spark, str(tmp_path), ids=["77"])
+    assert_same_rows(found, [("77", "4", "id", 1, 1)])
+
+
 def test_empty_cut_off_and_badly_encoded_logs_are_read(spark, tmp_path):
     # Made-up damage: a download that stops inside a cell, and a byte that is not UTF-8.
     contents = {"empty": "", "header": "a,b", "cut": 'a,b\n1,"id7', "bytes": b"a,b\n\xff,id7\n"}
@@ -137,8 +163,6 @@ def test_missing_logs_fail_clearly(spark, tmp_path):
         jobs.search_newest_log(spark, str(tmp_path), ids=["1"])
     with pytest.raises(FileNotFoundError, match="gone.csv"):
         jobs.search_log_files(spark, [str(tmp_path / "gone.csv")], ids=["1"])
-    with pytest.raises(ValueError, match="_hidden.csv"):
-        jobs.search_log_files(spark, [write(tmp_path / "_hidden.csv", "a\n1\n")], ids=["1"])
 
 
 def test_transcoding_types_the_chosen_files_and_leaves_them_in_place(spark, tmp_path, caplog):
@@ -187,16 +211,45 @@ def test_archived_logs_can_be_described(spark, tmp_path):
     assert_same_rows(summary, [(path, 4, "$part_event|#event_name", 5, 1, 1, 1)])
 
 
-@pytest.mark.parametrize("whole_file_bytes", [sheets.MAX_WHOLE_FILE_BYTES, 0])
-def test_sheets_read_the_same_whole_and_in_splits(
-    spark, odd_dir, tmp_path, monkeypatch, whole_file_bytes
-):
-    monkeypatch.setattr(sheets, "MAX_WHOLE_FILE_BYTES", whole_file_bytes)
+@pytest.mark.parametrize("split_bytes", [500, 2**20])
+def test_sheets_read_the_same_whole_and_in_splits(spark, odd_dir, tmp_path, split_bytes):
     table_as_csv(odd_dir, "ltv_input", tmp_path)
-    with tiny_splits(spark, 500):
+    with tiny_splits(spark, split_bytes):
         rows = sheets.read_sheets(spark, str(tmp_path), "row_id bigint, cohort_id bigint")
         assert_matches_sql(rows, odd_dir, "FROM ltv_input")
 
     write(tmp_path / "other.csv", "cohort_id,row_id,num_day,actual_rr,actual_arpu,note\n1,2\n")
-    with pytest.raises(Exception, match="header|FAILED_READ_FILE"):
+    with pytest.raises(ValueError, match="same header"):
         sheets.read_sheets(spark, str(tmp_path)).collect()
+
+
+@pytest.mark.parametrize("split_bytes", [9, 2**20])
+def test_sheet_cells_stay_as_typed_and_subfolders_count(spark, tmp_path, split_bytes):
+    write(tmp_path / "a.csv", 'n,note\r\n1,"x\r\ny"\r\n2,\0\r\n3,""\r\n4,\r\n')
+    write(tmp_path / "older" / "b.csv", "n,note\n5\n")
+    with tiny_splits(spark, split_bytes):
+        rows = sheets.read_sheets(spark, str(tmp_path), "n int")
+    assert_same_rows(rows, [(1, "x\r\ny"), (2, "\0"), (3, ""), (4, None), (5, None)])
+
+
+def test_each_download_is_converted_in_order_with_its_own_types(spark, tmp_path, caplog):
+    numbered = "".join(f"{n}, TRUE ,{n}, x ,  \n" for n in range(40))
+    write(tmp_path / "east" / "a.csv", f"n,n,n.1,N,e\n{numbered}\n1,true,2.5,long,,er\n40\n")
+    write(tmp_path / "west" / "a.csv", "only\n")
+    paths, output = ["east/a.csv", "west/a.csv"], tmp_path / "out"
+    with tiny_splits(spark, 200):
+        values = downloads.transcode_each_download(
+            spark, paths, folder=str(tmp_path), output_dir=str(output)
+        )
+
+    names = ["n", "n.2", "n.1", "N", "e"]
+    expected = [(n, True, float(n), " x ", None) for n in range(40)] + [(40, *[None] * 4)]
+    parts = sorted(only_export(output, "east*/a_*.json").glob("part-*"))
+    records = [json.loads(line) for part in parts for line in part.read_text().splitlines()]
+    assert records == [dict(zip(names, row)) for row in expected]
+    header, rows = read_delimited(only_export(output, "east*/a_*.tsv"), "\t")
+    assert (header, [row[0] for row in rows]) == (names, list(map(str, range(41))))
+    assert read_delimited(only_export(output, "west*/a_*.tsv"), "\t") == (["only"], [])
+    firsts = values.where("column_no = 0").select("row_no", "integer_value")
+    assert_same_rows(firsts, [(n + 1, n) for n in range(41)])
+    assert "east/a.csv: left out 1 records" in caplog.text
