@@ -1,4 +1,4 @@
-"""What the block labeller reads: a tag path, hashed words and a few measures for each leaf block."""
+"""What the block labeller reads: each leaf block's tag path, hashed words and a few measures."""
 
 import zlib
 from collections import Counter

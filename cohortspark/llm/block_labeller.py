@@ -95,7 +95,7 @@ class Pass:
         of_words /= np.maximum(np.diff(features.words.offsets), 1)[:, None]
         if random:
             of_words *= (random.random((len(page), 1)) < 0.6)
-        sums = _sum_bags(weights["paths"], features.paths), _sum_bags(weights["words"], features.words)
+        sums = [_sum_bags(weights[name], getattr(features, name)) for name in ("paths", "words")]
         self._inputs = np.hstack([*sums, features.measures], dtype=kind) * self._scales
 
         shape = lengths.max(), 2, len(lengths)

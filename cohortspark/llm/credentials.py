@@ -37,6 +37,7 @@ class Rule:
 _IS = r"""["']?\x20*[:=]\x20*["']?"""
 _NAME_START = r"(?i)(?<![a-z0-9])"
 _VALUE = r"""([^\s"'`,;<>()]+)"""
+_HOST = r"([\w.-]*\w(?::[0-9]+)?)"
 _BASE64 = "A-Za-z0-9+/"
 
 # A "secret" is labelled as one; an "opaque" string only looks random.
@@ -76,16 +77,11 @@ RULES = (
         rf"(?<![{_BASE64}])(?=[{_BASE64}]{{32}})(?=[A-Za-z+/]*+[0-9])(?=[a-z0-9+/]*+[A-Z])"
         rf"(?=[A-Z0-9+/]*+[a-z])([{_BASE64}]{{32,88}}+(?![{_BASE64}])={{0,2}})",
     ),
+    Rule("linked_endpoint", "endpoint", rf"://(?:[^\s/@]++@)?{_HOST}", needs=("://",)),
     Rule(
         "linked_endpoint",
         "endpoint",
-        r"://(?:[^\s/@]++@)?([\w.-]*\w(?::[0-9]+)?)",
-        needs=("://",),
-    ),
-    Rule(
-        "linked_endpoint",
-        "endpoint",
-        rf"{_NAME_START}(?:host(?:name)?|server|endpoint){_IS}(?![a-z]++://)([\w.-]*\w(?::[0-9]+)?)",
+        rf"{_NAME_START}(?:host(?:name)?|server|endpoint){_IS}(?![a-z]++://){_HOST}",
         min_length=2,
         needs=(":", "="),
     ),
@@ -109,9 +105,9 @@ def find_credentials(docs: DataFrame, reach: int = 300) -> DataFrame:
     """``doc_id`` and ``findings`` for each row of ``docs`` (doc_id, text).
 
     A finding has a ``kind`` and the ``start`` and ``end`` of the value in code points, from 0 and
-    without the end; they are sorted by start and then as in ``RULES``. Parts link if they lie in one
-    scope with at most ``reach`` characters between them. Candidates within a base finding or with
-    the same start as an earlier rule's match are not parts of their own.
+    without the end; they are sorted by start and then as in ``RULES``. Parts link if they lie in
+    one scope with at most ``reach`` characters between them. Candidates within a base finding or
+    with the same start as an earlier rule's match are not parts of their own.
 
     A null text has no findings. Each row gets those of its own text, whatever its id. Other columns
     are ignored.
@@ -122,7 +118,8 @@ def find_credentials(docs: DataFrame, reach: int = 300) -> DataFrame:
     keyed = docs.select(row_key().alias("key"), "doc_id", F.col("text").cast("string"))
     parts = store(_parts(keyed), "credential-parts").frame
     columns = ["key", "start", "rule", "end"]
-    reported = parts.where("NOT is_weak").select(columns).union(_linked(parts, reach).select(columns))
+    base = parts.where("NOT is_weak").select(columns)
+    reported = base.union(_linked(parts, reach).select(columns))
 
     def finding(part: Column) -> Column:
         kind = _of_rule("kind", part["rule"])
@@ -139,7 +136,9 @@ def _parts(keyed: DataFrame) -> DataFrame:
     matches = F.concat(*[_matches(number, rule) for number, rule in enumerate(RULES)])
     # Scopes are sought only where something was found. The lambda evaluates the search just once.
     breaks = _matches(len(RULES), _SCOPE_BREAK)
-    with_breaks = F.transform(F.array(matches), lambda m: F.when(F.size(m) > 0, F.concat(m, breaks)))
+    with_breaks = F.transform(
+        F.array(matches), lambda found: F.when(F.size(found) > 0, F.concat(found, breaks))
+    )
     rows = keyed.select("key", F.inline(with_breaks[0])).repartition("key").distinct()
 
     in_rule = Window.partitionBy("key", "rule").orderBy("match")
@@ -159,7 +158,7 @@ def _parts(keyed: DataFrame) -> DataFrame:
 
 
 def _matches(number: int, rule: Rule) -> Column:
-    """A rule's matches. Summing ``advance``, the gap before a match plus the match, gives its end."""
+    """A rule's matches. ``advance`` is a match with the gap before it; its running sum, the end."""
     text, pattern = F.col("text"), F.lit(rule.pattern)
     pieces = F.arrays_zip(
         F.split(text, rule.pattern).alias("gap"),

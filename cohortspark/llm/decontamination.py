@@ -38,7 +38,7 @@ def decontaminate(
     sample_rate: int = 16,
     benchmark_block_bytes: int = 16 << 20,
 ) -> DataFrame:
-    """Cut from ``docs`` (doc_id, text) each occurrence of a phrase of ``benchmark`` (item_id, text).
+    """Cut the phrases of ``benchmark`` (item_id, text) out of ``docs`` (doc_id, text).
 
     Words are runs of digits, letters and non-ASCII characters, with A to Z in lower case. An
     item's phrases are all its ``window`` consecutive words; a shorter item is one phrase. Phrases

@@ -28,7 +28,7 @@ SYMBOLS = b"#*$%&|<>"
 
 # The band of each measure, as its lowest and highest value for a given median.
 BANDS: dict[str, Callable[[Column], tuple[Column, Column]]] = {
-    "chars_per_token": lambda median: (0.72 * median, 1.5 * median),
+    "chars_per_token": lambda median: (0.72 * median, 2.5 * median),
     "fallback_share": lambda median: (F.lit(0.0), 1.5 * median + 0.1),
     "entropy_ratio": lambda median: (0.92 * median, 1.5 * median),
 }

@@ -47,7 +47,7 @@ def rest_and(keyed: DataFrame, columns: str) -> StructType:
 
 def unpack_rest(result: DataFrame) -> DataFrame:
     """``doc_id``, the result's columns, and the passed-on columns that these do not replace."""
-    own = [name for name in result.columns if name not in ("key", "rest")]
+    own = [name for name in result.columns if name not in ("key", "rest", "doc_id")]
     passed = result.schema["rest"].dataType.names
     others = [name for name in passed if name.lower() not in ("doc_id", *own)]
     rest = F.col("rest")

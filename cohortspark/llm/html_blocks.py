@@ -10,7 +10,7 @@ INLINE = frozenset(
     "rp rt ruby s samp small source span strike strong sub sup time tt u var wbr".split()
 )
 # Elements that have no content and no end tag.
-VOID = frozenset("area base col embed hr input link meta param track".split())
+VOID = frozenset("area base col embed hr img input link meta param source track wbr".split())
 # Elements whose content a browser never shows as text.
 UNSHOWN = frozenset("iframe noscript script select style svg template textarea title".split())
 # Elements whose end tag may be left out, by the start tags that then close them.
@@ -63,7 +63,9 @@ class _BlockReader(HTMLParser):
         self._open: dict[str, int] = {}
         self._pieces: list[str] = []
         self._link_chars = 0
-        self._in_link = self._after_break = False
+        # The element in which the open link began; a link that is never closed ends with it.
+        self._link_parent: Element | None = None
+        self._after_break = False
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "br":
@@ -72,8 +74,10 @@ class _BlockReader(HTMLParser):
                 self.end_block()
             self._pieces.append(" ")
             self._after_break = True
+        elif tag in INLINE and tag not in VOID and attrs and _is_hidden(dict(attrs)):
+            self._open_element(tag, dict(attrs))
         elif tag == "a":
-            self._in_link = any(name == "href" for name, _ in attrs)
+            self._link_parent = self._element if "href" in dict(attrs) else None
         elif tag not in INLINE and tag not in ("html", "head", "body"):
             if tag not in UNSHOWN and self._element.is_shown:
                 self.end_block()
@@ -84,8 +88,8 @@ class _BlockReader(HTMLParser):
 
     def handle_endtag(self, tag: str) -> None:
         if tag == "a":
-            self._in_link = False
-        elif self._open.get(tag):
+            self._link_parent = None
+        if self._open.get(tag):
             while self._close_element() != tag:
                 pass
 
@@ -93,7 +97,8 @@ class _BlockReader(HTMLParser):
         if self._element.is_shown:
             self._pieces.append(data)
             self._after_break &= data.isspace()
-            self._link_chars += self._in_link and len(data.strip())
+            if self._link_parent:
+                self._link_chars += len(data.strip())
 
     def parse_marked_section(self, i: int, report: int = 1) -> int:
         """Read ``<![`` as browsers do, as the start of a comment; the base class may raise."""
@@ -109,8 +114,7 @@ class _BlockReader(HTMLParser):
         if attributes:
             labels = " ".join(attributes.get(name) or "" for name in ("class", "id", "role"))
             names = tuple(word.lower() for word in _NAME_WORDS.findall(labels))
-            hidden = "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style") or "")
-            is_shown = is_shown and not hidden
+            is_shown = is_shown and not _is_hidden(attributes)
         self._element = Element(tag, names, self._element, is_shown)
         self._open[tag] = self._open.get(tag, 0) + 1
 
@@ -119,4 +123,10 @@ class _BlockReader(HTMLParser):
             self.end_block()
         closed, self._element = self._element, self._element.parent
         self._open[closed.tag] -= 1
+        if closed is self._link_parent:
+            self._link_parent = None
         return closed.tag
+
+
+def _is_hidden(attributes: dict[str, str | None]) -> bool:
+    return "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style") or ""))

@@ -37,8 +37,8 @@ def remove_repeated_runs(docs: DataFrame, min_lines: int = 3) -> DataFrame:
     ``\\n`` and are compared, by hash, without the white space around them. Blank lines are not
     counted and do not interrupt a run; those within a deleted run go with it.
 
-    Returns each row with the remaining ``text``, ``n_lines``, ``n_removed`` and the deleted ``runs``
-    as ranges of non-blank lines from 0. Other columns are passed through.
+    Returns each row with the remaining ``text``, ``n_lines``, ``n_removed`` and the deleted
+    ``runs`` as ranges of non-blank lines from 0. Other columns are passed through.
 
     A null text becomes empty. Null ids come last, and rows with one id are ordered by a hash of
     their text. Rows equal in id and text are one document: each gets the same result.
@@ -88,7 +88,8 @@ def _winnow(min_lines: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Re
         # Of equal minima the last is taken, so neighbouring windows tend to agree.
         selected = starts
         for shift in range(1, min_lines):
-            selected = np.where(hashes[starts + shift] <= hashes[selected], starts + shift, selected)
+            rivals = starts + shift
+            selected = np.where(hashes[rivals] <= hashes[selected], rivals, selected)
         opens = opens_group(selected)
         firsts = starts[opens]
         sizes = starts[np.roll(opens, -1)] - firsts + min_lines

@@ -24,7 +24,7 @@ MAX_SAMPLE_BYTES = 256 << 10
 
 
 def extract_main_text(pages: DataFrame, labeller: Weights) -> DataFrame:
-    """``page_id``, ``url`` and the article's ``text`` for each row of ``pages`` (page_id, url, html).
+    """``page_id``, ``url`` and the article's ``text`` for each of ``pages`` (page_id, url, html).
 
     Every visible block of the whole page is labelled. Those labelled content are joined in page
     order by a blank line, with character references decoded and white space made single spaces.
@@ -53,7 +53,7 @@ def train_on_labels(pages: DataFrame, sample_pages: int = 2000, seed: int = 0) -
 def train_on_layouts(
     pages: DataFrame, sample_pages: int = 200, layouts: int = 1500, seed: int = 0
 ) -> Weights:
-    """Train without labels, on the prose of at most ``sample_pages`` pages in random ``layouts``."""
+    """Train without labels: the prose of at most ``sample_pages`` pages, in random ``layouts``."""
     require_columns(pages, ["page_id", "html"], "The page table")
     sample = _sample(pages.select("page_id", F.col("html").cast("string")), sample_pages, seed)
     blocks = [block for row in sample for block in leaf_blocks(row.html)]

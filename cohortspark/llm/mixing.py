@@ -1,4 +1,4 @@
-"""Mix a corpus to target weights, by budgeting tokens down a tree of domains, languages and sources.
+"""Mix a corpus to target weights: budget tokens down a tree of domains, languages and sources.
 
 A node divides its budget among its children by weight. What a child cannot supply goes to its
 siblings, and only what a whole family lacks passes up, to the siblings of its parent. Each leaf is
@@ -66,7 +66,7 @@ def select_mixture(docs: DataFrame, recipe: Recipe, tokens: str | None = None) -
 
 
 def mix_documents(docs: DataFrame, recipe: Recipe, tokens: str | None = None) -> DataFrame:
-    """The rows of ``select_mixture``, each with the whole text and other columns of its document."""
+    """The rows of ``select_mixture``, each with its document's whole text and other columns."""
     rows = docs.select(_key(tokens).alias("key"), F.struct("*").alias("rest"))
     return unpack_rest(_select(docs, recipe, tokens).join(rows.dropDuplicates(["key"]), "key"))
 
@@ -115,7 +115,8 @@ def _share_among_siblings(children: DataFrame, name: str) -> DataFrame:
 
     whole = F.floor("exact")
     spare = F.least(F.col("budget"), F.sum("supply").over(family)) - F.sum(whole).over(family)
-    turn = F.row_number().over(family.orderBy(whole == F.col("supply"), whole - F.col("exact"), name))
+    neediest_first = family.orderBy(whole == F.col("supply"), whole - F.col("exact"), name)
+    turn = F.row_number().over(neediest_first)
     return (
         children.withColumn("rate", rate)
         .withColumn("exact", exact)
@@ -142,7 +143,8 @@ def _select(docs: DataFrame, recipe: Recipe, tokens: str | None) -> DataFrame:
 
     bins = F.ceil(F.sqrt(F.count("*"))).alias("bins")
     leaves = store(rows.groupBy(*LEVELS).agg(F.sum("n_tokens").alias("tokens"), bins), "leaves")
-    budgets = Lookup(leaf_budgets(leaves.frame, recipe, total).where("budget > 0"), LEVELS, "budgets")
+    funded = leaf_budgets(leaves.frame, recipe, total).where("budget > 0")
+    budgets = Lookup(funded, LEVELS, "budgets")
     epochs = F.sequence(F.lit(0), F.expr("(budget - 1) DIV tokens").cast("int"))
     uses = budgets.attach(rows, ["key"], how="inner").withColumn("epoch", F.explode(epochs))
 

@@ -18,12 +18,12 @@ PARTS = {
     "title": ("header", "entry-header post-header article-head headline title"),
     "body": ("section", "entry-content post-body article-body story-text text prose content copy"),
     "header": ("header", "header masthead site-header top topbar banner branding head logo"),
-    "menu": ("nav", "nav menu navbar navigation breadcrumb breadcrumbs pagination links tabs crumbs"),
+    "menu": ("nav", "nav menu navbar navigation breadcrumb breadcrumbs pagination links crumbs"),
     "sidebar": ("aside", "sidebar side aside widget secondary rail complementary right left"),
-    "related": ("aside", "related more recommended popular teasers trending related-posts see-also"),
+    "related": ("aside", "related more recommended popular teasers trending related-posts"),
     "share": ("div", "share social sharing tags toolbar tools actions"),
-    "advert": ("div", "ad ads advert advertisement sponsor sponsored promo ad-slot banner-ad adbox"),
-    "notice": ("dialog", "cookie consent notice alert cookie-banner gdpr popup modal overlay paywall"),
+    "advert": ("div", "ad ads advert advertisement sponsor sponsored promo ad-slot banner-ad"),
+    "notice": ("dialog", "cookie consent notice alert cookie-banner gdpr popup modal paywall"),
     "form": ("form", "newsletter subscribe signup search login form contact respond"),
     "comments": ("section", "comments comment-list discussion replies responses thread feedback"),
     "comment": ("article", "comment reply comment-body response message user-comment cmt review"),
@@ -33,16 +33,16 @@ PARTS = {
 # Stock phrases of page furniture, in English, German, French and Spanish.
 PHRASES = {
     "menu": "Home|About us|Contact|News|Log in|Search|Startseite|Impressum|Accueil|Inicio|Next",
-    "related": "Related articles|Read more|Most popular|You may also like|Mehr zum Thema|À lire aussi",
+    "related": "Related articles|Read more|Most popular|You may also like|Mehr dazu|À lire aussi",
     "share": "Share|Share this article|Print|Email|Follow us|Teilen|Partager|Compartir",
     "advert": "Advertisement|Sponsored|Buy now and save|Special offer|Anzeige|Publicité|Publicidad",
     "notice": (
-        "We use cookies to improve your experience.|By using this site you accept our privacy policy."
+        "We use cookies to improve your experience.|By using this site you accept our policy."
         "|Accept all|Please enable JavaScript.|Diese Website verwendet Cookies."
         "|Ce site utilise des cookies.|Este sitio utiliza cookies."
     ),
     "form": "Subscribe to our newsletter|Your email address|Sign up|Submit|Leave a comment|Senden",
-    "comments": "Comments|3 comments|Reader comments|Discussion|Kommentare|Commentaires|Comentarios",
+    "comments": "Comments|3 comments|Discussion|Kommentare|Commentaires|Comentarios",
     "comment": "Reply|says:|wrote:|2 days ago|Like|Report|Posted by|Antworten|Répondre|Responder",
     "footer": (
         "© All rights reserved.|Copyright ©|Privacy policy|Terms of use|Powered by"
@@ -78,7 +78,7 @@ class _Layout:
         self.article_blocks: list[str] = []
 
     def page(self) -> str:
-        top = self._some({self._notice: 0.3, self._header: 0.6, self._menu: 0.8, self._advert: 0.35})
+        top = self._some({self._notice: 0.3, self._header: 0.6, self._menu: 0.8, self._advert: 0.3})
         tail = {self._share: 0.2, self._related: 0.3, self._advert: 0.2, self._form: 0.15}
         column = self._some({self._menu: 0.15, self._advert: 0.1}) + self._article()
         column += self._some({**tail, self._comments: 0.5})
@@ -110,10 +110,11 @@ class _Layout:
             tag = self._chance.choice(["h1"] * 8 + ["h2", "h2", "div"])
             title = self._content(tag, self._text(1, 14, self._chance.choice([0, 0.5])))
             title = self._part("title", title) if self._maybe(0.2) else title
-        body = self._paragraph()
-        for _ in range(self._chance.choice([0, 1, 1, 2, 3, 4, 6, 9, 14, 25])):
-            body += self._insert() + self._paragraph() if self._maybe(0.25) else self._paragraph()
-        body += self._insert() if self._maybe(0.1) else ""
+        if self._maybe(0.15):
+            longest = self._chance.choice([1, 3, 5])
+            body = self._times(2, 6, lambda: self._section(longest))
+        else:
+            body = self._paragraphs(self._chance.choice([1, 2, 2, 3, 4, 5, 7, 10, 15, 25]))
         body = self._part("body", body) if self._maybe(0.35) else body
         after = self._some({self._share: 0.1, self._related: 0.05, self._comments: 0.1})
         if self._maybe(0.06):
@@ -122,23 +123,33 @@ class _Layout:
             return title + self._part("article", body + after)
         return self._part("article", title + body + after)
 
+    def _section(self, longest: int) -> str:
+        section = self._part("body", self._paragraphs(self._chance.randint(1, longest)))
+        return section + self._some({self._advert: 0.2})
+
+    def _paragraphs(self, count: int) -> str:
+        body = self._paragraph()
+        for _ in range(count - 1):
+            body += self._some({self._insert: 0.25}) + self._paragraph()
+        return body + self._some({self._insert: 0.1})
+
     def _insert(self) -> str:
         """What may stand between two paragraphs: more of the article, or an interruption."""
-        kind = self._chance.choice(["h2", "h2", "h3", "ul", "ol", "blockquote", "pre", "table", "", ""])
+        if self._maybe(0.25):
+            furniture = [self._advert] * 3 + [self._related, self._form, self._share, self._notice]
+            return self._chance.choice(furniture)()
+        kind = self._chance.choice(["h2", "h2", "h3", "ul", "ol", "blockquote", "pre", "table"])
         if kind in ("ul", "ol"):
             items = self._times(2, 5, lambda: self._content("li", self._text(2, 30, 0.5)))
             return f"<{kind}>{items}</{kind}>"
         if kind == "table":
-
-            def row() -> str:
-                return f"<tr>{self._times(2, 3, lambda: self._content('td', self._text(1, 6)))}</tr>"
-
-            return f"<table>{self._times(2, 3, row)}</table>"
+            return f"<table>{self._times(2, 3, self._table_row)}</table>"
         if kind == "blockquote" and self._maybe(0.5):
             return f"<blockquote>{self._paragraph()}</blockquote>"
-        if kind:
-            return self._content(kind, self._text(1, 9 if kind[0] == "h" else 50, 0.3))
-        return self._chance.choice([self._advert] * 3 + [self._related, self._form, self._share])()
+        return self._content(kind, self._text(1, 9 if kind[0] == "h" else 50, 0.3))
+
+    def _table_row(self) -> str:
+        return f"<tr>{self._times(2, 3, lambda: self._content('td', self._text(1, 6)))}</tr>"
 
     def _paragraph(self) -> str:
         longest = self._chance.choice([2, 8, 25, 60, 60, 140])
@@ -210,11 +221,13 @@ class _Layout:
 
         entries = self._times(1, 7, comment)
         entries = f"<ol>{entries}</ol>" if listed else entries
-        return self._part("comments", self._heading("comments") + entries + self._some({self._form: 0.2}))
+        inner = self._heading("comments") + entries + self._some({self._form: 0.2})
+        return self._part("comments", inner)
 
     def _footer(self) -> str:
         def notes() -> str:
-            return self._line(f"{self._stock('footer', 1, 4)} {self._text(1, 25, 0.7)}", "", "p", "div")
+            text = f"{self._stock('footer', 1, 4)} {self._text(1, 25, 0.7)}"
+            return self._line(text, "", "p", "div")
 
         return self._part("footer", self._some({notes: 1, self._menu: 0.4}))
 
@@ -229,13 +242,15 @@ class _Layout:
         return markup
 
     def _links(self, part: str, longest: int) -> str:
-        links = [self._link(self._stock(part, 1, longest)) for _ in range(self._chance.randint(2, 7))]
+        count = self._chance.randint(2, 7)
+        links = [self._link(self._stock(part, 1, longest)) for _ in range(count)]
         if self._maybe(0.35):
             return self._chance.choice([" ", " | ", " · ", " &gt; "]).join(links)
         return f"<ul>{''.join(f'<li>{link}</li>' for link in links)}</ul>"
 
     def _heading(self, part: str) -> str:
-        return self._line(self._stock(part, 1, 3), "h2", "h3", "h4", "div") if self._maybe(0.65) else ""
+        heading = self._line(self._stock(part, 1, 3), "h2", "h3", "h4", "div")
+        return heading if self._maybe(0.65) else ""
 
     def _line(self, text: str, *tags: str) -> str:
         tag = self._chance.choice(tags)

@@ -26,7 +26,7 @@ from cohortspark.sources.workspace import fresh_folder
 
 
 def quality_rules(
-    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+    spark: SparkSession, data_dir: str, *, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Each document's word counts and tokeniser fertility, and whether it is fit to keep."""
     docs = read_as_stored(spark, data_dir, "documents")
@@ -42,7 +42,7 @@ def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
     return articles.select("page_id", "url", "text", n_chars, "n_blocks", "n_kept")
 
 
-def secret_scan(spark: SparkSession, data_dir: str, reach: int = 300) -> DataFrame:
+def secret_scan(spark: SparkSession, data_dir: str, *, reach: int = 300) -> DataFrame:
     """Where each document holds secrets or parts of credentials, as kind:start:end."""
     found = credentials.find_credentials(_texts(spark, data_dir), reach)
     base_kinds = [rule.kind for rule in credentials.RULES if not rule.is_weak]
@@ -62,7 +62,7 @@ def secret_scan(spark: SparkSession, data_dir: str, reach: int = 300) -> DataFra
     )
 
 
-def benchmark_contamination(spark: SparkSession, data_dir: str, window: int = 10) -> DataFrame:
+def benchmark_contamination(spark: SparkSession, data_dir: str, *, window: int = 10) -> DataFrame:
     """How many words of each document lie in benchmark passages, and of which items."""
     docs, benchmark = (read_as_stored(spark, data_dir, name) for name in ("documents", "benchmark"))
     found = decontamination.decontaminate(docs.select("doc_id", "text"), benchmark, window)
@@ -76,14 +76,14 @@ def benchmark_contamination(spark: SparkSession, data_dir: str, window: int = 10
     )
 
 
-def line_dedup(spark: SparkSession, data_dir: str, min_lines: int = 3) -> DataFrame:
+def line_dedup(spark: SparkSession, data_dir: str, *, min_lines: int = 3) -> DataFrame:
     """Each document without the runs of lines that have occurred before."""
     cleaned = line_runs.remove_repeated_runs(_texts(spark, data_dir), min_lines)
     runs = F.size("runs").cast("long").alias("n_runs")
     return cleaned.select("doc_id", "n_lines", "n_removed", runs, "text")
 
 
-def substring_dedup(spark: SparkSession, data_dir: str, window: int = 35) -> DataFrame:
+def substring_dedup(spark: SparkSession, data_dir: str, *, window: int = 35) -> DataFrame:
     """How many words each document loses to repeated passages, with a digest of those that stay."""
     cleaned = substrings.remove_repeats(_texts(spark, data_dir), window)
     kept = F.trim(F.regexp_replace("text", GAP_PATTERN, " "))
@@ -93,6 +93,7 @@ def substring_dedup(spark: SparkSession, data_dir: str, window: int = 35) -> Dat
 def document_token_counts(
     spark: SparkSession,
     data_dir: str,
+    *,
     tokenizer: str = defaults.TOKENIZER,
     tokenizer_dir: str | None = None,
     context_length: int = 2048,
@@ -104,7 +105,7 @@ def document_token_counts(
 
 
 def simhash_groups(
-    spark: SparkSession, data_dir: str, shingle: int = 3, max_distance: int = 2
+    spark: SparkSession, data_dir: str, *, shingle: int = 3, max_distance: int = 2
 ) -> DataFrame:
     """Each document's SimHash fingerprint in hex, and the group of near copies it belongs to."""
     groups = simhash.near_duplicate_groups(_texts(spark, data_dir), shingle, max_distance)
@@ -112,7 +113,11 @@ def simhash_groups(
 
 
 def warc_round_trip(
-    spark: SparkSession, data_dir: str, archive_dir: str | None = None, min_revisit_bytes: int = 0
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    archive_dir: str | None = None,
+    min_revisit_bytes: int = 0,
 ) -> DataFrame:
     """Archive the pages in a new folder, and list the records that are read back from it."""
     archive_dir = archive_dir or fresh_folder(spark, "archives")
@@ -121,7 +126,9 @@ def warc_round_trip(
     return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
-def source_mixture(spark: SparkSession, data_dir: str, recipe_file: str | None = None) -> DataFrame:
+def source_mixture(
+    spark: SparkSession, data_dir: str, *, recipe_file: str | None = None
+) -> DataFrame:
     """Which documents a training mixture uses, in which epochs and where in their sources' streams.
 
     ``recipe_file`` is a JSON object with the fields of ``mixing.Recipe``.

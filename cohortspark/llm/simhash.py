@@ -59,12 +59,12 @@ def ball_links(fingerprints: DataFrame, max_distance: int) -> DataFrame:
     near, far = max_distance // 2, (max_distance + 1) // 2
     flips = [bits for size in range(far + 1) for bits in combinations(range(64), size)]
     masks = np.array([sum(1 << bit for bit in bits) for bits in flips], np.uint64).view(np.int64)
-    ball = F.from_json(F.lit(str(masks.tolist())), "array<long>")
+    # Spark sizes tasks by what they read, and would not expect each row to become so many.
+    partitions = int(fingerprints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     fingerprint = F.col("fingerprint")
-    variants = fingerprints.select(fingerprint, F.explode(ball).alias("mask")).select(
-        fingerprint, fingerprint.bitwiseXOR(F.col("mask")).alias("variant")
-    )
+    balls = fingerprints.repartition(partitions).withColumn("mask", F.explode(F.lit(masks)))
+    variants = balls.select(fingerprint, fingerprint.bitwiseXOR(F.col("mask")).alias("variant"))
     is_near = F.bit_count(fingerprint.bitwiseXOR(F.col("variant"))) <= near
     hub = F.min(F.when(is_near, fingerprint)).over(Window.partitionBy("variant"))
     pairs = variants.select(fingerprint, hub.alias("hub")).where("fingerprint != hub").distinct()
@@ -75,7 +75,8 @@ def _groups(docs: DataFrame, shingle: int, max_distance: int) -> DataFrame:
     """Each row's key, id and fingerprint, and ``leader``: the key and id of its group's first."""
     if shingle < 1:
         raise ValueError(f"shingle must be at least 1, got {shingle}")
-    texts = keyed_texts(docs).select("key", F.col("rest.doc_id").cast("long").alias("doc_id"), "text")
+    doc_id = F.col("rest.doc_id").cast("long").alias("doc_id")
+    texts = keyed_texts(docs).select("key", doc_id, "text")
     schema = f"key {ROW_KEY}, doc_id long, fingerprint long"
     rows = store(texts.mapInArrow(partial(_add_fingerprints, shingle), schema), "simhashes").frame
 

@@ -71,7 +71,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, common_bytes: int = 16 <<
     common = pieces.where(is_common).select("pre_token", "pieces").toArrow().combine_chunks()
     sum_common = partial(_terms, spark.sparkContext.broadcast(common))
     terms = by_chunk.frame.drop("holders").mapInArrow(sum_common, _TERMS)
-    # A finished sum has no pre-token and matches nothing. The salt spreads such rows over all tasks.
+    # A finished sum has no pre-token and matches nothing. The salt spreads such rows out.
     salt = F.nvl2("pre_token", F.lit(0), F.hash("chunk", "row")).alias("salt")
     unsalted = F.struct("pre_token", F.lit(0).alias("salt")).alias("term")
     return (

@@ -15,7 +15,7 @@ from pyspark.sql import SparkSession
 MAX_VOCABULARY_BYTES = 64 << 20
 
 # The split pattern that belongs to the byte-level BPE rank files.
-RANK_FILE_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+RANK_FILE_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 
 def vocabulary_path(name: str, folder: str | None = None) -> str:

@@ -70,7 +70,7 @@ class Texts:
         return Units(self, words.starts[bounds[:-1]], words.ends[bounds[1:] - 1])
 
     def without(self, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
-        """The texts as strings, less some sorted, disjoint byte ranges that each lie in one text."""
+        """The texts as strings, less some sorted, disjoint byte ranges, each within one text."""
         kept = map(slice, [0, *ends.tolist()], [*starts.tolist(), len(self.data)])
         data = b"".join(map(self.data.__getitem__, kept))
         offsets = self.offsets - offsets_of(ends - starts)[np.searchsorted(starts, self.offsets)]

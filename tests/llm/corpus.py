@@ -25,8 +25,8 @@ _WORDS = (
 
 
 def prose(words: int, seed: int) -> str:
-    chance = random.Random(seed)
-    return " ".join(chance.choice(_WORDS) + chance.choice([""] * 12 + [",", "."]) for _ in range(words))
+    chance, marks = random.Random(seed), [""] * 12 + [",", "."]
+    return " ".join(chance.choice(_WORDS) + chance.choice(marks) for _ in range(words))
 
 
 def words_of(text: str | None) -> list[str]:
@@ -56,8 +56,8 @@ def odd_texts() -> list[tuple[int | None, str | None]]:
     ]
     rows = list(enumerate(texts, 1))
     repeated = (900, "\n".join(prose(10, line) for line in range(500, 505)))
-    odd_ids = [(None, prose(50, 3)), (None, story), (901, prose(50, 4)), (901, passage), (-5, "one")]
-    return [*rows, repeated, repeated, *odd_ids]
+    odd_ids = [(None, prose(50, 3)), (None, story), (901, prose(50, 4)), (901, passage)]
+    return [*rows, repeated, repeated, *odd_ids, (-5, "one")]
 
 
 def documents(spark: SparkSession, texts: Iterable[Sequence], partitions: int = 3) -> DataFrame:

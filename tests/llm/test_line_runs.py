@@ -60,5 +60,8 @@ def test_an_empty_table_stays_empty(spark):
 
 def test_the_job_matches_brute_force_on_the_sample(spark, sample_dir):
     texts = [(row["doc_id"], row["text"]) for row in table_rows(sample_dir, "documents")]
-    expected = [(n, lines, gone, len(runs), text) for n, text, lines, gone, runs in brute_force(texts, 3)]
+    expected = [
+        (doc_id, lines, removed, len(runs), text)
+        for doc_id, text, lines, removed, runs in brute_force(texts, 3)
+    ]
     assert_same_rows(queries.line_dedup(spark, sample_dir), expected)

@@ -29,11 +29,19 @@ SITES = [
     </article></main><aside><p>{note}</p></aside><footer><p>{note}</p></footer>""",
     """<div id="cookieBar"><p>{note}</p><button>OK</button></div><ul class="top-menu">{links}</ul>
     <div class="post"><h2>{title}</h2><div class="ad-unit">{note}</div>{body}</div>
-    <div class="comments"><div class="comment"><p>{remark}</p></div></div><div id="foot">{note}</div>""",
+    <div class="comments"><div class="comment"><p>{remark}</p></div></div>
+    <div id="foot">{note}</div>""",
     """<div class="x1"><ul>{links}</ul></div><div class="x2"><div class="x3"><h1>{title}</h1>{body}
     </div><div class="x4"><div><div>ann</div><p>{remark}</p></div><div><div>bob</div><p>{note}</p>
     </div></div></div><div class="x5">&copy; {note}</div>""",
-    """<form><table><tr><td><ul>{links}</ul><td><h1>{title}</h1>{body}<tr><td>{note}</table></form>""",
+    """<form><table><tr><td><ul>{links}</ul><td><h1>{title}</h1>{body}
+    <tr><td>{note}</table></form>""",
+    """<nav><ul>{links}</ul></nav><article><header><h1>{title}</h1></header><aside>{note}</aside>
+    {body}<form><p>{remark}</p><input></form><footer><p>{note}</p></footer></article>""",
+    """<div>{note}</div><div><ul>{links}</ul></div><div><div><h3>Weather</h3><p>{remark}</p></div>
+    <div><h1>{title}</h1><div>{body}</div></div></div><div><p>{note}</p></div>""",
+    """<div id="page"><div id="main"><h1>{title}</h1>{body}<div id="reader-comments"><p>{remark}</p>
+    <p>{remark} {note}</p><p>{note}</p><p>{remark} {remark}</p></div></div></div>""",
 ]
 
 
@@ -44,7 +52,8 @@ def labeller(spark, sample_dir):
 
 def extracted(spark, labeller, pages):
     table = with_clashing_columns(small_table(spark, [(n, None, page) for n, page in pages], PAGES))
-    return [(row.page_id, row.text) for row in main_text.extract_main_text(table, labeller).collect()]
+    rows = main_text.extract_main_text(table, labeller).collect()
+    return [(row.page_id, row.text) for row in rows]
 
 
 @pytest.mark.parametrize(
@@ -54,6 +63,7 @@ def extracted(spark, labeller, pages):
         ("<title>t</title><p>a<script>x='</p>'</script>b<!-- <p>c --><style>d</style>", ["ab"]),
         ("a<br>b<br> <br/>c<hr>d", ["a b", "c", "d"]),
         ('<div hidden><p>a</div><p style="display: none">b<p title="1>2">3 < 4', ["3 < 4"]),
+        ("a<span hidden>b</span>c<img hidden>d", ["acd"]),
         ("</div><![bad]>a<ul><li>b<li>c</ul>d", ["a", "b", "c", "d"]),
     ],
 )
@@ -66,7 +76,7 @@ def test_gradients_match_finite_differences():
     features = Features.of([leaf_blocks(page) for page, _ in labelled_pages([], 3)])
     labels = chance.integers(2, size=len(features.measures))
     initial = block_labeller.initial_weights(chance)
-    weights = {name: values + chance.normal(0, 0.1, values.shape) for name, values in initial.items()}
+    weights = {name: start + chance.normal(0, 0.1, start.shape) for name, start in initial.items()}
 
     def loss(changed):
         chances = block_labeller.Pass(weights | changed, features).chances
@@ -119,7 +129,8 @@ def test_given_labels_can_teach_a_rule_that_needs_distant_context(spark):
         blocks = [first, *["filler"] * 4, "yes" if wanted else "no"]
         return number, "".join(f"<p>{block}" for block in blocks), first if wanted else ""
 
-    labelled = small_table(spark, map(page, range(1500)), "page_id long, html string, main_text string")
+    schema = "page_id long, html string, main_text string"
+    labelled = small_table(spark, map(page, range(1500)), schema)
     unseen = list(map(page, range(5000, 5020)))
     found = extracted(spark, main_text.train_on_labels(labelled), [case[:2] for case in unseen])
     assert_same_rows(found, [(number, text) for number, _, text in unseen])

@@ -35,13 +35,13 @@ def test_odd_pages_come_back_exactly(spark, tmp_path, min_revisit_bytes, setting
     pages += [(950, "x\r\nWARC-Type: revisit", "\r\n\r\nWARC/1.1\r\n\r\n"), (951, None, "")]
     table, folder = with_clashing_columns(small_table(spark, pages, PAGES)), f"{tmp_path}/a [1]"
     with temporary_settings(spark, settings):
-        write_archives(table, folder, min_revisit_bytes, archive_bytes=3000)
+        write_archives(table, folder, min_revisit_bytes, archive_bytes=500)
     assert len(list(Path(folder).glob("*.warc.zst"))) > 3
     records = read_archives(spark, folder).select(*COLUMNS, "payload")
     assert_same_rows(records, expected_records(pages, min_revisit_bytes))
 
 
-def test_any_decoder_reads_an_archive_or_one_record_with_its_dictionary(spark, sample_dir, tmp_path):
+def test_any_decoder_reads_an_archive_or_one_of_its_records(spark, sample_dir, tmp_path):
     folder = str(tmp_path / "archives")
     pages = [tuple(page.values()) for page in table_rows(sample_dir, "pages")]
     listed = queries.warc_round_trip(spark, sample_dir, archive_dir=folder)
