@@ -47,7 +47,8 @@ def split_record(record: Column | str) -> Column:
 
 def split_with_nulls(record: Column | str) -> Column:
     """Like ``split_record``, but an empty cell is null unless it is quoted."""
-    return F.transform(_raw_cells(as_column(record)), lambda cell: F.when(cell != "", _unquote(cell)))
+    cells = _raw_cells(as_column(record))
+    return F.transform(cells, lambda cell: F.when(cell != "", _unquote(cell)))
 
 
 def count_cells(record: Column | str) -> Column:

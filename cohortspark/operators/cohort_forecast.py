@@ -51,8 +51,11 @@ def forecast_by_age(
         .agg(F.max("seen").alias("active"), F.sum("amount").alias("spend"))
         .join(members, "user_id")
     )
-    observed = cohorts.withColumn("month", F.explode(F.sequence(F.lit(1 - observed_months), F.lit(0))))
-    per_user = [ratio(or_zero(F.sum(name)), F.sum("size")).alias(name) for name in ("active", "spend")]
+    past = F.sequence(F.lit(1 - observed_months), F.lit(0))
+    observed = cohorts.withColumn("month", F.explode(past))
+    per_user = [
+        ratio(or_zero(F.sum(name)), F.sum("size")).alias(name) for name in ("active", "spend")
+    ]
     curves = (
         union_all([observed, user_months])
         .groupBy("country", age.alias("age"))
@@ -63,7 +66,8 @@ def forecast_by_age(
     )
 
     recent = F.sum(F.when(F.col("born") > -BASELINE_MONTHS, F.col("size")))
-    future = cohorts.groupBy("country").agg((or_zero(recent) / BASELINE_MONTHS * growth).alias("size"))
+    expected = or_zero(recent) / BASELINE_MONTHS * growth
+    future = cohorts.groupBy("country").agg(expected.alias("size"))
     at_age = F.array_max(F.filter("curve", lambda point: point["age"] <= age))
     return (
         union_all([cohorts, future.withColumn("born", count_up(months))])

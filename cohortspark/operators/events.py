@@ -31,7 +31,8 @@ def item_usage(events: DataFrame) -> DataFrame:
     """
     item, qty = (F.try_variant_get("details", path, "variant") for path in ("$.item_id", "$.qty"))
     item_id = F.when(F.schema_of_variant(item) == "STRING", item.try_cast("string"))
-    quantity = F.when(qty.isNull(), 1).when(F.schema_of_variant(qty) == "BIGINT", qty.try_cast("int"))
+    is_integer = F.schema_of_variant(qty) == "BIGINT"
+    quantity = F.when(qty.isNull(), 1).when(is_integer, qty.try_cast("int"))
     is_readable = (F.col("item_id") != "") & F.col("quantity").isNotNull()
     keys = ["month", "event_name", "item_id"]
     return (

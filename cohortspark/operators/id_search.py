@@ -199,8 +199,9 @@ def _screen_substrings(records: DataFrame, table: DataFrame) -> DataFrame:
     are shuffled with just a hash of their record, by which the suspects find their records again.
     """
     # Bytes can be sliced without a scan, and in UTF-8 a match of bytes is one of characters.
-    stretches = F.transform(F.split("target_id", '"'), lambda s: F.struct(F.length(s), s.alias("s")))
-    longest = F.nullif(F.array_max(stretches)["s"], F.lit(""))
+    stretches = F.split("target_id", '"')
+    by_length = F.transform(stretches, lambda text: F.struct(F.length(text), text.alias("text")))
+    longest = F.nullif(F.array_max(by_length)["text"], F.lit(""))
     wanted = table.withColumn("piece", F.coalesce(longest, F.lit('"')).cast("binary"))
     count, lengths = wanted.select(F.count("*"), F.collect_set(F.length("piece"))).first()
 
@@ -209,8 +210,9 @@ def _screen_substrings(records: DataFrame, table: DataFrame) -> DataFrame:
     pieces = (
         records.select(text_hash.alias("text_hash"), as_bytes.alias("content"))
         .withColumn("length", F.explode(F.lit(lengths).cast("array<int>")))
-        .where(F.col("length") <= F.length(content))
-        .withColumn("start", F.explode(F.sequence(F.lit(1), F.length(content) - F.col("length") + 1)))
+        .withColumn("last_start", F.length(content) - F.col("length") + 1)
+        .where("last_start > 0")
+        .withColumn("start", F.explode(F.sequence(F.lit(1), "last_start")))
         .select("text_hash", F.substring(content, F.col("start"), F.col("length")).alias("piece"))
         .where(_passes_bitmap(wanted, min(max(count, 1), MAX_BITMAP_WORDS)))
     )
@@ -224,6 +226,7 @@ def _passes_bitmap(wanted: DataFrame, size: int) -> Column:
     word, bit = F.pmod(F.shiftright(hashed, 6), F.lit(size)), F.pmod(hashed, F.lit(64)).cast("int")
     mask = F.call_function("shiftleft", F.lit(1).cast("long"), bit)
     cleared = wanted.sparkSession.range(size).toDF("word").withColumn("bits", F.lit(0))
-    words = cleared.union(wanted.select(word, mask)).groupBy("word").agg(F.bit_or("bits").alias("bits"))
+    marks = cleared.union(wanted.select(word, mask))
+    words = marks.groupBy("word").agg(F.bit_or("bits").alias("bits"))
     bitmap = words.select(F.sort_array(F.collect_list(F.struct("word", "bits")))["bits"]).scalar()
     return F.getbit(F.get(bitmap, word.cast("int")), bit) == 1

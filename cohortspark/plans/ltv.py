@@ -65,7 +65,9 @@ def ltv_summary(
     output_dir: str | None = None,
 ) -> DataFrame:
     """Export the report of ``ltv_report``, and return its whole rows nearest the milestone days."""
-    _, summary = _report_on_sheets(spark, input_path, keys, ecpnu, net_rate, keep_blanks, output_dir)
+    _, summary = _report_on_sheets(
+        spark, input_path, keys, ecpnu, net_rate, keep_blanks, output_dir
+    )
     summary = materialize(summary)
     logger.info("LTV at the milestone days:\n%s", preview(summary))
     return summary

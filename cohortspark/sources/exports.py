@@ -201,7 +201,7 @@ def _write_delimited(result: DataFrame, names: list[str], folder: str, separator
 
 
 def _write_lines(result: DataFrame, line: Column, opening: str, folder: str, suffix: str) -> None:
-    """Write parts that each start with ``opening``, for names that Spark's writers would not keep."""
+    """Write parts that each start with ``opening``, for names that Spark's writers would alter."""
     # The lower 33 bits of this id count a task's rows.
     opens_part = F.monotonically_increasing_id() % 2**33 % _ROWS_PER_FILE == 0
     lines = result.select(F.concat(F.when(opens_part, opening).otherwise(""), line))

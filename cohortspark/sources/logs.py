@@ -55,7 +55,7 @@ class Logs:
         return replace(self, file_bytes=self.files.select(_total_bytes(self.files)).first()[0])
 
     def join_files(self, by_file: DataFrame, how: str = "inner") -> DataFrame:
-        """Join the records to a table made from ``files``, without shuffling them if it is small."""
+        """Join the records to a table made from ``files``; if that is small, without a shuffle."""
         is_small = self.measured().file_bytes <= MAX_BROADCAST_BYTES
         return self.records.join(F.broadcast(by_file) if is_small else by_file, "file_id", how)
 
@@ -181,8 +181,9 @@ def _describe_splits(lines: DataFrame, spanned: Collection[tuple[str, int]]) ->
     opens, stays = F.col("if_fresh.tail").isNotNull(), F.col("if_quoted.tail").isNotNull()
     fixed = F.last(F.when(opens == stays, opens.cast("int") - F.col("flips")), ignorenulls=True)
     starts_quoted = (or_zero(fixed.over(before)) + F.col("flips")) % 2 == 1
+    read_both_ways = partial(csv_lines.read_both_ways, spanned=spanned)
     splits = (
-        lines.mapInArrow(partial(csv_lines.read_both_ways, spanned=spanned), csv_lines.READINGS_SCHEMA)
+        lines.mapInArrow(read_both_ways, csv_lines.READINGS_SCHEMA)
         .withColumn("flips", F.count_if(opens & ~stays).over(before))
         .withColumn("quoted", starts_quoted)
         .withColumn("actual", F.coalesce(F.when(F.col("quoted"), F.col("if_quoted")), "if_fresh"))

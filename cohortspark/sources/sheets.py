@@ -32,7 +32,8 @@ def read_sheets(spark: SparkSession, path: str, typed: str | None = None) -> Dat
     if least is None or least != greatest:
         raise ValueError(f"The sheets in {path} must all have the same header")
     names = unique_names(name or f"_c{at}" for at, name in enumerate(least))
-    cells = logs.records.where("record_text <> ''").select(split_with_nulls("record_text").alias("cells"))
+    records = logs.records.where("record_text <> ''")
+    cells = records.select(split_with_nulls("record_text").alias("cells"))
     sheets = cells.select(*[F.get("cells", at).alias(name) for at, name in enumerate(names)])
     fields = T.StructType.fromDDL(typed) if typed else []
     casts = {f.name: named(f.name).cast(f.dataType) for f in fields if f.name in names}

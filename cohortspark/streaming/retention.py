@@ -81,7 +81,7 @@ def track_returns(
 
 
 def _histories(activity: DataFrame) -> DataFrame:
-    """A stream of each user's ``days``, with the first of those in the batch as ``changed_from``."""
+    """A stream of each user's ``days``, and ``changed_from``: their first day in the batch."""
     # In a stream this is the batch's time. Should the clock be set back, all days count as changed.
     this_batch = -F.unix_micros(F.current_timestamp())
     changed_from = F.when(F.col("newest.batch") == this_batch, F.col("newest.activity_date"))

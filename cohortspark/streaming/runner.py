@@ -90,9 +90,10 @@ class StreamJob:
     def run(self, stream: DataFrame, apply_batch: BatchHandler) -> None:
         """Hand each batch of new or changed rows to ``apply_batch``, with the batch's number."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        writer = stream.writeStream.outputMode("update").foreachBatch(apply_batch).trigger(**trigger)
+        writer = stream.writeStream.outputMode("update").foreachBatch(apply_batch)
+        checkpoint = f"{self.folder}/checkpoints/main"
         with temporary_settings(self.spark, self._state_settings()):
-            query = writer.start(checkpointLocation=f"{self.folder}/checkpoints/main")
+            query = writer.trigger(**trigger).start(checkpointLocation=checkpoint)
         try:
             query.awaitTermination()
         finally:

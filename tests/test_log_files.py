@@ -87,7 +87,7 @@ def test_screening_in_the_reader_keeps_matches_that_cross_a_split(spark, tmp_pat
 
 
 @pytest.mark.parametrize("split_bytes", [64, 2**20])
-def test_a_quote_that_never_closes_fails_instead_of_swallowing_the_log(spark, tmp_path, split_bytes):
+def test_a_quote_that_never_closes_fails_at_any_split_size(spark, tmp_path, split_bytes):
     path = write(tmp_path / "log.csv", 'a,b\n1,"open\n' + "2,x\n" * 100)
     with tiny_splits(spark, split_bytes), pytest.raises(Exception, match="is a quote never closed"):
         logs.read_logs(spark, [path])

@@ -75,8 +75,9 @@ def test_load_delays(spark, tmp_path):
     loaded = datetime(2025, 3, 10, 2)
     rows = days({1: [20250309, 20250305, 20250231], 2: [20250309] * 2}, loaded_at=loaded)
     event = {"part_date": date(2025, 3, 10), "received_at": loaded}
+    folder = warehouse(tmp_path, user_active=rows, game_events=[event])
     assert_same_rows(
-        activity.load_delay_profile(spark, warehouse(tmp_path, user_active=rows, game_events=[event])),
+        activity.load_delay_profile(spark, folder),
         [("game_events", 0, 1, 1.0), ("user_active", 1, 3, 0.75), ("user_active", 5, 1, 1.0)],
     )
 
@@ -135,9 +136,10 @@ def test_the_summary_of_a_single_sheet_has_whole_rows(spark, tmp_path, caplog):
     sheet = tmp_path / "sheet.csv"
     sheet.write_text("num_day,actual_rr,actual_arpu,a.b\n1,1,2,first\n5,0.5,2,last\n")
     summary = ltv.ltv_summary(spark, str(sheet), output_dir=str(tmp_path / "out"))
+    later = [(day, "last", 3.0) for day in (7, 14, 30, 60, 90)]
     assert_same_rows(
         summary.select("milestone_day", "`a.b`", "predicted_ltv"),
-        [(1, "first", 2.0), (3, "first", 2.0), *[(day, "last", 3.0) for day in (7, 14, 30, 60, 90)]],
+        [(1, "first", 2.0), (3, "first", 2.0), *later],
     )
     assert "(7 rows, 9 columns)" in caplog.text
     assert len(read_delimited(only_export(tmp_path / "out"))[1]) == 2
