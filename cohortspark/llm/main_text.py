@@ -51,7 +51,7 @@ def train_on_labels(pages: DataFrame, sample_pages: int = 2000, seed: int = 0) -
 
 
 def train_on_layouts(
-    pages: DataFrame, sample_pages: int = 200, layouts: int = 1500, seed: int = 0
+    pages: DataFrame, sample_pages: int = 200, layouts: int = 2000, seed: int = 0
 ) -> Weights:
     """Train without labels: the prose of at most ``sample_pages`` pages, in random ``layouts``."""
     require_columns(pages, ["page_id", "html"], "The page table")

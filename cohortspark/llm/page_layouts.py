@@ -25,7 +25,7 @@ PARTS = {
     "advert": ("div", "ad ads advert advertisement sponsor sponsored promo ad-slot banner-ad"),
     "notice": ("dialog", "cookie consent notice alert cookie-banner gdpr popup modal paywall"),
     "form": ("form", "newsletter subscribe signup search login form contact respond"),
-    "comments": ("section", "comments comment-list discussion replies responses thread feedback"),
+    "comments": ("section", "comments comment comment-list discussion replies responses thread"),
     "comment": ("article", "comment reply comment-body response message user-comment cmt review"),
     "footer": ("footer", "footer site-footer foot bottom copyright legal colophon contentinfo"),
 }
@@ -89,7 +89,7 @@ class _Layout:
         bottom = self._some({self._footer: 0.9, self._form: 0.1, self._notice: 0.2})
         body = column if self._maybe(0.04) else top + middle + bottom
         if self._maybe(0.15):
-            body = self._as_table([[top], columns, [bottom]])
+            body = self._as_table([[top], columns, [self._footer()]])
         if self._maybe(0.03):
             body = f"<form>{body}</form>"
         while self._maybe(0.3):
@@ -116,7 +116,8 @@ class _Layout:
         else:
             body = self._paragraphs(self._chance.choice([1, 2, 2, 3, 4, 5, 7, 10, 15, 25]))
         body = self._part("body", body) if self._maybe(0.35) else body
-        after = self._some({self._share: 0.1, self._related: 0.05, self._comments: 0.1})
+        title += self._some({self._lookalike: 0.1})
+        after = self._some({self._share: 0.1, self._lookalike: 0.2, self._comments: 0.1})
         if self._maybe(0.06):
             return title + body + after
         if self._maybe(0.08):
@@ -135,9 +136,9 @@ class _Layout:
 
     def _insert(self) -> str:
         """What may stand between two paragraphs: more of the article, or an interruption."""
-        if self._maybe(0.25):
-            furniture = [self._advert] * 3 + [self._related, self._form, self._share, self._notice]
-            return self._chance.choice(furniture)()
+        if self._maybe(0.35):
+            furniture = [self._advert, self._advert, self._related, self._form, self._share]
+            return self._chance.choice(furniture + [self._lookalike] * 4)()
         kind = self._chance.choice(["h2", "h2", "h3", "ul", "ol", "blockquote", "pre", "table"])
         if kind in ("ul", "ol"):
             items = self._times(2, 5, lambda: self._content("li", self._text(2, 30, 0.5)))
@@ -163,6 +164,15 @@ class _Layout:
             words[start : start + 3] = [self._link(" ".join(words[start : start + 3]))]
         return f"<{tag}>{' '.join(words)}</{tag}>"
 
+    def _lookalike(self) -> str:
+        """Furniture that reads like the article, and that only its tag or its name gives away."""
+        part = self._chance.choice(["sidebar", "advert", "notice", "form", "comments", "footer"])
+        (tag, names), inner_tag = PARTS[part], self._chance.choice(["p", "p", "div", ""])
+        inner = self._times(1, 2, lambda: self._line(self._text(5, 60, 0.9), inner_tag))
+        if tag not in ("div", "section") and self._maybe(0.5):
+            return f"<{tag}>{inner}</{tag}>"
+        return f'<div class="{self._chance.choice(names.split())}">{inner}</div>'
+
     def _header(self) -> str:
         name = self._text(1, 3)
         inner = self._line(self._link(name) if self._maybe(0.5) else name, "h1", "div", "div", "")
@@ -226,8 +236,8 @@ class _Layout:
 
     def _footer(self) -> str:
         def notes() -> str:
-            text = f"{self._stock('footer', 1, 4)} {self._text(1, 25, 0.7)}"
-            return self._line(text, "", "p", "div")
+            text = f"{self._stock('footer', 1, 4)} {self._text(1, 35, 0.7)}"
+            return self._line(text, "", "", "p", "div")
 
         return self._part("footer", self._some({notes: 1, self._menu: 0.4}))
 
