@@ -172,13 +172,11 @@ def numbered_rows(records: DataFrame) -> DataFrame:
 
     Rows are counted within each split and then over the splits, so no file is sorted in one task.
     """
-    records = records.withColumn("split_id", F.col("position.split_id"))
-    running = F.sum("count").over(Window.partitionBy("file_id").orderBy("split_id"))
-    splits = records.groupBy("file_id", "split_id").count()
-    starts = splits.select("split_id", (running - F.col("count")).alias("row_no"))
-    in_split = F.row_number().over(Window.partitionBy("split_id").orderBy("position"))
-    numbered = records.join(starts, "split_id").withColumn("row_no", F.col("row_no") + in_split)
-    return numbered.drop("split_id")
+    records, keys = records.withColumn("split", F.col("position.split")), ["file_id", "split"]
+    running = F.sum("count").over(Window.partitionBy("file_id").orderBy("split"))
+    starts = records.groupBy(keys).count().select(*keys, (running - F.col("count")).alias("row_no"))
+    in_split = F.row_number().over(Window.partitionBy(keys).orderBy("position"))
+    return records.join(starts, keys).withColumn("row_no", F.col("row_no") + in_split).drop("split")
 
 
 def typed_cell(cell: Column, inferred_type: str) -> Column:

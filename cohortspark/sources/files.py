@@ -3,11 +3,13 @@
 import posixpath
 import re
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# How Hadoop describes a file.
+_FILE_STATUS = re.compile(r"; isDirectory=false;.*; modification_time=(?P<modified>-?\d+);")
 # Where this library and Spark keep output until it is complete.
 _UNFINISHED = re.compile(r"/(_draft-[0-9a-f]+|_temporary)(/|\Z)")
 
@@ -56,23 +58,20 @@ class Files:
         names = map(posixpath.basename, self._paths_of(system.listStatus(location)))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
-    def hidden_files(self, folder: str, wanted: Callable[[str], bool]) -> list[tuple[str, int]]:
-        """The ``wanted`` files that Spark's listing skips, with their times in milliseconds.
+    def modified_times(self, folder: str) -> Iterator[tuple[str, int]]:
+        """Each file below a folder with its time in milliseconds, except unfinished output.
 
-        These have a name, or lie in a subfolder, that starts with ``_`` or a dot. Unfinished output
-        is left out.
+        Unlike Spark's listing, this includes names that start with ``_`` or a dot.
         """
         system, location = self.resolve(folder)
-        root, found = system.makeQualified(location).toString().rstrip("/"), []
+        root = system.makeQualified(location).toString().rstrip("/")
         pattern = f"{literal_path(root)}/*"
         while paths := self._paths_of(entries := system.globStatus(self._path_class(pattern))):
-            for place, path in enumerate(paths):
-                below = path.removeprefix(root)
-                if re.search("/[_.]", below) and not _UNFINISHED.search(below) and wanted(path):
-                    if entries[place].isFile():
-                        found.append((path, entries[place].getModificationTime()))
+            for path, status in zip(paths, self._as_texts(entries), strict=True):
+                is_file = _FILE_STATUS.search(status)
+                if is_file and not _UNFINISHED.search(path.removeprefix(root)):
+                    yield path, int(is_file["modified"])
             pattern += "/*"
-        return found
 
     def readable(self, path: str) -> str:
         """A path by which Spark reads ``path``, even if that is a file with a hidden name.
@@ -147,9 +146,12 @@ class Files:
             self.move(draft, path)
 
     def _paths_of(self, entries) -> list[str]:
-        """Joined in the JVM, a listing takes one call instead of several for each entry."""
         if entries is None:
             return []
-        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
-        listing = getattr(self._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
+        file_util = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil")
+        return self._as_texts(file_util.stat2Paths(entries))
+
+    def _as_texts(self, array) -> list[str]:
+        """Joined in the JVM, a listing takes one call instead of several for each entry."""
+        listing = getattr(self._jvm, "scala.Predef").genericWrapArray(array).mkString("\0")
         return listing.split("\0") if listing else []

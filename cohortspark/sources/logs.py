@@ -9,6 +9,7 @@ into records (after Ge et al., "Speculative Distributed CSV Data Parsing", 2019)
 runs through whole splits, the first pass is repeated to fetch their text.
 """
 
+import re
 from collections.abc import Collection, Iterable, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
@@ -74,20 +75,12 @@ def newest_csv(spark: SparkSession, folder: str) -> str:
     """
     files = Files(spark)
     files.require(folder, "The log folder")
-    listing = spark.read.load(literal_path(folder), "binaryFile", recursiveFileLookup=True)
-    listing = listing.select("path", F.unix_millis("modificationTime").alias("modified"))
-    if hidden := files.hidden_files(folder, lambda path: ".csv" in path.lower()):
-        listing = listing.union(small_table(spark, hidden, listing.schema))
-    log_path = F.regexp_replace("path", rf"(?i)(\.(?:{'|'.join(FORMATS)}))/part-\d[^/]*\z", "$1")
-    newest = (
-        listing.select(log_path.alias("log_path"), "modified")
-        .where(F.lower("log_path").endswith(".csv"))
-        .orderBy(F.desc("modified"), "log_path")
-        .first()
-    )
+    part_of_export = re.compile(rf"(\.(?:{'|'.join(FORMATS)}))/part-\d[^/]*\Z", re.IGNORECASE)
+    logs = ((-time, part_of_export.sub(r"\1", path)) for path, time in files.modified_times(folder))
+    newest = min((log for log in logs if log[1].lower().endswith(".csv")), default=None)
     if newest is None:
         raise FileNotFoundError(f"There is no CSV file below {folder}")
-    return newest.log_path
+    return newest[1]
 
 
 def read_logs(
@@ -126,19 +119,25 @@ def read_logs(
             .repartition("file", "offset")
             .sortWithinPartitions("split_id", "line_no")
         )
-    headers = splits.where("split_id = file_id").select("file_id", "file_path", "header_line")
+    empty = set(locations) - {path for path, _ in figures["headers"]}
+    headers = small_table(
+        spark,
+        [*figures["headers"], *((path, "") for path in empty)],
+        "file_path string, header_line string",
+    ).select(_file_id().alias("file_id"), "*")
     return Logs(headers, _records(lines, splits, containing), figures["records"], figures["bytes"])
 
 
 def _first_pass(
     lines: DataFrame, named_logs: DataFrame, spanned: Collection[tuple[str, int]] = ()
-) -> tuple[DataFrame, dict[str, int]]:
-    """The table of splits, with its ``bytes``, its ``records`` and how many are ``spanned``."""
+) -> tuple[DataFrame, dict]:
+    """The splits, with their ``bytes``, ``records``, ``headers`` and how many are ``spanned``."""
     splits, figures = _assign_to_logs(_describe_splits(lines, spanned), named_logs), Observation()
     watched = splits.observe(
         figures,
         _total_bytes(splits).alias("bytes"),
         or_zero(F.sum("records")).alias("records"),
+        F.collect_set(F.struct("file_path", "header_line")).alias("headers"),
         F.count_if("is_spanned").alias("spanned"),
     )
     return materialize(watched), figures.get
@@ -230,7 +229,7 @@ def _describe_splits(lines: DataFrame, spanned: Collection[tuple[str, int]]) ->
 
 
 def _assign_to_logs(splits: DataFrame, named_logs: DataFrame) -> DataFrame:
-    """Number the splits and the logs. An empty log gets a row without a split."""
+    """Number the splits, and tell each its log and which ``part`` of the log its file is."""
     uri = _plain_uri(F.col("file"))
     depths = F.sequence(F.lit(1), F.size(F.split(uri, "/")))
     enclosing = F.transform(
@@ -238,18 +237,17 @@ def _assign_to_logs(splits: DataFrame, named_logs: DataFrame) -> DataFrame:
     )
     return (
         splits.withColumn("log_uri", F.explode(enclosing))
-        .join(named_logs, "log_uri", "right")
-        .fillna({"header_line": ""})
+        .join(F.broadcast(named_logs), "log_uri")
+        .withColumn("part", F.substr(uri, F.length("log_uri") + 1))
         # Numbers given after the last shuffle stay unique when a task is retried.
-        .repartition("file_path", "header_line")
-        .sortWithinPartitions("file_path", "header_line", "file", "offset")
-        .withColumn("split_id", F.monotonically_increasing_id())
-        .withColumn(
-            "file_id", F.min("split_id").over(Window.partitionBy("file_path", "header_line"))
-        )
+        .withColumns({"split_id": F.monotonically_increasing_id(), "file_id": _file_id()})
     )
 
 
+def _file_id() -> Column:
+    return F.xxhash64("file_path", "header_line")
+
+
 def _with_starts(lines: DataFrame, splits: DataFrame) -> DataFrame:
     """Tell each line its ``split_id``, and how that split starts and ends."""
     starts = splits.select("file", "offset", "split_id", "quoted", "has_header", "is_last")
@@ -265,11 +263,12 @@ def _records(lines: DataFrame, splits: DataFrame, containing: Sequence[str] | No
         partial(csv_lines.read_records, containing=containing), csv_lines.RECORDS_SCHEMA
     )
     whole = F.coalesce(F.when(F.col("continues"), F.concat("carried", "text")), "text")
-    return pieces.join(splits.select("split_id", "file_id", "carried"), "split_id").select(
+    split = F.struct("part", "offset").alias("split")
+    return pieces.join(splits.select("split_id", "file_id", "carried", split), "split_id").select(
         F.monotonically_increasing_id().alias("record_id"),
         "file_id",
         _without_return(whole).alias("record_text"),
-        F.struct("split_id", "number").alias("position"),
+        F.struct("split", "number").alias("position"),
     )
 
 

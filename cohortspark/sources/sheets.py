@@ -27,11 +27,10 @@ def read_sheets(spark: SparkSession, path: str, typed: str | None = None) -> Dat
 
     logs = read_logs(spark, [path])
     header = split_record(without_bom("header_line"))
-    filled = logs.files.where("header_line <> ''").coalesce(1)
-    least, greatest = filled.select(F.min(header), F.max(header)).first()
-    if least is None or least != greatest:
+    headers = logs.files.where("header_line <> ''").select(header).collect()
+    if not headers or any(other != headers[0] for other in headers):
         raise ValueError(f"The sheets in {path} must all have the same header")
-    names = unique_names(name or f"_c{at}" for at, name in enumerate(least))
+    names = unique_names(name or f"_c{at}" for at, name in enumerate(headers[0][0]))
     records = logs.records.where("record_text <> ''")
     cells = records.select(split_with_nulls("record_text").alias("cells"))
     sheets = cells.select(*[F.get("cells", at).alias(name) for at, name in enumerate(names)])
