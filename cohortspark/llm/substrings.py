@@ -52,17 +52,21 @@ def remove_repeats(docs: DataFrame, window: int = 35, bucket_bytes: int = 32 <<
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     buckets = max(size // bucket_bytes + 1, partitions)
 
-    index = keyed.drop("rest").mapInArrow(partial(_blocks_and_probes, block, buckets), _PACKS)
+    index = _packs(keyed.drop("rest"), partial(_blocks_and_probes, block, buckets))
     anchors = store(_chosen_runs(index, _hit_blocks, buckets), "anchors").frame
     # Both joins read this one shuffle of the texts.
     texts = keyed.repartition("key")
-    extend = partial(_extensions, block, window, buckets)
-    extensions = texts.join(anchors, "key").mapInArrow(extend, _PACKS)
+    extensions = _packs(texts.join(anchors, "key"), partial(_extensions, block, window, buckets))
     repeats = _chosen_runs(extensions, _repeated, buckets)
     schema = rest_and(keyed, f"text string, n_words long, n_removed long, spans {SPANS}")
     return unpack_rest(texts.join(repeats, "key", "left").mapInArrow(partial(_cut, window), schema))
 
 
+def _packs(texts: DataFrame, pack_chunks: Callable) -> DataFrame:
+    """What a chunk sends depends on which rows it has, so a retried task must cut the same ones."""
+    return texts.sortWithinPartitions("key").mapInArrow(pack_chunks, _PACKS)
+
+
 def _chosen_runs(
     packs: DataFrame, choose: Callable[[pa.Table], np.ndarray], buckets: int
 ) -> DataFrame:
