@@ -60,10 +60,10 @@ _COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
 _MEASURES = ("chars_per_token", "fallback_share", "entropy", "entropy_ratio")
 
 
-def judge_quality(
+def assess_quality(
     docs: DataFrame, vocabularies: Mapping[str, str], min_documents: int = 30
 ) -> DataFrame:
-    """Measure and judge each row of ``docs`` (doc_id, text, lang).
+    """Measure and assess each row of ``docs`` (doc_id, text, lang).
 
     ``vocabularies`` maps short names to ``.model`` or ``.tiktoken`` files. Words are separated by
     ASCII white space and tokenised one by one, so that layout does not count. The result has:
@@ -78,22 +78,22 @@ def judge_quality(
     Bands come from the distinct texts that pass the base rules: those of the row's language and
     script if there are ``min_documents``, else those of its script, else from ``SCRIPT_LIMITS``.
 
-    A null text has no words and null measures, and fails. A null language is judged by its script.
+    A null text has no words and null measures, and fails. A null language goes by its script.
     A value on the edge of a band is inside. Other columns are ignored.
     """
-    return _verdicts(docs, vocabularies, min_documents).drop("key")
+    return _assessed(docs, vocabularies, min_documents).drop("key")
 
 
 def drop_low_quality(
     docs: DataFrame, vocabularies: Mapping[str, str], min_documents: int = 30
 ) -> DataFrame:
-    """The rows of ``docs`` that ``judge_quality`` keeps, unchanged."""
-    rejected = _verdicts(docs, vocabularies, min_documents).where("NOT kept").select("key")
+    """The rows of ``docs`` that ``assess_quality`` keeps, unchanged."""
+    rejected = _assessed(docs, vocabularies, min_documents).where("NOT kept").select("key")
     rows = docs.select(row_key("lang").alias("key"), F.struct("*").alias("row"))
     return rows.join(store(rejected, "rejected").frame, "key", "left_anti").select("row.*")
 
 
-def _verdicts(docs: DataFrame, vocabularies: Mapping[str, str], min_documents: int) -> DataFrame:
+def _assessed(docs: DataFrame, vocabularies: Mapping[str, str], min_documents: int) -> DataFrame:
     measured = store(_measure(docs, vocabularies), "fertility").frame
     banded = {f"{name}_{measure}": measure for name in vocabularies for measure in BANDS}
     medians = Lookup(_medians(measured, list(banded), min_documents), ["script", "lang"], "bands")

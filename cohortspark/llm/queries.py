@@ -30,8 +30,8 @@ def quality_rules(
 ) -> DataFrame:
     """Each document's word counts and tokeniser fertility, and whether it is fit to keep."""
     docs = read_as_stored(spark, data_dir, "documents")
-    judged = fertility.judge_quality(docs, defaults.fertility_vocabularies(tokenizer_dir))
-    return judged.withColumn("reasons", F.array_join("reasons", ","))
+    assessed = fertility.assess_quality(docs, defaults.fertility_vocabularies(tokenizer_dir))
+    return assessed.withColumn("reasons", F.array_join("reasons", ","))
 
 
 def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,10 +25,12 @@ from cohortspark.llm.frames import ROW_KEY, keyed_texts, rest_and, store, unpack
 from cohortspark.llm.words import SPANS, Texts, Units, window_hashes
 
 _PLACE = np.dtype([("id", "i8"), ("tag", "i8"), ("place", "i4")])
-# An entry is ``settled`` if its own chunk has shown that it repeats.
+# An entry is ``settled`` if its own task has shown that it repeats.
 _BLOCK = np.dtype([("hash", "u4"), ("settled", "?"), *_PLACE.descr])
 _EXTENSION = np.dtype([("check", "u8"), *_BLOCK.descr])
 _PACKS = "bucket long, is_probe boolean, pack binary"
+# How many repeated windows a task remembers, so as not to send a witness with every chunk.
+_REMEMBERED = 50_000
 
 
 def remove_repeats(docs: DataFrame, window: int = 35, bucket_bytes: int = 32 << 20) -> DataFrame:
@@ -125,6 +127,7 @@ def _hit_blocks(bucket: pa.Table) -> np.ndarray:
 def _extensions(
     block: int, window: int, buckets: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
+    witnessed = np.empty((2, 0), np.uint64)
     for chunk in chunks(batches):
         words = Texts.of(chunk["text"]).words()
         firsts, ends = words.listed(chunk["firsts"]), words.listed(chunk["ends"])
@@ -133,8 +136,12 @@ def _extensions(
         starts = starts[starts + window <= words.first[words.owners[starts] + 1]]
         hashes, checks = (window_hashes(half, window)[starts] for half in words.hashes())
 
+        earlier, both = witnessed.shape[1], np.hstack([witnessed, [hashes, checks]])
+        witness, settled = (flags[earlier:] for flags in _first_and_repeated(*both))
+        witnessed = both[:, np.r_[np.ones(earlier, bool), witness & settled]][:, -_REMEMBERED:]
+
         extensions = _entries(_EXTENSION, chunk, words, starts)
-        witness, extensions["settled"] = _first_and_repeated(hashes, checks)
+        extensions["settled"] = settled
         extensions["hash"], extensions["check"] = hashes * witness, checks * witness
         yield _pack(extensions, np.where(witness, hashes, extensions["tag"].view("u8")), buckets)
 

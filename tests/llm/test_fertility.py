@@ -5,7 +5,7 @@ import pytest
 import sentencepiece
 
 from cohortspark.llm import defaults, queries
-from cohortspark.llm.fertility import drop_low_quality, judge_quality
+from cohortspark.llm.fertility import drop_low_quality, assess_quality
 from cohortspark.session import temporary_settings
 from tests.llm.corpus import NO_BROADCASTS, documents, odd_texts, prose, words_of
 from tests.support import assert_same_rows, table_rows
@@ -44,18 +44,19 @@ def texts():
 
 
 @pytest.fixture(scope="module")
-def judged(spark, texts):
+def assessed(spark, texts):
     with temporary_settings(spark, NO_BROADCASTS):
-        return judge_quality(documents(spark, texts), defaults.fertility_vocabularies()).collect()
+        return assess_quality(documents(spark, texts), defaults.fertility_vocabularies()).collect()
 
 
-def test_base_counts_of_odd_rows_match_brute_force(texts, judged):
-    assert_same_rows([row[:7] for row in judged], [(row[0], *base_counts(row[1])) for row in texts])
-    assert not any(row.kept for row in judged if row.base_failed)
+def test_base_counts_of_odd_rows_match_brute_force(texts, assessed):
+    expected = [(row[0], *base_counts(row[1])) for row in texts]
+    assert_same_rows([row[:7] for row in assessed], expected)
+    assert not any(row.kept for row in assessed if row.base_failed)
 
 
-def test_measures_match_the_tokenizer(judged):
-    rows = {row.doc_id: row for row in judged}
+def test_measures_match_the_tokenizer(assessed):
+    rows = {row.doc_id: row for row in assessed}
     model = sentencepiece.SentencePieceProcessor(defaults.fertility_vocabularies()["piece"])
     for doc_id, text in JUNK.items():
         row, ids = rows[doc_id], model.encode(text)
@@ -66,16 +67,16 @@ def test_measures_match_the_tokenizer(judged):
     assert rows[1].piece_entropy is None
 
 
-def test_each_kind_of_junk_leaves_its_own_band(judged):
-    reasons = {row.doc_id: row.reasons for row in judged if not row.kept}
+def test_each_kind_of_junk_leaves_its_own_band(assessed):
+    reasons = {row.doc_id: row.reasons for row in assessed if not row.kept}
     assert "piece_chars_per_token" in reasons[1001]
     assert {"piece_fallback_share", "byte_fallback_share"} <= set(reasons[1002])
     assert "byte_entropy_ratio" in reasons[1003]
 
 
-def test_a_rare_script_and_a_null_language_are_judged_by_wider_bands(judged):
-    verdicts = {row.doc_id: (row.script, row.kept) for row in judged}
-    assert (verdicts[1004], verdicts[1005]) == (("Cyrillic", True), ("Latin", True))
+def test_a_rare_script_and_a_null_language_are_assessed_by_wider_bands(assessed):
+    outcomes = {row.doc_id: (row.script, row.kept) for row in assessed}
+    assert (outcomes[1004], outcomes[1005]) == (("Cyrillic", True), ("Latin", True))
 
 
 def test_dropping_tells_apart_rows_that_share_an_id(spark):
@@ -87,7 +88,7 @@ def test_dropping_tells_apart_rows_that_share_an_id(spark):
 
 
 def test_an_empty_table_stays_empty(spark):
-    assert judge_quality(documents(spark, []), defaults.fertility_vocabularies()).collect() == []
+    assert assess_quality(documents(spark, []), defaults.fertility_vocabularies()).collect() == []
 
 
 def test_the_job_agrees_with_the_labels_of_the_sample(spark, sample_dir):

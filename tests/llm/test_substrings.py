@@ -7,6 +7,7 @@ import pytest
 
 from cohortspark.llm import queries
 from cohortspark.llm.substrings import remove_repeats
+from cohortspark.session import temporary_settings
 from tests.llm.corpus import cut, documents, odd_texts, runs_of, words_of
 from tests.support import assert_same_rows, table_rows
 
@@ -32,9 +33,11 @@ def cleaned(docs, *settings):
     return [(r.doc_id, r.text, r.n_words, r.n_removed, list(map(tuple, r.spans))) for r in rows]
 
 
-def test_odd_rows_match_brute_force(spark):
+@pytest.mark.parametrize("chunk_rows", [3, 10_000])
+def test_odd_rows_match_brute_force(spark, chunk_rows):
     texts = odd_texts()
-    assert_same_rows(cleaned(documents(spark, texts)), brute_force(texts, 35))
+    with temporary_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": chunk_rows}):
+        assert_same_rows(cleaned(documents(spark, texts)), brute_force(texts, 35))
 
 
 @pytest.mark.parametrize("window", [1, 10, 11])
