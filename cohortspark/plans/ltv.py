@@ -4,6 +4,7 @@ import logging
 from collections.abc import Sequence
 from datetime import date
 from decimal import Decimal
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -83,7 +84,8 @@ def _report_on_sheets(
     output_dir: str | None,
 ) -> tuple[DataFrame, DataFrame]:
     """Project the sheets once and export the report; return it and its milestone summary."""
-    sheets = read_sheets(spark, input_path, typed="row_id bigint, cohort_id bigint")
+    validate = partial(validation.type_ltv_sheets, keep_blanks=keep_blanks)
+    sheets = read_sheets(spark, input_path, "row_id bigint, cohort_id bigint", validate)
     keys = [key for key in COHORT if key in sheets.columns] if keys is None else keys
     cohorts = validation.ltv_series(sheets, keys, keep_blanks)
     projection = ltv.project_ltv(cohorts, ecpnu, net_rate).materialized()

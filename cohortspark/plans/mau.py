@@ -40,7 +40,8 @@ def mau_forecast_report(
     are the columns that tell segments apart: by default ``segment_id``, and without that column
     all rows are one segment. ``growth`` scales the expected new users.
     """
-    sheets = read_sheets(spark, input_path, typed="row_id bigint, segment_id bigint")
+    typed = "row_id bigint, segment_id bigint"
+    sheets = read_sheets(spark, input_path, typed, validation.type_mau_sheets)
     keys = [key for key in SEGMENT if key in sheets.columns] if keys is None else keys
     forecast = mau.history_and_forecast(validation.mau_series(sheets, keys), months, growth)
     report = deliver(with_first(forecast.drop(ROW_ID), [*keys, "seq"]), "mau_forecast", output_dir)

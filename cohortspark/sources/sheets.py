@@ -1,5 +1,7 @@
 """Read the models' input: analysts' CSV sheets, or the Parquet tables that other jobs build."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -11,19 +13,25 @@ from cohortspark.sources.logs import read_logs
 from cohortspark.sources.workspace import materialize
 
 
-def read_sheets(spark: SparkSession, path: str, typed: str | None = None) -> DataFrame:
+def read_sheets(
+    spark: SparkSession,
+    path: str,
+    typed: str | None = None,
+    validate: Callable[[DataFrame], DataFrame] = lambda sheets: sheets,
+) -> DataFrame:
     """Read a Parquet table, a CSV file, or a folder tree of CSV files with the same header.
 
     CSV cells stay text, as they were typed, for the validation to judge. ``typed`` declares the
     columns that must not, as in ``"row_id bigint"``; those that the header lacks are ignored.
     A file with another header fails the read instead of shifting cells between columns. An
     empty or absent cell is null, but a quoted empty one is empty text. Files of any size are read
-    in parallel splits, and parsed once however often the result is used.
+    in parallel splits. They are parsed and put through ``validate`` only once, however often the
+    result is used.
     """
     files = Files(spark)
     files.require(path, "The sheet input")
     if any(name.endswith(".parquet") for name in files.names(path)):
-        return spark.read.parquet(literal_path(path))
+        return validate(spark.read.parquet(literal_path(path)))
 
     logs = read_logs(spark, [path])
     header = split_record(without_bom("header_line"))
@@ -32,8 +40,9 @@ def read_sheets(spark: SparkSession, path: str, typed: str | None = None) -> Dat
         raise ValueError(f"The sheets in {path} must all have the same header")
     names = unique_names(name or f"_c{at}" for at, name in enumerate(headers[0][0]))
     records = logs.records.where("record_text <> ''")
-    cells = records.select(split_with_nulls("record_text").alias("cells"))
+    # Passing the cells through a generator keeps later filters from splitting the record again.
+    cells = records.select(F.explode(F.array(split_with_nulls("record_text"))).alias("cells"))
     sheets = cells.select(*[F.get("cells", at).alias(name) for at, name in enumerate(names)])
     fields = T.StructType.fromDDL(typed) if typed else []
     casts = {f.name: named(f.name).cast(f.dataType) for f in fields if f.name in names}
-    return materialize(sheets.withColumns(casts))
+    return materialize(validate(sheets.withColumns(casts)))
