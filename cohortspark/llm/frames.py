@@ -16,6 +16,8 @@ ROW_KEY = "struct<id long, tag long>"
 
 _LAST_ID = (1 << 63) - 1
 _DROP_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+# By default Parquet would hold a hundred rows in memory at once, whatever their size.
+_SMALL_ROW_GROUPS = {"parquet.block.size": 4 << 20, "parquet.page.size.row.check.min": 1}
 
 
 def row_key(*content: str) -> Column:
@@ -62,18 +64,19 @@ class Stored:
     figures: dict[str, int]
 
 
-def store(rows: DataFrame, label: str, **figures: Column) -> Stored:
+def store(rows: DataFrame, label: str, large_rows: bool = False, **figures: Column) -> Stored:
     """Write rows to the shared folder, where they outlive any executor, and cut their lineage.
 
     ``figures`` are sums or counts to take on the way; ``rows`` is always among them. The shuffle
-    files behind the rows are released at once.
+    files behind the rows are released at once. ``large_rows`` is for rows of megabytes each.
     """
     spark, observed = rows.sparkSession, Observation()
     path = fresh_folder(spark, label)
     figures = {"rows": F.count(F.lit(1)), **figures}
     watched = rows.observe(observed, *[value.alias(name) for name, value in figures.items()])
     with temporary_settings(spark, _DROP_SHUFFLE_FILES):
-        watched.write.parquet(path, compression="zstd")
+        options = _SMALL_ROW_GROUPS if large_rows else {}
+        watched.write.options(**options).parquet(path, compression="zstd")
     frame = spark.read.schema(rows.schema).parquet(literal_path(path))
     return Stored(frame, {name: value or 0 for name, value in observed.get.items()})
 

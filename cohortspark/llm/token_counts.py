@@ -56,7 +56,8 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, common_bytes: int = 16 <<
 
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     counted = texts.mapInArrow(partial(_frequencies, tokenizer), _CHUNKS)
-    by_chunk = store(counted.withColumn("chunk", F.monotonically_increasing_id()), "pre-tokens")
+    numbered = counted.withColumn("chunk", F.monotonically_increasing_id())
+    by_chunk = store(numbered, "pre-tokens", large_rows=True)
     pieces = store(
         by_chunk.frame.select(F.inline(F.arrays_zip("pre_tokens", "holders")))
         .groupBy(F.col("pre_tokens").alias("pre_token"))

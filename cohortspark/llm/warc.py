@@ -85,7 +85,8 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
 
     ``payload_bytes`` and ``payload_digest`` are those of the full payload. A revisit has a null
     ``payload`` and ``refers_to`` the page id of its response. ``archive``, ``offset`` and
-    ``length`` locate the record's frame. A damaged archive fails the job with its name.
+    ``length`` locate the record's frame. A task holds an archive in memory while it reads it, and
+    a damaged one fails the job with its name.
     """
     Files(spark).require(folder, "The archive folder")
     reader = spark.read.format("binaryFile").option("pathGlobFilter", f"*{SUFFIX}")
