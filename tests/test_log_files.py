@@ -149,6 +149,12 @@ def test_the_newest_csv_is_searched_and_reported(spark, tmp_path, caplog):
     )
 
 
+def test_the_newest_log_may_be_an_empty_file(spark, tmp_path):
+    write(tmp_path / "empty.csv", "")
+    found = jobs.search_newest_log(spark, str(tmp_path), ids=["1"])
+    assert_same_rows(found, [("1", None, None, 0, 1)])
+
+
 def test_an_export_folder_counts_as_one_log(spark, tmp_path):
     write(tmp_path / "old.csv", "a\n", modified=1000)
     for part in range(3):
