@@ -21,6 +21,9 @@ EXTRA_COLUMN_PREFIX = "Column_"
 # A doubled quote is one quoted stretch right after another. Their repeat is possessive, so
 # matching takes linear time and no stack on very long cells.
 _CELL = r',((?:"[^"]*"?)*+[^,]*)'
+# The same cells, up to a line break outside quotes; and a record whose last quote stays open.
+_RECORD = r'\G(?!\z)((?:"[^"]*+"?)*+[^,\n]*+(?:,(?:"[^"]*+"?)*+[^,\n]*+)*+)\n?'
+_OPEN_RECORD = r'\A(?:(?:"[^"]*+")*+(?!")[^,]*+,)*+(?:"[^"]*+")*+"[^"]*+\z'
 
 
 def _unquote(cell: Column) -> Column:
@@ -38,6 +41,17 @@ def _raw_cells(record: Column) -> Column:
     return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_CELL), 1)
 
 
+def split_file(text: Column | str) -> Column:
+    """The raw records of a whole CSV text, the header first."""
+    lines = F.regexp_replace(without_bom(text), r"\n\z", "")
+    return F.regexp_extract_all(lines, F.lit(_RECORD), 1)
+
+
+def ends_in_quotes(record: Column | str) -> Column:
+    """Whether a record stops inside a quoted cell."""
+    return as_column(record).rlike(_OPEN_RECORD)
+
+
 def split_record(record: Column | str) -> Column:
     """The cells of one CSV record, unquoted and untrimmed. A backslash is an ordinary character."""
     record = as_column(record)

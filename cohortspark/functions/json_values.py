@@ -15,12 +15,14 @@ def with_json_value(rows: DataFrame, text: str, name: str) -> DataFrame:
     """Add the variant column ``name``: the JSON value that ``text`` holds, or null if it is broken.
 
     Of repeated members in an object, the last counts. Spark accepts those only under a session
-    setting, so the few well-formed objects that it refuses are rewritten and parsed again.
+    setting. Without it, the few well-formed objects that it refuses are rewritten and parsed again.
     """
-    refused = F.when(F.isnull(name) & F.json_object_keys(text).isNotNull(), F.col(text))
-    second_try = _parse(F.arrow_udf(_without_repeats, T.StringType())(refused))
     # Generators keep Spark from copying the parsing into later steps and filters.
     parsed = rows.withColumn(name, F.explode(_parse(F.col(text))))
+    if rows.sparkSession.conf.get("spark.sql.variant.allowDuplicateKeys") == "true":
+        return parsed
+    refused = F.when(F.isnull(name) & F.json_object_keys(text).isNotNull(), F.col(text))
+    second_try = _parse(F.arrow_udf(_without_repeats, T.StringType())(refused))
     return parsed.withColumn(name, F.explode(F.nvl2(name, F.array(name), second_try)))
 
 

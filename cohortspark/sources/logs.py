@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortspark.functions import csv_lines
+from cohortspark.functions.csv_cells import ends_in_quotes, split_file
 from cohortspark.functions.numbers import or_zero
 from cohortspark.sources.exports import FORMATS
 from cohortspark.sources.files import Files, literal_path
@@ -31,6 +32,10 @@ MAX_BROADCAST_BYTES = 256 * 2**20
 MAX_RECORD_BYTES = 2**30
 # A download may be cut off inside a cell. If more lines follow, the quote is a stray one.
 MAX_CUT_OFF_LINES = 50
+# The most that is read as whole texts, however large splits may be.
+MAX_UNSPLIT_BYTES = 16 * 2**20
+
+_NEVER_CLOSED = "A record in %s does not end; is a quote never closed?"
 
 
 @dataclass(frozen=True)
@@ -128,6 +133,26 @@ def read_logs(
     return Logs(headers, _records(lines, splits, containing), figures["records"], figures["bytes"])
 
 
+def read_headers_and_records(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+    """The ``header_line`` and ``record_text`` values of ``read_logs``, blank lines aside.
+
+    Input that fits in one split has no boundary to find, so it is cut into records in one pass.
+    """
+    system, location = Files(spark).resolve(path)
+    split_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    if system.getContentSummary(location).getLength() > min(split_bytes, MAX_UNSPLIT_BYTES):
+        logs = read_logs(spark, [path])
+        return logs.files.select("header_line"), logs.records.select("record_text")
+    texts = spark.read.text(literal_path(path), wholetext=True, recursiveFileLookup=True)
+    pieces = F.posexplode(split_file(F.make_valid_utf8("value"))).alias("number", "raw")
+    rows, raw = texts.select("_metadata.file_path", pieces), F.col("raw")
+    complaint = F.raise_error(F.format_string(_NEVER_CLOSED, "file_path"))
+    is_stray = raw.contains("\n") & _has_many_lines(raw) & ends_in_quotes(raw)
+    record = F.when(is_stray, complaint).otherwise(_without_return(raw))
+    headers = rows.where("number = 0").select(record.alias("header_line"))
+    return headers, rows.where("number > 0").select(record.alias("record_text"))
+
+
 def _first_pass(
     lines: DataFrame, named_logs: DataFrame, spanned: Collection[tuple[str, int]] = ()
 ) -> tuple[DataFrame, dict]:
@@ -214,8 +239,8 @@ def _describe_splits(lines: DataFrame, spanned: Collection[tuple[str, int]]) ->
     header = F.max(F.when(F.col("has_header"), first_record)).over(Window.partitionBy("file"))
     is_cut_off = is_last & F.col("tail").isNotNull()
     unfinished = F.concat_ws("", F.when(ends_none, F.col("carried")), "tail")
-    is_stray = is_cut_off & (F.regexp_count(unfinished, F.lit("\n")) > MAX_CUT_OFF_LINES)
-    complaint = F.format_string("A record in %s does not end; is a quote never closed?", "file")
+    is_stray = is_cut_off & _has_many_lines(unfinished)
+    complaint = F.format_string(_NEVER_CLOSED, "file")
     fail = F.when(is_stray | (F.col("spanned_bytes") > MAX_RECORD_BYTES), F.raise_error(complaint))
     header_lines = (F.col("has_header") & (first_record != "")).cast("int")
     return splits.select(
@@ -272,6 +297,10 @@ def _records(lines: DataFrame, splits: DataFrame, containing: Sequence[str] | No
     )
 
 
+def _has_many_lines(record: Column) -> Column:
+    return F.regexp_count(record, F.lit("\n")) > MAX_CUT_OFF_LINES
+
+
 def _without_return(record: Column) -> Column:
     """Drop what is left of a Windows line end."""
     return F.when(record.endswith("\r"), F.left(record, F.length(record) - 1)).otherwise(record)

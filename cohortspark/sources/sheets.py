@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 from cohortspark.functions.columns import named, unique_names
 from cohortspark.functions.csv_cells import split_record, split_with_nulls, without_bom
 from cohortspark.sources.files import Files, literal_path
-from cohortspark.sources.logs import read_logs
+from cohortspark.sources.logs import read_headers_and_records
 from cohortspark.sources.workspace import materialize
 
 
@@ -24,8 +24,8 @@ def read_sheets(
     CSV cells stay text, as they were typed, for the validation to judge. ``typed`` declares the
     columns that must not, as in ``"row_id bigint"``; those that the header lacks are ignored.
     A file with another header fails the read instead of shifting cells between columns. An
-    empty or absent cell is null, but a quoted empty one is empty text. Files of any size are read
-    in parallel splits. They are parsed and put through ``validate`` only once, however often the
+    empty or absent cell is null, but a quoted empty one is empty text. Large files are read in
+    parallel splits. Rows are parsed and put through ``validate`` only once, however often the
     result is used.
     """
     files = Files(spark)
@@ -33,13 +33,13 @@ def read_sheets(
     if any(name.endswith(".parquet") for name in files.names(path)):
         return validate(spark.read.parquet(literal_path(path)))
 
-    logs = read_logs(spark, [path])
+    header_lines, records = read_headers_and_records(spark, path)
     header = split_record(without_bom("header_line"))
-    headers = logs.files.where("header_line <> ''").select(header).collect()
+    headers = header_lines.where("header_line <> ''").select(header).collect()
     if not headers or any(other != headers[0] for other in headers):
         raise ValueError(f"The sheets in {path} must all have the same header")
     names = unique_names(name or f"_c{at}" for at, name in enumerate(headers[0][0]))
-    records = logs.records.where("record_text <> ''")
+    records = records.where("record_text <> ''")
     # Passing the cells through a generator keeps later filters from splitting the record again.
     cells = records.select(F.explode(F.array(split_with_nulls("record_text"))).alias("cells"))
     sheets = cells.select(*[F.get("cells", at).alias(name) for at, name in enumerate(names)])

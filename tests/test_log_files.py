@@ -91,6 +91,26 @@ def test_a_quote_that_never_closes_fails_at_any_split_size(spark, tmp_path, spli
     path = write(tmp_path / "log.csv", 'a,b\n1,"open\n' + "2,x\n" * 100)
     with tiny_splits(spark, split_bytes), pytest.raises(Exception, match="is a quote never closed"):
         logs.read_logs(spark, [path])
+    with tiny_splits(spark, split_bytes), pytest.raises(Exception, match="is a quote never closed"):
+        sheets.read_sheets(spark, path)
+
+
+def test_any_text_gives_the_same_records_in_one_split_as_in_many(spark, tmp_path):
+    # Deliberately garbled files, made up for the test.
+    random = Random(0)
+    pieces = [b'"', b'"', b",", b"\n", b"\r\n", b"\r", b"a", b" ", b"\0", b"\xff"]
+    for number in range(80):
+        start = b"\xef\xbb\xbf" * (number % 4 == 0)
+        text = start + b"".join(random.choices(pieces, k=random.randrange(40)))
+        write(tmp_path / f"folder{number % 3}" / f"{number}.csv", text)
+
+    def read(split_bytes: int) -> tuple[set, list]:
+        with tiny_splits(spark, split_bytes):
+            headers, records = logs.read_headers_and_records(spark, str(tmp_path))
+            filled = records.where("record_text <> ''").collect()
+            return set(headers.where("header_line <> ''").collect()), sorted(filled)
+
+    assert read(2**20) == read(11)
 
 
 @pytest.mark.parametrize("split_bytes", [41, 2**20])
