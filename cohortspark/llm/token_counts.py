@@ -8,8 +8,7 @@ The join has two halves. The commonest pre-tokens, up to a size limit, are broad
 where the frequencies lie. All others go through a shuffle join, in which no key can be hot.
 """
 
-import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -18,13 +17,12 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from cohortspark.functions.columns import require_columns
 from cohortspark.llm.batches import WordMemo, chunks
 from cohortspark.llm.frames import store
+from cohortspark.llm.pre_tokens import PreTokenizer, pre_tokenizer_class
 from cohortspark.llm.vocabularies import broadcast_vocabulary
-from cohortspark.llm.words import WHITE_SPACE, Texts, Units
 
 # One row for each chunk of documents. ``frequencies`` is a sparse matrix of documents by
 # ``pre_tokens``, and ``holders`` says how many of the documents hold each pre-token.
@@ -35,36 +33,35 @@ _CHUNKS = (
 # A document's sum over the common pre-tokens, or one of its rare pre-tokens with its frequency.
 _TERMS = "chunk long, row long, doc_id long, n_bytes long, pre_token string, amount long"
 
-# In UTF-8, the last but one byte of every white-space character beyond ASCII is one of these.
-_WIDE_SPACE_BYTES = b"\xc2\x9a\x80\x81"
-
 
 def count_tokens(docs: DataFrame, tokenizer_path: str, common_bytes: int = 16 << 20) -> DataFrame:
     """``doc_id``, ``n_bytes`` and ``n_tokens`` for each row of ``docs`` (doc_id, text).
 
-    ``tokenizer_path`` is a JSON file of the ``tokenizers`` library. The counts are the library's
-    own without added tokens, truncation or padding; a special string within a text is one token.
-    At most ``common_bytes`` of pre-tokens are broadcast, which does not change the counts.
+    ``tokenizer_path`` is a ``.json`` file of ``tokenizers``, a ``.model`` of ``sentencepiece`` or
+    a ``.tiktoken`` rank file. The counts are the library's own without added tokens, truncation or
+    padding. A special string within a text is one token for a ``.json`` file, and ordinary text for
+    the others. At most ``common_bytes`` of pre-tokens are broadcast, which changes no count.
 
     A null text counts 0. Rows with a null or repeated id are counted one by one, and other columns
     are ignored.
     """
     require_columns(docs, ["doc_id", "text"], "The document table")
-    spark = docs.sparkSession
-    tokenizer = broadcast_vocabulary(spark, tokenizer_path)
-    _PreTokenizer(tokenizer.value).require_independent_words()
+    spark, kind = docs.sparkSession, pre_tokenizer_class(tokenizer_path)
+    content = broadcast_vocabulary(spark, tokenizer_path)
+
+    def load() -> PreTokenizer:
+        return kind(content.value)
 
+    load().require_independent_words()
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    counted = texts.mapInArrow(partial(_frequencies, tokenizer), _CHUNKS)
+    counted = texts.mapInArrow(partial(_frequencies, load), _CHUNKS)
     numbered = counted.withColumn("chunk", F.monotonically_increasing_id())
     by_chunk = store(numbered, "pre-tokens", large_rows=True)
     pieces = store(
         by_chunk.frame.select(F.inline(F.arrays_zip("pre_tokens", "holders")))
         .groupBy(F.col("pre_tokens").alias("pre_token"))
         .agg(F.floor(4 * F.log2(F.sum("holders"))).alias("commonness"))
-        .mapInArrow(
-            partial(_count_pieces, tokenizer), "pre_token string, commonness long, pieces long"
-        ),
+        .mapInArrow(partial(_count_pieces, load), "pre_token string, commonness long, pieces long"),
         "piece-counts",
     ).frame
 
@@ -98,65 +95,14 @@ def _rare_up_to(pieces: DataFrame, common_bytes: int) -> int:
     return -1
 
 
-class _PreTokenizer:
-    """The steps of a tokenizer, taken apart: special strings, normaliser, splitter and model."""
-
-    def __init__(self, content: bytes) -> None:
-        self._tokenizer = tokenizer = Tokenizer.from_buffer(content)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        if tokenizer.pre_tokenizer is None:
-            raise ValueError("The tokenizer does not split texts into pre-tokens")
-        self._normalize = tokenizer.normalizer.normalize_str if tokenizer.normalizer else str
-        self._split = tokenizer.pre_tokenizer.pre_tokenize_str
-        self._tokenize = tokenizer.model.tokenize
-        self._specials = {token.content for token in tokenizer.get_added_tokens_decoder().values()}
-        longest_first = map(re.escape, sorted(self._specials, key=len, reverse=True))
-        self._around_specials = re.compile(f"({'|'.join(longest_first) or '(?!)'})").split
-
-    def pre_tokens(self, text: str) -> list[str]:
-        found = []
-        for part in self._around_specials(text):
-            if part in self._specials:
-                found.append(part)
-            elif part:
-                found += [pre_token for pre_token, _ in self._split(self._normalize(part))]
-        return found
-
-    def pieces(self, pre_token: str) -> int:
-        return 1 if pre_token in self._specials else len(self._tokenize(pre_token))
-
-    def require_independent_words(self) -> None:
-        """Refuse a tokenizer whose count for a text is not the sum over the text's words."""
-        specials = "".join(f" {special} x{special.upper()}" for special in sorted(self._specials))
-        text = f"It's 12,5  Größen\n\nof\tthe 世界 .  in a{specials} end \n"
-        codes, words = _spaced_words(Texts.of(pa.array([text]))).encode()
-        words = [word.decode() for word in words.take(codes).to_pylist()]
-        parts = [part for word in words for part in self.pre_tokens(word)]
-        expected = len(self._tokenizer.encode(text, add_special_tokens=False))
-        if parts != self.pre_tokens(text) or sum(map(self.pieces, parts)) != expected:
-            raise ValueError("The tokenizer's pre-tokens depend on text beyond white space")
-
-
-def _spaced_words(texts: Texts) -> Units:
-    """Words with the white space before them. No pre-token reaches from one into the next."""
-    space = texts.is_among(WHITE_SPACE)
-    maybe_space = space.copy()
-    maybe_space[1:] |= texts.is_among(_WIDE_SPACE_BYTES)[:-1]
-    cut = np.zeros(len(space) + 1, bool)
-    cut[1:-1] = space[1:] & ~maybe_space[:-1]
-    cut[texts.offsets] = True
-    bounds = np.flatnonzero(cut)
-    return Units(texts, bounds[:-1], bounds[1:])
-
-
 def _frequencies(
-    tokenizer: Broadcast, batches: Iterator[pa.RecordBatch]
+    load: Callable[[], PreTokenizer], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    split = _PreTokenizer(tokenizer.value).pre_tokens
+    tokenizer = load()
+    split = tokenizer.pre_tokens
     pre_tokens_of = WordMemo(lambda words: list(map(split, words)), pa.list_(pa.string()))
     for chunk in chunks(batches):
-        words = _spaced_words(Texts.of(chunk["text"]))
+        words = tokenizer.words(chunk["text"])
         codes, distinct = words.encode()
         by_word = pre_tokens_of(distinct)
         encoded = by_word.flatten().dictionary_encode()
@@ -166,7 +112,7 @@ def _frequencies(
         cells, counts = np.unique(rows * width + slots.flatten().to_numpy(), return_counts=True)
         lists = {
             "doc_ids": chunk["doc_id"],
-            "n_bytes": np.diff(words.texts.offsets),
+            "n_bytes": pc.binary_length(chunk["text"]).fill_null(0).cast(pa.int64()),
             "pre_tokens": encoded.dictionary,
             "holders": np.bincount(cells % width).astype(np.int32),
         }
@@ -191,11 +137,11 @@ def _unpack_matrix(packed: bytes) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _count_pieces(
-    tokenizer: Broadcast, batches: Iterator[pa.RecordBatch]
+    load: Callable[[], PreTokenizer], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     pieces = None
     for batch in batches:
-        pieces = pieces or _PreTokenizer(tokenizer.value).pieces
+        pieces = pieces or load().pieces
         counts = np.fromiter(map(pieces, batch["pre_token"].to_numpy(False)), np.int64)
         yield batch.append_column("pieces", pa.array(counts))
 

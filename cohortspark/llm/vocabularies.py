@@ -33,6 +33,19 @@ def broadcast_vocabulary(spark: SparkSession, path: str) -> Broadcast:
     return spark.sparkContext.broadcast(Path(path).read_bytes())
 
 
+def read_ranks(content: bytes) -> dict[bytes, int]:
+    """The tokens of a ``.tiktoken`` file, with their ranks."""
+    fields = content.split()
+    return dict(zip(map(base64.b64decode, fields[0::2]), map(int, fields[1::2])))
+
+
+def rank_encoding(ranks: dict[bytes, int]) -> tiktoken.Encoding:
+    """The byte-pair encoding with these ranks and no special tokens."""
+    return tiktoken.Encoding(
+        "ranks", pat_str=RANK_FILE_PATTERN, mergeable_ranks=ranks, special_tokens={}
+    )
+
+
 @dataclass(frozen=True)
 class WordEncoder:
     """Gives the token ids of words, each as it is spelled after a space.
@@ -60,11 +73,8 @@ def _sentencepiece_encoder(content: bytes) -> WordEncoder:
 
 
 def _rank_file_encoder(content: bytes) -> WordEncoder:
-    fields = content.split()
-    ranks = dict(zip(map(base64.b64decode, fields[0::2]), map(int, fields[1::2])))
-    encode = tiktoken.Encoding(
-        "ranks", pat_str=RANK_FILE_PATTERN, mergeable_ranks=ranks, special_tokens={}
-    ).encode_ordinary
+    ranks = read_ranks(content)
+    encode = rank_encoding(ranks).encode_ordinary
     is_fallback = np.zeros(max(ranks.values()) + 1, bool)
     is_fallback[list(ranks.values())] = ["�" in t.decode(errors="replace") for t in ranks]
     return WordEncoder(lambda words: [encode(" " + word) for word in words], is_fallback)

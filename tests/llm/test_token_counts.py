@@ -1,26 +1,41 @@
 import random
+from functools import partial
+from pathlib import Path
 
 import pytest
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer, pre_tokenizers
 
 from cohortspark.llm import queries
 from cohortspark.llm.token_counts import count_tokens
-from cohortspark.llm.vocabularies import vocabulary_path
+from cohortspark.llm.vocabularies import rank_encoding, read_ranks, vocabulary_path
 from tests.llm.corpus import documents, odd_texts
 from tests.support import assert_same_rows, table_rows
 
 PIECES = [*"ab1 \n\t'.  　\u0085́Σİ世😀\x1c", "'s", "  ", "<|endoftext|>", "<|"]
+PIECES += ["\N{LOWER ONE EIGHTH BLOCK}", "<s>", ";\r", " " * 17]
 
 
 def by_the_library(texts, name):
-    tokenizer = Tokenizer.from_file(vocabulary_path(name))
-    encodings = tokenizer.encode_batch([text or "" for _, text in texts], add_special_tokens=False)
-    return [(n, len((text or "").encode()), len(ids)) for (n, text), ids in zip(texts, encodings)]
+    path = vocabulary_path(name)
+    if name.endswith(".json"):
+        encode = partial(Tokenizer.from_file(path).encode, add_special_tokens=False)
+    elif name.endswith(".model"):
+        encode = SentencePieceProcessor(model_file=path).encode
+    else:
+        encode = rank_encoding(read_ranks(Path(path).read_bytes())).encode_ordinary
+    return [(n, len((text or "").encode()), len(encode(text or ""))) for n, text in texts]
 
 
 @pytest.mark.parametrize(
     ("name", "common_bytes"),
-    [("word_bpe_49k.json", 1 << 20), ("word_bpe_49k.json", 0), ("byte_bpe_50k.json", 1000)],
+    [
+        ("word_bpe_49k.json", 1 << 20),
+        ("word_bpe_49k.json", 0),
+        ("byte_bpe_50k.json", 1000),
+        ("piece_bpe_32k.model", 1000),
+        ("byte_bpe_multi_50k.tiktoken", 1000),
+    ],
 )
 def test_odd_rows_match_the_library_however_much_is_broadcast(spark, name, common_bytes):
     chance = random.Random(0)
@@ -44,7 +59,13 @@ def test_a_tokenizer_whose_pre_tokens_span_words_is_refused(spark, tmp_path):
         count_tokens(documents(spark, []), str(tmp_path / "unsplit.json"))
 
 
-def test_the_job_matches_the_library_on_the_sample(spark, sample_dir):
+def test_a_file_of_unknown_kind_is_refused(spark):
+    with pytest.raises(ValueError, match="Expected a .json or .model or .tiktoken"):
+        count_tokens(documents(spark, []), "vocabulary.txt")
+
+
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "piece_bpe_32k.model"])
+def test_the_job_matches_the_library_on_the_sample(spark, sample_dir, name):
     texts = [(row["doc_id"], row["text"]) for row in table_rows(sample_dir, "documents")]
-    expected = [(*row, row[2] > 2048) for row in by_the_library(texts, "word_bpe_49k.json")]
-    assert_same_rows(queries.document_token_counts(spark, sample_dir), expected)
+    expected = [(*row, row[2] > 2048) for row in by_the_library(texts, name)]
+    assert_same_rows(queries.document_token_counts(spark, sample_dir, tokenizer=name), expected)
