@@ -2,7 +2,7 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -42,15 +42,31 @@ class EventTable:
 
     def load(self, batch: DataFrame) -> None:
         """Add the batch's new events, each under its own ``part_date`` however late it came."""
-        self._check_schema(batch)
-        days = batch.select("part_date").distinct().collect()
-        known = self.read([f"part_date={day}" for (day,) in days]).select("event_id")
-        fresh = batch.dropDuplicates(["event_id"]).join(known, "event_id", "left_anti")
+        fresh = self.new_events(batch)
         with self._files.draft(self.path) as draft:
-            arranged = fresh.select(*self.schema.names).hint("rebalance", "part_date")
-            arranged.write.parquet(draft, partitionBy="part_date")
+            fresh.write.parquet(draft, partitionBy="part_date")
             self._publish(draft)
 
+    def new_events(self, batch: DataFrame) -> DataFrame:
+        """The batch's events that are not stored yet, each once, arranged for writing.
+
+        A single shuffle into ranges of day and id brings an event to its copies and to its stored
+        id. It also keeps a small day in one file and spreads a large one over many tasks.
+        """
+        self._check_schema(batch)
+        key = ["part_date", "event_id"]
+        days = batch.select("part_date").distinct().collect()
+        stored = self.read([f"part_date={day}" for (day,) in days])
+        known = stored.select(*key, F.lit(True).alias("known"))
+        known_first = Window.partitionBy(*key).orderBy(F.desc_nulls_last("known"))
+        return (
+            batch.unionByName(known, allowMissingColumns=True)
+            .repartitionByRange(*key)
+            .withColumn("copy", F.row_number().over(known_first))
+            .where("copy = 1 AND known IS NULL")
+            .select(*self.schema.names)
+        )
+
     def summary(self) -> DataFrame:
         """For each partition: its events, how many came late, its users and its last arrival."""
         is_late = F.col("received_at").cast("date") > F.col("part_date")

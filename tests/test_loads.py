@@ -17,6 +17,7 @@ from tests.support import (
     assert_matches_sql,
     assert_same_rows,
     partitions_read,
+    physical_plan,
     sql_rows,
     stop_after,
     stop_after_commit,
@@ -54,6 +55,15 @@ def test_a_merge_rewrites_only_its_partitions_and_skips_a_repeated_batch(spark,
     assert_same_rows(earlier.select("n"), [(1,)] * 3)
 
 
+def test_new_events_are_found_and_arranged_by_one_shuffle(spark, batches, tmp_path):
+    table = EventTable(spark, str(tmp_path))
+    first, second = (read_table(spark, folder, "game_events") for folder in batches[:2])
+    table.load(first)
+    fresh = table.new_events(first.union(second).union(second))
+    assert physical_plan(fresh).count("Exchange") == 1
+    assert_same_rows(fresh, second.subtract(first).collect())
+
+
 def test_an_update_that_stops_before_its_commit_is_invisible(spark, tmp_path):
     table = StoredTable(spark, str(tmp_path), COUNTS)
     table.append(small_table(spark, [("01", "a", 1)], COUNTS))
