@@ -41,10 +41,18 @@ def _raw_cells(record: Column) -> Column:
     return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_CELL), 1)
 
 
+def _lines(text: Column | str) -> Column:
+    return F.regexp_replace(as_column(text), rf"\A{BYTE_ORDER_MARK}|\n\z", "")
+
+
 def split_file(text: Column | str) -> Column:
     """The raw records of a whole CSV text, the header first."""
-    lines = F.regexp_replace(without_bom(text), r"\n\z", "")
-    return F.regexp_extract_all(lines, F.lit(_RECORD), 1)
+    return F.regexp_extract_all(_lines(text), F.lit(_RECORD), 1)
+
+
+def first_record(text: Column | str) -> Column:
+    """The raw header of a whole CSV text; the records after it are not parsed."""
+    return F.regexp_extract(_lines(text), _RECORD, 1)
 
 
 def ends_in_quotes(record: Column | str) -> Column:
@@ -61,7 +69,8 @@ def split_record(record: Column | str) -> Column:
 
 def split_with_nulls(record: Column | str) -> Column:
     """Like ``split_record``, but an empty cell is null unless it is quoted."""
-    cells = _raw_cells(as_column(record))
+    record = as_column(record)
+    cells = F.when(record.contains('"'), _raw_cells(record)).otherwise(F.split(record, ","))
     return F.transform(cells, lambda cell: F.when(cell != "", _unquote(cell)))
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortspark.functions import csv_lines
-from cohortspark.functions.csv_cells import ends_in_quotes, split_file
+from cohortspark.functions.csv_cells import ends_in_quotes, first_record, split_file
 from cohortspark.functions.numbers import or_zero
 from cohortspark.sources.exports import FORMATS
 from cohortspark.sources.files import Files, literal_path
@@ -144,12 +144,13 @@ def read_headers_and_records(spark: SparkSession, path: str) -> tuple[DataFrame,
         logs = read_logs(spark, [path])
         return logs.files.select("header_line"), logs.records.select("record_text")
     texts = spark.read.text(literal_path(path), wholetext=True, recursiveFileLookup=True)
-    pieces = F.posexplode(split_file(F.make_valid_utf8("value"))).alias("number", "raw")
-    rows, raw = texts.select("_metadata.file_path", pieces), F.col("raw")
+    file, text, raw = F.col("_metadata.file_path"), F.make_valid_utf8("value"), F.col("raw")
+    firsts = texts.select(file, F.explode(F.array(first_record(text))).alias("raw"))
+    rows = texts.select(file, F.posexplode(split_file(text)).alias("number", "raw"))
     complaint = F.raise_error(F.format_string(_NEVER_CLOSED, "file_path"))
     is_stray = raw.contains("\n") & _has_many_lines(raw) & ends_in_quotes(raw)
     record = F.when(is_stray, complaint).otherwise(_without_return(raw))
-    headers = rows.where("number = 0").select(record.alias("header_line"))
+    headers = firsts.select(record.alias("header_line"))
     return headers, rows.where("number > 0").select(record.alias("record_text"))
 
 
@@ -235,14 +236,14 @@ def _describe_splits(lines: DataFrame, spanned: Collection[tuple[str, int]]) ->
         }
     )
 
-    first_record = _without_return(F.concat_ws("", "carried", F.coalesce("first", "tail")))
-    header = F.max(F.when(F.col("has_header"), first_record)).over(Window.partitionBy("file"))
+    opening = _without_return(F.concat_ws("", "carried", F.coalesce("first", "tail")))
+    header = F.max(F.when(F.col("has_header"), opening)).over(Window.partitionBy("file"))
     is_cut_off = is_last & F.col("tail").isNotNull()
     unfinished = F.concat_ws("", F.when(ends_none, F.col("carried")), "tail")
     is_stray = is_cut_off & _has_many_lines(unfinished)
     complaint = F.format_string(_NEVER_CLOSED, "file")
     fail = F.when(is_stray | (F.col("spanned_bytes") > MAX_RECORD_BYTES), F.raise_error(complaint))
-    header_lines = (F.col("has_header") & (first_record != "")).cast("int")
+    header_lines = (F.col("has_header") & (opening != "")).cast("int")
     return splits.select(
         "file",
         fail.otherwise(F.col("offset")).alias("offset"),
