@@ -8,10 +8,11 @@ has more emitters than a ball has values: 65 at the default radius.
 
 from collections.abc import Iterator
 from functools import partial
-from itertools import combinations, repeat
+from itertools import chain, combinations, repeat
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -103,20 +104,26 @@ def _add_fingerprints(shingle: int, batches: Iterator[pa.RecordBatch]) -> Iterat
 def _shingle_hashes(texts: Texts, shingle: int) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of all shingles, text after text, and how many each text has."""
     words = texts.words()
-    sizes = words.ends - words.starts
-    offsets = offsets_of(sizes + 1)
-    spaced = np.frombuffer(texts.data + b" ", np.uint8)[spread(words.starts, sizes + 1)]
-    spaced[offsets[1:] - 1] = ord(" ")
-
     widths = np.minimum(words.counts, shingle)
     counts = np.where(widths > 0, words.counts - widths + 1, 0)
-    firsts = spread(words.first[:-1], counts)
-    starts, ends = offsets[firsts], offsets[firsts + np.repeat(widths, counts)] - 1
-    shingles = map(spaced.tobytes().__getitem__, map(slice, starts.tolist(), ends.tolist()))
+    firsts, sizes = spread(words.first[:-1], counts), np.repeat(widths, counts)
+    shingles = chain.from_iterable(_spelled(words.values(), firsts, sizes))
     hashes = map(xxhash.xxh64_intdigest, shingles, repeat(HASH_SEED))
     return np.fromiter(hashes, np.uint64, len(firsts)), counts
 
 
+def _spelled(
+    words: pa.Array, firsts: np.ndarray, sizes: np.ndarray, at_once: int = 4096
+) -> Iterator[np.ndarray]:
+    """Runs of words joined by spaces, in portions that stay within the processor's cache."""
+    space = pa.scalar(b" ", words.type)
+    for start in range(0, len(firsts), at_once):
+        some = slice(start, start + at_once)
+        members = words.take(spread(firsts[some], sizes[some]))
+        runs = pa.LargeListArray.from_arrays(offsets_of(sizes[some]), members)
+        yield pc.binary_join(runs, space).to_numpy(zero_copy_only=False)
+
+
 def _majority_bits(hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """Vote on each bit, a byte at a time: count the byte's values, then the bits they hold."""
     bits_of_byte = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).astype(float)

@@ -94,13 +94,17 @@ class Units:
     def __len__(self) -> int:
         return len(self.starts)
 
-    def encode(self) -> tuple[np.ndarray, pa.Array]:
-        """A number for each unit, and the distinct units that these numbers stand for."""
+    def values(self) -> pa.LargeBinaryArray:
+        """The bytes of each unit."""
         bounds = np.zeros(2 * len(self) + 1, np.int64)
         bounds[1::2], bounds[2::2] = self.starts, self.ends
         buffers = [None, pa.py_buffer(bounds), pa.py_buffer(self.texts.data)]
         gaps_and_units = pa.Array.from_buffers(pa.large_binary(), 2 * len(self), buffers)
-        encoded = gaps_and_units.take(np.arange(1, 2 * len(self), 2)).dictionary_encode()
+        return gaps_and_units.take(np.arange(1, 2 * len(self), 2))
+
+    def encode(self) -> tuple[np.ndarray, pa.Array]:
+        """A number for each unit, and the distinct units that these numbers stand for."""
+        encoded = self.values().dictionary_encode()
         return encoded.indices.to_numpy(), encoded.dictionary
 
     def hashes(self) -> tuple[np.ndarray, np.ndarray]:
