@@ -1,6 +1,7 @@
 """Strict JSON parsing into Spark's variant type, with the same result in every session."""
 
 import json
+import uuid
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -10,6 +11,37 @@ from pyspark.sql import types as T
 
 _END = "end of text"
 
+# What opens a string that stands for a number. No input can foresee it.
+_NUMBER_MARK = uuid.uuid4().hex[-16:]
+# Text that parsing leaves as it is (strings, short integers and all that is no number), and then a
+# well-formed number in the place of a value.
+_UP_TO_NUMBER = (
+    r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+"|(?:0|-?[1-9]\d{0,17}+)(?![\d.eE]))*+)'
+    r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+)(?=\s*+[,\]}])"
+)
+
+
+def keep_number_spellings(text: Column) -> Column:
+    """JSON whose numbers survive parsing, which would turn 12.50 into 12.5 and 1e3 into 1000.0.
+
+    They travel as marked strings, so read the parsed values with ``as_sent`` and ``is_string``.
+    Broken JSON stays broken.
+    """
+    return F.regexp_replace(text, _UP_TO_NUMBER, f'$1"{_NUMBER_MARK}$2"')
+
+
+def as_sent(value: Column) -> Column:
+    """A string's text or any other value's JSON, with the spellings that were kept."""
+    text = F.try_variant_get(value, "$", "string")
+    unmarked = F.regexp_replace(text, f'"?{_NUMBER_MARK}([^"]++)"?', "$1")
+    return F.when(text.contains(_NUMBER_MARK), unmarked).otherwise(text)
+
+
+def is_string(value: Column) -> Column:
+    """Whether a value was sent as a string."""
+    is_marked = F.try_variant_get(value, "$", "string").startswith(_NUMBER_MARK)
+    return (F.schema_of_variant(value) == "STRING") & ~is_marked
+
 
 def with_json_value(rows: DataFrame, text: str, name: str) -> DataFrame:
     """Add the variant column ``name``: the JSON value that ``text`` holds, or null if it is broken.

@@ -11,7 +11,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cohortspark.functions.json_values import with_json_value
+from cohortspark.functions.json_values import (
+    as_sent,
+    is_string,
+    keep_number_spellings,
+    with_json_value,
+)
 from cohortspark.functions.numbers import parse_as
 
 # The members that may hold the rows and the header, in order of preference.
@@ -24,12 +29,13 @@ def usable_responses(responses: DataFrame) -> DataFrame:
     is_json = (F.col("http_status") == 200) & F.lower("content_type").contains("json")
     body = F.coalesce(F.try_variant_get("document", "$.data", "variant"), "document")
     result = F.struct(
-        F.transform(_first_list("body", HEADER_MEMBERS), _as_text).alias("header"),
+        F.transform(_first_list("body", HEADER_MEMBERS), as_sent).alias("header"),
         _first_list("body", ROW_MEMBERS).alias("rows"),
     )
+    sent = responses.where(is_json).withColumn("payload", keep_number_spellings(F.col("payload")))
     # A generator keeps Spark from copying the search for lists into the filter.
     return (
-        with_json_value(responses.where(is_json), "payload", "document")
+        with_json_value(sent, "payload", "document")
         .withColumn("body", body)
         .select("fetch_id", "response_id", F.inline(F.array(result)))
         .where(F.col("header").isNotNull() & F.col("rows").isNotNull())
@@ -46,9 +52,9 @@ def final_responses(usable: DataFrame) -> DataFrame:
 def result_cells(usable: DataFrame) -> DataFrame:
     """One row for each row and header column of each response, both numbered from 1.
 
-    ``cell`` is a string's text or any other value's JSON, with numbers in their shortest form and
-    members sorted. It is null where the row is too short or no list. Values beyond the header are
-    dropped.
+    ``cell`` is a string's text or any other value's JSON, with numbers spelled as they were sent
+    and an object's members sorted. It is null where the row is too short or no list. Values beyond
+    the header are dropped.
     """
     return (
         _result_rows(usable)
@@ -59,7 +65,7 @@ def result_cells(usable: DataFrame) -> DataFrame:
             (F.col("at") + 1).alias("column_no"),
             "response_id",
             "column_name",
-            _as_text(F.get("values", "at")).alias("cell"),
+            as_sent(F.get("values", "at")).alias("cell"),
         )
     )
 
@@ -84,9 +90,9 @@ def typed_rows(usable: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     for index, declaration in enumerate(columns.values()):
         (field,) = T.StructType.fromDDL(declaration)
         value = F.get("values", F.col("places")[index])
-        cell = parse_as(_as_text(value), field.dataType)
+        cell = parse_as(as_sent(value), field.dataType)
         if isinstance(field.dataType, T.StringType):
-            cell = F.when(F.schema_of_variant(value) == "STRING", cell)
+            cell = F.when(is_string(value), cell)
         typed.append(cell.alias(field.name))
     rows = _result_rows(usable.withColumn("places", F.array(*places)))
     return rows.select("response_id", "row_no", "fetch_id", *typed)
@@ -102,10 +108,6 @@ def _as_list(value: Column) -> Column:
     return F.try_variant_get(value, "$", "array<variant>")
 
 
-def _as_text(value: Column) -> Column:
-    return F.try_variant_get(value, "$", "string")
-
-
 def _first_list(body: str, members: Sequence[str]) -> Column:
     """The first of a body's ``members`` that is a list with something in it."""
     lists = [

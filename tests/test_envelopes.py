@@ -1,5 +1,7 @@
 """Decoding captured responses. The broken payloads are made up for the tests."""
 
+from decimal import Decimal
+
 import pytest
 
 from cohortspark.operators import envelopes
@@ -29,6 +31,7 @@ def test_a_usable_response_has_a_header_and_rows(spark):
         f"{RESULT}]",
         f"{RESULT},0]",
         RESULT[:-1],
+        *(RESULT.replace("1", number) for number in ("01.5", "1.", "1.5.5", "+1.5", "{1.5: 2}")),
         "",
         None,
     ]
@@ -44,8 +47,10 @@ def test_cells_hold_decoded_strings_and_the_json_of_other_values(spark):
     assert_same_rows(cells.select("row_no", "cell"), list(enumerate(expected, 1)))
 
 
-def test_numbers_and_objects_keep_their_exact_value_in_a_normal_form(spark):
-    forms = {"5.0": "5", "12.50": "12.5", '{"z": 1, "a": 2}': '{"a":2,"z":1}'}
+def test_numbers_keep_their_spelling_at_any_depth(spark):
+    forms = {'{"z": 1.10, "a": [2E+1 , "3.0"]}': '{"a":[2E+1,"3.0"],"z":1.10}'}
+    forms |= {r'"a\\", 1.0': "a\\", r'"a\", 1.50]"': 'a", 1.50]'}
+    forms |= {same: same for same in ("5.0", "12.50", "1e3", "-0", "-0.0", "1e999", "7" * 50)}
     forms |= {same: same for same in ("100", "0.1", "9007199254740993", "12345678901234567890.12")}
     rows = ", ".join(f"[{sent}]" for sent in forms)
     cells = envelopes.result_cells(usable(spark, [f'{{"header": ["a"], "rows": [{rows}]}}']))
@@ -67,6 +72,12 @@ def test_the_caller_chooses_the_typed_columns(spark):
     assert_same_rows(rows, [(1, 7, "x", True, None), (2, *[None] * 4), (3, *[None] * 4)])
 
 
+def test_a_number_with_a_fraction_is_a_decimal_and_no_string(spark):
+    payload = '{"header": ["d", "s"], "rows": [[1.005, 2.50], [1e3, "2.50"]]}'
+    rows = envelopes.typed_rows(usable(spark, [payload]), {"d": "d decimal(6,2)", "s": "s string"})
+    assert_same_rows(rows.select("d", "s"), [(Decimal("1.01"), None), (Decimal("1000.00"), "2.50")])
+
+
 def test_each_stored_fetch_can_be_read_alone(spark, tmp_path):
     later = '{"headers": ["c", "c"], "results": [[1, 2], [3]]}'
     responses = [(1, RESULT, 200), (1, later, 200), (1, RESULT, 500), (2, RESULT, 200)]
