@@ -3,7 +3,8 @@
 import posixpath
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
@@ -12,6 +13,8 @@ from pyspark.sql import SparkSession
 _FILE_STATUS = re.compile(r"; isDirectory=false;.*; modification_time=(?P<modified>-?\d+);")
 # Where this library and Spark keep output until it is complete.
 _UNFINISHED = re.compile(r"/(_draft-[0-9a-f]+|_temporary)(/|\Z)")
+# A rename mostly waits for the file system's answer, so this many are under way at once.
+_PARALLEL_MOVES = 16
 
 
 def literal_path(path: str) -> str:
@@ -107,6 +110,13 @@ class Files:
         if not system.rename(self._path_class(source), destination):
             raise OSError(f"Could not move {source} to {target}")
 
+    def move_all(self, targets: Mapping[str, str]) -> None:
+        """Rename many paths side by side. If one fails, some of the others may have moved."""
+        if len(set(targets.values())) < len(targets):
+            raise ValueError("Two paths cannot be moved to the same place")
+        with ThreadPoolExecutor(_PARALLEL_MOVES) as pool:
+            list(pool.map(self.move, targets, targets.values()))
+
     @contextmanager
     def draft(self, folder: str) -> Iterator[str]:
         """A fresh path in ``folder`` for unfinished output, under a name that readers skip.

@@ -80,14 +80,15 @@ class EventTable:
 
     def _publish(self, draft: str) -> None:
         # Appending in place could later commit the leftovers of a write that had stopped.
-        stored = set(self._files.names(self.path))
+        stored, targets = set(self._files.names(self.path)), {}
         for partition in self._files.names(draft):
             source, target = f"{draft}/{partition}", f"{self.path}/{partition}"
             if partition in stored:
                 for name in self._files.names(source):
-                    self._files.move(f"{source}/{name}", f"{target}/{name}")
+                    targets[f"{source}/{name}"] = f"{target}/{name}"
             else:
-                self._files.move(source, target)
+                targets[source] = target
+        self._files.move_all(targets)
 
     def _check_schema(self, batch: DataFrame) -> None:
         expected = {field.simpleString() for field in self.schema}
