@@ -75,8 +75,8 @@ def write_archives(
         as_text = archives.select(F.col("archive").cast("string"))
         as_text.write.option("maxRecordsPerFile", 1).text(draft, "none", lineSep="\n")
         parts = [name for name, size in files.sizes(draft).items() if size and name[0] not in "_."]
-        for number, name in enumerate(sorted(parts)):
-            files.move(f"{draft}/{name}", f"{draft}/pages-{number:06}{SUFFIX}")
+        names = {part: f"pages-{number:06}{SUFFIX}" for number, part in enumerate(sorted(parts))}
+        files.move_all({f"{draft}/{part}": f"{draft}/{name}" for part, name in names.items()})
         files.move(draft, folder)
 
 
