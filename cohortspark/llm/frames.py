@@ -1,6 +1,8 @@
 """DataFrame steps that the operators share: row keys, stored results and skew-proof lookups."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation
@@ -9,7 +11,7 @@ from pyspark.sql.types import BinaryType, DataType, StringType, StructType
 
 from cohortspark.functions.columns import named, require_columns
 from cohortspark.session import temporary_settings
-from cohortspark.sources.files import literal_path
+from cohortspark.sources.files import Files, literal_path
 from cohortspark.sources.workspace import fresh_folder
 
 ROW_KEY = "struct<id long, tag long>"
@@ -62,6 +64,25 @@ class Stored:
 
     frame: DataFrame
     figures: dict[str, int]
+    _own_folder: str
+
+    def discard(self) -> None:
+        """Remove the folder that ``store`` made for this result, once nothing will read it."""
+        system, location = Files(self.frame.sparkSession).resolve(self._own_folder)
+        system.delete(location, True)
+
+
+_recorded: ContextVar[list[Stored]] = ContextVar("recorded")
+
+
+@contextmanager
+def recording_stores() -> Iterator[list[Stored]]:
+    """List the results that are stored within a block, so that they can be discarded later."""
+    token = _recorded.set([])
+    try:
+        yield _recorded.get()
+    finally:
+        _recorded.reset(token)
 
 
 def store(rows: DataFrame, label: str, large_rows: bool = False, **figures: Column) -> Stored:
@@ -78,7 +99,9 @@ def store(rows: DataFrame, label: str, large_rows: bool = False, **figures: Colu
         options = _SMALL_ROW_GROUPS if large_rows else {}
         watched.write.options(**options).parquet(path, compression="zstd")
     frame = spark.read.schema(rows.schema).parquet(literal_path(path))
-    return Stored(frame, {name: value or 0 for name, value in observed.get.items()})
+    stored = Stored(frame, {name: value or 0 for name, value in observed.get.items()}, path)
+    _recorded.get([]).append(stored)
+    return stored
 
 
 class Lookup:

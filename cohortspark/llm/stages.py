@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from cohortspark.functions.columns import with_first
 from cohortspark.llm import decontamination, defaults, fertility, line_runs, mixing, simhash
-from cohortspark.llm.frames import store
+from cohortspark.llm.frames import recording_stores, store
 from cohortspark.sources.tables import read_as_stored
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
@@ -53,10 +53,19 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 def run_stages(
     spark: SparkSession, data_dir: str, stages: Sequence[tuple[str, Stage]]
 ) -> DataFrame:
-    """Apply stages to a folder's documents; each reads the Parquet table the one before wrote."""
-    docs = read_as_stored(spark, data_dir, "documents")
+    """Apply stages to a folder's documents; each reads the Parquet table the one before wrote.
+
+    Once a stage's table is written, its working tables and the table of the stage before are
+    removed. The shared folder thus holds two versions of the corpus at most, and one in the end.
+    """
+    docs, superseded = read_as_stored(spark, data_dir, "documents"), []
     for name, stage in stages:
-        docs = store(stage(spark, docs, data_dir), name).frame
+        with recording_stores() as working:
+            result = stage(spark, docs, data_dir)
+        table = store(result, name)
+        for spent in (*superseded, *working):
+            spent.discard()
+        docs, superseded = table.frame, [table]
     return docs
 
 

@@ -1,8 +1,10 @@
+from pathlib import Path
+
 import pytest
 
 import corpus_pipeline
-from cohortspark.llm.stages import DOCUMENT_COLUMNS
-from cohortspark.sources.workspace import small_table
+from cohortspark.llm.stages import DOCUMENT_COLUMNS, dedup_lines, run_stages
+from cohortspark.sources.workspace import shared_folder, small_table
 from tests.llm.corpus import BENCHMARK, documents, odd_texts, prose
 
 QUESTION = prose(25, 999).rstrip(".,")
@@ -35,6 +37,19 @@ def test_every_stage_takes_effect_and_clean_documents_stay_as_they_are(spark, fo
     assert all(row.n_chars == len(row.text) for row in mixture)
 
 
+def test_a_run_leaves_its_result_and_removes_only_its_own_tables(spark, tmp_path):
+    table = documents(spark, [(1, "a\nb\nc"), (2, "a\nb\nc\nd")])
+    table.write.parquet(str(tmp_path / "documents.parquet"))
+    shared = Path(shared_folder(spark))
+    earlier = run_stages(spark, str(tmp_path), [("earlier", lambda spark, docs, _: docs)])
+    before = set(shared.iterdir())
+
+    result = run_stages(spark, str(tmp_path), [("first", dedup_lines), ("last", dedup_lines)])
+    assert [path.name.split("-")[0] for path in before ^ set(shared.iterdir())] == ["last"]
+    assert {row.doc_id: row.text for row in result.collect()} == {1: "a\nb\nc", 2: "d"}
+    assert earlier.count() == spark.read.parquet(str(tmp_path / "documents.parquet")).count() == 2
+
+
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
 def test_each_stage_takes_odd_rows_and_an_empty_table(spark, folder, name, stage):
     texts = [*odd_texts(), (950, prose(80, 950), None, None)]
