@@ -3,7 +3,7 @@
 import zlib
 from collections import Counter
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from math import log1p
 
 import numpy as np
@@ -15,7 +15,7 @@ from cohortspark.llm.words import WHITE_SPACE, Texts
 
 PATH_BUCKETS = 1 << 14
 WORD_BUCKETS = 1 << 14
-MEASURES = 12
+MEASURES = 14
 # A tag path is described by this many of its innermost elements.
 PATH_DEPTH = 16
 
@@ -49,8 +49,10 @@ class Features:
         paths, measures = [], []
         for blocks in pages:
             chains = [_chain(block.element) for block in blocks]
-            paths += map(_path_buckets, chains)
-            measures += _measures(blocks, chains)
+            prose = _prose_within(blocks, chains)
+            frames = _frames(chains, prose)
+            paths += [_path_buckets(chain, frames) for chain in chains]
+            measures += _measures(blocks, chains, prose)
         texts = pa.array([block.text for blocks in pages for block in blocks], pa.large_string())
         words = Texts.of(texts).lower().words(_SEPARATORS)
         path_ids = np.array([bucket for path in paths for bucket in path], np.int32)
@@ -67,6 +69,14 @@ class Features:
         paths, words = self.paths.take(blocks), self.words.take(blocks)
         return Features(paths, words, self.measures[blocks], self.lengths[pages]), blocks
 
+    def without_rare_steps(self, min_pages: int) -> "Features":
+        """Leave out of the tag paths what fewer than ``min_pages`` pages have."""
+        ids, offsets = self.paths.ids, self.paths.offsets
+        pages = np.repeat(np.arange(len(self.lengths)), np.diff(offsets[offsets_of(self.lengths)]))
+        holders = np.bincount(np.unique(pages * PATH_BUCKETS + ids) % PATH_BUCKETS)
+        common = holders[ids] >= min_pages
+        return replace(self, paths=Bags(ids[common], offsets_of(common)[offsets]))
+
 
 def _chain(element: Element) -> list[Element]:
     chain = [element]
@@ -75,25 +85,54 @@ def _chain(element: Element) -> list[Element]:
     return chain
 
 
-def _path_buckets(chain: Sequence[Element]) -> list[int]:
-    """The leaf's own tag, and each tag and name on the way to it."""
+def _unlinked(block: Block) -> float:
+    return len(block.text) * (1 - block.link_share)
+
+
+def _prose_within(blocks: Sequence[Block], chains: Sequence[Sequence[Element]]) -> Counter:
+    """The characters outside links in each element, and under ``None`` those of the page."""
+    prose = Counter()
+    for size, chain in zip(map(_unlinked, blocks), chains):
+        for element in (*chain, None):
+            prose[element] += size
+    return prose
+
+
+def _frames(chains: Sequence[Sequence[Element]], prose: Counter) -> set[Element]:
+    """The elements that hold both a top heading and most of the page's prose."""
+    around_headings = (element for chain in chains if chain[0].tag == "h1" for element in chain)
+    return {element for element in around_headings if 2 * prose[element] > prose[None]}
+
+
+def _path_buckets(chain: Sequence[Element], frames: set[Element]) -> list[int]:
+    """The leaf's own tag, and each tag and name on the way to it.
+
+    On a frame they mean something else: there, "sidebar-left" says only that the page has one.
+    """
     steps = {f"{chain[0].tag}/>"}
     for element in chain:
-        steps.update(element.names, [f"<{element.tag}"])
+        own = (*element.names, f"<{element.tag}")
+        steps.update([f"frame {step}" for step in own] if element in frames else own)
     return sorted(zlib.crc32(step.encode()) % PATH_BUCKETS for step in steps)
 
 
-def _measures(blocks: Sequence[Block], chains: Sequence[Sequence[Element]]) -> list[tuple]:
-    """Sizes, link density, the shape of the tree between neighbours, and where the prose lies."""
-    prose, beside = Counter(), Counter()
+def _measures(
+    blocks: Sequence[Block], chains: Sequence[Sequence[Element]], prose: Counter
+) -> list[tuple]:
+    """Sizes, link density, the shape of the tree between neighbours, and where the prose lies.
+
+    Prose is summed by parent and by template: the whole path of tags and names, which the pieces
+    of an article share even if each has a wrapper of its own.
+    """
+    beside, alike = Counter(), Counter()
     parents = [chain[:2][-1] for chain in chains]
-    for block, chain, parent in zip(blocks, chains, parents):
-        unlinked = len(block.text) * (1 - block.link_share)
-        beside[parent] += unlinked
-        for element in chain:
-            prose[element] += unlinked
-    total = max(beside.total(), 1)
+    templates = [tuple((element.tag, element.names) for element in chain) for chain in chains]
+    for size, parent, template in zip(map(_unlinked, blocks), parents, templates):
+        beside[parent] += size
+        alike[template] += size
+    total = max(prose[None], 1)
     richest = max(beside, key=beside.get, default=None)
+    main_template = max(alike, key=alike.get, default=None)
     members = [frozenset(), *map(frozenset, chains), frozenset()]
     return [
         (
@@ -109,6 +148,8 @@ def _measures(blocks: Sequence[Block], chains: Sequence[Sequence[Element]]) -> l
             prose[parent] / total,
             parent is richest,
             richest in members[place + 1],
+            alike[template] / total,
+            template == main_template,
         )
-        for place, (block, parent) in enumerate(zip(blocks, parents))
+        for place, (block, parent, template) in enumerate(zip(blocks, parents, templates))
     ]

@@ -19,6 +19,8 @@ Weights = dict[str, np.ndarray]
 
 # Pages times blocks of the longest page, in one pass of prediction.
 _CELLS_AT_ONCE = 8192
+# A name on a smaller share of the training pages would only serve to learn those pages by heart.
+_MIN_PAGE_SHARE = 0.003
 
 
 def fit(
@@ -31,6 +33,7 @@ def fit(
     pages = np.flatnonzero(features.lengths)
     if not len(pages):
         raise ValueError("The training pages have no text")
+    features = features.without_rare_steps(round(_MIN_PAGE_SHARE * len(pages)))
     batches = []
     for _ in range(epochs):
         # Pages of about one length go together, which saves padding.

@@ -2,6 +2,7 @@
 
 import re
 from dataclasses import dataclass
+from functools import lru_cache
 from html.parser import HTMLParser
 
 # Elements that do not break the flow of text.
@@ -24,6 +25,14 @@ CLOSED_BY = {
 }
 
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# Classes such as "has-sidebar" and "tag-social" tell of the page, not of what their element is.
+_STATE_CLASS = re.compile(
+    r"^(?:has|no|with|without|tag|category)[-_]|[-_](?:open|closed|enabled|disabled)$"
+)
+# Names are often run together with a general word, as in "pagefooter" and "commentlist".
+_NAME_STEM = re.compile(
+    r"(?:page|site|top|main|sub|user)?(.{2,}?|.)(?:area|block|box|container|list|wrap|wrapper)?"
+)
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -113,7 +122,7 @@ class _BlockReader(HTMLParser):
         names, is_shown = (), self._element.is_shown and tag not in UNSHOWN
         if attributes:
             labels = " ".join(attributes.get(name) or "" for name in ("class", "id", "role"))
-            names = tuple(word.lower() for word in _NAME_WORDS.findall(labels))
+            names = _names(labels)
             is_shown = is_shown and not _is_hidden(attributes)
         self._element = Element(tag, names, self._element, is_shown)
         self._open[tag] = self._open.get(tag, 0) + 1
@@ -128,5 +137,11 @@ class _BlockReader(HTMLParser):
         return closed.tag
 
 
+@lru_cache(maxsize=4096)
+def _names(labels: str) -> tuple[str, ...]:
+    own = " ".join(label for label in labels.split() if not _STATE_CLASS.search(label))
+    return tuple(_NAME_STEM.fullmatch(word.lower())[1] for word in _NAME_WORDS.findall(own))
+
+
 def _is_hidden(attributes: dict[str, str | None]) -> bool:
     return "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style") or ""))

@@ -19,7 +19,7 @@ PARTS = {
     "body": ("section", "entry-content post-body article-body story-text text prose content copy"),
     "header": ("header", "header masthead site-header top topbar banner branding head logo"),
     "menu": ("nav", "nav menu navbar navigation breadcrumb breadcrumbs pagination links crumbs"),
-    "sidebar": ("aside", "sidebar side aside widget secondary rail complementary right left"),
+    "sidebar": ("aside", "sidebar side aside widget secondary rail complementary"),
     "related": ("aside", "related more recommended popular teasers trending related-posts"),
     "share": ("div", "share social sharing tags toolbar tools actions"),
     "advert": ("div", "ad ads advert advertisement sponsor sponsored promo ad-slot banner-ad"),
@@ -30,6 +30,9 @@ PARTS = {
     "footer": ("footer", "footer site-footer foot bottom copyright legal colophon contentinfo"),
 }
 
+# Class names that only place or style an element, and so may stand on any part.
+STYLE_NAMES = "left right text col row flex grid block border card small large dark wide".split()
+
 # Stock phrases of page furniture, in English, German, French and Spanish.
 PHRASES = {
     "menu": "Home|About us|Contact|News|Log in|Search|Startseite|Impressum|Accueil|Inicio|Next",
@@ -73,6 +76,7 @@ class _Layout:
         self._semantic = chance.choice([0, 0, 0.5, 1, 1])
         self._named = chance.choice([0, 0, 0.6, 1, 1])
         self._paragraph_tag = chance.choice(["p"] * 6 + ["div"])
+        self._styled = chance.choice([0, 0, 0.2, 0.7])
         self._sentence_ends = chance.choice([0.3, 0.95, 1])
         self._insides: dict[str, str] = {}
         self.article_blocks: list[str] = []
@@ -80,7 +84,9 @@ class _Layout:
     def page(self) -> str:
         top = self._some({self._notice: 0.3, self._header: 0.6, self._menu: 0.8, self._advert: 0.3})
         tail = {self._share: 0.2, self._related: 0.3, self._advert: 0.2, self._form: 0.15}
-        column = self._some({self._menu: 0.15, self._advert: 0.1}) + self._article()
+        column = self._some({self._menu: 0.15, self._advert: 0.1})
+        # Only where all parts are marked can a page without an article be told from a short one.
+        column += self._some({self._article: 0.9 if self._named == 1 else 1})
         column += self._some({**tail, self._comments: 0.5})
         columns = [self._part("main", column) if self._maybe(0.5) else column]
         for _ in range(self._chance.choice([0, 0, 1, 1, 2])):
@@ -94,6 +100,9 @@ class _Layout:
             body = f"<form>{body}</form>"
         while self._maybe(0.3):
             body = self._part("frame", body)
+        if self._maybe(0.1):
+            part = self._chance.choice(["sidebar", "sidebar", "header", "menu", "advert", "footer"])
+            body = f'<div class="{self._name("frame")} {self._name(part)}">{body}</div>'
         return f"<html><body>{body}</body></html>"
 
     def _as_table(self, rows: Sequence[Sequence[str]]) -> str:
@@ -110,9 +119,8 @@ class _Layout:
             tag = self._chance.choice(["h1"] * 8 + ["h2", "h2", "div"])
             title = self._content(tag, self._text(1, 14, self._chance.choice([0, 0.5])))
             title = self._part("title", title) if self._maybe(0.2) else title
-        if self._maybe(0.15):
-            longest = self._chance.choice([1, 3, 5])
-            body = self._times(2, 6, lambda: self._section(longest))
+        if self._maybe(0.2):
+            body = self._sections(self._chance.choice([1, 1, 3, 5]))
         else:
             body = self._paragraphs(self._chance.choice([1, 2, 2, 3, 4, 5, 7, 10, 15, 25]))
         body = self._part("body", body) if self._maybe(0.35) else body
@@ -124,30 +132,47 @@ class _Layout:
             return title + self._part("article", body + after)
         return self._part("article", title + body + after)
 
-    def _section(self, longest: int) -> str:
-        section = self._part("body", self._paragraphs(self._chance.randint(1, longest)))
-        return section + self._some({self._advert: 0.2})
+    def _sections(self, longest: int) -> str:
+        """An article in pieces, which a template wraps all alike, and adverts sometimes too."""
+        wrapper = self._part("body", "{}")
+        outer = self._part("frame", "{}") if self._maybe(0.4) else "{}"
+
+        def section() -> str:
+            paragraphs = wrapper.format(self._paragraphs(self._chance.randint(1, longest)))
+            pieces = filter(None, [paragraphs, self._some({self._advert: 0.2})])
+            return "".join(map(outer.format, pieces))
+
+        return self._times(2, 6, section)
 
     def _paragraphs(self, count: int) -> str:
         body = self._paragraph()
         for _ in range(count - 1):
             body += self._some({self._insert: 0.25}) + self._paragraph()
-        return body + self._some({self._insert: 0.1})
+        return body + self._some({self._insert: 0.25})
 
     def _insert(self) -> str:
         """What may stand between two paragraphs: more of the article, or an interruption."""
         if self._maybe(0.35):
             furniture = [self._advert, self._advert, self._related, self._form, self._share]
             return self._chance.choice(furniture + [self._lookalike] * 4)()
-        kind = self._chance.choice(["h2", "h2", "h3", "ul", "ol", "blockquote", "pre", "table"])
+        if self._maybe(0.3):
+            return self._subheading()
+        return self._some({self._subheading: 0.3}) + self._display()
+
+    def _subheading(self) -> str:
+        return self._content(self._chance.choice(["h2", "h2", "h3"]), self._text(1, 9, 0.3))
+
+    def _display(self) -> str:
+        kind = self._chance.choice(["ul", "ul", "ol", "blockquote", "pre", "table"])
         if kind in ("ul", "ol"):
-            items = self._times(2, 5, lambda: self._content("li", self._text(2, 30, 0.5)))
+            longest, ended = self._chance.choice([(6, 0), (12, 0.5), (30, 0.9)])
+            items = self._times(2, 5, lambda: self._content("li", self._text(2, longest, ended)))
             return f"<{kind}>{items}</{kind}>"
         if kind == "table":
             return f"<table>{self._times(2, 3, self._table_row)}</table>"
         if kind == "blockquote" and self._maybe(0.5):
             return f"<blockquote>{self._paragraph()}</blockquote>"
-        return self._content(kind, self._text(1, 9 if kind[0] == "h" else 50, 0.3))
+        return self._content(kind, self._text(1, 50, 0.3))
 
     def _table_row(self) -> str:
         return f"<tr>{self._times(2, 3, lambda: self._content('td', self._text(1, 6)))}</tr>"
@@ -167,16 +192,18 @@ class _Layout:
     def _lookalike(self) -> str:
         """Furniture that reads like the article, and that only its tag or its name gives away."""
         part = self._chance.choice(["sidebar", "advert", "notice", "form", "comments", "footer"])
-        (tag, names), inner_tag = PARTS[part], self._chance.choice(["p", "p", "div", ""])
+        tag, inner_tag = PARTS[part][0], self._chance.choice(["p", "p", "div", ""])
         inner = self._times(1, 2, lambda: self._line(self._text(5, 60, 0.9), inner_tag))
         if tag not in ("div", "section") and self._maybe(0.5):
             return f"<{tag}>{inner}</{tag}>"
-        return f'<div class="{self._chance.choice(names.split())}">{inner}</div>'
+        tag = "div" if inner_tag else self._chance.choice(["div", "p"])
+        return f'<{tag} class="{self._name(part)}">{inner}</{tag}>'
 
     def _header(self) -> str:
         name = self._text(1, 3)
-        inner = self._line(self._link(name) if self._maybe(0.5) else name, "h1", "div", "div", "")
-        inner += self._line(self._text(3, 10, 0.5), "p", "div") if self._maybe(0.4) else ""
+        inner = self._line(self._link(name) if self._maybe(0.5) else name, "h1", "h1", "div", "")
+        motto = self._text(3, self._chance.choice([10, 35]), 0.6)
+        inner += self._line(motto, "p", "div") if self._maybe(0.4) else ""
         return self._part("header", inner + self._some({self._menu: 0.5, self._form: 0.15}))
 
     def _menu(self) -> str:
@@ -242,15 +269,19 @@ class _Layout:
         return self._part("footer", self._some({notes: 1, self._menu: 0.4}))
 
     def _part(self, part: str, inner: str, named: float | None = None) -> str:
-        tag, names = PARTS[part]
-        tag = tag if self._maybe(self._semantic) else self._chance.choice(["div"] * 9 + ["section"])
+        plain = self._chance.choice(["div"] * 9 + ["section"])
+        tag = PARTS[part][0] if self._maybe(self._semantic) else plain
         labels = [_nonsense(self._chance)] if self._maybe(0.3) else []
+        labels += self._chance.sample(STYLE_NAMES, 2) if self._maybe(self._styled) else []
         if self._maybe(named or self._named):
-            labels.append(self._chance.choice(names.split()))
+            labels.append(self._name(part))
         markup = f'<{tag} class="{" ".join(labels)}">{inner}</{tag}>'
         self._insides[markup] = inner
         return markup
 
+    def _name(self, part: str) -> str:
+        return self._chance.choice(PARTS[part][1].split())
+
     def _links(self, part: str, longest: int) -> str:
         count = self._chance.randint(2, 7)
         links = [self._link(self._stock(part, 1, longest)) for _ in range(count)]

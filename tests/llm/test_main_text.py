@@ -10,6 +10,7 @@ from cohortspark.llm.html_blocks import leaf_blocks
 from cohortspark.llm.page_layouts import labelled_pages
 from cohortspark.sources.tables import read_as_stored
 from cohortspark.sources.workspace import small_table
+from tests.llm import sites
 from tests.llm.corpus import PAGES, prose, with_clashing_columns
 from tests.support import assert_same_rows, table_rows
 
@@ -71,6 +72,28 @@ def test_blocks_of_broken_markup(page, blocks):
     assert [block.text for block in leaf_blocks(page)] == blocks
 
 
+@pytest.mark.parametrize(
+    ("labels", "names"),
+    [
+        ("layout has-sidebar comments-open tag-social", ("layout",)),
+        ("pagefooter commentlist adbox", ("footer", "comment", "ad")),
+        ("main box is-sponsored cookieBar", ("main", "box", "is", "sponsored", "cookie", "bar")),
+    ],
+)
+def test_names_say_what_the_element_itself_is(labels, names):
+    (block,) = leaf_blocks(f'<div class="{labels}">text')
+    assert block.element.names == names
+
+
+def test_a_name_that_few_pages_have_is_not_learned():
+    def features(*names):
+        return Features.of([[], *(leaf_blocks(f'<div class="{n}"><p>a<p>b') for n in names)])
+
+    common = features("post rare", "post", "").without_rare_steps(2).paths
+    expected = features("post", "post", "").paths
+    assert list(common.ids) == list(expected.ids) and list(common.offsets) == list(expected.offsets)
+
+
 def test_gradients_match_finite_differences():
     chance = np.random.default_rng(0)
     features = Features.of([leaf_blocks(page) for page, _ in labelled_pages([], 3)])
@@ -93,6 +116,17 @@ def test_hand_written_sites_give_just_their_article(spark, labeller):
     assert dict(extracted(spark, labeller, pages)) == {n: "\n\n".join(ARTICLE) for n, _ in pages}
 
 
+@pytest.mark.parametrize(
+    ("layouts", "share"),
+    [(sites.STUDIED, 0.9), (sites.HELD_OUT, 0.85)],
+    ids=["studied", "held out"],
+)
+def test_most_sites_with_other_prose_and_markup_are_exact(spark, labeller, layouts, share):
+    pages, articles = zip(*map(sites.page_and_article, layouts))
+    exact = [text == articles[n] for n, text in extracted(spark, labeller, enumerate(pages))]
+    assert np.mean(exact) >= share
+
+
 def test_held_out_pages_are_nearly_all_exact(spark, labeller, large_sample_dir):
     def article(page):
         blocks = re.split("</?p>|</?h1>", re.search("(?s)<article>(.*)</article>", page)[1])
