@@ -1,7 +1,8 @@
 """Delete runs of lines that have occurred before, found by winnowing (Schleimer et al., 2003).
 
 1. Every window of ``min_lines`` line hashes selects its minimum as a fingerprint. Equal runs select
-   the same line, so no repeated run goes unseen, although most lines are never shuffled.
+   the same line, so no repeated run goes unseen. Fewer lines are a window too if they hold
+   ``min_words`` words or are a whole document, so every long line is a fingerprint.
 2. The positions of each fingerprint are joined to its first position. Those that stand alone go.
 3. The others are extended both ways, over the neighbouring line hashes they carry, to each window
    that selected them, and are joined to the first position with the same extension.
@@ -19,19 +20,30 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortspark.llm.batches import chunks, offsets_of, opens_group, spread
+from cohortspark.llm.batches import chunks, offsets_of, opens_group, spread, structs
 from cohortspark.llm.frames import ROW_KEY, Lookup, keyed_texts, rest_and, store, unpack_rest
 from cohortspark.llm.words import Texts, Units
 
+# A sentence of this many words hardly recurs by chance, as a heading or a short reply does.
+MIN_WORDS = 10
+
 # ``context`` holds the line hashes of all windows that selected the fingerprint, from ``place`` on.
-_POSITIONS = f"key {ROW_KEY}, fingerprint long, place int, context array<long>"
+_POSITIONS = (
+    f"key {ROW_KEY}, fingerprint long, place int, context array<long>, "
+    "windows array<struct<shift int, width int>>"
+)
 _RESULT = (
     "text string, n_lines long, n_removed long, runs array<struct<first_line long, end_line long>>"
 )
 
 
-def remove_repeated_runs(docs: DataFrame, min_lines: int = 3) -> DataFrame:
-    """Delete from ``docs`` (doc_id, text) each run of ``min_lines`` or more lines seen earlier.
+def remove_repeated_runs(
+    docs: DataFrame, min_lines: int = 3, min_words: int = MIN_WORDS
+) -> DataFrame:
+    """Delete from ``docs`` (doc_id, text) the runs of lines that were seen earlier.
+
+    A run goes if it has at least ``min_lines`` lines or at least ``min_words`` words. A document
+    with the same lines as an earlier one loses them all, however short it is.
 
     Earlier is in a document with a smaller id, or wholly above in the same document. Lines end at
     ``\\n`` and are compared, by hash, without the white space around them. Blank lines are not
@@ -45,28 +57,32 @@ def remove_repeated_runs(docs: DataFrame, min_lines: int = 3) -> DataFrame:
     """
     if min_lines < 1:
         raise ValueError(f"min_lines must be at least 1, got {min_lines}")
+    if min_words < 1:
+        raise ValueError(f"min_words must be at least 1, got {min_words}")
     keyed = keyed_texts(docs)
-    positions = keyed.drop("rest").mapInArrow(partial(_winnow, min_lines), _POSITIONS)
-    shifts = F.sequence(F.lit(0), F.size("context") - min_lines)
+    positions = keyed.drop("rest").mapInArrow(partial(_winnow, min_lines, min_words), _POSITIONS)
     windows = (
         _with_first(positions, ["fingerprint"], "line-fingerprints")
-        .withColumn("shift", F.explode(shifts))
+        .select("key", "fingerprint", "place", "context", F.inline("windows"))
         .select(
             "key",
             "fingerprint",
             (F.col("place") + F.col("shift")).alias("place"),
-            F.xxhash64(F.slice("context", F.col("shift") + 1, min_lines)).alias("extension"),
+            "width",
+            F.xxhash64(F.slice("context", F.col("shift") + 1, F.col("width"))).alias("extension"),
         )
     )
-    below_first = F.col("place") >= F.col("first.place") + min_lines
+    below_first = F.col("place") >= F.col("first.place") + F.col("width")
+    covered = F.sequence("place", F.col("place") + F.col("width") - 1)
     later = (
         _with_first(windows, ["fingerprint", "extension"], "line-windows")
         .where((F.col("key") != F.col("first.key")) | below_first)
+        .select("key", F.explode(covered).alias("place"))
         .groupBy("key")
         .agg(F.collect_set("place").alias("places"))
     )
     marked = keyed.join(later, "key", "left")
-    return unpack_rest(marked.mapInArrow(partial(_delete, min_lines), rest_and(keyed, _RESULT)))
+    return unpack_rest(marked.mapInArrow(_delete, rest_and(keyed, _RESULT)))
 
 
 def _with_first(positions: DataFrame, keys: Sequence[str], label: str) -> DataFrame:
@@ -81,35 +97,64 @@ def _with_first(positions: DataFrame, keys: Sequence[str], label: str) -> DataFr
     return Lookup(shared, keys, f"first-{label}").attach(positions, ["key", "place"], how="inner")
 
 
-def _winnow(min_lines: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _winnow(
+    min_lines: int, min_words: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for chunk in chunks(batches):
         lines = Texts.of(chunk["text"]).lines()
-        hashes, starts = lines.hashes()[0].view(np.int64), lines.window_starts(min_lines)
-        # Of equal minima the last is taken, so neighbouring windows tend to agree.
-        selected = starts
-        for shift in range(1, min_lines):
-            rivals = starts + shift
-            selected = np.where(hashes[rivals] <= hashes[selected], rivals, selected)
-        opens = opens_group(selected)
-        firsts = starts[opens]
-        sizes = starts[np.roll(opens, -1)] - firsts + min_lines
+        hashes = lines.hashes()[0].view(np.int64)
+        found = np.hstack(
+            [
+                [_minima(hashes, starts, width), starts, np.full_like(starts, width)]
+                for width, starts in _windows(lines, min_lines, min_words)
+            ]
+        )
+        selected, starts, widths = found[:, np.argsort(found[0], kind="stable")]
+        opens = np.flatnonzero(opens_group(selected))
+        bounds = np.append(opens, len(selected))
+        firsts = np.minimum.reduceat(starts, opens)
+        sizes = np.maximum.reduceat(starts + widths, opens) - firsts
         context = pa.ListArray.from_arrays(offsets_of(sizes), hashes[spread(firsts, sizes)])
+        shifts = starts - np.repeat(firsts, np.diff(bounds))
+        windows = structs(shift=shifts.astype(np.int32), width=widths.astype(np.int32))
         yield pa.record_batch(
             {
                 "key": chunk["key"].take(lines.owners[firsts]),
                 "fingerprint": hashes[selected[opens]],
                 "place": lines.places(firsts).astype(np.int32),
                 "context": context,
+                "windows": pa.ListArray.from_arrays(bounds, windows),
             }
         )
 
 
-def _delete(min_lines: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _windows(lines: Units, min_lines: int, min_words: int) -> Iterator[tuple[int, np.ndarray]]:
+    """Each width, with the lines at which a window of that many lines begins."""
+    words = lines.texts.words()
+    words_before = np.append(np.searchsorted(words.starts, lines.starts), len(words))
+    for width in range(1, min_lines):
+        starts = lines.window_starts(width)
+        is_long = words_before[starts + width] - words_before[starts] >= min_words
+        is_whole = lines.counts[lines.owners[starts]] == width
+        yield width, starts[is_long | is_whole]
+    yield min_lines, lines.window_starts(min_lines)
+
+
+def _minima(hashes: np.ndarray, starts: np.ndarray, width: int) -> np.ndarray:
+    # Of equal minima the last is taken, so neighbouring windows tend to agree.
+    selected = starts
+    for shift in range(1, width):
+        rivals = starts + shift
+        selected = np.where(hashes[rivals] <= hashes[selected], rivals, selected)
+    return selected
+
+
+def _delete(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for chunk in chunks(batches):
         texts = Texts.of(chunk["text"])
         lines = texts.lines()
-        windows = lines.listed(chunk["places"])
-        runs = lines.merge(windows, windows + min_lines)
+        repeated = lines.listed(chunk["places"])
+        runs = lines.merge(repeated, repeated + 1)
         firsts = lines.places(runs.starts)
         ranges = _with_one_break(Units(texts, *runs.byte_ranges()).whole_lines())
         yield pa.record_batch(

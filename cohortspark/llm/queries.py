@@ -76,9 +76,11 @@ def benchmark_contamination(spark: SparkSession, data_dir: str, *, window: int =
     )
 
 
-def line_dedup(spark: SparkSession, data_dir: str, *, min_lines: int = 3) -> DataFrame:
+def line_dedup(
+    spark: SparkSession, data_dir: str, *, min_lines: int = 3, min_words: int = line_runs.MIN_WORDS
+) -> DataFrame:
     """Each document without the runs of lines that have occurred before."""
-    cleaned = line_runs.remove_repeated_runs(_texts(spark, data_dir), min_lines)
+    cleaned = line_runs.remove_repeated_runs(_texts(spark, data_dir), min_lines, min_words)
     runs = F.size("runs").cast("long").alias("n_runs")
     return cleaned.select("doc_id", "n_lines", "n_removed", runs, "text")
 

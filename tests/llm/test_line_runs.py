@@ -5,29 +5,32 @@ import pytest
 from cohortspark.llm import queries
 from cohortspark.llm.line_runs import remove_repeated_runs
 from cohortspark.session import temporary_settings
-from tests.llm.corpus import NO_BROADCASTS, documents, odd_texts, runs_of, words_of
+from tests.llm.corpus import NO_BROADCASTS, documents, odd_texts, prose, runs_of, words_of
 from tests.support import assert_same_rows, table_rows
 
 
-def brute_force(texts, min_lines):
+def brute_force(texts, min_lines, min_words=10):
     """(doc_id, text left, lines, lines removed, runs), from the first place of every window."""
     first_seen = {}
     for document in sorted(texts, key=lambda row: (row[0] is None, row[0] or 0)):
         lines = (document[1] or "").split("\n")
         filled = [number for number, line in enumerate(lines) if words_of(line)]
         removed = set()
-        for at in range(len(filled) - min_lines + 1):
-            window = tuple(lines[n].strip(" \t\r\x0b\x0c") for n in filled[at : at + min_lines])
-            holder, place = first_seen.setdefault(window, (document, at))
-            if holder != document or place + min_lines <= at:
-                removed.update(range(at, at + min_lines))
+        for width in range(1, min_lines + 1):
+            for at in range(len(filled) - width + 1):
+                window = tuple(lines[n].strip(" \t\r\x0b\x0c") for n in filled[at : at + width])
+                is_long = len(words_of(" ".join(window))) >= min_words
+                if is_long or width in (min_lines, len(filled)):
+                    holder, place = first_seen.setdefault(window, (document, at))
+                    if holder != document or place + width <= at:
+                        removed.update(range(at, at + width))
         for first, end in reversed(runs_of(removed)):
             del lines[filled[first] : filled[end - 1] + 1]
         yield document[0], "\n".join(lines), len(filled), len(removed), runs_of(removed)
 
 
-def cleaned(docs, min_lines=3):
-    rows = remove_repeated_runs(docs, min_lines).collect()
+def cleaned(docs, min_lines=3, **options):
+    rows = remove_repeated_runs(docs, min_lines, **options).collect()
     return [(r.doc_id, r.text, r.n_lines, r.n_removed, list(map(tuple, r.runs))) for r in rows]
 
 
@@ -41,6 +44,34 @@ def test_only_later_runs_of_enough_lines_go(spark):
     }
 
 
+def test_one_or_two_lines_go_once_they_have_enough_words(spark):
+    ten, nine, pair, own = prose(10, 1), prose(9, 2), f"{prose(4, 3)}\n{prose(6, 4)}", prose(60, 5)
+    first = f"a\n{ten}\nb\n{nine}\nc\n{pair}"
+    cases = [
+        (1, first, first),
+        (2, f"d\n{ten}\ne", "d\ne"),
+        (3, f"f\n{nine}\ng", f"f\n{nine}\ng"),
+        (4, f"h\n{pair}\ni", "h\ni"),
+        (5, f"j\n{ten}\nb\nk", "j\nk"),
+        (6, ten, ""),
+        (7, f"{own}\n{own}", own),
+    ]
+    found = cleaned(documents(spark, [case[:2] for case in cases]))
+    assert {row[0]: row[1] for row in found} == {doc_id: left for doc_id, _, left in cases}
+
+
+def test_a_copy_of_a_document_goes_however_short_it_is(spark):
+    texts = [(1, "a"), (2, "a\nb"), (3, "a"), (4, " a\n\nb"), (5, "b\na")]
+    found = cleaned(documents(spark, texts))
+    assert {row[0]: row[1] for row in found} == {1: "a", 2: "a\nb", 3: "", 4: "", 5: "b\na"}
+
+
+def test_long_and_short_lines_match_brute_force(spark):
+    chance, lines = random.Random(0), ["", *(prose(1 + seed % 6, seed) for seed in range(12))]
+    texts = [(n, "\n".join(chance.choices(lines, k=chance.randrange(9)))) for n in range(200)]
+    assert_same_rows(cleaned(documents(spark, texts), 4, min_words=6), brute_force(texts, 4, 6))
+
+
 def test_odd_rows_match_brute_force(spark):
     texts = odd_texts()
     assert_same_rows(cleaned(documents(spark, texts)), brute_force(texts, 3))

@@ -37,6 +37,13 @@ def test_every_stage_takes_effect_and_clean_documents_stay_as_they_are(spark, fo
     assert all(row.n_chars == len(row.text) for row in mixture)
 
 
+def test_the_line_stage_drops_short_copies_and_cuts_repeated_paragraphs(spark, folder):
+    paragraph = prose(60, 1)
+    texts = [(1, paragraph), (2, paragraph), (3, f"new\n{paragraph}")]
+    left = dedup_lines(spark, documents(spark, texts), str(folder)).collect()
+    assert {row.doc_id: row.text for row in left} == {1: paragraph, 3: "new"}
+
+
 def test_a_run_leaves_its_result_and_removes_only_its_own_tables(spark, tmp_path):
     table = documents(spark, [(1, "a\nb\nc"), (2, "a\nb\nc\nd")])
     table.write.parquet(str(tmp_path / "documents.parquet"))
