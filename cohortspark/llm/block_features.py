@@ -2,7 +2,7 @@
 
 import zlib
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from math import log1p
 
@@ -16,8 +16,6 @@ from cohortspark.llm.words import WHITE_SPACE, Texts
 PATH_BUCKETS = 1 << 14
 WORD_BUCKETS = 1 << 14
 MEASURES = 14
-# A tag path is described by this many of its innermost elements.
-PATH_DEPTH = 16
 
 _SENTENCE_ENDS = tuple(".!?…。\"”")
 _SEPARATORS = WHITE_SPACE + b".,:;!?()"
@@ -35,11 +33,35 @@ class Bags:
         return Bags(self.ids[spread(self.offsets[blocks], sizes)], offsets_of(sizes))
 
 
+@dataclass(frozen=True)
+class Paths:
+    """The hash buckets of each block's whole tag path, in space that does not grow with depth.
+
+    Block ``i`` brings in ``ids[offsets[i]:offsets[i + 1]]``, and entry ``j`` holds for
+    ``reaches[j]`` blocks of the page from there on.
+    """
+
+    ids: np.ndarray
+    reaches: np.ndarray
+    offsets: np.ndarray
+
+    def take(self, blocks: np.ndarray) -> "Paths":
+        """The paths of some ``blocks`` that make up whole pages."""
+        sizes = self.offsets[blocks + 1] - self.offsets[blocks]
+        entries = spread(self.offsets[blocks], sizes)
+        return Paths(self.ids[entries], self.reaches[entries], offsets_of(sizes))
+
+    def ranges(self) -> tuple[np.ndarray, np.ndarray]:
+        """For each entry, its first block and the one after its last."""
+        firsts = np.repeat(np.arange(len(self.offsets) - 1), np.diff(self.offsets))
+        return firsts, firsts + self.reaches
+
+
 @dataclass(frozen=True)
 class Features:
     """The blocks of some pages, page after page; page ``i`` has ``lengths[i]`` of them."""
 
-    paths: Bags
+    paths: Paths
     words: Bags
     measures: np.ndarray
     lengths: np.ndarray
@@ -48,16 +70,14 @@ class Features:
     def of(cls, pages: Sequence[Sequence[Block]]) -> "Features":
         paths, measures = [], []
         for blocks in pages:
-            chains = [_chain(block.element) for block in blocks]
-            prose = _prose_within(blocks, chains)
-            frames = _frames(chains, prose)
-            paths += [_path_buckets(chain, frames) for chain in chains]
-            measures += _measures(blocks, chains, prose)
+            tree = _Tree(blocks)
+            paths += _path_entries(blocks, tree)
+            measures += _measures(blocks, tree)
         texts = pa.array([block.text for blocks in pages for block in blocks], pa.large_string())
         words = Texts.of(texts).lower().words(_SEPARATORS)
-        path_ids = np.array([bucket for path in paths for bucket in path], np.int32)
+        entries = np.array([entry for path in paths for entry in path], np.int32).reshape(-1, 2)
         return cls(
-            Bags(path_ids, offsets_of([len(path) for path in paths])),
+            Paths(*entries.T, offsets_of([len(path) for path in paths])),
             Bags((words.hashes()[0] % WORD_BUCKETS).astype(np.int32), words.first),
             np.array(measures, np.float32).reshape(-1, MEASURES),
             np.array([len(blocks) for blocks in pages], np.int64),
@@ -75,79 +95,100 @@ class Features:
         pages = np.repeat(np.arange(len(self.lengths)), np.diff(offsets[offsets_of(self.lengths)]))
         holders = np.bincount(np.unique(pages * PATH_BUCKETS + ids) % PATH_BUCKETS)
         common = holders[ids] >= min_pages
-        return replace(self, paths=Bags(ids[common], offsets_of(common)[offsets]))
-
-
-def _chain(element: Element) -> list[Element]:
-    chain = [element]
-    while chain[-1].parent and len(chain) < PATH_DEPTH:
-        chain.append(chain[-1].parent)
-    return chain
+        paths = Paths(ids[common], self.paths.reaches[common], offsets_of(common)[offsets])
+        return replace(self, paths=paths)
 
 
-def _unlinked(block: Block) -> float:
-    return len(block.text) * (1 - block.link_share)
+class _Tree:
+    """The elements above a page's blocks. Each is visited once, however deeply they nest.
 
+    ``opened[i]`` are the elements whose first block is ``i``, outermost first, and ``spans`` has
+    the blocks of each. ``prose`` counts their characters outside links, and under ``None`` those
+    of the page. ``frames`` hold both a top heading and most of the page's prose. Elements have the
+    same number in ``templates`` if their whole paths agree in tags and names.
+    """
 
-def _prose_within(blocks: Sequence[Block], chains: Sequence[Sequence[Element]]) -> Counter:
-    """The characters outside links in each element, and under ``None`` those of the page."""
-    prose = Counter()
-    for size, chain in zip(map(_unlinked, blocks), chains):
-        for element in (*chain, None):
-            prose[element] += size
-    return prose
+    def __init__(self, blocks: Sequence[Block]) -> None:
+        self.opened: list[list[Element]] = []
+        self.spans: dict[Element, range] = {}
+        self.templates: dict[Element | None, int] = {None: -1}
+        self.prose = Counter()
+        numbers, sizes = {}, Counter()
+        for block in blocks:
+            element, new = block.element, []
+            while element not in self.templates:
+                new.append(element)
+                element = element.parent
+            new.reverse()
+            for element in new:
+                path = self.templates[element.parent], element.tag, element.names
+                self.templates[element] = numbers.setdefault(path, len(numbers))
+            self.opened.append(new)
+            self.prose[block.element] += _unlinked(block)
+            sizes[block.element] += 1
+
+        headed = {block.element for block in blocks if block.element.tag == "h1"}
+        for place in reversed(range(len(blocks))):
+            for element in reversed(self.opened[place]):
+                self.spans[element] = range(place, place + sizes[element])
+                sizes[element.parent] += sizes[element]
+                self.prose[element.parent] += self.prose[element]
+                if element in headed and element.parent:
+                    headed.add(element.parent)
+        self.frames = {element for element in headed if 2 * self.prose[element] > self.prose[None]}
 
 
-def _frames(chains: Sequence[Sequence[Element]], prose: Counter) -> set[Element]:
-    """The elements that hold both a top heading and most of the page's prose."""
-    around_headings = (element for chain in chains if chain[0].tag == "h1" for element in chain)
-    return {element for element in around_headings if 2 * prose[element] > prose[None]}
+def _unlinked(block: Block) -> float:
+    return len(block.text) * (1 - block.link_share)
 
 
-def _path_buckets(chain: Sequence[Element], frames: set[Element]) -> list[int]:
-    """The leaf's own tag, and each tag and name on the way to it.
+def _path_entries(blocks: Sequence[Block], tree: _Tree) -> Iterator[list[tuple[int, int]]]:
+    """Each block's (bucket, reach) for its own tag, and for each tag and name it does not inherit.
 
     On a frame they mean something else: there, "sidebar-left" says only that the page has one.
     """
-    steps = {f"{chain[0].tag}/>"}
-    for element in chain:
-        own = (*element.names, f"<{element.tag}")
-        steps.update([f"frame {step}" for step in own] if element in frames else own)
-    return sorted(zlib.crc32(step.encode()) % PATH_BUCKETS for step in steps)
-
-
-def _measures(
-    blocks: Sequence[Block], chains: Sequence[Sequence[Element]], prose: Counter
-) -> list[tuple]:
+    ends = {}
+    for place, (block, opened) in enumerate(zip(blocks, tree.opened)):
+        steps = [(f"{block.element.tag}/>", 1)]
+        for element in opened:
+            own, span = (*element.names, f"<{element.tag}"), tree.spans[element]
+            for step in [f"frame {step}" for step in own] if element in tree.frames else own:
+                if ends.get(step, 0) <= place:
+                    ends[step] = span.stop
+                    steps.append((step, len(span)))
+        yield [(zlib.crc32(step.encode()) % PATH_BUCKETS, reach) for step, reach in steps]
+
+
+def _measures(blocks: Sequence[Block], tree: _Tree) -> list[tuple]:
     """Sizes, link density, the shape of the tree between neighbours, and where the prose lies.
 
     Prose is summed by parent and by template: the whole path of tags and names, which the pieces
     of an article share even if each has a wrapper of its own.
     """
     beside, alike = Counter(), Counter()
-    parents = [chain[:2][-1] for chain in chains]
-    templates = [tuple((element.tag, element.names) for element in chain) for chain in chains]
+    parents = [block.element.parent or block.element for block in blocks]
+    templates = [tree.templates[block.element] for block in blocks]
     for size, parent, template in zip(map(_unlinked, blocks), parents, templates):
         beside[parent] += size
         alike[template] += size
-    total = max(prose[None], 1)
+    total = max(tree.prose[None], 1)
     richest = max(beside, key=beside.get, default=None)
     main_template = max(alike, key=alike.get, default=None)
-    members = [frozenset(), *map(frozenset, chains), frozenset()]
+    closed = Counter(span[-1] for span in tree.spans.values())
     return [
         (
             log1p(len(block.text)) / 2 - 2,
             block.link_share,
             block.text.endswith(_SENTENCE_ENDS),
-            min(len(members[place + 1] - members[place]), 4) / 2 - 0.5,
-            min(len(members[place + 1] - members[place + 2]), 4) / 2 - 0.5,
+            min(len(tree.opened[place]), 4) / 2 - 0.5,
+            min(closed[place], 4) / 2 - 0.5,
             place > 0 and parents[place - 1] is parent,
             place + 1 < len(blocks) and parents[place + 1] is parent,
             min(len(block.text) / total, 1),
             beside[parent] / total,
-            prose[parent] / total,
+            tree.prose[parent] / total,
             parent is richest,
-            richest in members[place + 1],
+            place in tree.spans[richest],
             alike[template] / total,
             template == main_template,
         )

@@ -10,7 +10,14 @@ from collections.abc import Iterator
 import numpy as np
 
 from cohortspark.llm.batches import spread
-from cohortspark.llm.block_features import MEASURES, PATH_BUCKETS, WORD_BUCKETS, Bags, Features
+from cohortspark.llm.block_features import (
+    MEASURES,
+    PATH_BUCKETS,
+    WORD_BUCKETS,
+    Bags,
+    Features,
+    Paths,
+)
 
 PATH_SIZE, WORD_SIZE, STATE_SIZE = 16, 8, 32
 
@@ -98,8 +105,9 @@ class Pass:
         of_words /= np.maximum(np.diff(features.words.offsets), 1)[:, None]
         if random:
             of_words *= (random.random((len(page), 1)) < 0.6)
-        sums = [_sum_bags(weights[name], getattr(features, name)) for name in ("paths", "words")]
-        self._inputs = np.hstack([*sums, features.measures], dtype=kind) * self._scales
+        paths = _sum_paths(weights["paths"], features.paths)
+        words = _sum_bags(weights["words"], features.words)
+        self._inputs = np.hstack([paths, words, features.measures], dtype=kind) * self._scales
 
         shape = lengths.max(), 2, len(lengths)
         self._gates = np.zeros((*shape, 4 * STATE_SIZE), kind)
@@ -139,7 +147,7 @@ class Pass:
         d_inputs = (d_blocks @ weights["input"].mT).sum(axis=0) * self._scales
         d_paths, d_words, _ = np.split(d_inputs, [PATH_SIZE, PATH_SIZE + WORD_SIZE], axis=1)
         return {
-            "paths": _share_out(d_paths, self._features.paths, PATH_BUCKETS),
+            "paths": _share_out_paths(d_paths, self._features.paths),
             "words": _share_out(d_words, self._features.words, WORD_BUCKETS),
             "input": self._inputs.T @ d_blocks,
             "recurrent": self._states[self._at].mT @ d_blocks,
@@ -170,6 +178,23 @@ def _share_out(d_sums: np.ndarray, bags: Bags, buckets: int) -> np.ndarray:
     return np.array(totals, d_sums.dtype)
 
 
+def _sum_paths(embeddings: np.ndarray, paths: Paths) -> np.ndarray:
+    """A running sum, which each entry joins at its first block and leaves after its last."""
+    (firsts, ends), size = paths.ranges(), len(paths.offsets)
+    changes = [
+        np.bincount(firsts, dimension, size) - np.bincount(ends, dimension, size)
+        for dimension in embeddings.take(paths.ids, axis=1)
+    ]
+    return np.cumsum(changes, axis=1)[:, :-1].T.astype(embeddings.dtype)
+
+
+def _share_out_paths(d_sums: np.ndarray, paths: Paths) -> np.ndarray:
+    (firsts, ends), ids = paths.ranges(), paths.ids.astype(np.intp)
+    running = np.pad(d_sums.T, [(0, 0), (1, 0)]).cumsum(axis=1, dtype=np.float64)
+    totals = [np.bincount(ids, before[ends] - before[firsts], PATH_BUCKETS) for before in running]
+    return np.array(totals, d_sums.dtype)
+
+
 def _quarters(gates: np.ndarray) -> list[np.ndarray]:
     return [gates[..., part * STATE_SIZE : (part + 1) * STATE_SIZE] for part in range(4)]
 

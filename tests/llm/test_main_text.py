@@ -1,11 +1,12 @@
 import html
 import re
+import zlib
 
 import numpy as np
 import pytest
 
 from cohortspark.llm import block_labeller, main_text
-from cohortspark.llm.block_features import Features
+from cohortspark.llm.block_features import PATH_BUCKETS, Features
 from cohortspark.llm.html_blocks import leaf_blocks
 from cohortspark.llm.page_layouts import labelled_pages
 from cohortspark.sources.tables import read_as_stored
@@ -94,6 +95,28 @@ def test_a_name_that_few_pages_have_is_not_learned():
     assert list(common.ids) == list(expected.ids) and list(common.offsets) == list(expected.offsets)
 
 
+def test_a_marker_reaches_all_of_its_blocks_at_any_depth():
+    thread = "<div><p>reply</p>" * 40 + "</div>" * 40
+    page = f'<p>before</p><section id="comments">{thread}</section><p>after'
+    paths = Features.of([leaf_blocks(page)]).paths
+    marker = np.zeros((1, PATH_BUCKETS))
+    marker[0, zlib.crc32(b"comments") % PATH_BUCKETS] = 1
+    assert list(block_labeller._sum_paths(marker, paths)[:, 0]) == [0, *[1] * 40, 0]
+
+
+def test_prose_counts_for_its_ancestors_at_any_depth():
+    def measures(depth):
+        page = f"<article><p>{ARTICLE[1]}</p>{'<div>' * depth}<p>{ARTICLE[3]}"
+        return Features.of([leaf_blocks(page)]).measures
+
+    assert measures(40).tolist() == measures(5).tolist()
+
+
+def test_paths_take_space_in_proportion_to_the_page():
+    blocks = leaf_blocks("".join(f"<x{level}>text" for level in range(3000)))
+    assert len(Features.of([blocks]).paths.ids) < 3 * len(blocks)
+
+
 def test_gradients_match_finite_differences():
     chance = np.random.default_rng(0)
     features = Features.of([leaf_blocks(page) for page, _ in labelled_pages([], 3)])
@@ -116,6 +139,14 @@ def test_hand_written_sites_give_just_their_article(spark, labeller):
     assert dict(extracted(spark, labeller, pages)) == {n: "\n\n".join(ARTICLE) for n, _ in pages}
 
 
+def test_a_deep_comment_thread_is_left_out(spark, labeller):
+    # The replies are made up for the test.
+    thread = "".join(f"<div><p>{prose(30, seed)}.</p>" for seed in range(40)) + "</div>" * 40
+    page = "<article><h1>{title}</h1>{body}</article>".format(**PARTS)
+    page += f'<section id="comments">{thread}</section>'
+    assert extracted(spark, labeller, [(1, page)]) == [(1, "\n\n".join(ARTICLE))]
+
+
 @pytest.mark.parametrize(
     ("layouts", "share"),
     [(sites.STUDIED, 0.9), (sites.HELD_OUT, 0.85)],
