@@ -138,12 +138,14 @@ def read_headers_and_records(spark: SparkSession, path: str) -> tuple[DataFrame,
 
     Input that fits in one split has no boundary to find, so it is cut into records in one pass.
     """
-    system, location = Files(spark).resolve(path)
+    files = Files(spark)
+    system, location = files.resolve(path)
     split_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
     if system.getContentSummary(location).getLength() > min(split_bytes, MAX_UNSPLIT_BYTES):
         logs = read_logs(spark, [path])
         return logs.files.select("header_line"), logs.records.select("record_text")
-    texts = spark.read.text(literal_path(path), wholetext=True, recursiveFileLookup=True)
+    readable = literal_path(files.readable(path))
+    texts = spark.read.text(readable, wholetext=True, recursiveFileLookup=True)
     file, text, raw = F.col("_metadata.file_path"), F.make_valid_utf8("value"), F.col("raw")
     firsts = texts.select(file, F.explode(F.array(first_record(text))).alias("raw"))
     rows = texts.select(file, F.posexplode(split_file(text)).alias("number", "raw"))

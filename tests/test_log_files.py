@@ -258,6 +258,15 @@ def test_sheet_cells_stay_as_typed_and_subfolders_count(spark, tmp_path, split_b
     assert_same_rows(rows, [(1, "x\r\ny"), (2, "\0"), (3, ""), (4, None), (5, None)])
 
 
+@pytest.mark.parametrize("split_bytes", [9, 2**20])
+@pytest.mark.parametrize("name", ["_x.csv", ".x [1].csv"])
+def test_a_sheet_with_a_hidden_name_is_read_at_any_size(spark, tmp_path, name, split_bytes):
+    path = write(tmp_path / name, "n,note\n1,a\n2,b\n")
+    with tiny_splits(spark, split_bytes):
+        rows = sheets.read_sheets(spark, path, "n int")
+    assert_same_rows(rows, [(1, "a"), (2, "b")])
+
+
 def test_each_download_is_converted_in_order_with_its_own_types(spark, tmp_path, caplog):
     numbered = "".join(f"{n}, TRUE ,{n}, x ,  \n" for n in range(40))
     write(tmp_path / "east" / "a.csv", f"n,n,n.1,N,e\n{numbered}\n1,true,2.5,long,,er\n40\n")
