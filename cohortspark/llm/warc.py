@@ -22,7 +22,7 @@ from pyspark.sql.types import StructType
 from cohortspark.functions.columns import require_columns
 from cohortspark.llm import warc_records as records
 from cohortspark.llm.batches import CHUNK_BYTES, chunks
-from cohortspark.llm.frames import Lookup, bounded_sample
+from cohortspark.llm.frames import Lookup, store
 from cohortspark.sources.files import Files, literal_path
 
 SUFFIX = ".warc.zst"
@@ -49,8 +49,9 @@ def write_archives(
 
     The payload is the html in UTF-8. Of pages with equal payloads of ``min_revisit_bytes`` or more,
     the one with the smallest id is a response and the others are revisits of it. The dictionary
-    comes from ``sample_records`` pages. An archive is closed once it has ``archive_bytes``. The
-    folder appears only when it is complete, and an existing one is an error.
+    comes from the first ``SAMPLE_BYTES`` of up to ``sample_records`` distinct payloads. An archive
+    is closed once it has ``archive_bytes``. The folder appears only when it is complete, and an
+    existing one is an error.
 
     A null html is an empty payload and a null url is ``about:blank``. Null ids come last, then urls
     decide; rows equal in id, url and html are written alike. An empty table gives an empty folder.
@@ -65,9 +66,12 @@ def write_archives(
     rows = pages.select(
         F.col("page_id").cast("long"), F.col("url").cast("string"), payload.alias("payload")
     )
-    dictionary = _train_dictionary(rows, date, sample_records, dictionary_bytes)
+    rows = _with_digests(rows)
+    payloads = _distinct_payloads(rows)
+    dictionary = _train_dictionary(_sample(rows, payloads, sample_records), date, dictionary_bytes)
     compress = partial(_archives, dictionary, date, level, archive_bytes)
-    archives = _mark_revisits(rows, min_revisit_bytes).mapInArrow(compress, "archive binary")
+    marked = _mark_revisits(rows, payloads, min_revisit_bytes)
+    archives = marked.mapInArrow(compress, "archive binary")
 
     # Spark's text writer copies a value's bytes as they are. Unlike files opened by the tasks
     # themselves, its output reaches any file system and is committed once, whatever is retried.
@@ -95,10 +99,9 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     return archives.mapInArrow(partial(_read, to_arrow_schema(schema)), schema)
 
 
-def _mark_revisits(rows: DataFrame, min_revisit_bytes: int) -> DataFrame:
-    """Give each revisit its ``original`` in place of its payload."""
+def _with_digests(rows: DataFrame) -> DataFrame:
     # WARC wants SHA-1, but pages can be made to collide under it, so SHA-256 tells what is equal.
-    described = rows.withColumns(
+    return rows.withColumns(
         {
             "payload_bytes": F.octet_length("payload"),
             "sha1": F.unhex(F.sha1("payload")),
@@ -106,30 +109,45 @@ def _mark_revisits(rows: DataFrame, min_revisit_bytes: int) -> DataFrame:
             "page": F.struct(F.isnull("page_id").alias("is_last"), "page_id", "url"),
         }
     )
-    originals = (
-        described.where(F.col("payload_bytes") >= min_revisit_bytes)
-        .groupBy("sha256")
-        .agg(F.min("page").alias("original"), F.count("*").alias("copies"))
-        .where("copies > 1")
-        .drop("copies")
+
+
+def _distinct_payloads(rows: DataFrame) -> DataFrame:
+    """The digest and size of each payload, with its ``original`` page and its ``copies``."""
+    payloads = rows.groupBy("sha256", "payload_bytes").agg(
+        F.min("page").alias("original"), F.count("*").alias("copies")
     )
+    return store(payloads, "payloads").frame
+
+
+def _mark_revisits(rows: DataFrame, payloads: DataFrame, min_revisit_bytes: int) -> DataFrame:
+    """Give each revisit its ``original`` in place of its payload."""
+    is_revisited = (F.col("copies") > 1) & (F.col("payload_bytes") >= min_revisit_bytes)
+    originals = payloads.where(is_revisited).select("sha256", "original")
     is_revisit = F.coalesce(F.col("original") != F.col("page"), F.lit(False))
     return (
         Lookup(originals, ["sha256"], "originals")
-        .attach(described, ["page"])
+        .attach(rows, ["page"])
         .withColumn("payload", F.when(~is_revisit, F.col("payload")))
         .withColumn("original", F.when(is_revisit, F.col("original")))
         .drop("sha256", "page")
     )
 
 
-def _train_dictionary(rows: DataFrame, date: str, sample_records: int, size: int) -> bytes:
-    starts = rows.withColumn("payload", F.substring("payload", 1, SAMPLE_BYTES))
-    sample = [tuple(row) for row in bounded_sample(starts, "page_id", sample_records).collect()]
+def _sample(rows: DataFrame, payloads: DataFrame, size: int) -> list[tuple]:
+    """(page_id, url, start of the payload) of up to ``size`` responses with distinct payloads."""
+    # The least digests are a fair draw, however often a payload occurs and wherever it lies.
+    drawn = payloads.select("sha256", F.col("original").alias("page")).orderBy("sha256").limit(size)
+    starts = rows.join(F.broadcast(drawn), ["sha256", "page"], "left_semi").select(
+        "sha256", "page_id", "url", F.substring("payload", 1, SAMPLE_BYTES)
+    )
+    return [row[1:] for row in sorted(starts.distinct().collect())]
+
+
+def _train_dictionary(sample: list[tuple], date: str, size: int) -> bytes:
     # Training fails on just a few records, so some with only the headers are always added.
-    sample += [(page_id, None, b"") for page_id in range(32)]
+    bare = [(page_id, None, b"") for page_id in range(32)]
     examples = []
-    for page_id, url, payload in sample:
+    for page_id, url, payload in sample + bare:
         page = {"page_id": page_id, "url": url, "payload": bytes(payload), "original": None}
         page |= {"payload_bytes": len(payload), "sha1": hashlib.sha1(payload).digest()}
         examples.append(records.page_record(page, date))

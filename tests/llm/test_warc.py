@@ -10,7 +10,7 @@ from cohortspark.llm import queries
 from cohortspark.llm.warc import read_archives, write_archives
 from cohortspark.session import temporary_settings
 from cohortspark.sources.workspace import small_table
-from tests.llm.corpus import NO_BROADCASTS, PAGES, odd_texts, with_clashing_columns
+from tests.llm.corpus import NO_BROADCASTS, PAGES, odd_texts, prose, with_clashing_columns
 from tests.support import assert_same_rows, table_rows
 
 COLUMNS = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"]
@@ -65,6 +65,25 @@ def test_any_decoder_reads_an_archive_or_one_of_its_records(spark, sample_dir, t
     assert with_dictionary < 0.8 * without
 
 
+@pytest.mark.parametrize(("size", "min_revisit_bytes"), [(20, 0), (100, 10_000)])
+def test_the_dictionary_learns_from_distinct_payloads(
+    spark, tmp_path, monkeypatch, size, min_revisit_bytes
+):
+    train, examples = zstandard.train_dictionary, []
+
+    def recording(dictionary_bytes, records, **options):
+        examples.extend(records)
+        return train(dictionary_bytes, records, **options)
+
+    monkeypatch.setattr(zstandard, "train_dictionary", recording)
+    pages = [(n, None, f"<p>{prose(30, min(n, 40))}</p>") for n in range(120)]
+    pages += [(None, None, "<p>no id</p>")] * 2
+    table, folder = small_table(spark, pages, PAGES), str(tmp_path / "archives")
+    write_archives(table, folder, min_revisit_bytes, sample_records=size)
+    sampled = [record[record.index(b"<p>") :] for record in examples if b"<p>" in record]
+    assert len(sampled) == len(set(sampled)) == min(size, 42)
+
+
 def test_a_damaged_archive_is_named(spark, tmp_path):
     write_archives(small_table(spark, [(1, "u", "page")], PAGES), str(tmp_path / "whole"))
     (path,) = (tmp_path / "whole").glob("*.warc.zst")
